@@ -1,0 +1,25 @@
+"""What the queries compute, stated as plain DuckDB SQL for testing them against.
+
+The statements are in the ``sql`` folder beside each query's code. They are deliberately naive
+(range joins, whole-series windows), so that they share no shortcut with the Spark plans.
+``{{name}}`` stands for another statement as a subquery.
+"""
+
+import re
+from importlib import resources
+
+_SUBJECTS = ("catalogue", "monitoring")
+
+
+def all_statements() -> dict[str, str]:
+    """Every statement by name, complete and ready to run over views of the input tables."""
+    written = {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for subject in _SUBJECTS
+        for file in resources.files(__package__).joinpath(subject, "sql").iterdir()
+    }
+
+    def complete(name: str) -> str:
+        return re.sub(r"\{\{(\w+)\}\}", lambda found: f"({complete(found[1])})", written[name])
+
+    return {name: complete(name) for name in written}
