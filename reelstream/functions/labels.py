@@ -69,9 +69,10 @@ def keep_labels(names: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.nullif(pair, F.lit("")) for pair in pairs])
 
 
-def labels_text(key: Column | str = "label_key") -> Column:
-    """A label key as people read it, like ``cpu=0,mode=idle``, in a column called ``labels``."""
-    return _unescaped(key).alias("labels")
+def labels_text() -> Column:
+    """A series' ``label_key`` as people read it, like ``cpu=0,mode=idle``, called ``labels``."""
+    key = F.col("label_key")
+    return F.when(key.contains("%"), _unescaped(key)).otherwise(key).alias("labels")
 
 
 def with_target_labels(own: Column, target: Mapping[str, Column]) -> Column:
@@ -102,7 +103,7 @@ def _escaped(text: Column) -> Column:
     return text
 
 
-def _unescaped(text: Column | str) -> Column:
+def _unescaped(text: Column) -> Column:
     for character, code in reversed(_ESCAPES.items()):
         text = F.replace(text, F.lit(code), F.lit(character))
     return text

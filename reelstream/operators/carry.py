@@ -36,48 +36,56 @@ def carry_forward(
     """
     key = [source, *series]
     block_no = F.floor(F.unix_millis(time) / millis(block))
-    updates = updates.withColumn("block", block_no)
+    # The joins below imply this filter for one use of the updates; stating it for both lets
+    # Spark compute them once.
+    updates = updates.where(F.col(source).isNotNull()).withColumn("block", block_no)
     ticks = ticks.groupBy(source, block_no.alias("block")).agg(F.collect_set(time).alias("ticks"))
+    closings = updates.groupBy(*key, "block").agg(*[last_set(name, time) for name in values])
     final_blocks = ticks.groupBy(source).agg(F.max("block").alias("final_block"))
 
-    history = Window.partitionBy(key).orderBy("block")
+    is_tick = F.col(time).isNotNull()
+    openings_and_ticks = (
+        _openings(closings, final_blocks, key, values)
+        .join(ticks, [source, "block"])
+        .withColumn(time, F.explode(F.array_prepend("ticks", F.lit(None).cast("timestamp"))))
+        .where(is_tick | F.col("opening").isNotNull())
+        .withColumn("opening", F.when(~is_tick, F.col("opening")))
+        .select(*key, "block", time, "opening.*", is_tick.alias("is_tick"))
+    )
+    so_far = (
+        Window.partitionBy(*key, "block")
+        .orderBy(F.asc_nulls_first(time), "is_tick")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    shown = {name: F.last(name, ignorenulls=True).over(so_far) for name in values}
+    return (
+        updates.withColumn("is_tick", F.lit(False))
+        .unionByName(openings_and_ticks)
+        .withColumns({**shown, "is_known": ~F.first("is_tick").over(so_far)})
+        .where(F.col("is_tick") & F.col("is_known"))
+        .select(*key, time, *values)
+    )
 
-    def known(through: int) -> Column:
-        frame = history.rowsBetween(Window.unboundedPreceding, through)
-        return F.struct([F.last(name, True).over(frame).alias(name) for name in values])
 
+def _openings(
+    closings: DataFrame, final_blocks: DataFrame, key: list[str], values: Sequence[str]
+) -> DataFrame:
+    """The ``opening`` values of every block from a series' first, where they are null, onwards."""
+    history = Window.partitionBy(key).orderBy("block")
+    known = F.struct([F.last(name, ignorenulls=True).over(history).alias(name) for name in values])
     covered = F.sequence("updated_in", F.least(F.col("next_update") - 1, "final_block"))
-    opening = F.when(F.col("block") == F.col("updated_in"), F.col("before")).otherwise(
-        F.col("after")
-    )
-    probes = (
-        updates.groupBy(*key, "block")
-        .agg(*[last_set(name, time) for name in values])
+    opening = F.when(F.col("block") > F.col("updated_in"), F.col("known"))
+    return (
+        closings.withColumn("known", known)
         .select(
             *key,
+            "known",
+            F.lag("known").over(history).alias("known_before"),
             F.col("block").alias("updated_in"),
             F.lead("block").over(history).alias("next_update"),
-            F.when(F.lag("block").over(history).isNotNull(), known(-1)).alias("before"),
-            known(0).alias("after"),
         )
-        .join(final_blocks, source)
+        .join(final_blocks, key[0])
         .where(F.col("updated_in") <= F.col("final_block"))
         .withColumn("block", F.explode(covered))
-        .select(*key, "block", opening.alias("opening"))
-        .join(ticks, [source, "block"])
-        .select(*key, "block", "opening", F.explode("ticks").alias(time), F.lit(1).alias("probe"))
-    )
-
-    so_far = (
-        Window.partitionBy(*key, "block")
-        .orderBy(time, F.asc_nulls_first("probe"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    shown = {name: F.coalesce(F.last(name, True).over(so_far), f"opening.{name}") for name in values}
-    exists = F.col("opening").isNotNull() | F.max(F.col("probe").isNull()).over(so_far)
-    return (
-        updates.unionByName(probes, allowMissingColumns=True)
-        .withColumns({**shown, "exists": exists})
-        .where(F.col("probe").isNotNull() & F.col("exists"))
-        .select(*key, time, *values)
+        .select(*key, "block", opening.otherwise(F.col("known_before")).alias("opening"))
     )

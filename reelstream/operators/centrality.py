@@ -9,8 +9,9 @@ Chebyshev iteration uses that to need a fifth of the passes of plain power itera
 global sums between them (Saad, "Iterative Methods for Sparse Linear Systems", section 12.3).
 """
 
-from collections.abc import Iterator
-from itertools import count, islice
+from collections.abc import Callable
+from itertools import count
+from math import ceil, log, sqrt
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,13 @@ from reelstream.session import cached
 from reelstream.sources.files import WorkFolder
 from reelstream.sources.tables import replace_counting, replace_table
 
-_PASSES_PER_CHECKPOINT = 6
+# Joins the cached memberships with the members' current scores.
+Spread = Callable[[DataFrame, DataFrame], DataFrame]
+
+_PASSES_PER_CHECKPOINT = 5
+
+# Rounding errors keep the residual from proving anything finer than this.
+_FINEST_TOLERANCE = 1e-10
 
 
 def membership_centrality(
@@ -37,41 +44,55 @@ def membership_centrality(
     Beyond that they are joined by a shuffle in which a member of very many groups is split into
     shards. A group's members must fit one task, as a list stored in a single row does.
     """
+    if not 0 < damping < 1 or tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"need 0 < damping < 1 and a tolerance of at least {_FINEST_TOLERANCE}")
     work = WorkFolder(memberships.sparkSession, "centrality")
-    members = memberships.groupBy("member").agg(F.count("*").alias("groups"))
-    start = members.withColumns({"score": F.lit(1.0), "move": F.lit(0.0)})
-    state, member_count = replace_counting(start, work.path, "members")
-    shards = F.ceil(F.col("groups") / groups_per_shard)
-
-    if member_count <= max_broadcast_members:
-        layout = memberships.repartition("group").sortWithinPartitions("group")
-
-        def spread(edges: DataFrame, scores: DataFrame) -> DataFrame:
-            return edges.join(F.broadcast(scores), "member")
-
+    start = memberships.groupBy("member").agg(
+        F.count("*").alias("groups"),
+        F.lit(1.0).alias("score"),
+        F.lit(0.0).alias("move"),
+        F.lit(None).cast("double").alias("gain"),
+    )
+    state, members = replace_counting(start, work.path, "members")
+    if members <= max_broadcast_members:
+        layout, spread = _by_group(memberships)
     else:
-        shard = F.coalesce(F.pmod(F.xxhash64("group"), shards), F.lit(0))
-        layout = (
-            memberships.join(state.where(shards > 1), "member", "left")
-            .select("group", "member", shard.alias("shard"))
-            .repartition("member", "shard")
-            .sortWithinPartitions("member", "shard")
-        )
+        layout, spread = _by_member_shard(memberships, state, groups_per_shard)
 
-        def spread(edges: DataFrame, scores: DataFrame) -> DataFrame:
-            copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-            return edges.join(copies.hint("merge"), ["member", "shard"])
-
-    weights = _chebyshev_weights(damping)
+    shrink_per_pass = (1 + sqrt(1 - damping)) / (1 - sqrt(1 - damping))
+    passes = _PASSES_PER_CHECKPOINT
     with cached(layout) as edges:
         for checkpoint in count():
-            for momentum, gain in islice(weights, _PASSES_PER_CHECKPOINT):
-                measured = _with_residual(spread(edges, state), damping)
-                state = _advance(measured, momentum, gain)
+            for _ in range(passes - 1):
+                state = _advance(_with_residual(spread(edges, state), damping), damping)
+            measured = _with_residual(spread(edges, state), damping)
             measured, error = _store(measured, work, checkpoint, damping)
             if error <= tolerance:
                 return measured.select("member", "groups", "score")
-            state = _advance(measured, momentum, gain)
+            state = _advance(measured, damping)
+            passes = min(ceil(log(error / tolerance, shrink_per_pass)), _PASSES_PER_CHECKPOINT)
+
+
+def _by_group(memberships: DataFrame) -> tuple[DataFrame, Spread]:
+    def spread(edges: DataFrame, scores: DataFrame) -> DataFrame:
+        return edges.join(F.broadcast(scores), "member")
+
+    return memberships.repartition("group").sortWithinPartitions("group"), spread
+
+
+def _by_member_shard(
+    memberships: DataFrame, members: DataFrame, groups_per_shard: int
+) -> tuple[DataFrame, Spread]:
+    shards, key = F.ceil(F.col("groups") / groups_per_shard), ["member", "shard"]
+
+    def spread(edges: DataFrame, scores: DataFrame) -> DataFrame:
+        copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        return edges.join(copies.hint("merge"), key)
+
+    sharded = memberships.join(members.where(shards > 1), "member", "left").select(
+        "group", "member", F.zeroifnull(F.pmod(F.xxhash64("group"), shards)).alias("shard")
+    )
+    return sharded.repartition(*key).sortWithinPartitions(key), spread
 
 
 def _with_residual(scored_edges: DataFrame, damping: float) -> DataFrame:
@@ -82,26 +103,19 @@ def _with_residual(scored_edges: DataFrame, damping: float) -> DataFrame:
         scored_edges.withColumn("received", handed_back)
         .groupBy("member")
         .agg(
-            *[F.first(name).alias(name) for name in ("groups", "score", "move")],
+            *[F.first(name).alias(name) for name in ("groups", "score", "move", "gain")],
             (due - F.first("score")).alias("residual"),
         )
     )
 
 
-def _advance(measured: DataFrame, momentum: float, gain: float) -> DataFrame:
-    move = momentum * F.col("move") + gain * F.col("residual")
-    score = F.col("score") + move
-    return measured.select("member", "groups", score.alias("score"), move.alias("move"))
-
-
-def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
-    """For each pass, how much of the previous move and of the residual the next move takes."""
-    centre, radius = 1 - damping / 2, damping / 2
-    yield 0.0, 1 / centre
-    gain = 2 / centre
-    while True:
-        previous, gain = gain, 1 / (centre - gain * radius**2 / 4)
-        yield previous * gain * radius**2 / 4, gain
+def _advance(measured: DataFrame, damping: float) -> DataFrame:
+    """One Chebyshev step. Its ``gain`` is a column, so that all passes share their compiled code."""
+    centre, residual, is_first = 1 - damping / 2, F.col("residual"), F.col("gain").isNull()
+    inertia = F.col("gain") * (damping / 4) ** 2
+    gain = F.when(is_first, 2 / centre).otherwise(1 / (centre - inertia))
+    move = F.when(is_first, residual / centre).otherwise(gain * (inertia * F.col("move") + residual))
+    return measured.withColumns({"score": F.col("score") + move, "move": move, "gain": gain})
 
 
 def _store(
@@ -116,6 +130,6 @@ def _store(
     residual, groups, seen = F.abs("residual"), F.col("groups"), Observation()
     groups_per_score = groups / F.greatest("score", F.lit(1 - damping))
     bound = F.least(F.max(residual), F.max(residual / groups) * F.max(groups_per_score))
-    observed = measured.observe(seen, F.coalesce(bound, F.lit(0.0)).alias("bound"))
+    observed = measured.observe(seen, F.zeroifnull(bound).alias("bound"))
     stored = replace_table(observed, work.path, f"scores-{checkpoint % 2}")
     return stored, seen.get["bound"] / (1 - damping)

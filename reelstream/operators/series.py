@@ -12,10 +12,12 @@ The work is done in two steps:
 Streams pack in their own way and share the second step.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import starmap
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -101,7 +103,7 @@ def trailing_windows(samples: DataFrame, readings: Sequence[Reading], grid: Grid
         samples = samples.where(F.col("ts") > _instant(grid.start - longest))
     if grid.end:
         samples = samples.where(F.col("ts") <= _instant(grid.end))
-    return slide(pack(samples, grid.block, reach_ms(readings)), readings, grid)
+    return slide(pack(samples, reached_blocks(readings, grid.block)), readings, grid)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
@@ -114,16 +116,26 @@ def is_needed(readings: Sequence[Reading]) -> Column:
     return reduce(or_, [reading.selects(json_label) for reading in readings])
 
 
-def reach_ms(readings: Sequence[Reading]) -> Column:
-    """For how many milliseconds a sample of a row's metric goes on feeding steps."""
-    reaches = [F.when(reading.selects(), millis(reading.reach)) for reading in readings]
-    return F.greatest(F.lit(1), *reaches)
+def reached_blocks(readings: Sequence[Reading], block: timedelta) -> Column:
+    """Generator: the start of every block in which a reading of a sample's metric sees it."""
 
+    def spans(metric: str | None) -> tuple[tuple[timedelta, timedelta], ...]:
+        wanted = sorted((r.offset, r.reach) for r in readings if r.metric in (None, metric))
+        return tuple(dict(wanted).items())
 
-def reached_blocks(block: timedelta, reach: Column) -> Column:
-    """Generator: the start of every block that has a step within a sample's reach."""
-    ms = F.unix_millis("ts")
-    return F.explode(F.sequence(floor_to(ms, block), ms + reach - 1, F.lit(millis(block))))
+    def blocks(offset: timedelta, reach: timedelta) -> Column:
+        ms = F.unix_millis("ts")
+        first = floor_to(ms + millis(offset), block)
+        return F.sequence(first, ms + (millis(reach) - 1), F.lit(millis(block)))
+
+    metrics_by_spans = defaultdict(list)
+    for reading in sorted(readings, key=lambda reading: reading.metric is None):
+        metrics_by_spans[spans(reading.metric), reading.metric is None].append(reading.metric)
+    cases = [
+        (metrics, reduce(F.array_union, starmap(blocks, shared)))
+        for (shared, _), metrics in metrics_by_spans.items()
+    ]
+    return F.explode(choose(F.col("metric"), cases))
 
 
 def point() -> Column:
@@ -136,25 +148,19 @@ def distinct_points(points: Column) -> Column:
     return F.filter(points, lambda this, i: ~this["ms"].eqNullSafe(F.get(points, i - 1)["ms"]))
 
 
-def pack(
-    samples: DataFrame, block: timedelta = WHOLE_HISTORY.block, reach: Column | None = None
-) -> DataFrame:
-    """One row per series and ``block`` (its start), with the ``points`` that reach into it.
+def pack(samples: DataFrame, blocks: Column | None = None) -> DataFrame:
+    """One row per series and ``block``, with the ``points`` that ``blocks`` assigns to it.
 
     Points are sorted by time. A copy survives only if its labels were spelled differently.
     """
-    spellings = pack_spellings(samples, point(), block, reach)
+    spellings = pack_spellings(samples, point(), blocks)
     return spellings.groupBy("metric", "job", "instance", label_key(), "block").agg(merged_points())
 
 
-def pack_spellings(
-    samples: DataFrame,
-    element: Column,
-    block: timedelta = WHOLE_HISTORY.block,
-    reach: Column | None = None,
-) -> DataFrame:
+def pack_spellings(samples: DataFrame, element: Column, blocks: Column | None = None) -> DataFrame:
     """The first half of :func:`pack`: unsorted ``points`` per block and ``labels`` text."""
-    blocks = floor_to(F.unix_millis("ts"), block) if reach is None else reached_blocks(block, reach)
+    if blocks is None:
+        blocks = floor_to(F.unix_millis("ts"), WHOLE_HISTORY.block)
     key = ["metric", "job", "instance", "labels", "block"]
     # Spark sorts by the keys to collect, and a leading hash settles most comparisons at once.
     return (
@@ -193,12 +199,12 @@ def slide(packs: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFram
         .select("*", computed_once(times=F.col("kept.ms"), values=F.col("kept.value")))
         .select("*", computed_once(first_t=first_t, steps=steps))
         .select("*", computed_once(enter=enter, leave=leave))
+        .select("*", computed_once(all_gone=_passed("leave"), all_come=_passed("enter")))
     )
-    bounds = F.arrays_zip(_passed("leave").alias("gone"), _passed("enter").alias("come"))
-    gone, come = F.col("bounds.gone"), F.col("bounds.come")
+    gone, come = F.col("all_gone")[F.col("index")], F.col("come")
     t_ms = F.col("first_t") + F.col("index").cast("bigint") * step
     return (
-        spans.select("*", F.posexplode(bounds).alias("index", "bounds"))
+        spans.select("*", F.posexplode("all_come").alias("index", "come"))
         .where((come - gone >= F.col("min_samples")) & F.get("values", come - 1).isNotNull())
         .select(
             "reading",
@@ -213,9 +219,9 @@ def slide(packs: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFram
 
 def reduce_windows(windows: DataFrame, readings: Sequence[Reading]) -> DataFrame:
     """Replace each window by the ``value`` of its reading."""
-    places: dict[Callable[[], Column], list[int]] = {}
+    places = defaultdict(list)
     for place, reading in enumerate(readings):
-        places.setdefault(reading.reducer, []).append(place)
+        places[reading.reducer].append(place)
     value = choose(F.col("reading"), [(found, reducer()) for reducer, found in places.items()])
     return windows.select("reading", *SERIES, "t", value.alias("value"))
 

@@ -195,7 +195,7 @@ def literal_cells_to_json(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _read_records(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    return read_table(spark, tables, name, spread_by=["record_no"])
+    return read_table(spark, tables, name, spread=True)
 
 
 def _import_table(

@@ -96,31 +96,34 @@ def ratings_via_links(spark: SparkSession, tables: Tables) -> DataFrame:
     The rating site numbers movies in its own way. ``direct_count`` shows how many ratings the
     other queries, which join the two ids directly, attribute to the movie instead.
     """
-    per_rater = (
-        read_table(spark, tables, "ratings")
-        .where(F.col("rating").isNotNull() & F.col("movieid").isNotNull())
-        .groupBy("movieid", "userid")
-        .agg(totals(F.col("rating")).alias("totals"))
-    )
+    links = read_table(spark, tables, "links").select("movieid", F.col("tmdbid").alias("id"))
+    direct = _totals_per_movie(spark, tables, 1)
     linked = (
-        per_rater.join(read_table(spark, tables, "links"), "movieid")
-        .groupBy(F.col("tmdbid").alias("id"))
-        .agg(
-            merged_totals(F.col("totals")).alias("linked"),
-            F.count_distinct("userid").alias("raters"),
-        )
+        links.join(direct.withColumnRenamed("id", "movieid"), "movieid")
+        .groupBy("id")
+        .agg(merged_totals(F.col("totals")).alias("linked"))
+    )
+    # Only the raters need a join per rating. Both of its sides come straight from a shuffle,
+    # which lets adaptive execution split the partition of a hot movie.
+    raters = (
+        read_table(spark, tables, "ratings")
+        .where(F.col("rating").isNotNull())
+        .join(links, "movieid")
+        .groupBy("id")
+        .agg(F.count_distinct("userid").alias("raters"))
     )
     return (
         read_movies(spark, tables)
         .join(linked, "id", "left")
-        .join(_totals_per_movie(spark, tables, 1), "id", "left")
+        .join(raters, "id", "left")
+        .join(direct, "id", "left")
         .select(
             "id",
             "title",
-            F.coalesce("linked.count", F.lit(0)).alias("rating_count"),
-            F.coalesce("raters", F.lit(0)).alias("rater_count"),
+            F.zeroifnull("linked.count").alias("rating_count"),
+            F.zeroifnull("raters").alias("rater_count"),
             mean_of(F.col("linked"), 2).alias("avg_user_rating"),
-            F.coalesce("totals.count", F.lit(0)).alias("direct_count"),
+            F.zeroifnull("totals.count").alias("direct_count"),
         )
     )
 

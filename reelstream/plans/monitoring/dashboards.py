@@ -165,9 +165,9 @@ def _shown() -> list[Column | str]:
 def _shown_by_symbol() -> list[Column | str]:
     """The symbol gets a column, which leaves no labels to show for a panel grouped by it."""
     grouped = [panel.name for panel in MARKET.values() if panel.by]
-    key = F.when(F.col("panel").isin(grouped), "").otherwise(F.col("label_key"))
+    labels = F.when(F.col("panel").isin(grouped), "").otherwise(labels_text()).alias("labels")
     symbol = key_label("symbol").alias("symbol")
-    return ["panel", symbol, "job", "instance", labels_text(key), "t", "value"]
+    return ["panel", symbol, "job", "instance", labels, "t", "value"]
 
 
 def _publish(points: DataFrame, output: str | None, name: str) -> DataFrame:

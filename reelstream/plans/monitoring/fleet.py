@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstream.functions.evaluation import computed_once
 from reelstream.functions.labels import (
     canonical_json,
     label_key,
@@ -34,7 +35,7 @@ def label_index(spark: SparkSession, tables: Tables) -> DataFrame:
         read_samples(spark, tables)
         .select("metric", "job", "instance", "labels")
         .distinct()
-        .withColumn("labels", canonical_json("labels"))
+        .select("metric", "job", "instance", computed_once(labels=canonical_json("labels")))
         .distinct()
         .select(pairs.alias("label_name", "label_value"))
         .groupBy("label_name", "label_value")

@@ -23,7 +23,7 @@ MARKET_ENDPOINT = "markets"
 
 def read_polls(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored polls."""
-    return read_table(spark, tables, "market_polls", spread_by=POLL)
+    return read_table(spark, tables, "market_polls", spread=True)
 
 
 def watched_coin_snapshots(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -27,8 +27,7 @@ from reelstream.sources.tables import Tables, read_table
 
 def read_samples(spark: SparkSession, tables: Tables, *, spread: bool = False) -> DataFrame:
     """The stored samples; jobs that pack many metrics ``spread`` a small table over all cores."""
-    spread_by = ["metric", "instance"] if spread else []
-    return read_table(spark, tables, "metric_samples", spread_by=spread_by)
+    return read_table(spark, tables, "metric_samples", spread=spread)
 
 
 def newest_time(samples: DataFrame) -> datetime:

@@ -18,7 +18,7 @@ from reelstream.sources import files
 # Where a query finds its input: a folder of Parquet tables, or DataFrames by table name.
 Tables = str | Mapping[str, DataFrame]
 
-_SMALL_TABLE_BYTES = 32 * 2**20
+_SMALL_TABLE_BYTES = 16 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,20 +31,18 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def read_table(
-    spark: SparkSession, tables: Tables, name: str, *, spread_by: Sequence[str] = ()
-) -> DataFrame:
+def read_table(spark: SparkSession, tables: Tables, name: str, *, spread: bool = False) -> DataFrame:
     """An input table with its declared schema.
 
-    A small file is scanned by one or two tasks. Callers that do heavy work per row pass
-    ``spread_by`` to have such a table hashed over all cores; larger tables are never reshuffled.
+    A small file is scanned by one or two tasks. Callers that do heavy work per row ask to
+    ``spread`` such a table evenly over all cores; a larger table is never reshuffled.
     """
     if isinstance(tables, Mapping):
         return tables[name]
     path = table_path(tables, name)
     table = spark.read.schema(schemas.TABLES[name]).parquet(path)
-    if spread_by and files.is_smaller_than(spark, path, _SMALL_TABLE_BYTES):
-        return table.repartition(spark.sparkContext.defaultParallelism, *spread_by)
+    if spread and files.is_smaller_than(spark, path, _SMALL_TABLE_BYTES):
+        return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
     return table
 
 

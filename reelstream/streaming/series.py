@@ -28,6 +28,7 @@ from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
 
 LIVE = Grid(block=timedelta(minutes=1))
 LIVE_EVERY_TEN_SECONDS = Grid(step=timedelta(seconds=10), block=timedelta(minutes=1))
+LIVE_FOR_LONG_RANGES = Grid(block=timedelta(minutes=5))
 
 _IO_PANELS = ("net_transmit_mb_s", "net_receive_mb_s", "disk_read_mb_s", "disk_write_mb_s")
 
@@ -78,7 +79,7 @@ def price_window_stats(
     options: StreamOptions = UNTIL_STOPPED,
     *,
     ranges: Sequence[timedelta] = (timedelta(minutes=5), timedelta(hours=1)),
-    grid: Grid = LIVE,
+    grid: Grid = LIVE_FOR_LONG_RANGES,
 ) -> DataFrame:
     """Append every coin's sliding count, mean, minimum and maximum price over each range."""
     stream = Stream(spark, schemas.SAMPLES, source, output, options)
@@ -152,7 +153,7 @@ def finished_windows(stream: Stream, readings: Sequence[Reading], grid: Grid) ->
     block_end = F.timestamp_millis(F.col("block") + millis(grid.block))
     packs = (
         samples.withColumn("label_key", label_key())
-        .withColumn("block", series.reached_blocks(grid.block, series.reach_ms(readings)))
+        .withColumn("block", series.reached_blocks(readings, grid.block))
         .select("*", block_end.alias("block_end", metadata=samples.schema["ts"].metadata))
         .groupBy(*SERIES, "block", "block_end")
         .agg(F.sort_array(F.collect_set(series.point())).alias("points"))
