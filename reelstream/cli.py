@@ -4,10 +4,11 @@ A parameter that is a dataclass, such as a time grid, contributes one option per
 """
 
 import inspect
+import json
 import os
 import re
 from argparse import SUPPRESS, ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date, datetime, timedelta
 from enum import Enum
@@ -93,6 +94,8 @@ def _add_option(options: ArgumentParser, parameter: inspect.Parameter, required:
         how = {"type": lambda path: Path(path).read_text("utf-8"), "metavar": "FILE"}
     elif kind is bool:
         how = {"action": "store_true"}
+    elif get_origin(kind) is Mapping:
+        how = {"type": json.loads, "metavar": "JSON"}
     elif get_origin(kind) is Sequence:
         (item,) = get_args(kind)
         how = {"type": readers.get(item, item), "nargs": "+"}

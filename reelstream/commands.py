@@ -76,8 +76,10 @@ _MONITORING: tuple[Command, ...] = (
     market.watched_coin_snapshots,
     market.coin_gauges,
     market.feed_health,
+    market.stale_gauges,
     market.replay_polls,
     market.polls_to_price_panel,
+    market.polls_to_market_dashboard,
     store.sample_store_load,
     store.retained_history,
     store.merge_late_samples,
@@ -111,6 +113,7 @@ _MONITORING: tuple[Command, ...] = (
     alerts.alert_episodes,
     fleet.label_index,
     fleet.target_availability,
+    fleet.collection_periods,
     fleet.approx_series_cardinality,
     fleet.approx_metric_percentiles,
     fleet.disk_fill_forecast,

@@ -1,5 +1,7 @@
 """Reading dirty text cells as typed values. A cell that can't be read becomes null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -69,9 +71,13 @@ def to_flag(cell: Column) -> Column:
     return F.lower(cell).eqNullSafe("true")
 
 
-def to_date(cell: Column) -> Column:
-    """A real date written exactly ``yyyy-MM-dd``; a cast would also accept ``1995``."""
-    return F.when(cell.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), cell).try_cast("date")
+def to_date(cell: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A real date written exactly ``yyyy-MM-dd``, or in one of the other Spark date formats.
+
+    A plain cast would also accept ``1995``.
+    """
+    iso = F.when(cell.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), cell).try_cast("date")
+    return F.coalesce(iso, *[F.try_to_date(cell, pattern) for pattern in other_formats])
 
 
 def to_number(cell: Column) -> Column:

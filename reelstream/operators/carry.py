@@ -61,7 +61,7 @@ def carry_forward(
     return (
         updates.withColumn("is_tick", F.lit(False))
         .unionByName(openings_and_ticks)
-        .withColumns({**shown, "is_known": ~F.first("is_tick").over(so_far)})
+        .withColumns({**shown, "is_known": ~F.every("is_tick").over(so_far)})
         .where(F.col("is_tick") & F.col("is_known"))
         .select(*key, time, *values)
     )

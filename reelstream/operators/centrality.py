@@ -16,7 +16,7 @@ from math import ceil, log, sqrt
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from reelstream.session import cached
+from reelstream.frames import cached
 from reelstream.sources.files import WorkFolder
 from reelstream.sources.tables import replace_counting, replace_table
 
@@ -110,11 +110,12 @@ def _with_residual(scored_edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _advance(measured: DataFrame, damping: float) -> DataFrame:
-    """One Chebyshev step. Its ``gain`` is a column, so that all passes share their compiled code."""
+    """One Chebyshev step. Its ``gain`` is a column, so that all passes share compiled code."""
     centre, residual, is_first = 1 - damping / 2, F.col("residual"), F.col("gain").isNull()
     inertia = F.col("gain") * (damping / 4) ** 2
     gain = F.when(is_first, 2 / centre).otherwise(1 / (centre - inertia))
-    move = F.when(is_first, residual / centre).otherwise(gain * (inertia * F.col("move") + residual))
+    accelerated = gain * (inertia * F.col("move") + residual)
+    move = F.when(is_first, residual / centre).otherwise(accelerated)
     return measured.withColumns({"score": F.col("score") + move, "move": move, "gain": gain})
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstream.frames import overall
 from reelstream.functions.formats import percent_label
 from reelstream.functions.numbers import rounded_ratio, whole_quotient
 from reelstream.operators.ordering import low_median_high
@@ -13,11 +14,6 @@ from reelstream.operators.ordering import low_median_high
 _EXACT = "decimal(30,14)"
 
 
-def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """An aggregate over all of ``rows``, as a scalar subquery that every row can use."""
-    return rows.agg(aggregate).scalar()
-
-
 def with_shares(rows: DataFrame, count: str) -> DataFrame:
     """Add each row's percentage of the total count, as ``share_pct`` and ``share_label``."""
     shares = rows.withColumn("total", overall(rows, F.sum(count))).select(

@@ -1,13 +1,14 @@
 """Panels: formulas over readings, per series or across groups of series."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstream.functions.evaluation import choose
+from reelstream.functions.evaluation import choose, computed_once
 from reelstream.functions.labels import keep_labels
 from reelstream.functions.numbers import denoised, max_skipping_nan
 from reelstream.operators.series import Grid, Reading, take_readings
@@ -17,7 +18,7 @@ LINE = ("panel", "job", "instance", "label_key")
 
 _TARGET_LABELS = ("job", "instance")
 
-_ACROSS_SERIES: dict[str, Callable[[Column], Column]] = {
+_ACROSS: dict[str, Callable[[Column], Column]] = {
     "sum": F.sum,
     "avg": F.avg,
     "min": F.min,
@@ -93,28 +94,31 @@ def evaluate(samples: DataFrame, panels: Sequence[Panel], grid: Grid) -> DataFra
 def combine(values: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """Turn the values of ``readings_of(panels)`` into the panels' lines.
 
-    Grouping series and pairing operands are one aggregation, reduced before its shuffle.
+    Grouping series and pairing operands are one aggregation, reduced before its shuffle. Where
+    series stay apart, an operand has a single value, which ``min`` passes on unchanged.
     """
     slots = [slot for panel in panels for slot in range(len(panel.readings))]
     slot_of_reading = F.lit(slots)[F.col("reading")]
-    kept = {
-        name: _by_panel(panels, lambda panel, name=name: _kept(panel, name))
-        for name in (*_TARGET_LABELS, "label_key")
-    }
+    groupings = _panel_names_by(panels, lambda p: None if p.by is None else tuple(p.by))
+    methods = _panel_names_by(panels, lambda p: "min" if p.by is None else p.across)
+
+    def kept(column: str) -> Column:
+        return choose(F.col("panel"), [(names, _kept(by, column)) for by, names in groupings])
 
     def operand(slot: int) -> Column:
         value = F.when(slot_of_reading == slot, F.col("value"))
-        return _by_panel(panels, lambda p: _ACROSS_SERIES["min" if p.by is None else p.across](value))
+        return choose(F.col("panel"), [(names, _ACROSS[how](value)) for how, names in methods])
 
+    present = sum(F.col("operands")[slot].isNotNull().cast("int") for slot in set(slots))
     lines = (
         _with_panel(values, panels)
-        .withColumns(kept)
+        .withColumns({column: kept(column) for column in (*_TARGET_LABELS, "label_key")})
         .groupBy(*LINE, "t")
-        .agg(F.array([operand(slot) for slot in range(max(slots) + 1)]).alias("operands"))
+        .agg(F.array([operand(slot) for slot in range(max(slots) + 1)]).alias("combined"))
+        .select(*LINE, "t", computed_once(operands=F.col("combined")))
+        .where(present == _by_panel(panels, lambda panel: F.lit(len(panel.readings))))
     )
-    present = sum(F.col("operands")[slot].isNotNull().cast("int") for slot in set(slots))
-    is_complete = present == _by_panel(panels, lambda panel: F.lit(len(panel.readings)))
-    return _with_value(lines.where(is_complete), panels)
+    return _with_value(lines, panels)
 
 
 def newest_usable(points: DataFrame, *also_by: str | Column) -> DataFrame:
@@ -151,10 +155,20 @@ def _by_panel(panels: Sequence[Panel], expression: Callable[[Panel], Column]) ->
     return choose(F.col("panel"), [([panel.name], expression(panel)) for panel in panels])
 
 
-def _kept(panel: Panel, column: str) -> Column:
-    """What a panel's grouping leaves of a series' ``job``, ``instance`` or ``label_key``."""
-    if panel.by is None or column in panel.by:
+def _panel_names_by(
+    panels: Sequence[Panel], setting: Callable[[Panel], Hashable]
+) -> list[tuple[Hashable, list[str]]]:
+    """Each distinct setting with the panels that share it, so that it is compiled only once."""
+    names = defaultdict(list)
+    for panel in panels:
+        names[setting(panel)].append(panel.name)
+    return list(names.items())
+
+
+def _kept(by: Sequence[str] | None, column: str) -> Column:
+    """What a grouping leaves of a series' ``job``, ``instance`` or ``label_key``."""
+    if by is None or column in by:
         return F.col(column)
     if column in _TARGET_LABELS:
         return F.lit("")
-    return keep_labels([name for name in panel.by if name not in _TARGET_LABELS])
+    return keep_labels([name for name in by if name not in _TARGET_LABELS])

@@ -8,15 +8,15 @@ The statements are in the ``sql`` folder beside each query's code. They are deli
 import re
 from importlib import resources
 
-_SUBJECTS = ("catalogue", "monitoring")
+_FOLDERS = ("plans/catalogue/sql", "plans/monitoring/sql", "streaming/sql")
 
 
 def all_statements() -> dict[str, str]:
     """Every statement by name, complete and ready to run over views of the input tables."""
     written = {
         file.name.removesuffix(".sql"): file.read_text("utf-8")
-        for subject in _SUBJECTS
-        for file in resources.files(__package__).joinpath(subject, "sql").iterdir()
+        for folder in _FOLDERS
+        for file in resources.files(__package__).joinpath(folder).iterdir()
     }
 
     def complete(name: str) -> str:

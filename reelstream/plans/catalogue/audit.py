@@ -1,4 +1,4 @@
-"""An audit of the references between the catalogue's tables, which declare no foreign keys."""
+"""An audit of how the catalogue's tables fit together, since they declare no foreign keys."""
 
 from functools import reduce
 

@@ -6,8 +6,9 @@ other catalogue queries can read.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,12 +17,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelstream.frames import cached, small_frame
 from reelstream.functions.evaluation import computed_once
 from reelstream.functions.json_text import element_fields, is_json_array
 from reelstream.operators import records as record_ops
 from reelstream.operators.records import Layout
 from reelstream.plans.catalogue import layouts
-from reelstream.session import cached, map_concurrently, small_frame
+from reelstream.session import map_concurrently
 from reelstream.sources import csv_files, files
 from reelstream.sources.tables import (
     Tables,
@@ -54,11 +56,13 @@ class LoadCounts(NamedTuple):
     bad_cells: int = 0
 
 
-def import_folder(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def import_folder(
+    spark: SparkSession, source: str, output: str | None = None, *, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Refresh the catalogue from a folder of CSV files, and report what became of each file.
 
     A file that is ``missing``, or ``failed`` because it is unreadable as a whole, leaves its
-    table as it was and doesn't stop the others.
+    table as it was and doesn't stop the others. Dates are ``yyyy-MM-dd`` or in ``date_formats``.
     """
     output = files.output_folder(spark, output, "catalogue")
 
@@ -67,7 +71,8 @@ def import_folder(spark: SparkSession, source: str, output: str | None = None) -
         if not files.exists(spark, path):
             return (layout.file_name, "missing", *LoadCounts())
         try:
-            delivered = layout.with_header(csv_files.read_header(spark, path))
+            header = csv_files.read_header(spark, path)
+            delivered = replace(layout.with_header(header), date_formats=date_formats)
             counts = load_records(csv_files.read_records(spark, path), delivered, output)
         except (ValueError, PySparkException, Py4JJavaError):
             logger.exception("Could not load %s", path)

@@ -7,9 +7,9 @@ hold a large part of all ratings, so they are reduced per movie before they meet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstream.frames import overall
 from reelstream.functions.numbers import mean_of, merged_totals, rounded_mean, rounded_ratio, totals
 from reelstream.functions.times import utc_year
-from reelstream.operators.charts import overall
 from reelstream.plans.catalogue.movies import read_movies
 from reelstream.sources.tables import Tables, read_table
 

@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstream.frames import small_frame
 from reelstream.operators.charts import colour_scale
 from reelstream.plans.catalogue import charts, imports
-from reelstream.session import map_concurrently, run_concurrently, small_frame
+from reelstream.session import map_concurrently, run_concurrently
 from reelstream.sources import files
 from reelstream.sources.tables import (
     Tables,
     ensure_tables,
+    read_table,
     replace_counting,
     replace_table,
     table_path,
@@ -66,7 +68,9 @@ def analytics_report(spark: SparkSession, tables: Tables, output: str | None = N
 
 def report_cell_highlights(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every number of the report on its column's colour scale, with the extremes flagged."""
-    return _highlights(_sheets(spark, tables))
+    work = files.WorkFolder(spark, "sheets")
+    sheets, _ = write_sheets(spark, _sheets(spark, tables), work.path)
+    return _highlights(sheets)
 
 
 def delivery_to_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -81,15 +85,15 @@ def delivery_to_report(spark: SparkSession, tables: Tables, output: str | None =
 def write_report(spark: SparkSession, tables: Tables, output: str) -> Report:
     """Replace the report in ``output``: its sheets, their chart data, and the manifest.
 
-    The sheets are planned first, so an unreadable table fails the job before anything is
-    written. The manifest is emptied before the first write and filled after the last, so it
-    only ever describes a complete report.
+    An unreadable table fails the job before anything is written. The manifest is emptied before
+    the first write and filled after the last, so it only ever describes a complete report.
     """
-    sheets = _sheets(spark, tables)
+    for name in ("movies_metadata", "credits"):
+        read_table(spark, tables, name).select("id").first()
     ensure_tables(spark, tables, OPTIONAL_TABLES)
     if files.exists(spark, table_path(output, "manifest")):
         replace_table(small_frame(spark, [], _MANIFEST_SCHEMA), output, "manifest")
-    stored, manifest = write_sheets(spark, sheets, f"{output}/sheets")
+    stored, manifest = write_sheets(spark, _sheets(spark, tables), f"{output}/sheets")
     histogram = charts.bin_runtimes(stored["RuntimeDistribution"])
     highlights, _ = run_concurrently(
         spark,

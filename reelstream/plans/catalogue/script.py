@@ -1,13 +1,15 @@
 """Running a script of Spark SQL queries against the stored catalogue."""
 
 import re
+from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstream.frames import small_frame
 from reelstream.plans.catalogue import layouts
 from reelstream.plans.catalogue.report import OPTIONAL_TABLES
-from reelstream.session import isolated_session, map_concurrently, small_frame
+from reelstream.session import isolated_session, map_concurrently
 from reelstream.sources.files import output_folder
 from reelstream.sources.tables import Tables, ensure_tables, has_table, read_table, replace_counting
 
@@ -40,22 +42,28 @@ def named_statements(script: str) -> dict[str, str]:
 
 
 def catalogue_sql_script(
-    spark: SparkSession, tables: Tables, output: str | None = None, *, script: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    script: str | None = None,
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Write the result of each query of a script, by default the standard one, and list them.
 
     A folder's tables become views in a session of the job's own; DataFrames become views in the
     session that they belong to. Each statement is put in parentheses, where Spark accepts only
     queries, so a script cannot change the tables. All are analysed before the first is run, so
-    a mistake leaves earlier results in place.
+    a mistake leaves earlier results in place. ``parameters`` fills markers such as ``:year``.
     """
     tables = ensure_tables(spark, tables, OPTIONAL_TABLES)
-    session = isolated_session(spark) if isinstance(tables, str) else spark
+    session = spark if isinstance(tables, Mapping) else isolated_session(spark)
     for layout in layouts.DELIVERY:
         if has_table(spark, tables, layout.table):
             read_table(session, tables, layout.table).createOrReplaceTempView(layout.table)
     statements = named_statements(standard_script() if script is None else script)
-    results = {name: session.sql(f"(\n{text}\n)") for name, text in statements.items()}
+    values = dict(parameters or {})
+    results = {name: session.sql(f"(\n{text}\n)", values) for name, text in statements.items()}
     output = output_folder(spark, output, "script")
     counts = map_concurrently(
         session, lambda name: replace_counting(results[name], output, name)[1], results

@@ -140,11 +140,14 @@ FROM movies_metadata
 |> LIMIT 15;
 
 -- name: top_keywords
+-- A variant can't hold an object that repeats a key, so such text is read with from_json.
 FROM keywords
 |> LEFT SEMI JOIN movies_metadata USING (id)
-|> SELECT explode(try_variant_get(try_parse_json(keywords), '$', 'array<variant>')) AS entry
-|> AGGREGATE count(*) AS frequency
-   GROUP BY try_variant_get(entry, '$.name', 'string') AS keyword_name
+|> SELECT inline(coalesce(
+              try_variant_get(try_parse_json(keywords), '$', 'array<struct<name:variant>>'),
+              if(keywords RLIKE '^\\s*\\[', from_json(keywords, 'array<struct<name:variant>>'), NULL)
+          ))
+|> AGGREGATE count(*) AS frequency GROUP BY string(name) AS keyword_name
 |> ORDER BY frequency DESC, keyword_name NULLS LAST
 |> LIMIT 20;
 

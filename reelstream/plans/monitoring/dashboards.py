@@ -1,6 +1,6 @@
 """The market, host and database dashboards: all panels over time, and their current tiles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +58,12 @@ def market_dashboard(
     output: str | None = None,
     *,
     symbol: str | None = None,
+    panels: Sequence[str] | None = None,
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
-    """Write all thirteen market panels, by default for every symbol over the whole history."""
+    """Write the market panels: by default all thirteen, for every symbol and all of history."""
     samples = _only(read_samples(spark, tables, spread=True), json_label("symbol"), symbol)
-    points = evaluate(samples, list(MARKET.values()), grid)
+    points = evaluate(samples, _pick(MARKET, panels), grid)
     return _publish(points.select(_shown_by_symbol()), output, "market_dashboard")
 
 
@@ -72,11 +73,12 @@ def host_dashboard(
     output: str | None = None,
     *,
     instance: str | None = None,
+    panels: Sequence[str] | None = None,
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
-    """Write all twelve host panels, by default for every host over the whole history."""
+    """Write the host panels: by default all twelve, for every host and all of history."""
     samples = _only(read_samples(spark, tables, spread=True), F.col("instance"), instance)
-    points = evaluate(samples, list(HOST.values()), grid)
+    points = evaluate(samples, _pick(HOST, panels), grid)
     return _publish(points.select(_shown()), output, "host_dashboard")
 
 
@@ -87,17 +89,18 @@ def database_dashboard(
     *,
     database: str = MAIN_DATABASE,
     instance: str | None = None,
+    panels: Sequence[str] | None = None,
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
-    """Write all eleven database panels, by default for every server over the whole history."""
+    """Write the database panels: by default all eleven, for every server and all of history."""
     samples = _only(read_samples(spark, tables, spread=True), F.col("instance"), instance)
-    points = evaluate(samples, list(database_panels(database).values()), grid)
+    points = evaluate(samples, _pick(database_panels(database), panels), grid)
     return _publish(points.select(_shown()), output, "database_dashboard")
 
 
 def market_tiles(spark: SparkSession, tables: Tables, *, now: datetime | None = None) -> DataFrame:
     """Each symbol's newest market gauges with their colours; ``now`` is the newest sample."""
-    panels = [MARKET[name] for name in MARKET_TILES]
+    panels = _pick(MARKET, MARKET_TILES)
     newest = _newest(spark, tables, panels, MARKET_SPAN, now)
     return newest.select(*_shown_by_symbol(), colour_of(panels))
 
@@ -116,7 +119,7 @@ def database_tiles(
     now: datetime | None = None,
 ) -> DataFrame:
     """Each database server's newest gauges with their colours; ``now`` is the newest sample."""
-    panels = [database_panels(database)[name] for name in DATABASE_TILES]
+    panels = _pick(database_panels(database), DATABASE_TILES)
     return _newest(spark, tables, panels, DATABASE_SPAN, now).select(*_shown(), colour_of(panels))
 
 
@@ -154,6 +157,12 @@ def finish_host_tiles(newest: DataFrame, hosts: DataFrame) -> DataFrame:
     return tiles.select(*_shown(), colour_of(HOST_TILE_PANELS))
 
 
+def _pick(dashboard: Mapping[str, Panel], names: Sequence[str] | None) -> list[Panel]:
+    if unknown := set(names or ()) - dashboard.keys():
+        raise ValueError(f"unknown panels {sorted(unknown)}; choose from {list(dashboard)}")
+    return [panel for name, panel in dashboard.items() if not names or name in names]
+
+
 def _only(samples: DataFrame, variable: Column, choice: str | None) -> DataFrame:
     return samples if choice is None else samples.where(variable == choice)
 

@@ -1,8 +1,11 @@
 """Overviews of what is being monitored: labels, targets, cardinality, value ranges and trends."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstream.frames import overall
 from reelstream.functions.evaluation import computed_once
 from reelstream.functions.labels import (
     canonical_json,
@@ -12,7 +15,7 @@ from reelstream.functions.labels import (
     with_target_labels,
 )
 from reelstream.functions.numbers import is_finite
-from reelstream.operators.charts import overall
+from reelstream.functions.times import millis
 from reelstream.operators.runs import find_runs
 from reelstream.operators.series import SERIES, distinct_samples
 from reelstream.plans.monitoring.timeseries import read_samples
@@ -24,8 +27,6 @@ _SKETCH_BITS = 14
 # A percentile's rank is off by at most the number of samples divided by this.
 _PERCENTILE_ACCURACY = 2000
 
-_MILLIS_PER_HOUR = 3_600_000
-
 
 def label_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every label name and value with its number of series; the metric is label ``__name__``."""
@@ -48,14 +49,7 @@ def target_availability(spark: SparkSession, tables: Tables) -> DataFrame:
 
     An outage is a run of failed scrapes; only a working scrape ends it, not a gap in time.
     """
-    scrapes = distinct_samples(read_samples(spark, tables).where(F.col("metric") == "up"))
-    runs = find_runs(
-        scrapes.where((F.col("label_key") == "") & F.col("value").isNotNull()),
-        ["job", "instance"],
-        time=F.timestamp_millis("ms"),
-        value=F.col("value"),
-        state=F.col("value") == 1,
-    )
+    runs = _scrape_runs(spark, tables, max_gap=None)
     outage = F.when(~F.col("state"), F.col("length")).otherwise(0)
     return runs.groupBy("job", "instance").agg(
         F.sum("length").alias("scrapes"),
@@ -68,9 +62,38 @@ def target_availability(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def collection_periods(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    max_gap: timedelta = timedelta(minutes=1),
+    required: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Each target's unbroken periods of working scrapes, and whether they are long enough.
+
+    This shows which time ranges a dashboard can be trusted for. Unlike an outage, a period is
+    also ended by silence, when no scrape was even attempted for more than ``max_gap``.
+    """
+    span_ms = F.unix_millis("last") - F.unix_millis("first")
+    return (
+        _scrape_runs(spark, tables, max_gap)
+        .where("state")
+        .select(
+            "job",
+            "instance",
+            F.col("first").alias("first_scrape"),
+            F.col("last").alias("last_scrape"),
+            F.col("length").alias("scrapes"),
+            F.try_divide(span_ms / 1000, F.col("length") - 1).alias("mean_interval_s"),
+            (span_ms >= millis(required)).alias("is_long_enough"),
+        )
+    )
+
+
 def approx_series_cardinality(spark: SparkSession, tables: Tables) -> DataFrame:
     """An estimate of each job's series per metric, and in all (null metric), with its rows."""
     series = F.xxhash64("metric", "instance", label_key())
+    sketch = F.hll_sketch_agg("series", _SKETCH_BITS)
     return (
         read_samples(spark, tables)
         .groupBy("metric", "job", "instance", "labels")
@@ -79,7 +102,7 @@ def approx_series_cardinality(spark: SparkSession, tables: Tables) -> DataFrame:
         .groupingSets([["job", "metric"], ["job"]], "job", "metric")
         .agg(
             F.sum("count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("series", _SKETCH_BITS)).alias("series_estimate"),
+            F.hll_sketch_estimate(sketch).alias("series_estimate"),
         )
     )
 
@@ -108,7 +131,7 @@ def disk_fill_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     is_free_space = F.col("metric") == "node_filesystem_free_bytes"
     free = read_samples(spark, tables).where(is_free_space & is_finite(F.col("value")))
-    per_hour = F.regr_slope("value", "age_ms") * _MILLIS_PER_HOUR
+    per_hour = F.regr_slope("value", "age_ms") * millis(timedelta(hours=1))
     slope = F.col("slope_bytes_per_hour")
     return (
         distinct_samples(free)
@@ -126,3 +149,16 @@ def disk_fill_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
         .select("job", "instance", labels_text(), "sample_count", "last_ts", "free_bytes", slope)
         .withColumn("hours_to_full", F.when(slope < 0, F.col("free_bytes") / -slope))
     )
+
+
+def _scrape_runs(spark: SparkSession, tables: Tables, max_gap: timedelta | None) -> DataFrame:
+    """Each target's runs of scrapes; ``state`` is whether they worked."""
+    scrapes = distinct_samples(read_samples(spark, tables).where(F.col("metric") == "up"))
+    return find_runs(
+        scrapes.where((F.col("label_key") == "") & F.col("value").isNotNull()),
+        ["job", "instance"],
+        time=F.timestamp_millis("ms"),
+        value=F.col("value"),
+        state=F.col("value") == 1,
+        max_gap=max_gap,
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.functions.cells import to_number
@@ -124,12 +124,17 @@ def settings(polls: DataFrame, gauges: Sequence[str] = ALL_GAUGES) -> DataFrame:
     return entries(polls).groupBy(*POLL, *COIN).agg(*[last_set(g, "position") for g in gauges])
 
 
-def one_row_per_gauge(wide: DataFrame) -> DataFrame:
-    """Gauge columns as rows of ``(feed, polled_at, metric, coin, symbol, value)``, nulls dropped."""
-    gauges = [name for name in ALL_GAUGES if name in wide.columns]
-    pairs = [F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in gauges]
+def unpivot(wide: DataFrame) -> DataFrame:
+    """Turn the gauge columns into rows of ``metric`` and ``value``, leaving out the nulls."""
+    gauges = [name for name in wide.columns if name in ALL_GAUGES]
+    others = [name for name in wide.columns if name not in ALL_GAUGES]
     return (
-        wide.select(*POLL, *COIN, F.inline(F.array(pairs)))
+        wide.select(*others, F.posexplode(F.array(gauges)).alias("gauge", "value"))
         .where(F.col("value").isNotNull())
-        .select(*POLL, "metric", *COIN, "value")
+        .select(*others, F.lit(gauges)[F.col("gauge")].alias("metric"), "value")
     )
+
+
+def one_row_per_gauge(wide: DataFrame) -> DataFrame:
+    """Gauge columns as rows of ``(feed, polled_at, metric, coin, symbol, value)``."""
+    return unpivot(wide).select(*POLL, "metric", *COIN, "value")

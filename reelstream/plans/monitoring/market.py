@@ -1,5 +1,6 @@
 """From landed market polls to quotes, gauges and price panels."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,18 @@ from reelstream.functions import reducers
 from reelstream.functions.labels import key_label
 from reelstream.functions.times import ceil_to, millis
 from reelstream.operators.carry import carry_forward
-from reelstream.operators.series import LOOKBACK, Grid, Reading, trailing_windows
+from reelstream.operators.panels import readings_of
+from reelstream.operators.series import LOOKBACK, WHOLE_HISTORY, Grid, trailing_windows
 from reelstream.plans.monitoring import gauges
+from reelstream.plans.monitoring.dashboards import market_dashboard
 from reelstream.plans.monitoring.gauges import COIN, POLL
+from reelstream.plans.monitoring.panels import MARKET
 from reelstream.sources.files import output_folder
 from reelstream.sources.tables import Tables, read_table, replace_by_day
 
-# The scrape job of the market exporters, and the endpoint that their request time is labelled with.
+# The scrape job of the market exporters, and the labels of their request time.
 EXPORTER_JOB = "custom_exporter"
-MARKET_ENDPOINT = "markets"
+REQUEST_DURATION_LABELS = '{"endpoint":"markets"}'
 
 
 def read_polls(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -61,21 +65,35 @@ def feed_health(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def stale_gauges(
+    spark: SparkSession, tables: Tables, *, older_than: timedelta = LOOKBACK
+) -> DataFrame:
+    """The gauges that an exporter still shows although no poll has set them for a while.
+
+    Gauges never expire, so a delisted or renamed coin looks live on every dashboard. Age is
+    measured against the feed's own newest poll.
+    """
+    newest = (
+        gauges.unpivot(gauges.settings(read_polls(spark, tables)))
+        .groupBy("feed", "metric", *COIN)
+        .agg(F.max_by("value", "polled_at").alias("value"), F.max("polled_at").alias("set_at"))
+    )
+    last_polls = read_table(spark, tables, "market_polls").groupBy("feed")
+    age_ms = F.unix_millis("last_poll") - F.unix_millis("set_at")
+    return (
+        newest.join(last_polls.agg(F.max("polled_at").alias("last_poll")), "feed")
+        .where(age_ms > millis(older_than))
+        .select(*newest.columns, (age_ms / 1000).alias("age_s"))
+    )
+
+
 def exporter_gauges(polls: DataFrame) -> DataFrame:
     """All gauges as each exporter shows them after every poll, failed ones included.
 
     A gauge never expires: it keeps its last value while a field is null, its coin is absent or
     the feed is down.
     """
-    shown = carry_forward(
-        gauges.settings(polls),
-        polls,
-        source="feed",
-        series=COIN,
-        time="polled_at",
-        values=gauges.ALL_GAUGES,
-    )
-    return gauges.one_row_per_gauge(shown)
+    return gauges.one_row_per_gauge(_shown_at(polls, polls, gauges.ALL_GAUGES))
 
 
 def replay_polls(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -89,48 +107,34 @@ def replay_polls(spark: SparkSession, source: str, output: str | None = None) ->
     return replace_by_day(exporter_gauges(polls), output, "gauges", "polled_at")
 
 
-def as_samples(gauge_rows: DataFrame) -> DataFrame:
-    """Gauge rows as the samples that a scrape of their exporters would give."""
-    endpoint = F.when(F.col("metric") == gauges.REQUEST_DURATION, MARKET_ENDPOINT)
-    labels = [*(F.nullif(name, F.lit("")).alias(name) for name in COIN), endpoint.alias("endpoint")]
-    return gauge_rows.select(
-        "metric",
-        F.lit(EXPORTER_JOB).alias("job"),
-        F.col("feed").alias("instance"),
-        F.to_json(F.struct(labels), {"ignoreNullFields": "true"}).alias("labels"),
-        F.col("polled_at").alias("ts"),
-        "value",
-    )
+def polled_samples(polls: DataFrame) -> DataFrame:
+    """The rows of :func:`exporter_gauges` as samples, with the feed as their instance."""
+    return _as_samples(_shown_at(polls, polls, gauges.ALL_GAUGES))
+
+
+def scraped_samples(polls: DataFrame, metrics: Sequence[str], interval: timedelta) -> DataFrame:
+    """The samples that scraping each exporter at every multiple of ``interval`` would give.
+
+    A feed is scraped while it has polled within the lookback.
+    """
+    polled_ms = F.unix_millis("polled_at")
+    first, last = ceil_to(polled_ms, interval), polled_ms + millis(LOOKBACK) - 1
+    times = F.when(first <= last, F.sequence(first, last, F.lit(millis(interval))))
+    scrapes = polls.select("feed", F.explode(times).alias("ms"))
+    scrapes = scrapes.select("feed", F.timestamp_millis("ms").alias("polled_at"))
+    return _as_samples(_shown_at(scrapes, polls, metrics))
 
 
 def polls_to_price_panel(
-    spark: SparkSession,
-    tables: Tables,
-    *,
-    scrape_interval: timedelta = timedelta(seconds=15),
-    mean_over: timedelta = timedelta(minutes=5),
+    spark: SparkSession, tables: Tables, *, scrape_interval: timedelta = WHOLE_HISTORY.step
 ) -> DataFrame:
-    """Each coin's price and trailing mean as regular scrapes of its exporter would see them.
+    """Each coin's price and five-minute mean as regular scrapes of its exporter would see them.
 
-    A feed is scraped while it has polled within the lookback. Scrapes come more often than
-    polls, so some prices are seen twice, and count twice in the mean.
+    Scrapes come more often than polls, so some prices are seen twice, and count twice.
     """
-    polls, polled_ms = read_polls(spark, tables), F.unix_millis("polled_at")
-    first, last = ceil_to(polled_ms, scrape_interval), polled_ms + millis(LOOKBACK) - 1
-    scrape_times = F.when(first <= last, F.sequence(first, last, F.lit(millis(scrape_interval))))
-    scrapes = polls.select("feed", F.explode(scrape_times).alias("ms"))
-    seen = carry_forward(
-        gauges.settings(polls, [gauges.PRICE]),
-        scrapes.select("feed", F.timestamp_millis("ms").alias("polled_at")),
-        source="feed",
-        series=COIN,
-        time="polled_at",
-        values=[gauges.PRICE],
-    )
-    trailing = Reading(reducer=reducers.mean, range=mean_over)
-    samples = as_samples(gauges.one_row_per_gauge(seen))
+    samples = scraped_samples(read_polls(spark, tables), [gauges.PRICE], scrape_interval)
     return (
-        trailing_windows(samples, [trailing], Grid(scrape_interval))
+        trailing_windows(samples, MARKET["avg_price_5m"].readings, Grid(scrape_interval))
         .where(F.element_at("times", -1) == F.col("end_ms"))
         .select(
             F.col("instance").alias("feed"),
@@ -141,3 +145,41 @@ def polls_to_price_panel(
             reducers.sample_count().alias("scrape_count"),
         )
     )
+
+
+def polls_to_market_dashboard(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    scrape_interval: timedelta = WHOLE_HISTORY.step,
+    grid: Grid = WHOLE_HISTORY,
+) -> DataFrame:
+    """Go from raw polls to the whole market dashboard, writing the scraped samples on the way."""
+    output = output_folder(spark, output, "market")
+    metrics = sorted({reading.metric for reading in readings_of(list(MARKET.values()))})
+    scraped = scraped_samples(read_polls(spark, tables), metrics, scrape_interval)
+    stored = replace_by_day(scraped, output, "scraped_samples", "ts")
+    return market_dashboard(spark, {"metric_samples": stored}, output, grid=grid)
+
+
+def _shown_at(times: DataFrame, polls: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """One row per coin and each ``feed`` and ``polled_at`` of ``times``, a column per gauge."""
+    updates = gauges.settings(polls, metrics)
+    return carry_forward(
+        updates, times, source="feed", series=COIN, time="polled_at", values=metrics
+    )
+
+
+def _as_samples(shown: DataFrame) -> DataFrame:
+    coin = F.struct([F.nullif(name, F.lit("")).alias(name) for name in COIN])
+    labelled = shown.withColumn("labels", F.to_json(coin, {"ignoreNullFields": "true"}))
+    is_duration = F.col("metric") == gauges.REQUEST_DURATION
+    return gauges.unpivot(labelled).select(
+        "metric",
+        F.lit(EXPORTER_JOB).alias("job"),
+        F.col("feed").alias("instance"),
+        F.when(is_duration, REQUEST_DURATION_LABELS).otherwise(F.col("labels")).alias("labels"),
+        F.col("polled_at").alias("ts"),
+        "value",
+    )

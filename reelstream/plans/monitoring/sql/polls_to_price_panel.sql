@@ -1,15 +1,8 @@
-WITH prices AS (
-    SELECT feed, coin, symbol, epoch_ms(polled_at) AS ms, value AS price
-    FROM {{coin_gauges}}
-    WHERE metric = 'external_coin_price_usd'
-),
-scrapes AS (
-    SELECT DISTINCT feed, unnest(range(ceil(p / 15000)::BIGINT * 15000, p + 300000, 15000)) AS ms
-    FROM (SELECT feed, epoch_ms(polled_at) AS p FROM market_polls)
-),
-wanted AS (FROM scrapes JOIN (SELECT DISTINCT feed, coin, symbol FROM prices) USING (feed))
-SELECT feed, coin, symbol, to_timestamp(ms / 1000) AS t, price,
-       avg(price) OVER recent AS avg_price_5m,
+SELECT feed, coin, symbol,
+       to_timestamp(ms / 1000) AS t,
+       value AS price,
+       avg(value) OVER recent AS avg_price_5m,
        count(*) OVER recent AS scrape_count
-FROM wanted ASOF JOIN prices USING (feed, coin, symbol, ms)
+FROM {{scraped_gauges}}
+WHERE metric = 'external_coin_price_usd'
 WINDOW recent AS (PARTITION BY feed, coin, symbol ORDER BY ms RANGE 299999 PRECEDING)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstream.frames import cached, narrowed_to, not_stored
 from reelstream.functions import reducers
 from reelstream.functions.labels import (
     canonical_json,
@@ -68,21 +69,23 @@ def stored_samples(spark: SparkSession, folder: str, *, after: datetime | None =
 def insert_samples(folder: str, *sources: DataFrame) -> None:
     """Add the samples that the store lacks; stored rows win, and then the earlier source.
 
-    Only the days that the new samples span are read, and inserting them again changes nothing.
+    Only the days of the new samples are read, and inserting them again changes nothing.
     """
     spark, path = sources[0].sparkSession, table_path(folder, STORE)
-    rows = _store_rows(sources)
-    if files.exists(spark, path):
-        first, last = rows.agg(F.min("day"), F.max("day")).first()
-        stored = read_store(spark, folder).where(F.col("day").between(first, last))
-        rows = rows.join(stored, ["metric", "label_key", "ts"], "left_anti").select(rows.columns)
-    rows.write.mode("append").partitionBy("day").parquet(path)
+    if not files.exists(spark, path):
+        _store_rows(sources).write.parquet(path, "append", partitionBy="day")
+        return
+    with cached(_store_rows(sources)) as rows:
+        days = rows.agg(F.collect_set("day")).first()[0]
+        stored = read_store(spark, folder).where(F.col("day").isin(days))
+        new = not_stored(rows, stored, ["metric", "label_key", "ts"])
+        new.write.parquet(path, "append", partitionBy="day")
 
 
 def sample_store_load(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Pool the scraped samples and the market exporters' gauges in the store, and return it."""
     output = files.output_folder(spark, output, "store")
-    exported = market.as_samples(market.exporter_gauges(market.read_polls(spark, tables)))
+    exported = market.polled_samples(market.read_polls(spark, tables))
     insert_samples(output, read_samples(spark, tables, spread=True), exported)
     return read_store(spark, output).select("metric", labels_text(), "ts", "value", "day")
 
@@ -97,7 +100,7 @@ def retained_history(
     """
     work = files.WorkFolder(spark, "store")
     insert_samples(work.path, read_samples(spark, tables, spread=True))
-    expire(spark, work, retention)
+    expire(spark, work, newest_time(read_store(spark, work.path)) - retention)
     return (
         read_store(spark, work.path)
         .groupBy("day", "job", "metric")
@@ -110,17 +113,16 @@ def retained_history(
     )
 
 
-def expire(spark: SparkSession, work: files.WorkFolder, retention: timedelta) -> None:
-    """Remove expired days from a store without reading them, and rewrite the one that is split."""
-    ms = F.unix_millis("ts")
-    days = read_store(spark, work.path).groupBy("day").agg(F.min(ms), F.max(ms)).collect()
-    cutoff = max((last for _, _, last in days), default=0) - millis(retention)
-    for day, first, last in days:
-        if last <= cutoff:
-            work.remove(f"{STORE}.parquet/day={day}")
-        elif first <= cutoff:
-            kept = read_store(spark, work.path).where((F.col("day") == day) & (ms > cutoff))
+def expire(spark: SparkSession, work: files.WorkFolder, cutoff: datetime) -> None:
+    """Remove a store's samples up to a UTC time: whole days as folders, the last by rewriting."""
+    is_split_day = F.col("day") == cutoff.date()
+    kept = read_store(spark, work.path, after=cutoff).where(is_split_day)
+    split_day, table = f"day={cutoff.date()}", f"{STORE}.parquet"
+    for name in files.list_names(spark, f"{work.path}/{table}"):
+        if name == split_day and not kept.isEmpty():
             replace_partitions(kept, work.path, STORE, "day")
+        elif name.startswith("day=") and name <= split_day:
+            work.remove(f"{table}/{name}")
 
 
 def merge_late_samples(
@@ -134,8 +136,8 @@ def merge_late_samples(
     """Merge late samples into the store, correct the trailing means they change, and list those.
 
     The store and the table ``trailing_means`` are first built from the punctual samples, unless
-    they exist. Only series and blocks that a late sample reaches are computed again, and from
-    the store rather than from the old means, so that a rerun gives the same tables.
+    they exist. The means around late samples are computed again from the store, rather than
+    adjusted, so that a rerun gives the same tables.
     """
     output = files.output_folder(spark, output, "store")
     samples, is_late = read_samples(spark, tables, spread=True), arrived_late("ts", lateness)
@@ -176,7 +178,7 @@ def merge_late_samples(
 
 
 def _near(stored: DataFrame, late: DataFrame, distance: timedelta) -> DataFrame:
-    """The stored samples that may share a window with a late sample of their series."""
+    """At least the stored samples that share a window with a late sample of their series."""
     slot = F.floor(F.unix_millis("ts") / millis(distance))
     key = ["metric", "job", "instance", "labels", "slot"]
     wanted = (
@@ -185,7 +187,7 @@ def _near(stored: DataFrame, late: DataFrame, distance: timedelta) -> DataFrame:
         .distinct()
         .withColumn("labels", canonical_json("labels"))
     )
-    return stored.withColumn("slot", slot).join(wanted, key, "left_semi")
+    return narrowed_to(stored.withColumn("slot", slot), wanted)
 
 
 def _store_rows(sources: Sequence[DataFrame]) -> DataFrame:

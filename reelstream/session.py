@@ -1,14 +1,11 @@
-"""Spark sessions, and the few helpers that every job needs to drive one."""
+"""Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,28 +41,6 @@ def isolated_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for several actions. Its lineage stays, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame with these columns and no rows."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-
-
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A job's few summary rows as a DataFrame of literals, which needs no Python worker."""
-    row_type = StructType.fromDDL(schema)
-    structs = [F.struct([F.lit(value) for value in row]).cast(row_type) for row in rows]
-    listing = F.array(structs).cast(f"array<{row_type.simpleString()}>")
-    return spark.range(1, numPartitions=1).select(F.inline(listing))
-
-
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -36,6 +36,12 @@ def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int) -> bool:
     return total < limit_bytes
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, sorted."""
+    system, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = locate(spark, path)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstream import schemas
+from reelstream.frames import empty_frame, not_stored
 from reelstream.functions.times import utc_day
-from reelstream.session import empty_frame
 from reelstream.sources import files
 
 # Where a query finds its input: a folder of Parquet tables, or DataFrames by table name.
@@ -31,7 +31,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def read_table(spark: SparkSession, tables: Tables, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, tables: Tables, name: str, *, spread: bool = False
+) -> DataFrame:
     """An input table with its declared schema.
 
     A small file is scanned by one or two tasks. Callers that do heavy work per row ask to
@@ -103,19 +105,26 @@ def insert_new(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> D
     """
     spark, path, schema = rows.sparkSession, table_path(folder, name), rows.schema
     if files.exists(spark, path):
-        rows = rows.join(read_parquet(spark, path, schema), list(key), "left_anti")
-    rows.select(schema.names).write.mode("append").parquet(path)
+        rows = not_stored(rows, read_parquet(spark, path, schema), key)
+    rows.write.mode("append").parquet(path)
     return read_parquet(spark, path, schema)
 
 
 def upsert(
-    changes: DataFrame, folder: str, name: str, key: Sequence[str], partition_by: str
+    changes: DataFrame,
+    folder: str,
+    name: str,
+    key: Sequence[str],
+    partition_by: str,
+    *,
+    version: str | None = None,
 ) -> None:
     """Insert or replace rows by key, rewriting only the partitions that the changes fall in.
 
-    The partition must follow from the key, and ``changes`` must hold each key once; it is read
-    more than once, so pass a stored or cached frame. Swapping partitions is not atomic, so the
-    merged partitions are staged first, and the next call finishes a swap that was cut short.
+    With ``version``, the row with the greater value in that column wins, stored or not. The
+    partition must follow from the key, and ``changes`` must hold each key once; it is read more
+    than once, so pass a stored or cached frame. Swapping partitions is not atomic, so the merged
+    partitions are staged first, and the next call finishes a swap that was cut short.
     """
     spark, schema, path = changes.sparkSession, changes.schema, table_path(folder, name)
     staging, progress = f"{folder}/_staging", f"{folder}/_staging/{name}.json"
@@ -132,7 +141,11 @@ def upsert(
         return
     touched = changes.agg(F.collect_set(partition_by)).first()[0]
     stored = read_parquet(spark, path, schema).where(F.col(partition_by).isin(touched))
-    merged = changes.unionByName(stored.join(changes, list(key), "left_anti"))
+    if version:
+        rivals = changes.union(stored).groupBy(*key)
+        merged = rivals.agg(F.max_by(F.struct(schema.names), version).alias("row")).select("row.*")
+    else:
+        merged = changes.unionByName(stored.join(changes, list(key), "left_anti"))
     replace_table(merged, staging, name, partition_by=[partition_by])
     files.write_json(spark, progress, {"swapping": True})
     publish()

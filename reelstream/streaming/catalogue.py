@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstream import schemas
+from reelstream.frames import cached, not_stored
 from reelstream.operators.records import check_records, rejected_records, typed_rows
 from reelstream.plans.catalogue import layouts
-from reelstream.session import cached
 from reelstream.sources import files
 from reelstream.sources.tables import Tables, read_table, replace_partitions, table_path
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
@@ -48,7 +48,7 @@ def load_credits(
         with cached(check_records(records, layout)) as checked:
             write(rejected_records(checked, layout), f"{output}/quarantine")
             rows = typed_rows(checked, layout).select(columns.names)
-            write(rows.join(known, "id", "left_anti"), output)
+            write(not_stored(rows, known, ["id"]), output)
 
     stream.for_each_batch(stream.arrivals(), layout.table, insert)
     return stream.read_back(layout.table, columns)

@@ -23,7 +23,7 @@ from reelstream.plans.monitoring import alerts as alerting
 from reelstream.plans.monitoring.charts import MARKET_CAP, rank_market_caps
 from reelstream.plans.monitoring.gauges import PRICE
 from reelstream.plans.monitoring.panels import HOST, MEBIBYTE
-from reelstream.plans.monitoring.timeseries import range_seconds, shown_series
+from reelstream.plans.monitoring.timeseries import per_series, range_seconds, shown_series
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
 
 LIVE = Grid(block=timedelta(minutes=1))
@@ -36,18 +36,18 @@ _IO_PANELS = ("net_transmit_mb_s", "net_receive_mb_s", "disk_read_mb_s", "disk_w
 def latest_values(
     spark: SparkSession, source: str, output: str, options: StreamOptions = UNTIL_STOPPED
 ) -> DataFrame:
-    """Maintain every series' newest sample by its own time, however late it arrives."""
+    """Maintain every series' newest sample by its own time, however late it arrives.
+
+    Keeping the newer of two samples is safe to repeat, so the table itself is all the state.
+    """
     stream = Stream(spark, schemas.SAMPLES, source, output, options)
-    newest = (
-        stream.arrivals()
-        .groupBy("metric", "job", "instance", label_key())
-        .agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
-    )
 
-    def labelled(changed: DataFrame) -> DataFrame:
-        return changed.select(*shown_series(), "ts", "value", "label_key")
+    def newest_in(batch: DataFrame) -> DataFrame:
+        newest = per_series(batch, F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
+        return newest.select(*shown_series(), "ts", "value", "label_key")
 
-    return stream.upsert(newest, labelled, "latest_values", list(SERIES)).drop("label_key")
+    table = stream.upsert(stream.arrivals(), newest_in, "latest_values", list(SERIES), version="ts")
+    return table.drop("label_key")
 
 
 def resample(

@@ -6,6 +6,7 @@ being counted. Every other row is then ahead of the watermark, so none is droppe
 don't depend on where batches end.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelstream.frames import cached, empty_frame
 from reelstream.functions.times import arrived_late, interval_text, utc_day
 from reelstream.plans.monitoring.store import LATENESS
-from reelstream.session import cached, empty_frame
 from reelstream.sources import files
 from reelstream.sources.tables import read_parquet, replace_partitions, table_path, upsert
 
+logger = logging.getLogger(__name__)
+
 LATE = "late"
 
 # The event time of the marker that pushes the watermark past every real row.
@@ -136,20 +139,21 @@ class Stream:
 
     def upsert(
         self,
-        aggregates: DataFrame,
+        rows: DataFrame,
         finish: Callable[[DataFrame], DataFrame],
         name: str,
         key: list[str],
+        version: str | None = None,
     ) -> DataFrame:
-        """Upsert the aggregates that each batch changes into a table, and return the table."""
+        """Upsert what ``finish`` makes of each batch's new or changed rows; return the table."""
         bucket = F.pmod(F.hash(*key), self._options.buckets)
 
-        def write(changed: DataFrame, _: int) -> None:
-            with cached(changed) as kept:
-                upsert(finish(kept).withColumn("bucket", bucket), self._output, name, key, "bucket")
+        def write(batch: DataFrame, _: int) -> None:
+            with cached(finish(batch).withColumn("bucket", bucket)) as changes:
+                upsert(changes, self._output, name, key, "bucket", version=version)
 
-        self.for_each_batch(aggregates, name, write, mode="update")
-        return self.read_back(name, finish(empty_frame(self._spark, aggregates.schema)).schema)
+        self.for_each_batch(rows, name, write, mode="update")
+        return self.read_back(name, finish(empty_frame(self._spark, rows.schema)).schema)
 
     def for_each_batch(
         self,
@@ -190,6 +194,7 @@ class Stream:
         finally:
             for query in queries:
                 query.stop()
+                _report_dropped_rows(name, query)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self._options.until is Until.CAUGHT_UP:
@@ -204,3 +209,9 @@ class Stream:
         if self._end_marker and not self._has_ended():
             self._spark.range(1, numPartitions=1).write.mode("append").parquet(self._end_marker)
             queries[0].processAllAvailable()
+
+
+def _report_dropped_rows(name: str, query: StreamingQuery) -> None:
+    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        logger.warning("%s missed rows that landed out of order; a batch run recovers them", name)

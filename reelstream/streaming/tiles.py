@@ -2,98 +2,101 @@
 
 Tiles show the newest steps, which a punctual sample can still change, so they cannot wait for a
 watermark. Each batch evaluates just the steps that were not final before it. It hands the next
-batch the samples that the open steps need, each line's newest final value, and the known hosts.
-These alternate between two folders, so a replayed batch finds its predecessor's intact.
+batch the recent samples, each line's newest values, and the known hosts. These alternate between
+two folders, so a replayed batch finds its predecessor's intact.
 """
 
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstream import schemas
+from reelstream.frames import empty_frame
 from reelstream.functions.times import EPOCH, from_millis, millis
-from reelstream.operators.panels import evaluate, newest_usable, readings_of
-from reelstream.operators.series import Grid, is_needed
+from reelstream.operators.panels import combine, newest_usable, readings_of
+from reelstream.operators.series import Grid, is_needed, take_readings
 from reelstream.plans.monitoring.dashboards import (
     HOST_SPAN,
     HOST_TILE_PANELS,
     finish_host_tiles,
     hosts_in,
 )
-from reelstream.plans.monitoring.timeseries import newest_time
-from reelstream.session import cached, empty_frame, map_concurrently
+from reelstream.session import run_concurrently
 from reelstream.sources import files
 from reelstream.sources.tables import read_parquet, replace_table, table_path
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
 
 _TILES = "host_tiles"
-_NEWEST_SCHEMA = (
-    "panel string, job string, instance string, label_key string, t timestamp, value double"
-)
+_READINGS = readings_of(HOST_TILE_PANELS)
+_REACH = max(reading.reach for reading in _READINGS)
+
+_CARRIED_SCHEMAS = {
+    "samples": schemas.SAMPLES.simpleString(),
+    "newest": (
+        "panel string, job string, instance string, label_key string, t timestamp, value double"
+    ),
+    "hosts": "instance string",
+}
 
 
 class _Carried(NamedTuple):
-    """The tables that one batch leaves for the next."""
+    """What one batch leaves for the next. ``newest`` has a line's final and provisional value."""
 
+    now: datetime
     samples: DataFrame
     newest: DataFrame
     hosts: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str | None) -> "_Carried":
+        """What a batch stored in a folder, or the empty start."""
+        columns = {name: StructType.fromDDL(ddl) for name, ddl in _CARRIED_SCHEMAS.items()}
+        if folder is None:
+            return cls(EPOCH, *[empty_frame(spark, schema) for schema in columns.values()])
+        tables = [read_parquet(spark, table_path(folder, name), columns[name]) for name in columns]
+        return cls(from_millis(files.read_json(spark, f"{folder}/now.json")["ms"]), *tables)
+
+    def tiles(self) -> DataFrame:
+        """The tiles to show."""
+        return finish_host_tiles(newest_usable(self.newest), self.hosts)
+
 
 def host_tiles(
     spark: SparkSession, source: str, output: str, options: StreamOptions = UNTIL_STOPPED
 ) -> DataFrame:
     """Maintain the table of host tiles, with the newest punctual sample as "now"."""
     stream = Stream(spark, schemas.SAMPLES, source, output, options)
-    no_samples = empty_frame(spark, schemas.SAMPLES)
-    no_lines = empty_frame(spark, StructType.fromDDL(_NEWEST_SCHEMA))
-    nothing = _Carried(no_samples, no_lines, hosts_in(no_samples))
-
-    def load(folder: str) -> tuple[_Carried, datetime]:
-        tables = (
-            read_parquet(spark, table_path(folder, name), empty.schema)
-            for name, empty in nothing._asdict().items()
-        )
-        return _Carried(*tables), from_millis(files.read_json(spark, f"{folder}/now.json")["ms"])
-
-    def save(folder: str, carried: _Carried, now: datetime) -> _Carried:
-        tables = carried._asdict()
-        stored = map_concurrently(spark, lambda n: replace_table(tables[n], folder, n), tables)
-        files.write_json(spark, f"{folder}/now.json", {"ms": millis(now)})
-        return _Carried(*stored)
-
-    def refresh(arrivals: DataFrame, batch_id: int) -> None:
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         previous, current = (f"{output}/_carried/{n % 2}" for n in (batch_id - 1, batch_id))
-        before, then = load(previous) if batch_id else (nothing, EPOCH)
-        with cached(arrivals) as batch:
-            now = max(then, newest_time(batch))
-            after = save(current, _advance(before, batch, then, now, options.lateness), now)
-        replace_table(_tiles(after), output, _TILES)
+        before = _Carried.load(spark, previous if batch_id else None)
+        replace_table(_advance(before, batch, current, options.lateness).tiles(), output, _TILES)
 
     stream.for_each_batch(stream.punctual("ts"), _TILES, refresh)
-    return stream.read_back(_TILES, _tiles(nothing).schema)
-
-
-def _advance(
-    before: _Carried, batch: DataFrame, then: datetime, now: datetime, lateness: timedelta
-) -> _Carried:
-    """Add a batch. ``newest`` gets up to two rows per line: a final one and a provisional one."""
-    readings = readings_of(HOST_TILE_PANELS)
-    was_open_from, open_from, shown_from = then - lateness, now - lateness, now - HOST_SPAN
-    samples = before.samples.unionByName(batch.where(is_needed(readings)))
-    fresh = evaluate(samples, HOST_TILE_PANELS, Grid(start=max(was_open_from, shown_from), end=now))
-    final = before.newest.where((F.col("t") >= shown_from) & (F.col("t") < was_open_from))
-    newest = newest_usable(final.union(fresh.select(final.columns)), F.col("t") < open_from)
-    still_needed = F.col("ts") > open_from - max(reading.reach for reading in readings)
-    return _Carried(
-        samples.where(still_needed),
-        newest.select(final.columns),
-        before.hosts.union(hosts_in(batch)).distinct(),
-    )
+    return stream.read_back(_TILES, _Carried.load(spark, None).tiles().schema)
 
 
-def _tiles(carried: _Carried) -> DataFrame:
-    return finish_host_tiles(newest_usable(carried.newest), carried.hosts)
+def _advance(before: _Carried, batch: DataFrame, folder: str, lateness: timedelta) -> _Carried:
+    """Add a batch to what was carried, and store the outcome in a folder."""
+    spark, seen, open_from = batch.sparkSession, Observation(), before.now - lateness
+    timed = batch.observe(seen, F.zeroifnull(F.unix_millis(F.max("ts"))).alias("ms"))
+    recent = timed.where(is_needed(_READINGS)).unionByName(
+        before.samples.where(F.col("ts") > open_from - _REACH)
+    )
+    samples, hosts = run_concurrently(
+        spark,
+        lambda: replace_table(recent, folder, "samples"),
+        lambda: replace_table(before.hosts.union(hosts_in(batch)).distinct(), folder, "hosts"),
+    )
+    now = max(before.now, from_millis(seen.get["ms"]))
+    files.write_json(spark, f"{folder}/now.json", {"ms": millis(now)})
+
+    open_steps = Grid(start=max(open_from, now - HOST_SPAN), end=now)
+    fresh = combine(take_readings(samples, _READINGS, open_steps), HOST_TILE_PANELS)
+    final = before.newest.where((F.col("t") >= now - HOST_SPAN) & (F.col("t") < open_from))
+    newest = newest_usable(final.union(fresh.select(final.columns)), F.col("t") < now - lateness)
+    newest = replace_table(newest.select(final.columns), folder, "newest")
+    return _Carried(now, samples, newest, hosts)

@@ -60,9 +60,10 @@ def land(folder: Path, schema: StructType, rows: Iterable[dict | tuple]) -> None
     """Add one file to a stream's source, later than all that are there."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number}.parquet"
-    pq.write_table(arrow_table(schema, rows), path)
-    os.utime(path, (ORIGIN.timestamp() + number,) * 2)
+    hidden = folder / f".{number}.parquet"
+    pq.write_table(arrow_table(schema, rows), hidden)
+    os.utime(hidden, (ORIGIN.timestamp() + number,) * 2)
+    hidden.rename(folder / f"{number}.parquet")
 
 
 def named(*names: str | None) -> list[dict]:
@@ -198,7 +199,8 @@ def rough_polls(seed: int = 11) -> list[dict]:
         for number in range(90):
             coins = [coin() for _ in range(rng.randint(0, 3))]
             body = rng.choices([coins, json.dumps(coins)[:-1], "{}", None], [17, 1, 1, 1])[0]
-            status, duration = rng.choices([(200, number / 8), (503, 9.0), (None, None)], [8, 1, 1])[0]
+            answers = [(200, number / 8), (503, 9.0), (None, None)]
+            status, duration = rng.choices(answers, [8, 1, 1])[0]
             delay = rng.choices([0.5, 300, 600, 600.001], [16, 2, 1, 1])[0]
             row = poll(seconds, body, status=status, duration=duration, feed=feed, delay=delay)
             rows += [row] * rng.choices([1, 2], [9, 1])[0]

@@ -48,7 +48,8 @@ def assert_rows(
     ]
     found, wanted = sides if ordered else (sorted(side, key=_order) for side in sides)
     for row, other in zip(found, wanted):
-        same = row == other or all(_close(*pair, tolerance) for pair in zip(row, other, strict=True))
+        pairs = zip(row, other, strict=True)
+        same = row == other or all(_close(*pair, tolerance) for pair in pairs)
         assert same, f"found {row}, expected {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 

@@ -7,7 +7,7 @@ import pytest
 
 from reelstream import schemas
 from reelstream.commands import COMMANDS
-from reelstream.plans.reference_sql import all_statements
+from reelstream.plain_sql import all_statements
 from tests.building import named, rough_polls, rough_samples, write_tables
 from tests.comparing import assert_matches_sql, data_folder
 
@@ -42,7 +42,8 @@ def rough_catalogue(rng: random.Random) -> dict[str, list]:
         }
         for number in range(-5, 900)
     ]
-    keyword_cells = ['[{"name": "a"}, {"name": "\\u0061"}, 5, null, {"x": {"name": "b"}}]', "{}", None]
+    mixed = '[{"name": "a"}, {"name": "\\u0061"}, 5, null, {"x": {"name": "b"}}]'
+    keyword_cells = [mixed, "{}", None]
     return {
         "movies_metadata": movies,
         "credits": [(number, some(*"ABCDEFGHIJKLMé", None), None) for number in range(40, 950)],

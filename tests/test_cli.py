@@ -19,7 +19,8 @@ def parsed(line):
 
 
 def test_options_fill_in_a_jobs_own_defaults():
-    arguments = parsed("stream_alerts --source a --output b --until caught-up --cpu-pct 70 --step 1m")
+    choices = "--until caught-up --cpu-pct 70 --step 1m"
+    arguments = parsed(f"stream_alerts --source a --output b {choices}")
     assert arguments["options"] == StreamOptions(until=Until.CAUGHT_UP)
     assert arguments["limits"] == Limits(cpu_pct=70)
     assert (arguments["grid"].step, arguments["grid"].block) == (timedelta(minutes=1), LIVE.block)
@@ -29,7 +30,7 @@ def test_the_password_comes_from_the_environment(monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, "opensesame")
     arguments = parsed("catalogue_database_copy --tables a --url jdbc:derby:x --user writer")
-    assert arguments == {"tables": "a", "database": Database("jdbc:derby:x", "writer", "opensesame")}
+    assert arguments["database"] == Database("jdbc:derby:x", "writer", "opensesame")
 
 
 @pytest.mark.parametrize("line", ["movie_preview", "window_stats --tables a --over soon", "other"])

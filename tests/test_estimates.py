@@ -4,14 +4,13 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from reelstream.plain_sql import all_statements
 from reelstream.plans.catalogue.ratings import approx_genre_audience
 from reelstream.plans.monitoring import fleet
-from reelstream.plans.reference_sql import all_statements
 from tests.building import named, rough_samples, sample, write_tables
 from tests.comparing import data_folder, rows_of, run_sql
 
 STATEMENTS = all_statements()
-SAMPLES = f"({STATEMENTS['distinct_samples']})"
 NEW_YEAR_2024 = 1704067200
 
 
@@ -25,7 +24,10 @@ def folder(request, tmp_path_factory):
         tmp_path_factory.mktemp("estimates"),
         metric_samples=rough_samples() + exploded,
         ratings=[*ratings, (None, 0, 4.0, 0), (1, 0, None, 0), (1, 0, 4.0, None)],
-        movies_metadata=[{"id": 0, "genres": named("a", "a", None)}, {"id": 1, "genres": named("a", "A")}],
+        movies_metadata=[
+            {"id": 0, "genres": named("a", "a", None)},
+            {"id": 1, "genres": named("a", "A")},
+        ],
     )
 
 
@@ -41,19 +43,14 @@ def test_genre_audience(spark, folder):
 
 
 def test_series_cardinality(spark, folder):
-    exact = f"""
-        SELECT job, metric, sum(n)::BIGINT, sum(series)::BIGINT
-        FROM (SELECT job, metric, count(*) AS n FROM metric_samples GROUP BY ALL)
-        JOIN (SELECT job, metric, count(DISTINCT (instance, labels)) AS series
-              FROM {SAMPLES} GROUP BY ALL) USING (job, metric)
-        GROUP BY job, ROLLUP (metric)"""
-    assert_close_counts(fleet.approx_series_cardinality(spark, folder), run_sql(exact, folder))
+    exact = run_sql(STATEMENTS["exact_series_cardinality"], folder)
+    assert_close_counts(fleet.approx_series_cardinality(spark, folder), exact)
 
 
 def test_metric_percentiles(spark, folder):
-    listing = f"SELECT metric, list(value ORDER BY value) FROM {SAMPLES} WHERE isfinite(value) GROUP BY 1"
-    exact = dict(rows_of(run_sql(listing, folder)))
-    found = {metric: rest for metric, *rest in rows_of(fleet.approx_metric_percentiles(spark, folder))}
+    exact = dict(rows_of(run_sql(STATEMENTS["sorted_finite_values"], folder)))
+    estimates = rows_of(fleet.approx_metric_percentiles(spark, folder))
+    found = {metric: rest for metric, *rest in estimates}
     assert found.keys() == exact.keys()
     for metric, values in exact.items():
         assert found[metric][:3] == [len(values), values[0], values[-1]]

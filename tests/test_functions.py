@@ -34,6 +34,8 @@ def test_only_true_is_true(spark):
 def test_dates_must_be_real_and_complete(spark):
     bad = ["1995", "1995-1-2", "1995-02-30", "1995-10-30 ", "1995-10-30\n", "0000-01-01", None]
     check(spark, "string", cells.to_date, {"1996-02-29": date(1996, 2, 29), **dict.fromkeys(bad)})
+    cases = {"30/10/1995": date(1995, 10, 30), "10/30/1995": None}
+    check(spark, "string", lambda x: cells.to_date(x, ["dd/MM/yyyy"]), cases)
 
 
 def test_numbers_are_finite_decimals(spark):
@@ -58,7 +60,8 @@ def test_means_round_halves_away_from_zero(spark):
     rows = [(group, float(value)) for group, pair in enumerate(pairs) for value in pair]
     means = frame(spark, "g int, x double", [*rows, (0, None), (-1, None)]).groupBy("g")
     exact = [float((sum(pair) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)) for pair in pairs]
-    assert_rows(means.agg(numbers.rounded_mean("x", 2)), [(-1, None), *enumerate(exact)], tolerance=0)
+    expected = [(-1, None), *enumerate(exact)]
+    assert_rows(means.agg(numbers.rounded_mean("x", 2)), expected, tolerance=0)
 
 
 def test_whole_mean_does_not_overflow(spark):
@@ -105,16 +108,23 @@ def test_only_one_strict_json_value_has_items(spark):
 
 def test_element_fields_keep_every_element(spark):
     cases = {
-        '[{"name":"\\u00e9"},7,[{"name":"x"}],null,{"name":null},{"name":5}]': ["é", *[None] * 4, "5"],
+        '[{"name":"\\u00e9"},7,[{"name":"x"}]]': ["é", None, None],
+        '[null,{"name":null},{"name":5}]': [None, None, "5"],
         '[{"name":"a","name":"b"}]': ["b"],
         '{"name":"a"}': None,
         '"[]"': None,
     }
-    check(spark, "string", lambda x: json_text.element_fields(x, "name").cast("array<string>"), cases)
+    names = json_text.element_fields(F.col("x"), "name").cast("array<string>")
+    assert evaluated(spark, "string", cases, names) == list(cases.values())
 
 
 def test_label_keys_ignore_spelling_but_not_separators(spark):
-    texts = ['{"a":"1","b":"2"}', '{ "b": "\\u0032", "a": "1" }', '{"a":"1,b=2"}', '{"a1":"%2C","a":"x"}']
+    texts = [
+        '{"a":"1","b":"2"}',
+        '{ "b": "\\u0032", "a": "1" }',
+        '{"a":"1,b=2"}',
+        '{"a1":"%2C","a":"x"}',
+    ]
     keyed = frame(spark, "labels string", [(text,) for text in texts]).select(labels.label_key())
     shown = keyed.select("label_key", labels.labels_text(), labels.key_label("b"))
     plain, respelled, lookalike, prefixed = rows_of(shown)

@@ -105,7 +105,8 @@ def test_a_strict_load_leaves_the_table_alone(spark, tmp_path):
 
 def test_a_merge_keeps_stored_rows_and_can_be_repeated(spark, tmp_path):
     tables = write_tables(tmp_path / "in", **DAMAGED, movies_metadata=[{"id": 1}, {"id": 50}])
-    expected = [(1, None, "stored"), (50, None, "stored"), (2, 90.0, "inserted"), (4, None, "inserted")]
+    expected = [(1, None, "stored"), (50, None, "stored")]
+    expected += [(2, 90.0, "inserted"), (4, None, "inserted")]
     for _ in range(2):
         merged = imports.merge_new_movies(spark, tables, str(tmp_path / "out"))
         assert_rows(merged.select("id", "runtime", "origin"), expected)
@@ -122,7 +123,8 @@ def test_records_that_span_splits_are_reassembled(spark, configure, tmp_path, li
     path.write_bytes(line_end.join(["\ufeffid,text", *records[:9], "", *records[9:]]).encode())
     configure("spark.sql.files.maxPartitionBytes", 128)
     assert csv_files.read_header(spark, str(path)) == ["id", "text"]
-    assert [text for _, text in sorted(rows_of(csv_files.read_records(spark, str(path))))] == records
+    numbered = sorted(rows_of(csv_files.read_records(spark, str(path))))
+    assert [text for _, text in numbered] == records
 
 
 def test_each_file_of_a_folder_stands_on_its_own(spark, tmp_path):

@@ -52,8 +52,9 @@ def test_revenue_is_predicted_better_than_by_the_mean(spark, tmp_path):
     predictions = revenue_prediction(spark, folder, str(tmp_path))
     training = "movies_metadata WHERE budget > 0 AND revenue > 0 AND year(release_date) < 2018"
     [(mean,)] = rows_of(run_sql(f"SELECT avg(log10(revenue)) FROM {training}", folder))
-    known = predictions.where("revenue > 0").select(F.log10("revenue"), F.log10("predicted_revenue"))
-    check_errors(tmp_path, rows_of(known), mean, at_most=0.8)
+    known = predictions.where("revenue > 0")
+    logarithms = known.select(F.log10("revenue"), F.log10("predicted_revenue"))
+    check_errors(tmp_path, rows_of(logarithms), mean, at_most=0.8)
 
     movies = read_table(spark, folder, "movies_metadata")
     expected = predictions.select("id", "predicted_revenue")

@@ -2,13 +2,12 @@
 
 import json
 import os
-from datetime import timedelta
 
 from reelstream import schemas
 from reelstream.operators.series import Grid
+from reelstream.plain_sql import all_statements
 from reelstream.plans.monitoring import alerts, charts, dashboards, gauges, market, store
 from reelstream.plans.monitoring.timeseries import series_last_value, shown_series
-from reelstream.plans.reference_sql import all_statements
 from reelstream.sources.files import WorkFolder
 from tests.building import at, frame, poll, rough_polls, rough_samples, sample, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -61,7 +60,8 @@ def test_the_store_keeps_each_sample_once(spark, tmp_path):
         polls = [poll(0, [], duration=None)]
         tables = write_tables(tmp_path / str(number), metric_samples=samples, market_polls=polls)
         stored = store.sample_store_load(spark, tables, f"{tmp_path}/store")
-    own, exporter = "exported_job=own,instance=host-a,job=scraper,z=1", "instance=feed-a,job=custom_exporter"
+    own = "exported_job=own,instance=host-a,job=scraper,z=1"
+    exporter = "instance=feed-a,job=custom_exporter"
     assert_rows(
         stored.drop("day"),
         [
@@ -78,9 +78,10 @@ def test_the_store_keeps_each_sample_once(spark, tmp_path):
 def test_expiry_drops_whole_days_and_splits_one(spark):
     times = [-5 * DAY, -DAY - 1, -DAY, -DAY + 0.001, 0]
     work = WorkFolder(spark, "store")
-    store.insert_samples(work.path, frame(spark, schemas.SAMPLES, [sample("m", s, 1.0) for s in times]))
+    samples = frame(spark, schemas.SAMPLES, [sample("m", second, 1.0) for second in times])
+    store.insert_samples(work.path, samples)
     for _ in range(2):
-        store.expire(spark, work, timedelta(days=1))
+        store.expire(spark, work, at(-DAY))
         assert_rows(store.read_store(spark, work.path).select("ts"), [(at(s),) for s in times[3:]])
 
 
@@ -91,7 +92,8 @@ def test_merging_late_samples_gives_the_means_of_all(spark, tmp_path):
     assert_matches_sql(corrections, STATEMENTS["merge_late_samples"], tables)
     means = spark.read.parquet(f"{output}/{store.MEANS}.parquet")
     everything = f"SELECT * EXCLUDE (min_value, max_value) FROM ({STATEMENTS['window_stats']})"
-    assert_matches_sql(means.select(*shown_series(), "t", "sample_count", "avg_value"), everything, tables)
+    shown = means.select(*shown_series(), "t", "sample_count", "avg_value")
+    assert_matches_sql(shown, everything, tables)
     distinct = run_sql(STATEMENTS["distinct_samples"], tables)
     assert store.read_store(spark, output).count() == distinct.num_rows
 
@@ -99,15 +101,17 @@ def test_merging_late_samples_gives_the_means_of_all(spark, tmp_path):
 def test_a_narrower_dashboard_replaces_the_full_one(spark, tmp_path):
     tables, output = write_tables(tmp_path, metric_samples=rough_samples()), f"{tmp_path}/out"
     everything = rows_of(dashboards.market_dashboard(spark, tables, output))
-    grid = Grid(start=at(3000), end=at(3600))
-    narrow = dashboards.market_dashboard(spark, tables, output, symbol="z,1", grid=grid)
-    assert_rows(narrow, [r for r in everything if r[1] == "z,1" and grid.start <= r[5] <= grid.end])
-    assert "panel=min_price_1h" in partitions(f"{output}/market_dashboard.parquet")
+    grid, panels = Grid(start=at(3000), end=at(3600)), ["min_price_1h", "total_market_cap"]
+    assert_rows(
+        dashboards.market_dashboard(spark, tables, output, symbol="z,1", panels=panels, grid=grid),
+        [r for r in everything if r[0] in panels and r[1] == "z,1" and at(2999) < r[5] < at(3601)],
+    )
+    assert partitions(f"{output}/market_dashboard.parquet") == [f"panel={name}" for name in panels]
 
 
 def test_selected_coins_are_ranked_among_all(spark, tmp_path):
     caps = {"a": 9.0, "b": 9.0, "c": 4.0}
-    rows = [sample("external_coin_market_cap_usd", 0, cap, symbol=name) for name, cap in caps.items()]
+    rows = [sample(charts.MARKET_CAP.metric, 0, cap, symbol=name) for name, cap in caps.items()]
     tables = write_tables(tmp_path, metric_samples=rows)
     ranking = charts.market_cap_ranking(spark, tables, symbols="b|c", grid=Grid(end=at(0)))
     assert_rows(ranking.select("labels", "cap_rank"), [("symbol=b", 1), ("symbol=c", 3)])

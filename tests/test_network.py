@@ -45,7 +45,8 @@ def test_components_of_a_graph_far_larger_than_a_task(spark):
     found = {}
     for node, component in rows_of(labelled):
         found.setdefault(component, []).append(node)
-    assert sorted(map(sorted, found.values())) == [[-7, *range(2000, 2200)], [9], [*range(1000, 1301)]]
+    star, loner, chain = sorted(map(sorted, found.values()))
+    assert (star, loner, chain) == ([-7, *range(2000, 2200)], [9], [*range(1000, 1301)])
 
 
 def test_centrality_with_too_many_members_to_broadcast(spark):

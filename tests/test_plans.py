@@ -13,7 +13,13 @@ from reelstream.sources.tables import read_table
 from tests.building import ORIGIN
 from tests.comparing import data_folder
 
-RUN_EAGERLY = {"actor_influence", "catalogue_database_copy", "costar_groups", "retained_history"}
+RUN_EAGERLY = {
+    "actor_influence",
+    "catalogue_database_copy",
+    "costar_groups",
+    "report_cell_highlights",
+    "retained_history",
+}
 LAZY_QUERIES = [
     name
     for name, command in COMMANDS.items()
@@ -41,8 +47,7 @@ def test_no_cross_join_no_python_and_no_unbounded_broadcast(plan_of, name):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
     assert ("ArrowEvalPython" in plan) == (name == "literal_cells_to_json")
-    broadcasts_the_top_actors = name in ("top_actors", "report_cell_highlights")
-    assert ("BroadcastExchange" in plan) == broadcasts_the_top_actors
+    assert ("BroadcastExchange" in plan) == (name == "top_actors")
 
 
 def test_filters_and_nested_columns_reach_the_scan(plan_of):

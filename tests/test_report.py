@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException, ParseException
 
 from reelstream.operators import charts
+from reelstream.plain_sql import all_statements
 from reelstream.plans.catalogue import layouts, report, script
-from reelstream.plans.reference_sql import all_statements
 from tests import brute_force
 from tests.building import frame, write_tables
 from tests.comparing import assert_rows, data_folder, rows_of, run_sql
@@ -73,7 +73,8 @@ def test_scripts_are_cut_outside_quotes_and_comments():
 
 def test_a_script_gets_missing_tables_but_cannot_change_any(spark, tmp_path):
     tables = write_tables(tmp_path, keywords=[(1, "[]")])
-    listing = script.catalogue_sql_script(spark, tables, script="TABLE ratings; TABLE keywords")
+    text = "TABLE ratings; SELECT * FROM keywords WHERE id = :movie"
+    listing = script.catalogue_sql_script(spark, tables, script=text, parameters={"movie": 1})
     assert_rows(listing, [(1, "statement_1", 0), (2, "statement_2", 1)])
     with pytest.raises(ParseException):
         script.catalogue_sql_script(spark, tables, script="INSERT INTO ratings VALUES (1, 1, 1, 1)")

@@ -35,9 +35,10 @@ def seconds(count):
 )
 def test_windows_hold_exactly_the_samples_in_range(spark, grid):
     rng, shift = random.Random(2), (EPOCH - ORIGIN).total_seconds()
-    times = sorted({rng.choice([15_000 * n, 15_000 * n + 1, 15_000 * n - 1]) for n in range(-60, 60)})
+    times = [15_000 * step + rng.choice([-1, 0, 1]) for step in range(-60, 60)]
     times = [ms for ms in times if not 100_000 < ms < 500_000]
-    rows = [sample("m", shift + ms / 1000, 1.0) for ms in times * 2] + [sample("m", shift + 7, None)]
+    rows = [sample("m", shift + ms / 1000, 1.0) for ms in times * 2]
+    rows.append(sample("m", shift + 7, None))
     readings = [
         Reading(reducer=reducers.mean, range=seconds(45)),
         Reading(reducer=reducers.mean, range=seconds(310), offset=seconds(100)),

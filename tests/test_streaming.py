@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batch boundaries, stops and replays."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -11,15 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelstream import schemas
 from reelstream.operators.series import Grid
+from reelstream.plain_sql import all_statements
 from reelstream.plans.monitoring.timeseries import counter_rate
-from reelstream.plans.reference_sql import all_statements
 from reelstream.streaming import catalogue, market, series, tiles
 from reelstream.streaming.stream import StreamOptions, Until
 from tests.building import at, csv_record, land, rough_polls, rough_samples, sample, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 STATEMENTS = all_statements()
-SAMPLES = f"({STATEMENTS['distinct_samples']})"
 CAUGHT_UP = StreamOptions(until=Until.CAUGHT_UP, files_per_batch=1, buckets=2)
 TO_THE_END = replace(CAUGHT_UP, until=Until.END_OF_INPUT)
 
@@ -72,39 +72,27 @@ def late_count(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "crash", "statement"),
+    ("job", "crash", "expected"),
     [
-        (
-            series.resample,
-            False,
-            f"""SELECT metric, job, instance, labels, to_timestamp(ceil(ms / 15000) * 15) AS t,
-                       make_timestamptz(max(ms) * 1000) AS sample_ts,
-                       arg_max_null(value, ms) AS value
-                FROM {SAMPLES} GROUP BY ALL""",
-        ),
-        (
-            series.price_window_stats,
-            False,
-            f"""SELECT job, instance, labels, range_s, t, sample_count, COLUMNS('_value$')
-                FROM ({STATEMENTS["trailing_statistics"]})
-                WHERE metric = 'external_coin_price_usd'""",
-        ),
-        (series.market_cap_ranking, True, STATEMENTS["market_cap_ranking"]),
-        (series.alerts, True, STATEMENTS["firing_steps"]),
-        (tiles.host_tiles, True, STATEMENTS["host_tiles"]),
+        (series.resample, False, "resampled"),
+        (series.price_window_stats, False, "price_windows"),
+        (series.market_cap_ranking, True, "market_cap_ranking"),
+        (series.alerts, True, "firing_steps"),
+        (tiles.host_tiles, True, "host_tiles"),
     ],
-    ids=["resample", "price_window_stats", "market_cap_ranking", "alerts", "host_tiles"],
 )
-def test_sample_streams_equal_batch_over_punctual_rows(spark, tmp_path, run, job, crash, statement):
+def test_sample_streams_equal_batch_over_punctual_rows(spark, tmp_path, run, job, crash, expected):
     rows = rough_samples()
+    tables = write_tables(tmp_path, metric_samples=punctual(rows))
     result = run(job, schemas.SAMPLES, rows, crash=crash)
-    assert assert_matches_sql(result, statement, write_tables(tmp_path, metric_samples=punctual(rows)))
+    assert assert_matches_sql(result, STATEMENTS[expected], tables) > 0
     assert late_count(spark, tmp_path) == len(rows) - len(punctual(rows))
 
 
 def test_io_rates_equal_batch_rates_every_ten_seconds(spark, tmp_path, run):
     rows = [row for row in rough_samples() if row["metric"] == "node_disk_read_bytes_total"]
-    tables, grid = write_tables(tmp_path, metric_samples=punctual(rows)), Grid(timedelta(seconds=10))
+    tables = write_tables(tmp_path, metric_samples=punctual(rows))
+    grid = Grid(step=timedelta(seconds=10))
     rates = counter_rate(spark, tables, ranges=[timedelta(minutes=1)], grid=grid)
     expected = rates.withColumn("rate", F.col("rate") / 2**20).drop("range_s")
     assert_rows(run(series.io_rates, schemas.SAMPLES, rough_samples()), expected)
@@ -112,17 +100,16 @@ def test_io_rates_equal_batch_rates_every_ten_seconds(spark, tmp_path, run):
 
 def test_latest_values_count_late_rows_by_their_own_time(tmp_path, run):
     rows = rough_samples()[::-1]
-    newest = f"""SELECT metric, job, instance, labels, make_timestamptz(max(ms) * 1000) AS ts,
-                        arg_max_null(value, ms) AS value
-                 FROM {SAMPLES} GROUP BY ALL"""
+    tables = write_tables(tmp_path, metric_samples=rows)
     result = run(series.latest_values, schemas.SAMPLES, rows[1::2] + rows[::2], crash=True)
-    assert_matches_sql(result, newest, write_tables(tmp_path, metric_samples=rows))
+    assert_matches_sql(result, STATEMENTS["latest_values"], tables)
 
 
 def test_coin_gauges_count_copies_in_later_batches_once(tmp_path, run):
     rows = rough_polls() + rough_polls()[:20]
+    tables = write_tables(tmp_path, market_polls=rows)
     result = run(market.coin_gauges, schemas.POLLS, rows, crash=True)
-    assert_matches_sql(result, STATEMENTS["gauge_settings"], write_tables(tmp_path, market_polls=rows))
+    assert_matches_sql(result, STATEMENTS["gauge_settings"], tables)
 
 
 def test_the_exporter_carries_values_across_a_stop(spark, tmp_path, run):
@@ -164,6 +151,23 @@ def test_results_appear_as_the_watermark_passes_and_never_after_the_end(spark, t
     assert late_count(spark, tmp_path) == 1
 
 
+def test_a_job_watches_its_folder_until_it_is_stopped(spark, tmp_path):
+    source, options = tmp_path / "source", StreamOptions(trigger=timedelta(milliseconds=200))
+    land(source, schemas.SAMPLES, [sample("m", 0, 1.0)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(series.resample, spark, str(source), f"{tmp_path}/output", options)
+        while len(spark.streams.active) < 2 and not job.done():
+            wait([job], timeout=0.1)
+        try:
+            land(source, schemas.SAMPLES, [sample("m", 700, 2.0)])
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            spark.streams.active[0].stop()
+    assert_rows(job.result().select("t"), [(at(0),)])
+    assert not spark.streams.active
+
+
 def test_credits_load_inserts_each_new_id_once(spark, tmp_path, run):
     ids = [1, 2, "x", 3, 2, "y", 3, 4, 4]
     records = [(number, csv_record("[]", "", movie)) for number, movie in enumerate(ids)]
@@ -179,7 +183,9 @@ def test_credits_load_inserts_each_new_id_once(spark, tmp_path, run):
 def test_rating_totals_count_a_replayed_batch_once(tmp_path, run):
     ratings = [(1, 1, 4.0, 50), (1, 2, 3.0, None), (1, 1, 4.0, 50), (1, 9, 1.0, 1)]
     ratings += [(None, 1, 10.0, 7), (1, 3, None, 99)]
-    tables = write_tables(tmp_path, movies_metadata=[{"id": n, "title": str(n)} for n in (1, 2, 3)])
+    movies = [{"id": number, "title": str(number)} for number in (1, 2, 3)]
+    tables = write_tables(tmp_path, movies_metadata=movies, ratings=ratings)
     job = partial(catalogue.movie_rating_totals, tables=tables)
     totals = run(job, schemas.RATINGS, ratings, crash=True)
     assert_rows(totals, [(1, "1", 3, 6.0, 50), (2, "2", 1, 3.0, None)])
+    assert_matches_sql(totals, STATEMENTS["rating_totals"], tables)
