@@ -12,6 +12,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # What a hash table spends on a row besides its content.
 _ROW_OVERHEAD_BYTES = 64
 
+_FEW_PARTITIONS_PER_CORE = 4
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -40,6 +42,19 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def shuffled_for_heavy_work(rows: DataFrame, *key: str | Column) -> DataFrame:
+    """Hash rows by a key ahead of work that is far larger than their shuffled size suggests.
+
+    Adaptive execution merges partitions by bytes, which can leave such work to a single core.
+    So unless there are many more partitions than cores, their number is pinned.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > _FEW_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return rows.repartition(*key)
+    return rows.repartition(partitions, *key)
+
+
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to the rows with these keys, if that can be done without a shuffle.
 

@@ -1 +1,4 @@
-"""Column expressions: cleaning, exact rounding, labels, time and window reducers."""
+"""Column expressions: cleaning, exact rounding, labels, time and window reducers.
+
+Building an expression takes many calls into the JVM, so large and much-used ones are cached.
+"""

@@ -8,6 +8,7 @@ and, unlike a map, can be sorted and joined on.
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ def parse_labels(labels_json: Column | str) -> Column:
     return F.from_json(labels_json, "map<string,string>")
 
 
+@cache
 def json_label(name: str) -> Column:
     """One label of a sample, read from its ``labels`` JSON; '' if absent."""
     return F.coalesce(F.get_json_object("labels", f"$['{name}']"), F.lit(""))
@@ -52,12 +54,14 @@ def to_label_key(labels: Column) -> Column:
     return F.concat_ws(",", F.transform(F.sort_array(F.map_entries(labels)), pair))
 
 
+@cache
 def label_key() -> Column:
     """A sample's ``label_key``, from its ``labels`` JSON."""
     key = F.when(F.col("labels") == "{}", "").otherwise(to_label_key(parse_labels("labels")))
     return key.alias("label_key")
 
 
+@cache
 def key_label(name: str) -> Column:
     """One label of a series, read from its ``label_key``; '' if absent."""
     return _unescaped(F.regexp_extract("label_key", _pair_pattern(name), 2))
@@ -69,6 +73,7 @@ def keep_labels(names: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.nullif(pair, F.lit("")) for pair in pairs])
 
 
+@cache
 def labels_text() -> Column:
     """A series' ``label_key`` as people read it, like ``cpu=0,mode=idle``, called ``labels``."""
     key = F.col("label_key")

@@ -4,6 +4,8 @@ A window is a row with its length ``range_ms``, its end ``end_ms``, and its samp
 as the non-empty arrays ``times`` (epoch milliseconds) and ``values``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def sample_count() -> Column:
     return F.size("values").cast("bigint")
 
 
+@cache
 def mean() -> Column:
     """The unweighted mean; NaN spreads."""
     return F.aggregate("values", F.lit(0.0), lambda total, value: total + value) / F.size("values")
@@ -33,6 +36,7 @@ def smallest() -> Column:
     return F.array_min("values")
 
 
+@cache
 def largest() -> Column:
     """The largest value; NaN only if all are."""
     among_numbers = F.coalesce(F.array_max(F.array_remove("values", NAN)), F.lit(NAN))
@@ -49,6 +53,7 @@ def statistics() -> list[Column]:
     ]
 
 
+@cache
 def rate() -> Column:
     """A counter's increase per second; the window must hold two samples or more.
 

@@ -6,13 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstream.frames import shuffled_for_heavy_work
 from reelstream.functions.times import millis
 
 
-def last_set(value: str, order: str | Column) -> Column:
+def last_set(value: str, order: str) -> Column:
     """Aggregate: the non-null value that comes last by ``order``."""
-    order = F.col(order) if isinstance(order, str) else order
-    return F.max_by(value, F.when(F.col(value).isNotNull(), order)).alias(value)
+    return F.expr(f"max_by(`{value}`, `{order}`) FILTER (WHERE `{value}` IS NOT NULL) AS `{value}`")
 
 
 def carry_forward(
@@ -58,9 +58,9 @@ def carry_forward(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     shown = {name: F.last(name, ignorenulls=True).over(so_far) for name in values}
+    timeline = updates.withColumn("is_tick", F.lit(False)).unionByName(openings_and_ticks)
     return (
-        updates.withColumn("is_tick", F.lit(False))
-        .unionByName(openings_and_ticks)
+        shuffled_for_heavy_work(timeline, *key, "block")
         .withColumns({**shown, "is_known": ~F.every("is_tick").over(so_far)})
         .where(F.col("is_tick") & F.col("is_known"))
         .select(*key, time, *values)

@@ -17,13 +17,11 @@ _BEYOND_LARGEST_LOGARITHM = 710.0
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The row that comes first by ``order`` for each key, with the key's number of ``copies``.
 
-    This is an aggregation, so each task passes on one row per key however hot the key is.
+    ``order`` must be unique. Only it and the key are aggregated, and the whole rows are joined
+    on it, so a hot key never brings its rows together.
     """
-    rest = F.struct([name for name in rows.columns if name != key])
-    firsts = rows.groupBy(key).agg(
-        F.min_by(rest, order).alias("first"), F.count("*").alias("copies")
-    )
-    return firsts.select(key, "first.*", "copies")
+    firsts = rows.groupBy(key).agg(F.min(order).alias(order), F.count("*").alias("copies"))
+    return rows.join(firsts.drop(key), order)
 
 
 def rank_descending(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

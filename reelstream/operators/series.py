@@ -20,9 +20,10 @@ from functools import reduce
 from itertools import starmap
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelstream.frames import shuffled_for_heavy_work
 from reelstream.functions import reducers
 from reelstream.functions.evaluation import choose, computed_once
 from reelstream.functions.labels import json_label, key_label, label_key
@@ -76,6 +77,10 @@ class Reading:
     labels: Mapping[str, str] = field(default_factory=dict)
     offset: timedelta = timedelta(0)
 
+    def __post_init__(self) -> None:
+        if millis(self.range) <= 0 or millis(self.offset) < 0:
+            raise ValueError("a reading needs a positive range and cannot look ahead")
+
     @property
     def reach(self) -> timedelta:
         """For how long a sample goes on feeding steps."""
@@ -108,7 +113,7 @@ def trailing_windows(samples: DataFrame, readings: Sequence[Reading], grid: Grid
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Each sample once, as its series' columns, ``ms`` and ``value``."""
-    return pack(samples).select(*SERIES, F.inline(distinct_points(F.col("points"))))
+    return pack(samples).select(*SERIES, unpacked_points())
 
 
 def is_needed(readings: Sequence[Reading]) -> Column:
@@ -143,9 +148,9 @@ def point() -> Column:
     return F.struct(F.unix_millis("ts").alias("ms"), "value")
 
 
-def distinct_points(points: Column) -> Column:
-    """Sorted points without repeats; ``array_distinct`` would compare all pairs of them."""
-    return F.filter(points, lambda this, i: ~this["ms"].eqNullSafe(F.get(points, i - 1)["ms"]))
+def unpacked_points() -> Column:
+    """Generator: the fields of a pack's sorted ``points``, the first of each time only."""
+    return F.inline(F.filter("points", _is_first_copy))
 
 
 def pack(samples: DataFrame, blocks: Column | None = None) -> DataFrame:
@@ -153,8 +158,8 @@ def pack(samples: DataFrame, blocks: Column | None = None) -> DataFrame:
 
     Points are sorted by time. A copy survives only if its labels were spelled differently.
     """
-    spellings = pack_spellings(samples, point(), blocks)
-    return spellings.groupBy("metric", "job", "instance", label_key(), "block").agg(merged_points())
+    spellings = pack_spellings(samples, point(), blocks).withColumn("label_key", label_key())
+    return by_series_and_block(spellings).agg(merged_points())
 
 
 def pack_spellings(samples: DataFrame, element: Column, blocks: Column | None = None) -> DataFrame:
@@ -171,6 +176,11 @@ def pack_spellings(samples: DataFrame, element: Column, blocks: Column | None =
     )
 
 
+def by_series_and_block(spellings: DataFrame) -> GroupedData:
+    """Group the packs that differ only in how their labels were spelled."""
+    return shuffled_for_heavy_work(spellings, *SERIES, "block").groupBy(*SERIES, "block")
+
+
 def merged_points() -> Column:
     """Aggregate: the ``points`` of several packs as one sorted array."""
     return F.sort_array(F.flatten(F.collect_list("points"))).alias("points")
@@ -179,40 +189,27 @@ def merged_points() -> Column:
 def slide(packs: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFrame:
     """Cut packs into one window per ``reading``, series and step ``t``, ready for a reducer.
 
-    An end marker stops a current value at once; all other readings skip it.
+    Each sample *enters* the window at one step and *leaves* it at a later one. Counting, for
+    every step, the samples that have come and those that have gone gives the slice's two ends.
     """
-    step, block = millis(grid.step), F.col("block")
-    first_ms, last_ms = F.get("times", 0), F.try_element_at("times", F.lit(-1))
-    offset, length = F.col("offset_ms"), F.col("range_ms")
-    earliest = F.greatest(block, first_ms + offset, _bound(grid.start))
-    latest = F.least(block + millis(grid.block), last_ms + offset + length) - 1
-    first_t = ceil_to(earliest, grid.step)
-    steps = F.greatest(F.floor((F.least(latest, _bound(grid.end)) - first_t) / step) + 1, F.lit(0))
-    enter, leave = _first_steps(offset, step), _first_steps(offset + length, step)
-
-    points = F.filter(
-        distinct_points(F.col("points")), lambda p: F.col("sees_markers") | p["value"].isNotNull()
-    )
-    spans = (
-        packs.select("*", F.inline(_requests(readings)))
-        .select("*", computed_once(kept=points))
-        .select("*", computed_once(times=F.col("kept.ms"), values=F.col("kept.value")))
-        .select("*", computed_once(first_t=first_t, steps=steps))
-        .select("*", computed_once(enter=enter, leave=leave))
-        .select("*", computed_once(all_gone=_passed("leave"), all_come=_passed("enter")))
-    )
-    gone, come = F.col("all_gone")[F.col("index")], F.col("come")
-    t_ms = F.col("first_t") + F.col("index").cast("bigint") * step
+    step_ms = millis(grid.step)
+    enters = _steps_reached("offset_ms", step_ms)
+    leaves = _steps_reached("offset_ms + range_ms", step_ms)
     return (
-        spans.select("*", F.posexplode("all_come").alias("index", "come"))
-        .where((come - gone >= F.col("min_samples")) & F.get("values", come - 1).isNotNull())
-        .select(
+        _with_steps(_per_reading(packs, readings), grid)
+        .select("*", computed_once(enters=enters, leaves=leaves))
+        .select("*", computed_once(all_come=_tally("enters"), all_gone=_tally("leaves")))
+        .selectExpr("*", "posexplode(all_come) AS (index, come)")
+        .selectExpr("*", "all_gone[index] AS gone", f"first_t + index * {step_ms}L AS t_ms")
+        .where("come - gone >= min_samples AND get(values, come - 1) IS NOT NULL")
+        .selectExpr(
             "reading",
             *SERIES,
             "range_ms",
-            F.timestamp_millis(t_ms).alias("t"),
-            (t_ms - offset).alias("end_ms"),
-            *[F.slice(name, gone + 1, come - gone).alias(name) for name in ("times", "values")],
+            "timestamp_millis(t_ms) AS t",
+            "t_ms - offset_ms AS end_ms",
+            "slice(times, gone + 1, come - gone) AS times",
+            "slice(values, gone + 1, come - gone) AS values",
         )
     )
 
@@ -226,43 +223,61 @@ def reduce_windows(windows: DataFrame, readings: Sequence[Reading]) -> DataFrame
     return windows.select("reading", *SERIES, "t", value.alias("value"))
 
 
-def _requests(readings: Sequence[Reading]) -> Column:
-    """The readings that apply to a pack's series, as an array of their settings."""
+def _per_reading(packs: DataFrame, readings: Sequence[Reading]) -> DataFrame:
+    """A pack once for each reading of its series, with the ``times`` and ``values`` it sees.
+
+    An end marker stops a current value at once; all other readings skip it.
+    """
 
     def settings(place: int, reading: Reading) -> Column:
-        return F.struct(
-            F.lit(place).alias("reading"),
-            F.lit(millis(reading.range)).cast("bigint").alias("range_ms"),
-            F.lit(millis(reading.offset)).cast("bigint").alias("offset_ms"),
-            F.lit(reading.reducer is reducers.newest).alias("sees_markers"),
-            F.lit(2 if reading.reducer is reducers.rate else 1).alias("min_samples"),
+        return F.expr(
+            f"""struct(
+                {place} AS reading,
+                {millis(reading.range)}L AS range_ms,
+                {millis(reading.offset)}L AS offset_ms,
+                {reading.reducer is reducers.newest} AS sees_markers,
+                {2 if reading.reducer is reducers.rate else 1} AS min_samples
+            )"""
         )
 
+    def is_seen(this: Column, place: Column) -> Column:
+        return (F.col("sees_markers") | this["value"].isNotNull()) & _is_first_copy(this, place)
+
     wanted = [F.when(r.selects(key_label), settings(place, r)) for place, r in enumerate(readings)]
-    return F.array_compact(F.array(wanted))
+    return (
+        packs.select("*", F.inline(F.array_compact(F.array(wanted))))
+        .select("*", computed_once(seen=F.filter("points", is_seen)))
+        .select("*", computed_once(times=F.col("seen.ms"), values=F.col("seen.value")))
+    )
 
 
-def _first_steps(delay_ms: Column, step_ms: int) -> Column:
-    """For each sample, the index of the first step at or after its time plus a delay.
+def _with_steps(packs: DataFrame, grid: Grid) -> DataFrame:
+    """Add ``first_t`` and the number of ``steps`` that lie in the block and can see a sample."""
+    block, offset = F.col("block"), F.col("offset_ms")
+    seen_from = F.get("times", 0) + offset
+    seen_until = F.try_element_at("times", F.lit(-1)) + offset + F.col("range_ms") - 1
+    first_t = ceil_to(F.greatest(block, seen_from, _bound(grid.start)), grid.step)
+    latest = F.least(block + (millis(grid.block) - 1), seen_until, _bound(grid.end))
+    steps = F.greatest(F.floor((latest - first_t) / millis(grid.step)) + 1, F.lit(0))
+    return packs.select("*", computed_once(first_t=first_t, steps=steps))
 
-    The list is framed by 0 and the number of steps, and kept within them.
-    """
-    origin = F.col("first_t") - delay_ms
 
-    def index(ms: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(F.ceil((ms - origin) / step_ms), "steps"))
+def _steps_reached(delay_ms: str, step_ms: int) -> Column:
+    """For each sample, the index of the pack's first step at or after its time plus a delay."""
+    index = f"ceil((ms + {delay_ms} - first_t) / {step_ms})"
+    return F.expr(f"transform(times, ms -> greatest(0, least({index}, steps)))")
 
-    return F.concat(F.array(F.lit(0)), F.transform("times", index), F.array("steps"))
 
+def _tally(indices: str) -> Column:
+    """For each step, how many of a sorted list of step indices are at or before it."""
+    steps_at_n = f"coalesce(get({indices}, n), steps) - coalesce(get({indices}, n - 1), 0)"
+    tallies = f"sequence(0, size({indices}))"
+    return F.expr(f"flatten(transform({tallies}, n -> array_repeat(n, int({steps_at_n}))))")
 
-def _passed(first_steps: str) -> Column:
-    """For each step, how many samples have reached it: the inverse of :func:`_first_steps`."""
-    edges = F.col(first_steps)
-    runs = F.transform(
-        F.slice(edges, 2, F.size(edges)),
-        lambda edge, passed: F.array_repeat(passed, (edge - edges[passed]).cast("int")),
-    )
-    return F.flatten(runs)
+
+def _is_first_copy(this: Column, place: Column) -> Column:
+    """Sorted copies are neighbours; ``array_distinct`` would compare all pairs of structs."""
+    return ~this["ms"].eqNullSafe(F.get("points", place - 1)["ms"])
 
 
 def _bound(time: datetime | None) -> Column:

@@ -200,7 +200,7 @@ def literal_cells_to_json(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def _read_records(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    return read_table(spark, tables, name, spread=True)
+    return read_table(spark, tables, name, spread_below_mb=128)
 
 
 def _import_table(

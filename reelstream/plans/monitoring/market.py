@@ -27,7 +27,7 @@ REQUEST_DURATION_LABELS = '{"endpoint":"markets"}'
 
 def read_polls(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored polls."""
-    return read_table(spark, tables, "market_polls", spread=True)
+    return read_table(spark, tables, "market_polls", spread_below_mb=128)
 
 
 def watched_coin_snapshots(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -199,14 +199,14 @@ def _store_rows(sources: Sequence[DataFrame]) -> DataFrame:
 
     target = {name: F.col(name) for name in ("job", "instance")}
     stamped = sorted_labels(with_target_labels(parse_labels("labels"), target))
+    spellings = reduce(DataFrame.union, starmap(packed, enumerate(sources)))
     blocks = (
-        reduce(DataFrame.union, starmap(packed, enumerate(sources)))
-        .groupBy("metric", "job", "instance", to_label_key(stamped).alias("label_key"), "block")
+        series.by_series_and_block(spellings.withColumn("label_key", to_label_key(stamped)))
         .agg(F.min("labels").alias("labels"), series.merged_points())
         .withColumns({"own_labels": canonical_json("labels"), "labels": stamped})
     )
     return (
-        blocks.select("*", F.inline(series.distinct_points(F.col("points"))))
+        blocks.select("*", series.unpacked_points())
         .withColumn("ts", F.timestamp_millis("ms"))
         .withColumn("day", utc_day("ts"))
         .select(StructType.fromDDL(_STORE_SCHEMA).names)

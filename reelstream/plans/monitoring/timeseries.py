@@ -27,7 +27,7 @@ from reelstream.sources.tables import Tables, read_table
 
 def read_samples(spark: SparkSession, tables: Tables, *, spread: bool = False) -> DataFrame:
     """The stored samples; jobs that pack many metrics ``spread`` a small table over all cores."""
-    return read_table(spark, tables, "metric_samples", spread=spread)
+    return read_table(spark, tables, "metric_samples", spread_below_mb=16 if spread else 0)
 
 
 def newest_time(samples: DataFrame) -> datetime:

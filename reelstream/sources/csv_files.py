@@ -14,6 +14,8 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelstream.frames import shuffled_for_heavy_work
+
 _SPLIT = ["file", "offset"]
 
 
@@ -43,10 +45,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     record_no = F.col("records_before") + _record_ends(F.col("lines_before"), F.col("odd_before"))
     pieces = F.sort_array(F.collect_list(F.struct("offset", "lines_before", "text")))
     record = F.regexp_replace(F.array_join(pieces["text"], "\n"), r"\r\z", "")
+    is_header = (F.col("offset") == 0) & (F.col("lines_before") == 0)
+    numbered = lines.join(_split_starts(lines), _SPLIT).withColumn("record_no", record_no)
     return (
-        lines.join(_split_starts(lines), _SPLIT)
-        .where((F.col("offset") > 0) | (F.col("lines_before") > 0))
-        .groupBy(record_no.alias("record_no"))
+        shuffled_for_heavy_work(numbered.where(~is_header), "record_no")
+        .groupBy("record_no")
         .agg(record.alias("record"))
         .where(F.col("record") != "")
     )

@@ -18,8 +18,6 @@ from reelstream.sources import files
 # Where a query finds its input: a folder of Parquet tables, or DataFrames by table name.
 Tables = str | Mapping[str, DataFrame]
 
-_SMALL_TABLE_BYTES = 16 * 2**20
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table of this name."""
@@ -32,18 +30,18 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_table(
-    spark: SparkSession, tables: Tables, name: str, *, spread: bool = False
+    spark: SparkSession, tables: Tables, name: str, *, spread_below_mb: int = 0
 ) -> DataFrame:
     """An input table with its declared schema.
 
-    A small file is scanned by one or two tasks. Callers that do heavy work per row ask to
-    ``spread`` such a table evenly over all cores; a larger table is never reshuffled.
+    A small file is scanned by one or two tasks. Callers that do heavy work per row name a size
+    below which the table is dealt evenly to all cores; a larger one is never reshuffled.
     """
     if isinstance(tables, Mapping):
         return tables[name]
     path = table_path(tables, name)
     table = spark.read.schema(schemas.TABLES[name]).parquet(path)
-    if spread and files.is_smaller_than(spark, path, _SMALL_TABLE_BYTES):
+    if spread_below_mb and files.is_smaller_than(spark, path, spread_below_mb * 2**20):
         return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
     return table
 

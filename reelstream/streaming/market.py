@@ -9,15 +9,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from reelstream import schemas
-from reelstream.functions.times import millis
+from reelstream.frames import cached, empty_frame, not_stored
+from reelstream.functions.times import millis, utc_day
 from reelstream.plans.monitoring import gauges
 from reelstream.plans.monitoring.gauges import ALL_GAUGES, COIN, POLL
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
 
 Frames = Iterator[pd.DataFrame]
 
+_TABLE = "gauges"
 _POLLS_PER_OUTPUT_FRAME = 1000
 
 
@@ -26,16 +29,27 @@ def coin_gauges(
 ) -> DataFrame:
     """Append the gauges that each poll itself sets, health gauges included.
 
-    A poll counts once however late its copy comes, so the state keeps one key per poll. Use the
-    RocksDB state store for a long-running job.
+    A poll counts once however late its copy comes. Remembering every poll would make the state
+    grow for ever, so each batch looks its polls up in the days of the table that they fall in.
     """
     stream = Stream(spark, schemas.POLLS, source, output, options)
 
     def set_by(polls: DataFrame) -> DataFrame:
         return gauges.one_row_per_gauge(gauges.settings(polls))
 
-    polls = stream.arrivals().dropDuplicates(list(POLL))
-    return stream.append_batches(polls, set_by, "gauges", "polled_at")
+    columns = set_by(empty_frame(spark, schemas.POLLS)).schema
+    partitioned = StructType(list(columns)).add("day", "date").add("batch", "long")
+
+    def append_new(arrivals: DataFrame, batch_id: int) -> None:
+        with cached(arrivals) as polls:
+            days = polls.agg(F.collect_set(utc_day("polled_at"))).first()[0]
+            earlier = stream.read_back(_TABLE, partitioned).where(F.col("batch") < batch_id)
+            known = earlier.where(F.col("day").isin(days) & (F.col("metric") == gauges.UP))
+            new_gauges = set_by(not_stored(polls, known, POLL))
+            stream.write_batch(new_gauges, batch_id, _TABLE, "polled_at")
+
+    stream.for_each_batch(stream.arrivals(), _TABLE, append_new)
+    return stream.read_back(_TABLE, columns)
 
 
 def market_exporter(
@@ -68,7 +82,7 @@ def market_exporter(
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     rows = gauges.one_row_per_gauge(shown.withColumn("polled_at", F.timestamp_millis("ms")))
-    return stream.append(rows, "gauges", "polled_at")
+    return stream.append(rows, _TABLE, "polled_at")
 
 
 def _exporter_shard(lateness: timedelta) -> Callable[[tuple, Frames, GroupState], Frames]:

@@ -124,15 +124,11 @@ class Stream:
     def append_batches(
         self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame], name: str, time: str
     ) -> DataFrame:
-        """Like :meth:`append`, for a last step that only works on a batch, such as ranking.
-
-        A batch has partitions of its own, which a replay overwrites.
-        """
+        """Like :meth:`append`, for a last step that only works on a batch, such as ranking."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) as kept:
-                placed = finish(kept).withColumns({"day": utc_day(time), "batch": F.lit(batch_id)})
-                replace_partitions(placed, self._output, name, "day", "batch")
+                self.write_batch(finish(kept), batch_id, name, time)
 
         self.for_each_batch(rows, name, write)
         return self.read_back(name, finish(empty_frame(self._spark, rows.schema)).schema)
@@ -165,6 +161,11 @@ class Stream:
         """Call ``write`` for each batch; after a failure it is called again with the same one."""
         self._run(name, rows.writeStream.outputMode(mode).foreachBatch(write))
 
+    def write_batch(self, rows: DataFrame, batch_id: int, name: str, time: str) -> None:
+        """Write a batch to its own partition of each UTC day, which a replay overwrites."""
+        placed = rows.withColumns({"day": utc_day(time), "batch": F.lit(batch_id)})
+        replace_partitions(placed, self._output, name, "day", "batch")
+
     def read_back(self, name: str, schema: StructType) -> DataFrame:
         """A table of the output folder, which is empty if no batch has written to it yet."""
         path = table_path(self._output, name)
