@@ -17,7 +17,15 @@ from reelstream.plans.catalogue import (
     script,
 )
 from reelstream.plans.catalogue import charts as movie_charts
-from reelstream.plans.monitoring import alerts, dashboards, fleet, market, store, timeseries
+from reelstream.plans.monitoring import (
+    alerts,
+    dashboards,
+    fleet,
+    late_samples,
+    market,
+    store,
+    timeseries,
+)
 from reelstream.plans.monitoring import charts as metric_charts
 from reelstream.streaming import catalogue as live_catalogue
 from reelstream.streaming import market as live_market
@@ -82,7 +90,7 @@ _MONITORING: tuple[Command, ...] = (
     market.polls_to_market_dashboard,
     store.sample_store_load,
     store.retained_history,
-    store.merge_late_samples,
+    late_samples.merge_late_samples,
     timeseries.instant_values,
     timeseries.window_stats,
     timeseries.counter_rate,

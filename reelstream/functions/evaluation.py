@@ -1,6 +1,7 @@
 """Control over which expressions are evaluated, and how often."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +23,11 @@ def choose(selector: Column, cases: Sequence[tuple[Sequence, Column]]) -> Column
     for values, expression in others:
         chosen = F.when(selector.isin(*values), expression).otherwise(chosen)
     return chosen
+
+
+def grouped(values: Iterable, setting: Callable[..., Hashable]) -> list[tuple[Hashable, list]]:
+    """Each distinct setting with the values that have it, so that they can share one case."""
+    groups = defaultdict(list)
+    for value in values:
+        groups[setting(value)].append(value)
+    return list(groups.items())

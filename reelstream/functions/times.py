@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# A row that is received more than this after its own time is late.
+LATENESS = timedelta(minutes=10)
+
 _MILLISECOND = timedelta(milliseconds=1)
 
 # An ISO-8601 date and time; the groups are everything up to the minute, the seconds and the zone.

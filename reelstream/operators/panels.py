@@ -1,6 +1,5 @@
 """Panels: formulas over readings, per series or across groups of series."""
 
-from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstream.functions.evaluation import choose, computed_once
+from reelstream.functions.evaluation import choose, computed_once, grouped
 from reelstream.functions.labels import keep_labels
 from reelstream.functions.numbers import denoised, max_skipping_nan
 from reelstream.operators.series import Grid, Reading, take_readings
@@ -158,11 +157,7 @@ def _by_panel(panels: Sequence[Panel], expression: Callable[[Panel], Column]) ->
 def _panel_names_by(
     panels: Sequence[Panel], setting: Callable[[Panel], Hashable]
 ) -> list[tuple[Hashable, list[str]]]:
-    """Each distinct setting with the panels that share it, so that it is compiled only once."""
-    names = defaultdict(list)
-    for panel in panels:
-        names[setting(panel)].append(panel.name)
-    return list(names.items())
+    return [(shared, [panel.name for panel in alike]) for shared, alike in grouped(panels, setting)]
 
 
 def _kept(by: Sequence[str] | None, column: str) -> Column:

@@ -1,18 +1,10 @@
 """Trailing windows over time series, without a range join or a window over a whole series.
 
-A *samples* frame has ``metric``, ``job``, ``instance``, ``labels`` (JSON), ``ts`` and ``value``.
-The work is done in two steps:
-
-1. **Pack.** Each series is cut into blocks of time, and a block's samples are gathered into one
-   array, together with the older ones that its first steps still see. This is an aggregation, so
-   copies are dropped before the shuffle, a series' name travels once per block, labels are parsed
-   once per block, and no group holds more than one block of one series, however long that is.
-2. **Slide.** Every step of a block gets its window as a slice of that array, with no shuffle.
-
-Streams pack in their own way and share the second step.
+Each series is packed into blocks of time, together with the older samples that a block's first
+steps still see. Every step of a block then gets its window as a slice of that array, with no
+further shuffle. Streams pack in their own way and share the slicing.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -20,16 +12,14 @@ from functools import reduce
 from itertools import starmap
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstream.frames import shuffled_for_heavy_work
 from reelstream.functions import reducers
-from reelstream.functions.evaluation import choose, computed_once
-from reelstream.functions.labels import json_label, key_label, label_key
+from reelstream.functions.evaluation import choose, computed_once, grouped
+from reelstream.functions.labels import json_label, key_label
 from reelstream.functions.times import ceil_to, floor_to, millis
-
-SERIES = ("metric", "job", "instance", "label_key")
+from reelstream.operators.packing import BLOCK, SERIES, is_first_copy, pack
 
 # How old a series' newest sample may be and still count as its current value.
 LOOKBACK = timedelta(minutes=5)
@@ -49,7 +39,7 @@ class Grid:
     step: timedelta = timedelta(seconds=15)
     start: datetime | None = None
     end: datetime | None = None
-    block: timedelta = timedelta(hours=2)
+    block: timedelta = BLOCK
 
     def __post_init__(self) -> None:
         if millis(self.step) <= 0 or millis(self.block) <= 0:
@@ -111,11 +101,6 @@ def trailing_windows(samples: DataFrame, readings: Sequence[Reading], grid: Grid
     return slide(pack(samples, reached_blocks(readings, grid.block)), readings, grid)
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once, as its series' columns, ``ms`` and ``value``."""
-    return pack(samples).select(*SERIES, unpacked_points())
-
-
 def is_needed(readings: Sequence[Reading]) -> Column:
     """Whether any of the readings uses a sample."""
     return reduce(or_, [reading.selects(json_label) for reading in readings])
@@ -123,69 +108,23 @@ def is_needed(readings: Sequence[Reading]) -> Column:
 
 def reached_blocks(readings: Sequence[Reading], block: timedelta) -> Column:
     """Generator: the start of every block in which a reading of a sample's metric sees it."""
-
-    def spans(metric: str | None) -> tuple[tuple[timedelta, timedelta], ...]:
-        wanted = sorted((r.offset, r.reach) for r in readings if r.metric in (None, metric))
-        return tuple(dict(wanted).items())
+    ms, metrics = F.unix_millis("ts"), dict.fromkeys(reading.metric for reading in readings)
 
     def blocks(offset: timedelta, reach: timedelta) -> Column:
-        ms = F.unix_millis("ts")
         first = floor_to(ms + millis(offset), block)
         return F.sequence(first, ms + (millis(reach) - 1), F.lit(millis(block)))
 
-    metrics_by_spans = defaultdict(list)
-    for reading in sorted(readings, key=lambda reading: reading.metric is None):
-        metrics_by_spans[spans(reading.metric), reading.metric is None].append(reading.metric)
+    def longest_reach_per_offset(metric: str | None) -> tuple[tuple[timedelta, timedelta], ...]:
+        spans = [(r.offset, r.reach) for r in readings if None in metrics or r.metric == metric]
+        return tuple(dict(sorted(spans)).items())
+
     cases = [
-        (metrics, reduce(F.array_union, starmap(blocks, shared)))
-        for (shared, _), metrics in metrics_by_spans.items()
+        (alike, reduce(F.array_union, starmap(blocks, spans)))
+        for spans, alike in grouped(metrics, longest_reach_per_offset)
     ]
     return F.explode(choose(F.col("metric"), cases))
 
 
-def point() -> Column:
-    """A sample as an element of a pack's ``points``."""
-    return F.struct(F.unix_millis("ts").alias("ms"), "value")
-
-
-def unpacked_points() -> Column:
-    """Generator: the fields of a pack's sorted ``points``, the first of each time only."""
-    return F.inline(F.filter("points", _is_first_copy))
-
-
-def pack(samples: DataFrame, blocks: Column | None = None) -> DataFrame:
-    """One row per series and ``block``, with the ``points`` that ``blocks`` assigns to it.
-
-    Points are sorted by time. A copy survives only if its labels were spelled differently.
-    """
-    spellings = pack_spellings(samples, point(), blocks).withColumn("label_key", label_key())
-    return by_series_and_block(spellings).agg(merged_points())
-
-
-def pack_spellings(samples: DataFrame, element: Column, blocks: Column | None = None) -> DataFrame:
-    """The first half of :func:`pack`: unsorted ``points`` per block and ``labels`` text."""
-    if blocks is None:
-        blocks = floor_to(F.unix_millis("ts"), WHOLE_HISTORY.block)
-    key = ["metric", "job", "instance", "labels", "block"]
-    # Spark sorts by the keys to collect, and a leading hash settles most comparisons at once.
-    return (
-        samples.withColumn("block", blocks)
-        .groupBy(F.xxhash64(*key), *key)
-        .agg(F.collect_set(element).alias("points"))
-        .select(*key, "points")
-    )
-
-
-def by_series_and_block(spellings: DataFrame) -> GroupedData:
-    """Group the packs that differ only in how their labels were spelled."""
-    return shuffled_for_heavy_work(spellings, *SERIES, "block").groupBy(*SERIES, "block")
-
-
-def merged_points() -> Column:
-    """Aggregate: the ``points`` of several packs as one sorted array."""
-    return F.sort_array(F.flatten(F.collect_list("points"))).alias("points")
-
-
 def slide(packs: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFrame:
     """Cut packs into one window per ``reading``, series and step ``t``, ready for a reducer.
 
@@ -216,10 +155,8 @@ def slide(packs: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFram
 
 def reduce_windows(windows: DataFrame, readings: Sequence[Reading]) -> DataFrame:
     """Replace each window by the ``value`` of its reading."""
-    places = defaultdict(list)
-    for place, reading in enumerate(readings):
-        places[reading.reducer].append(place)
-    value = choose(F.col("reading"), [(found, reducer()) for reducer, found in places.items()])
+    alike = grouped(range(len(readings)), lambda place: readings[place].reducer)
+    value = choose(F.col("reading"), [(places, reducer()) for reducer, places in alike])
     return windows.select("reading", *SERIES, "t", value.alias("value"))
 
 
@@ -241,7 +178,7 @@ def _per_reading(packs: DataFrame, readings: Sequence[Reading]) -> DataFrame:
         )
 
     def is_seen(this: Column, place: Column) -> Column:
-        return (F.col("sees_markers") | this["value"].isNotNull()) & _is_first_copy(this, place)
+        return (F.col("sees_markers") | this["value"].isNotNull()) & is_first_copy(this, place)
 
     wanted = [F.when(r.selects(key_label), settings(place, r)) for place, r in enumerate(readings)]
     return (
@@ -275,11 +212,6 @@ def _tally(indices: str) -> Column:
     return F.expr(f"flatten(transform({tallies}, n -> array_repeat(n, int({steps_at_n}))))")
 
 
-def _is_first_copy(this: Column, place: Column) -> Column:
-    """Sorted copies are neighbours; ``array_distinct`` would compare all pairs of structs."""
-    return ~this["ms"].eqNullSafe(F.get("points", place - 1)["ms"])
-
-
 def _bound(time: datetime | None) -> Column:
     return F.lit(millis(time) if time else None).cast("bigint")
 

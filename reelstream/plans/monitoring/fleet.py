@@ -16,8 +16,8 @@ from reelstream.functions.labels import (
 )
 from reelstream.functions.numbers import is_finite
 from reelstream.functions.times import millis
+from reelstream.operators.packing import SERIES, distinct_samples
 from reelstream.operators.runs import find_runs
-from reelstream.operators.series import SERIES, distinct_samples
 from reelstream.plans.monitoring.timeseries import read_samples
 from reelstream.sources.tables import Tables
 

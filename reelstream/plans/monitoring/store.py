@@ -9,12 +9,11 @@ from datetime import datetime, timedelta
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstream.frames import cached, narrowed_to, not_stored
-from reelstream.functions import reducers
+from reelstream.frames import cached, not_stored
 from reelstream.functions.labels import (
     canonical_json,
     labels_text,
@@ -23,28 +22,16 @@ from reelstream.functions.labels import (
     to_label_key,
     with_target_labels,
 )
-from reelstream.functions.times import arrived_late, from_millis, millis, utc_day
-from reelstream.operators import series
-from reelstream.operators.series import SERIES, WHOLE_HISTORY, Reading
+from reelstream.functions.times import from_millis, millis, utc_day
+from reelstream.operators import packing
 from reelstream.plans.monitoring import market
-from reelstream.plans.monitoring.timeseries import newest_time, read_samples, shown_series
-from reelstream.session import run_concurrently
+from reelstream.plans.monitoring.timeseries import newest_time, read_samples
 from reelstream.sources import files
-from reelstream.sources.tables import (
-    Tables,
-    read_parquet,
-    replace_partitions,
-    replace_table,
-    table_path,
-    upsert,
-)
+from reelstream.sources.tables import Tables, read_parquet, replace_partitions, table_path
 
 RETENTION = timedelta(days=15)
 
-# A row that reaches the store more than this after its own time is late.
-LATENESS = timedelta(minutes=10)
-
-STORE, MEANS = "samples", "trailing_means"
+STORE = "samples"
 
 _STORE_SCHEMA = (
     "metric string, job string, instance string, own_labels string, label_key string, "
@@ -125,88 +112,23 @@ def expire(spark: SparkSession, work: files.WorkFolder, cutoff: datetime) -> Non
             work.remove(f"{table}/{name}")
 
 
-def merge_late_samples(
-    spark: SparkSession,
-    tables: Tables,
-    output: str | None = None,
-    *,
-    lateness: timedelta = LATENESS,
-    over: timedelta = timedelta(minutes=5),
-) -> DataFrame:
-    """Merge late samples into the store, correct the trailing means they change, and list those.
-
-    The store and the table ``trailing_means`` are first built from the punctual samples, unless
-    they exist. The means around late samples are computed again from the store, rather than
-    adjusted, so that a rerun gives the same tables.
-    """
-    output = files.output_folder(spark, output, "store")
-    samples, is_late = read_samples(spark, tables, spread=True), arrived_late("ts", lateness)
-    readings = [Reading(reducer=reducers.mean, range=over)]
-    punctual, late = samples.where(~is_late), samples.where(is_late)
-
-    def means(windows: DataFrame, *extra: Column) -> DataFrame:
-        count, mean, *_ = reducers.statistics()
-        return windows.select(*SERIES, "t", count, mean, utc_day("t").alias("day"), *extra)
-
-    def build_store() -> None:
-        if not files.is_complete(spark, table_path(output, STORE)):
-            insert_samples(output, punctual)
-        insert_samples(output, late)
-
-    def build_means() -> None:
-        if not files.is_complete(spark, table_path(output, MEANS)):
-            windows = series.trailing_windows(punctual, readings, WHOLE_HISTORY)
-            replace_table(means(windows), output, MEANS, partition_by=["day"])
-
-    run_concurrently(spark, build_store, build_means)
-    late_windows = series.trailing_windows(late, readings, WHOLE_HISTORY)
-    late_counts = late_windows.select(*SERIES, "t", reducers.sample_count().alias("late_count"))
-    nearby = _near(stored_samples(spark, output), late, over)
-    merged = means(series.trailing_windows(nearby, readings, WHOLE_HISTORY))
-    corrections = replace_table(merged.join(late_counts, [*SERIES, "t"]), output, "corrections")
-    upsert(corrections.drop("late_count"), output, MEANS, [*SERIES, "t"], "day")
-
-    old_count = F.col("sample_count") - F.col("late_count")
-    return corrections.select(
-        *shown_series(),
-        "t",
-        F.when(old_count == 0, "insert").otherwise("update").alias("action"),
-        old_count.alias("old_count"),
-        "sample_count",
-        "avg_value",
-    )
-
-
-def _near(stored: DataFrame, late: DataFrame, distance: timedelta) -> DataFrame:
-    """At least the stored samples that share a window with a late sample of their series."""
-    slot = F.floor(F.unix_millis("ts") / millis(distance))
-    key = ["metric", "job", "instance", "labels", "slot"]
-    wanted = (
-        late.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        .select(key)
-        .distinct()
-        .withColumn("labels", canonical_json("labels"))
-    )
-    return narrowed_to(stored.withColumn("slot", slot), wanted)
-
-
 def _store_rows(sources: Sequence[DataFrame]) -> DataFrame:
     """Samples as store rows. They are packed meanwhile, so that labels are stamped per block."""
 
     def packed(rank: int, samples: DataFrame) -> DataFrame:
         point = F.struct(F.unix_millis("ts").alias("ms"), F.lit(rank).alias("source"), "value")
-        return series.pack_spellings(samples, point)
+        return packing.pack_spellings(samples, point)
 
     target = {name: F.col(name) for name in ("job", "instance")}
     stamped = sorted_labels(with_target_labels(parse_labels("labels"), target))
     spellings = reduce(DataFrame.union, starmap(packed, enumerate(sources)))
     blocks = (
-        series.by_series_and_block(spellings.withColumn("label_key", to_label_key(stamped)))
-        .agg(F.min("labels").alias("labels"), series.merged_points())
+        packing.by_series_and_block(spellings.withColumn("label_key", to_label_key(stamped)))
+        .agg(F.min("labels").alias("labels"), packing.merged_points())
         .withColumns({"own_labels": canonical_json("labels"), "labels": stamped})
     )
     return (
-        blocks.select("*", series.unpacked_points())
+        blocks.select("*", packing.unpacked_points())
         .withColumn("ts", F.timestamp_millis("ms"))
         .withColumn("day", utc_day("ts"))
         .select(StructType.fromDDL(_STORE_SCHEMA).names)

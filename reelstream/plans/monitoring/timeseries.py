@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from reelstream.functions import reducers
 from reelstream.functions.labels import key_label, label_key, labels_text
 from reelstream.functions.times import from_millis
+from reelstream.operators.packing import SERIES
 from reelstream.operators.series import (
     LOOKBACK,
-    SERIES,
     WHOLE_HISTORY,
     Grid,
     Reading,

@@ -82,4 +82,8 @@ def movie_rating_totals(
         titles = read_table(spark, tables, "movies_metadata").select("id", "title")
         return titles.join(changed, "id")
 
-    return stream.upsert(totals, with_titles, "rating_totals", ["id"])
+    def upsert(changed: DataFrame, _: int) -> None:
+        stream.upsert_batch(with_titles(changed), "rating_totals", ["id"])
+
+    stream.for_each_result(totals, "rating_totals", upsert, mode="update")
+    return stream.read_back("rating_totals", with_titles(totals).schema)

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream import schemas
+from reelstream.frames import empty_frame
 from reelstream.functions import reducers
 from reelstream.functions.labels import label_key, labels_text
 from reelstream.functions.times import interval_text, millis
 from reelstream.operators import panels, series
-from reelstream.operators.series import SERIES, Grid, Reading
+from reelstream.operators.packing import SERIES, point
+from reelstream.operators.series import Grid, Reading
 from reelstream.plans.monitoring import alerts as alerting
 from reelstream.plans.monitoring.charts import MARKET_CAP, rank_market_caps
 from reelstream.plans.monitoring.gauges import PRICE
@@ -46,8 +48,12 @@ def latest_values(
         newest = per_series(batch, F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
         return newest.select(*shown_series(), "ts", "value", "label_key")
 
-    table = stream.upsert(stream.arrivals(), newest_in, "latest_values", list(SERIES), version="ts")
-    return table.drop("label_key")
+    def keep_newest(batch: DataFrame, _: int) -> None:
+        stream.upsert_batch(newest_in(batch), "latest_values", SERIES, version="ts")
+
+    stream.for_each_batch(stream.arrivals(), "latest_values", keep_newest)
+    shown = newest_in(empty_frame(spark, schemas.SAMPLES)).drop("label_key")
+    return stream.read_back("latest_values", shown.schema)
 
 
 def resample(
@@ -156,6 +162,6 @@ def finished_windows(stream: Stream, readings: Sequence[Reading], grid: Grid) ->
         .withColumn("block", series.reached_blocks(readings, grid.block))
         .select("*", block_end.alias("block_end", metadata=samples.schema["ts"].metadata))
         .groupBy(*SERIES, "block", "block_end")
-        .agg(F.sort_array(F.collect_set(series.point())).alias("points"))
+        .agg(F.sort_array(F.collect_set(point())).alias("points"))
     )
     return series.slide(packs, readings, grid)

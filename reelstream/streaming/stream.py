@@ -7,7 +7,7 @@ don't depend on where batches end.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from enum import StrEnum
@@ -18,13 +18,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelstream.frames import cached, empty_frame
-from reelstream.functions.times import arrived_late, interval_text, utc_day
-from reelstream.plans.monitoring.store import LATENESS
+from reelstream.functions.times import LATENESS, arrived_late, interval_text, utc_day
 from reelstream.sources import files
 from reelstream.sources.tables import read_parquet, replace_partitions, table_path, upsert
 
 logger = logging.getLogger(__name__)
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 LATE = "late"
 
 # The event time of the marker that pushes the watermark past every real row.
@@ -72,7 +73,7 @@ class Stream:
     """One run of a job from a ``source`` folder to an ``output`` folder of its own.
 
     Take the input with :meth:`arrivals`, :meth:`punctual` or :meth:`watermarked`, and hand the
-    transformed rows to one of the other methods, which runs the job.
+    transformed rows to one of the ``append`` or ``for_each`` methods, which runs the job.
     """
 
     def __init__(
@@ -126,40 +127,39 @@ class Stream:
     ) -> DataFrame:
         """Like :meth:`append`, for a last step that only works on a batch, such as ranking."""
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as kept:
-                self.write_batch(finish(kept), batch_id, name, time)
+        def write(results: DataFrame, batch_id: int) -> None:
+            self.write_batch(finish(results), batch_id, name, time)
 
-        self.for_each_batch(rows, name, write)
+        self.for_each_result(rows, name, write)
         return self.read_back(name, finish(empty_frame(self._spark, rows.schema)).schema)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        finish: Callable[[DataFrame], DataFrame],
-        name: str,
-        key: list[str],
-        version: str | None = None,
-    ) -> DataFrame:
-        """Upsert what ``finish`` makes of each batch's new or changed rows; return the table."""
-        bucket = F.pmod(F.hash(*key), self._options.buckets)
+    def for_each_batch(self, rows: DataFrame, name: str, write: BatchWriter) -> None:
+        """Call ``write`` for each batch; after a failure it is called again with the same one."""
+        self._run(name, rows.writeStream.foreachBatch(write))
 
-        def write(batch: DataFrame, _: int) -> None:
-            with cached(finish(batch).withColumn("bucket", bucket)) as changes:
-                upsert(changes, self._output, name, key, "bucket", version=version)
+    def for_each_result(
+        self, rows: DataFrame, name: str, write: BatchWriter, mode: str = "append"
+    ) -> None:
+        """Like :meth:`for_each_batch`, for rows that come from Spark's state.
 
-        self.for_each_batch(rows, name, write, mode="update")
-        return self.read_back(name, finish(empty_frame(self._spark, rows.schema)).schema)
+        State is committed only by reading a partition to its end, which a join may skip. So
+        each batch is computed in full, and once, before ``write`` sees it.
+        """
 
-    def for_each_batch(
-        self,
-        rows: DataFrame,
-        name: str,
-        write: Callable[[DataFrame, int], None],
-        mode: str = "append",
+        def compute_then_write(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as results:
+                results.count()
+                write(results, batch_id)
+
+        self._run(name, rows.writeStream.outputMode(mode).foreachBatch(compute_then_write))
+
+    def upsert_batch(
+        self, rows: DataFrame, name: str, key: Sequence[str], version: str | None = None
     ) -> None:
-        """Call ``write`` for each batch; after a failure it is called again with the same one."""
-        self._run(name, rows.writeStream.outputMode(mode).foreachBatch(write))
+        """Upsert a batch into a table that is partitioned by a hash of the key."""
+        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), self._options.buckets))
+        with cached(bucketed.hint("rebalance", "bucket")) as changes:
+            upsert(changes, self._output, name, key, "bucket", version=version)
 
     def write_batch(self, rows: DataFrame, batch_id: int, name: str, time: str) -> None:
         """Write a batch to its own partition of each UTC day, which a replay overwrites."""

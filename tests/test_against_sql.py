@@ -84,7 +84,8 @@ def test_on_the_shared_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_rough_rows(spark, rough_folder, name):
+def test_on_rough_rows_with_the_joins_of_large_tables(spark, configure, rough_folder, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     result = COMMANDS[name](spark, rough_folder)
     assert assert_matches_sql(result, STATEMENTS[name], rough_folder) > 0
 

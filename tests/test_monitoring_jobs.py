@@ -7,6 +7,7 @@ from reelstream import schemas
 from reelstream.operators.series import Grid
 from reelstream.plain_sql import all_statements
 from reelstream.plans.monitoring import alerts, charts, dashboards, gauges, market, store
+from reelstream.plans.monitoring.late_samples import MEANS, merge_late_samples
 from reelstream.plans.monitoring.timeseries import series_last_value, shown_series
 from reelstream.sources.files import WorkFolder
 from tests.building import at, frame, poll, rough_polls, rough_samples, sample, write_tables
@@ -88,9 +89,9 @@ def test_expiry_drops_whole_days_and_splits_one(spark):
 def test_merging_late_samples_gives_the_means_of_all(spark, tmp_path):
     tables, output = write_tables(tmp_path, metric_samples=rough_samples()), f"{tmp_path}/store"
     for _ in range(2):
-        corrections = store.merge_late_samples(spark, tables, output)
+        corrections = merge_late_samples(spark, tables, output)
     assert_matches_sql(corrections, STATEMENTS["merge_late_samples"], tables)
-    means = spark.read.parquet(f"{output}/{store.MEANS}.parquet")
+    means = spark.read.parquet(f"{output}/{MEANS}.parquet")
     everything = f"SELECT * EXCLUDE (min_value, max_value) FROM ({STATEMENTS['window_stats']})"
     shown = means.select(*shown_series(), "t", "sample_count", "avg_value")
     assert_matches_sql(shown, everything, tables)

@@ -180,7 +180,10 @@ def test_credits_load_inserts_each_new_id_once(spark, tmp_path, run):
     assert_rows(quarantine.select("record_no"), [(2,), (5,)])
 
 
-def test_rating_totals_count_a_replayed_batch_once(tmp_path, run):
+def test_rating_totals_count_a_replayed_batch_once(tmp_path, run, configure):
+    # With more partitions than movies, a shuffle join has no reason to read all of the state.
+    configure("spark.sql.shuffle.partitions", 8)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     ratings = [(1, 1, 4.0, 50), (1, 2, 3.0, None), (1, 1, 4.0, 50), (1, 9, 1.0, 1)]
     ratings += [(None, 1, 10.0, 7), (1, 3, None, 99)]
     movies = [{"id": number, "title": str(number)} for number in (1, 2, 3)]
