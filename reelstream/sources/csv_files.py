@@ -2,9 +2,9 @@
 
 Spark's own reader gives a whole multi-line file to one task, and it cannot hand back a record's
 place or its original text, which "first record wins" and the quarantine both need. Here a file
-is read as splittable text. A line ends a record exactly when the quotes up to its end are even
-in number, so each split only has to learn that parity from the splits before it. This relies on
-the usual rule that a field holding a quote is itself quoted, with inner quotes doubled.
+is read as splittable text. A line ends a record unless it ends inside a quoted field, and that
+depends only on whether it began inside one. So every split works out both possibilities for its
+lines, and one summary row per split then settles which of the two is true.
 
 A path is one file, or a folder of files in name order that all start with the same header.
 """
@@ -18,6 +18,13 @@ from reelstream.frames import shuffled_for_heavy_work
 
 _SPLIT = ["file", "offset"]
 
+# A piece of text has one column for each way that it can begin: 1 if it then ends in quotes.
+_BEGINNINGS = ("from_outside", "from_inside")
+
+# Only a quote at the very start of a field opens it; anywhere else it is ordinary text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_ALL_QUOTES_CLOSED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The field names in the header line."""
@@ -32,25 +39,30 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Reading fails if a file ends inside a quoted field.
     """
-    in_split = Window.partitionBy(_SPLIT).orderBy("line")
-    unquoted = F.replace("text", F.lit('"'), F.lit(""))
-    lines = (
-        _read_lines(spark, path)
-        .withColumn("line", F.monotonically_increasing_id())
-        .withColumn("quotes", F.octet_length("text") - F.octet_length(unquoted))
-        .withColumn("odd", F.sum("quotes").over(in_split) % 2)
-        .withColumn("odd_before", _sum_before(F.col("odd"), in_split))
-        .withColumn("lines_before", F.row_number().over(in_split) - 1)
+    text, in_split = F.col("text"), Window.partitionBy(_SPLIT).orderBy("line")
+    lines = _read_lines(spark, path).withColumns(
+        {
+            "line": F.monotonically_increasing_id(),
+            "from_outside": _ends_in_quotes(text),
+            "from_inside": _ends_in_quotes(F.concat(F.lit('"'), text)),
+        }
+    )
+    lines = _chained(lines, in_split).withColumns(
+        {
+            "is_header": (F.col("offset") == 0) & (F.row_number().over(in_split) == 1),
+            **{f"ends_{name}": _sum_before(1 - F.col(name), in_split) for name in _BEGINNINGS},
+        }
     )
-    record_no = F.col("records_before") + _record_ends(F.col("lines_before"), F.col("odd_before"))
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "lines_before", "text")))
-    record = F.regexp_replace(F.array_join(pieces["text"], "\n"), r"\r\z", "")
-    is_header = (F.col("offset") == 0) & (F.col("lines_before") == 0)
-    numbered = lines.join(_split_starts(lines), _SPLIT).withColumn("record_no", record_no)
+    numbered = (
+        lines.join(_split_starts(lines), _SPLIT)
+        .where(~F.col("is_header"))
+        .withColumn("record_no", F.col("records_before") + _record_ends())
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "line", "text")))
     return (
-        shuffled_for_heavy_work(numbered.where(~is_header), "record_no")
+        shuffled_for_heavy_work(numbered, "record_no")
         .groupBy("record_no")
-        .agg(record.alias("record"))
+        .agg(F.regexp_replace(F.array_join(pieces["text"], "\n"), r"\r\z", "").alias("record"))
         .where(F.col("record") != "")
     )
 
@@ -63,29 +75,50 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _ends_in_quotes(text: Column) -> Column:
+    return (~text.rlike(_ALL_QUOTES_CLOSED)).cast("int")
+
+
+def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Restate how each piece ends in terms of how the first piece of its window begins.
+
+    A piece keeps the state, flips it, or ends the same way however it began. So the state is
+    what the last piece of that third kind left, flipped once for every flip since.
+    """
+    outside, inside = map(F.col, _BEGINNINGS)
+    settled = F.last(F.when(outside == inside, outside - F.col("flips")), ignorenulls=True)
+    states = {
+        name: F.pmod(F.col("flips") + F.coalesce(settled.over(order), F.lit(beginning)), 2)
+        for beginning, name in enumerate(_BEGINNINGS)
+    }
+    return pieces.withColumn("flips", F.count_if(outside > inside).over(order)).withColumns(states)
+
+
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, whether it ``starts_quoted`` and how many records end before it.
+    """For each split, whether it ``starts_in_quotes`` and how many records end before it.
 
     The windows here see one row per input split, not per line.
     """
-    in_file = Window.partitionBy("file")
-    unclosed = F.raise_error(F.concat(F.col("file"), F.lit(" ends inside a quoted field")))
-    starts_quoted = F.when(F.sum("quotes").over(in_file) % 2 == 1, unclosed).otherwise(
-        _sum_before(F.col("quotes"), in_file.orderBy("offset")) % 2 == 1
+    splits = lines.groupBy(_SPLIT).agg(
+        *[F.max_by(name, "line").alias(name) for name in _BEGINNINGS],
+        *[F.sum(1 - F.col(name)).alias(f"ends_{name}") for name in _BEGINNINGS],
     )
-    ends = _record_ends(F.col("lines"), F.col("odd"))
+    in_file = Window.partitionBy("file").orderBy("offset")
+    is_unclosed = F.lead("offset").over(in_file).isNull() & (F.col("from_outside") == 1)
+    failure = F.raise_error(F.concat(F.col("file"), F.lit(" ends inside a quoted field")))
+    in_quotes = F.lag("from_outside", default=0).over(in_file) == 1
     return (
-        lines.groupBy(_SPLIT)
-        .agg(F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in ("odd", "quotes")])
-        .withColumn("starts_quoted", starts_quoted)
-        .withColumn("records_before", _sum_before(ends, Window.orderBy(_SPLIT)))
-        .select(*_SPLIT, "starts_quoted", "records_before")
+        _chained(splits, in_file)
+        .withColumn("starts_in_quotes", F.when(is_unclosed, failure).otherwise(in_quotes))
+        .withColumn("records_before", _sum_before(_record_ends(), Window.orderBy(_SPLIT)))
+        .select(*_SPLIT, "starts_in_quotes", "records_before")
     )
 
 
-def _record_ends(lines: Column, odd_lines: Column) -> Column:
-    """How many of a split's first lines end a record, given how many leave its quotes odd."""
-    return F.when(F.col("starts_quoted"), odd_lines).otherwise(lines - odd_lines)
+def _record_ends() -> Column:
+    """The count of record ends that is right for how a split really starts."""
+    from_inside = F.when(F.col("starts_in_quotes"), F.col("ends_from_inside"))
+    return from_inside.otherwise(F.col("ends_from_outside"))
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:

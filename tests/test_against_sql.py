@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its plain SQL returns."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from reelstream import schemas
 from reelstream.commands import COMMANDS
 from reelstream.plain_sql import all_statements
+from reelstream.session import isolated_session
 from tests.building import named, rough_polls, rough_samples, write_tables
 from tests.comparing import assert_matches_sql, data_folder
 
@@ -77,17 +79,38 @@ def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(schemas.TABLES, []))
 
 
+def compare_selected(request, session, folder):
+    """Run the comparisons that use a fixture side by side; each outcome is a finished future."""
+
+    def compare(name):
+        return assert_matches_sql(COMMANDS[name](session, folder), STATEMENTS[name], folder)
+
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_shared_tables(request, spark):
+    return compare_selected(request, spark, data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_rough_rows(request, spark, rough_folder):
+    session = isolated_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return compare_selected(request, session, rough_folder)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_shared_tables(spark, name):
-    folder = data_folder("sf0.01")
-    assert assert_matches_sql(COMMANDS[name](spark, folder), STATEMENTS[name], folder) > 0
+def test_on_the_shared_tables(on_shared_tables, name):
+    assert on_shared_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_rough_rows_with_the_joins_of_large_tables(spark, configure, rough_folder, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    result = COMMANDS[name](spark, rough_folder)
-    assert assert_matches_sql(result, STATEMENTS[name], rough_folder) > 0
+def test_on_rough_rows_with_the_joins_of_large_tables(on_rough_rows, name):
+    assert on_rough_rows[name].result() > 0
 
 
 @pytest.mark.parametrize(

@@ -119,6 +119,7 @@ def test_records_that_span_splits_are_reassembled(spark, configure, tmp_path, li
     pieces = ["word", ",", '"', "\n", "\n\n", "\r\n", "é"]
     records = [csv_record(n, "".join(rng.choices(pieces, k=rng.randint(0, 9)))) for n in range(150)]
     records[70] = csv_record(70, "a line\n" * 100)
+    records[20:23] = ['20,a stray " in a field', '21,"quoted" then not', '22,6\'1","two\nlines"']
     path = tmp_path / "file.csv"
     path.write_bytes(line_end.join(["\ufeffid,text", *records[:9], "", *records[9:]]).encode())
     configure("spark.sql.files.maxPartitionBytes", 128)

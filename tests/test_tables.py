@@ -4,6 +4,7 @@ import shutil
 
 import pytest
 
+from reelstream import frames
 from reelstream.sources import files, tables
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -40,6 +41,16 @@ def test_an_upsert_recovers_from_a_stop_in_the_middle_of_the_swap(spark, tmp_pat
     assert_rows(spark.read.parquet(f"{tmp_path}/t.parquet"), [(1, "old", 0), (2, "new", 0)])
 
 
+@pytest.mark.parametrize("limit", [0, frames.MAX_BROADCAST_BYTES])
+def test_new_keys_are_broadcast_only_below_the_limit(spark, configure, monkeypatch, capsys, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    new = frames.not_stored(spark.range(8, 12), spark.range(10), ["id"])
+    new.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == bool(limit)
+    assert_rows(new, [(10,), (11,)])
+
+
 @pytest.mark.parametrize("name", ["", "..", "../other", "/absolute", "a/../.."])
 def test_a_work_folder_removes_nothing_outside_itself(spark, name):
     with pytest.raises(ValueError, match="work folder"):
