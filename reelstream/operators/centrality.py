@@ -62,6 +62,8 @@ def membership_centrality(
     shrink_per_pass = (1 + sqrt(1 - damping)) / (1 - sqrt(1 - damping))
     passes = _PASSES_PER_CHECKPOINT
     with cached(layout) as edges:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        edges.count()
         for checkpoint in count():
             for _ in range(passes - 1):
                 state = _advance(_with_residual(spread(edges, state), damping), damping)

@@ -92,7 +92,7 @@ def _local_roots(seed: int, edges_per_task: int) -> Callable[[Batches], Batches]
             a, b = root[a], root[b]
         return pa.record_batch({"node": nodes[order], "root": nodes[order[root]]})
 
-    def contract(batches: Batches) -> Batches:
+    def find_roots(batches: Batches) -> Batches:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
@@ -103,4 +103,4 @@ def _local_roots(seed: int, edges_per_task: int) -> Callable[[Batches], Batches]
         if size:
             yield join_up(held)
 
-    return contract
+    return find_roots

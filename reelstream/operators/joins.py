@@ -23,6 +23,7 @@ def salted_join(
     ``inner`` or ``left``.
     """
     shards = F.ceil(F.count("*") / rows_per_shard).alias("shards")
+    # A shuffle of its own shows Spark how few the hot keys are, so that it broadcasts them.
     hot = rows.groupBy(key).agg(shards).where(F.col("shards") > 1).hint("rebalance")
     shard_count = F.coalesce("shards", F.lit(1))
     sharded = rows.join(hot, key, "left").select(

@@ -28,6 +28,13 @@ SHEET_NAME_LENGTH = 31
 # The tables that a delivery may lack; jobs create them empty so that every query can run.
 OPTIONAL_TABLES = ("keywords", "ratings")
 
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 _MANIFEST_SCHEMA = "sheet_no int, sheet string, row_count bigint, total_rows bigint"
 
 
@@ -39,8 +46,9 @@ class Sheet(NamedTuple):
 
 
 class Report(NamedTuple):
-    """The summaries of a written report."""
+    """A report as it was written."""
 
+    sheets: dict[str, DataFrame]
     manifest: DataFrame
     highlights: DataFrame
 
@@ -61,9 +69,20 @@ SHEETS = {
 }
 
 
-def analytics_report(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Write the report from the stored catalogue and return its manifest, one row per sheet."""
-    return write_report(spark, tables, files.output_folder(spark, output, "report")).manifest
+def analytics_report(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, csv: bool = False
+) -> DataFrame:
+    """Write the report from the stored catalogue and return its manifest, one row per sheet.
+
+    With ``csv``, the sheets are also exported to ``<output>/csv``, for use in a spreadsheet.
+    """
+    output = files.output_folder(spark, output, "report")
+    report = write_report(spark, tables, output)
+    if csv:
+        for title, name in sheet_names(report.sheets).items():
+            writer = report.sheets[title].write.options(**_CSV_OPTIONS)
+            writer.csv(f"{output}/csv/{name}", mode="overwrite")
+    return report.manifest
 
 
 def report_cell_highlights(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -100,7 +119,7 @@ def write_report(spark: SparkSession, tables: Tables, output: str) -> Report:
         lambda: replace_table(_highlights(stored), output, "report_cell_highlights"),
         lambda: replace_table(histogram, output, "runtime_histogram"),
     )
-    return Report(replace_table(manifest, output, "manifest"), highlights)
+    return Report(stored, replace_table(manifest, output, "manifest"), highlights)
 
 
 def write_sheets(

@@ -1,7 +1,8 @@
 FROM movies_metadata
 SELECT belongs_to_collection.name AS collection_name,
        count(*) AS movies_in_collection,
-       round(avg(vote_average::DECIMAL(18, 6))::DECIMAL(30, 12), 2)::DOUBLE AS avg_collection_rating,
+       round(avg(vote_average::DECIMAL(18, 6))::DECIMAL(30, 12), 2)::DOUBLE
+           AS avg_collection_rating,
        sum(revenue)::BIGINT AS total_collection_revenue
 WHERE belongs_to_collection IS NOT NULL
 GROUP BY ALL

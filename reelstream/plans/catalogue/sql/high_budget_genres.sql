@@ -8,7 +8,8 @@ WITH slices AS (
     LIMIT 8
 )
 SELECT *,
-       round((100 * movie_count / sum(movie_count) OVER ())::DECIMAL(30, 10), 1)::DOUBLE AS share_pct,
+       round((100 * movie_count / sum(movie_count) OVER ())::DECIMAL(30, 10), 1)::DOUBLE
+           AS share_pct,
        printf('%.1f%%', share_pct) AS share_label
 FROM slices
 ORDER BY movie_count DESC, genre_name NULLS LAST

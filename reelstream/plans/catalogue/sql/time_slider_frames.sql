@@ -1,4 +1,5 @@
-FROM (SELECT DISTINCT * EXCLUDE (genre_position) FROM {{genre_entries}}) JOIN {{cast_sizes}} USING (id)
+FROM (SELECT DISTINCT * EXCLUDE (genre_position) FROM {{genre_entries}})
+JOIN {{cast_sizes}} USING (id)
 SELECT id, genre_name,
        year(release_date)::INT AS release_year,
        title, budget, revenue, vote_average, vote_count, popularity, runtime, cast_size,

@@ -145,7 +145,9 @@ FROM keywords
 |> LEFT SEMI JOIN movies_metadata USING (id)
 |> SELECT inline(coalesce(
               try_variant_get(try_parse_json(keywords), '$', 'array<struct<name:variant>>'),
-              if(keywords RLIKE '^\\s*\\[', from_json(keywords, 'array<struct<name:variant>>'), NULL)
+              if(keywords RLIKE '^\\s*\\[',
+                 from_json(keywords, 'array<struct<name:variant>>'),
+                 NULL)
           ))
 |> AGGREGATE count(*) AS frequency GROUP BY string(name) AS keyword_name
 |> ORDER BY frequency DESC, keyword_name NULLS LAST

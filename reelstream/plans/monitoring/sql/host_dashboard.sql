@@ -1,6 +1,7 @@
 WITH latest AS (FROM {{current_values}} WHERE starts_with(metric, 'node_')),
 points (panel, job, instance, labels, t, value) AS (
-    SELECT if(metric = 'node_load1', 'load_1m', 'running_processes'), job, instance, labels, t, value
+    SELECT if(metric = 'node_load1', 'load_1m', 'running_processes'),
+           job, instance, labels, t, value
     FROM latest WHERE metric IN ('node_load1', 'node_procs_running')
     UNION ALL
     SELECT 'uptime_hours', job, instance, labels, t, (clock.value - boot.value) / 3600

@@ -1,5 +1,13 @@
-WITH latest AS (SELECT *, substr(metric, 15) AS gauge FROM {{current_values}} WHERE metric ^@ 'external_coin_'),
-windows AS (SELECT *, substr(metric, 15) AS gauge FROM {{trailing_statistics}} WHERE metric ^@ 'external_coin_'),
+WITH latest AS (
+    SELECT *, substr(metric, 15) AS gauge
+    FROM {{current_values}}
+    WHERE starts_with(metric, 'external_coin_')
+),
+windows AS (
+    SELECT *, substr(metric, 15) AS gauge
+    FROM {{trailing_statistics}}
+    WHERE starts_with(metric, 'external_coin_')
+),
 points (panel, symbol, job, instance, labels, t, value) AS (
     SELECT 'price', symbol, job, instance, labels, t, value FROM latest WHERE gauge = 'price_usd'
     UNION ALL

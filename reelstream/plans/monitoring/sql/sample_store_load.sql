@@ -22,7 +22,8 @@ stamped AS (
     FROM pooled
 )
 SELECT metric,
-       array_to_string(list_transform(pairs, lambda pair: pair[1] || '=' || pair[2]), ',') AS labels,
+       array_to_string(list_transform(pairs, lambda pair: pair[1] || '=' || pair[2]), ',')
+           AS labels,
        ts,
        arg_min_null(value, source) AS value,
        epoch_ms(epoch_ms(ts))::DATE AS day

@@ -136,7 +136,7 @@ def alerts(
     limits: alerting.Limits = alerting.DEFAULT_LIMITS,
     grid: Grid = LIVE,
 ) -> DataFrame:
-    """Append the firing steps of all alert rules; a step is judged once, when it is final."""
+    """Append the firing steps of all alert rules; a step is checked once, when it is final."""
     stream = Stream(spark, schemas.SAMPLES, source, output, options)
     rules = list(alerting.alert_rules(limits).values())
     watched = [rule.panel for rule in rules]

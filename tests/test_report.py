@@ -18,11 +18,14 @@ STATEMENTS = all_statements()
 def test_a_second_report_replaces_the_first(spark, tmp_path):
     folder, output = data_folder("sf0.01"), str(tmp_path)
     report.analytics_report(spark, data_folder("sf0.001"), output)
-    manifest = report.analytics_report(spark, folder, output)
+    manifest = report.analytics_report(spark, folder, output, csv=True)
     counts = {}
     for title, sheet in report.SHEETS.items():
         expected = run_sql(STATEMENTS[sheet.query.__name__], folder)
-        assert_rows(spark.read.parquet(f"{output}/sheets/{title}.parquet"), expected)
+        stored = spark.read.parquet(f"{output}/sheets/{title}.parquet")
+        exported = spark.read.csv(f"{output}/csv/{title}", stored.schema, header=True, escape='"')
+        assert_rows(stored, expected)
+        assert_rows(exported, expected)
         counts[title] = expected.num_rows
     for name in ("runtime_histogram", "report_cell_highlights"):
         written = spark.read.parquet(f"{output}/{name}.parquet")
