@@ -4,7 +4,8 @@ Sliding windows are not kept as one state entry per step, which for an hour of 1
 would be 240 entries touched by every sample. The state is the batch operators' pack instead, one
 per series and block of steps. The watermark releases a block once, for all series in the same
 batch, and the batch code then slides over it, so a stream and a batch run cannot disagree. A
-grid's ``block`` trades delay for state: results come out one block at a time.
+grid's ``block`` trades delay for state: results come out one block at a time, so use short blocks
+for live work and long ones for a backfill. Keep it fixed for an output, as it shapes the state.
 """
 
 from collections.abc import Sequence
