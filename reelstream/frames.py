@@ -55,17 +55,19 @@ def shuffled_for_heavy_work(rows: DataFrame, *key: str | Column) -> DataFrame:
     return rows.repartition(partitions, *key)
 
 
-def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to the rows with these keys, if that can be done without a shuffle.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure one side of a join and mark it for broadcast if it is small; else Spark shuffles it.
 
-    The keys are measured first, and broadcast only if they are few. Otherwise the table comes
-    back whole, so this saves work for a join that follows but never replaces it.
+    Measuring runs the frame, so pass one that is stored, cached or cheap.
     """
-    content = F.concat_ws("", *[F.col(name).cast("string") for name in keys.columns])
-    size = keys.agg(F.sum(F.octet_length(content) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    if size > MAX_BROADCAST_BYTES:
-        return stored
-    return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+    content = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+    size = rows.agg(F.sum(F.octet_length(content) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of these keys; few keys spare it the shuffle."""
+    return stored.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

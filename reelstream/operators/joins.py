@@ -1,8 +1,18 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Lookup joins that stay balanced when a few keys hold most of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
+freshly aggregated lookup does not. Here a key with more than ``rows_per_shard`` rows has them
+hashed by ``salt_by`` into shards, and only its lookup rows are copied. ``how`` is ``inner`` or
+``left``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstream.frames import broadcast_if_small
+
 ROWS_PER_SHARD = 1_000_000
 
 
@@ -15,21 +25,36 @@ def salted_join(
     salt_by: str | Column,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Join ``rows`` to a table that has one row per key, splitting hot keys into shards.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which a freshly aggregated lookup does not. Here a key with more than ``rows_per_shard`` rows
-    has them hashed by ``salt_by`` into shards, and only its lookup row is copied. ``how`` is
-    ``inner`` or ``left``.
-    """
+    """Join ``rows`` to a table that has one row per key, finding and splitting the hot keys."""
     shards = F.ceil(F.count("*") / rows_per_shard).alias("shards")
     # A shuffle of its own shows Spark how few the hot keys are, so that it broadcasts them.
     hot = rows.groupBy(key).agg(shards).where(F.col("shards") > 1).hint("rebalance")
-    shard_count = F.coalesce("shards", F.lit(1))
-    sharded = rows.join(hot, key, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(salt_by), shard_count).alias("shard")
-    )
-    copied = lookup.join(hot, key, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("shard")
-    )
-    return sharded.join(copied, [key, "shard"], how).drop("shard")
+    sides = rows.join(hot, key, "left"), lookup.join(hot, key, "left")
+    return _join_shards(*sides, [key], how, salt_by)
+
+
+def counted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_by: str | Column,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Like :func:`salted_join`, for a stored lookup that already counts each key's ``rows``.
+
+    The lookup's column ``count`` tells the hot keys, so ``rows`` is read only once.
+    """
+    lookup = lookup.withColumn("shards", F.ceil(F.col("count") / rows_per_shard))
+    hot = broadcast_if_small(lookup.where(F.col("shards") > 1).select(*key, "shards").distinct())
+    return _join_shards(rows.join(hot, list(key), "left"), lookup, key, how, salt_by)
+
+
+def _join_shards(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, salt_by: str | Column
+) -> DataFrame:
+    shards = F.coalesce("shards", F.lit(1))
+    sharded = rows.withColumn("shard", F.pmod(F.xxhash64(salt_by), shards)).drop("shards")
+    copied = lookup.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("shards")
+    return sharded.join(copied, [*key, "shard"], how).drop("shard")
