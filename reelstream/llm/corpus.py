@@ -65,17 +65,24 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = WorkFolder(spark, purpose)
+        self._stored: set[str] = set()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table, free the shuffle files that led to it, and return it as read back."""
+        self._stored.add(name)
         with _freeing_shuffles(rows.sparkSession):
             return replace_table(rows, self._folder.path, name)
 
     def discard(self, *names: str) -> None:
         """Remove stored tables that nothing will read again."""
         for name in names:
+            self._stored.remove(name)
             self._folder.remove(f"{name}.parquet")
 
+    def discard_all_but(self, *names: str) -> None:
+        """Remove every stored table except those that the result still reads."""
+        self.discard(*self._stored.difference(names))
+
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:

@@ -4,14 +4,97 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (p
 ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality).
 """
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.llm import quality_rules, repeats, simhash
+from reelstream.llm import (
+    captures,
+    decontamination,
+    licenses,
+    pieces,
+    quality_model,
+    quality_rules,
+    repeats,
+    simhash,
+    surrogates,
+    url_filter,
+    warc_records,
+    warc_writer,
+)
 from reelstream.llm.corpus import read_input
 from reelstream.llm.text import WHITE_SPACE, or_empty
+from reelstream.sources.files import output_folder
 from reelstream.sources.tables import Tables
 
+# Spark hides the values of settings with "secret" in their names from its logs.
+SURROGATE_KEY_SETTING = "spark.reelstream.surrogates.secret"
+
+URL_RULES = {
+    "net/": "block",
+    "example.net/en/": "allow",
+    "example.com/de/": "block",
+    "org/fr/": "allow",
+}
+
+_PUBLIC_KEY = "reelstream"
+_FOLDS = 5
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, a public key keeps trial runs repeatable."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("%s is unset: using a public key", SURROGATE_KEY_SETTING)
+    return _PUBLIC_KEY
+
+
+def pseudonymized_texts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and what was replaced."""
+    documents = read_input(spark, tables, "documents")
+    replaced = surrogates.replace_personal_data(documents, surrogate_key(spark), report_as="edits")
+    return replaced.select(
+        "doc_id",
+        "text",
+        F.size("edits").cast("bigint").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("edits.kind")), ",").alias("kinds"),
+    )
+
+
+def url_verdicts(
+    spark: SparkSession, tables: Tables, *, rules: Mapping[str, str] = URL_RULES
+) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by trees learned from the lists."""
+    pages = read_input(spark, tables, "pages")
+    model = url_filter.fit_url_model(url_filter.label_by_lists(pages, rules))
+    return url_filter.judge_urls(pages, rules, model)
+
+
+def archived_pages(spark: SparkSession, tables: Tables, *, output: str | None = None) -> DataFrame:
+    """Write all pages to WARC files in ``<output>/archives``, and list what reading them gives."""
+    folder = f"{output_folder(spark, output, 'warc')}/archives"
+    warc_writer.write_archives(read_input(spark, tables, "pages"), folder)
+    records = warc_records.read_records(spark, folder).drop("payload", "warc_head", "http_head")
+    fetched = captures.assemble_captures(records).select(
+        F.get("metadata", 0)["fields"][warc_writer.PAGE_ID_FIELD].cast("bigint").alias("page_id"),
+        "response.record_id",
+        "response.record_type",
+        "response.refers_to",
+        "response.payload_bytes",
+        "response.payload_sha1",
+        F.get("requests", 0)["target_uri"].alias("requested_uri"),
+    )
+    return captures.resolve_revisits(fetched.where(F.col("record_id").isNotNull())).select(
+        "page_id",
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_sha1", "payload_sha1").alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "requested_uri",
+    )
+
 
 def repeated_passages(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many words each document loses to repeats of 50 words, and a digest of what stays."""
@@ -22,12 +105,59 @@ def repeated_passages(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Whether each document holds a benchmark item, and where the closest one is."""
+    inputs = (read_input(spark, tables, name) for name in ("documents", "benchmark"))
+    closest = F.get("matches", 0)
+    return decontamination.judge_contamination(*inputs).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.zeroifnull(closest["similarity"]).alias("similarity"),
+        closest["item_id"].alias("item_id"),
+        closest["start"].alias("start_char"),
+        closest["end"].alias("end_char"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the group of near copies that it belongs to."""
     groups = simhash.near_duplicates(read_input(spark, tables, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def license_findings(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The licenses and reservations of rights that each document states."""
+    return licenses.summarize_licenses(read_input(spark, tables, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each document's quality measures, and whether the rules keep it."""
     return quality_rules.judge_quality(read_input(spark, tables, "documents"))
+
+
+def encoded_texts(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    model_file: str | None = None,
+    dropout: float = pieces.DROPOUT,
+    seed: int = 0,
+) -> DataFrame:
+    """Each document's SentencePiece ids under merge dropout, checked by decoding them."""
+    documents, vocabulary = read_input(spark, tables, "documents"), pieces.load_vocabulary(model_file)
+    return pieces.encode_documents(documents, vocabulary, dropout=dropout, seed=seed)
+
+
+def quality_scores(spark: SparkSession, tables: Tables, *, threshold: float = 0.3) -> DataFrame:
+    """Each document's learned quality score. A fifth of the ids is held out from training."""
+    documents = read_input(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
+    labels = read_input(spark, tables, "labels").where(~held_out)
+    model = quality_model.fit_quality_model(documents, labels)
+    return quality_model.score_quality(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
