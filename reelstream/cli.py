@@ -25,10 +25,10 @@ PASSWORD_VARIABLE = "REELSTREAM_DATABASE_PASSWORD"
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Command] = COMMANDS) -> None:
     """Run one command, and save its result or show its first rows."""
-    given = vars(build_parser().parse_args(argv))
-    command = COMMANDS[given["command"]]
+    given = vars(build_parser(commands).parse_args(argv))
+    command = commands[given["command"]]
     result = command(build_session(), **arguments_for(command, given))
     if given["save"]:
         result.write.parquet(given["save"])
@@ -36,11 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=60)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(commands: Mapping[str, Command] = COMMANDS) -> ArgumentParser:
     """The parser of all subcommands."""
-    parser = ArgumentParser("reelstream", description="Catalogue and monitoring analytics.")
+    parser = ArgumentParser("reelstream", description="Analytics jobs on Apache Spark.")
     subcommands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         about = inspect.getdoc(command).replace("``", "")
         options = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in _parameters(command):
