@@ -23,11 +23,13 @@ from reelstream.plans.monitoring import (
     fleet,
     late_samples,
     market,
+    overview,
     store,
     timeseries,
 )
 from reelstream.plans.monitoring import charts as metric_charts
 from reelstream.streaming import catalogue as live_catalogue
+from reelstream.streaming import collection
 from reelstream.streaming import market as live_market
 from reelstream.streaming import series as live_series
 from reelstream.streaming import tiles as live_tiles
@@ -39,12 +41,15 @@ _CATALOGUE: tuple[Command, ...] = (
     imports.import_movies,
     imports.import_credits,
     imports.import_links,
+    imports.import_keywords,
+    imports.import_ratings,
     imports.import_rejects,
     imports.merge_new_movies,
     imports.literal_cells_to_json,
     database_copy.catalogue_database_copy,
     audit.catalogue_integrity_audit,
     script.catalogue_sql_script,
+    script.delivery_to_sql_results,
     movies.movie_preview,
     movies.recent_popular_movies,
     movies.yearly_movie_stats,
@@ -91,6 +96,7 @@ _MONITORING: tuple[Command, ...] = (
     store.sample_store_load,
     store.retained_history,
     late_samples.merge_late_samples,
+    late_samples.merge_into_store,
     timeseries.instant_values,
     timeseries.window_stats,
     timeseries.counter_rate,
@@ -114,6 +120,9 @@ _MONITORING: tuple[Command, ...] = (
     dashboards.host_tiles,
     dashboards.database_tiles,
     dashboards.dashboard_variables,
+    overview.store_to_dashboards,
+    overview.draw_dashboards,
+    overview.dashboard_validation,
     alerts.alert_high_cpu,
     alerts.alert_low_memory,
     alerts.alert_connection_pressure,
@@ -139,6 +148,8 @@ _STREAMS: tuple[Command, ...] = (
     live_series.market_cap_ranking,
     live_series.alerts,
     live_tiles.host_tiles,
+    live_tiles.database_tiles,
+    collection.collection_to_alerts,
 )
 
 COMMANDS: dict[str, Command] = {

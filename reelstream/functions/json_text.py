@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def is_json_array(text: Column) -> Column:
@@ -26,18 +28,27 @@ def top_level_items(text: Column) -> Column:
     """The elements of a JSON array as texts, or any other JSON value as the only item.
 
     Null unless the whole text is exactly one value in strict JSON. Spark's parser stops after
-    the first value and keeps what it has read of a broken one, so the text is parsed inside an
-    envelope whose closing field is reached only if everything before it is well-formed.
+    the first value and keeps what it has read of a broken one, so the text is parsed in a list
+    with a seal after it. The seal is the text's hash, which the text cannot forge, and it comes out
+    second and last only if the text is one well-formed value.
     """
     bracketed = F.when(is_json_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    envelope = F.concat(F.lit('{"values":['), bracketed, F.lit('],"closed":true}'))
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit("["), bracketed, F.lit(',["'), seal, F.lit('"]]'))
 
     def checked(parsed: Column) -> Column:
-        items = F.get(parsed["values"], 0)
-        is_one_value = (F.size(parsed["values"]) == 1) & (
-            is_json_array(text) | (F.size(items) == 1)
-        )
-        return F.when(parsed["closed"] & is_one_value, items)
-
-    parsed = F.from_json(envelope, "values array<array<string>>, closed boolean", _STRICT)
-    return F.transform(F.array(parsed), checked)[0]
+        items = F.get(parsed, 0)
+        is_sealed = (F.size(parsed) == 2) & (F.get(parsed, 1) == F.array(seal))
+        return F.when(is_sealed & (is_json_array(text) | (F.size(items) == 1)), items)
+
+    return F.transform(F.array(F.from_json(envelope, "array<array<string>>", STRICT)), checked)[0]
+
+
+def without_disguised_objects(items: Column, array_text: Column) -> Column:
+    """An array's :func:`top_level_items`, with null for a string that spells an object's fields.
+
+    Such a string needs escapes, so only texts with a backslash are looked at again.
+    """
+    bare = F.from_json(F.regexp_replace(array_text, _STRING, '""'), "array<string>")
+    unless_string = F.zip_with(items, bare, lambda item, shape: F.when(shape != "", item))
+    return F.when(array_text.contains("\\"), unless_string).otherwise(items)

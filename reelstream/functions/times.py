@@ -17,6 +17,9 @@ _ISO_INSTANT = (
     r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(?:(:\d\d)(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 
+# The same in the basic form, which has no separators; the last group is the fraction and zone.
+_BASIC_INSTANT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)?([.,Z+-].*|)\z"
+
 
 def millis(time: timedelta | datetime) -> int:
     """A duration, or an instant since the epoch, in milliseconds. A naive time is UTC."""
@@ -30,6 +33,11 @@ def from_millis(milliseconds: int) -> datetime:
     return EPOCH + milliseconds * _MILLISECOND
 
 
+def instant(time: datetime) -> Column:
+    """A time as a literal. A naive one is UTC, where ``lit`` would take the machine's zone."""
+    return F.timestamp_millis(F.lit(millis(time)))
+
+
 def interval_text(duration: timedelta) -> str:
     """A duration as Spark's windows, watermarks and triggers take it."""
     return f"{millis(duration)} milliseconds"
@@ -62,6 +70,9 @@ def arrived_late(time: str, allowance: timedelta) -> Column:
 
 def iso_to_epoch_seconds(text: Column) -> Column:
     """An ISO-8601 date and time in whole epoch seconds, else null. No offset means UTC."""
+    separated = F.regexp_replace(text, _BASIC_INSTANT, "$1-$2-$3T$4:$5:$6$7")
+    is_basic = F.substring(text, 9, 1) == "T"
+    text = F.when(is_basic, F.regexp_replace(separated, r"(T..:..):(?!\d)", "$1")).otherwise(text)
 
     def part(group: int, default: str) -> Column:
         found = F.regexp_extract(text, _ISO_INSTANT, group)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstream.frames import overall
@@ -22,9 +22,9 @@ def with_shares(rows: DataFrame, count: str) -> DataFrame:
     return shares.withColumn("share_label", percent_label(F.col("share_pct")))
 
 
-def break_even_extent(points: DataFrame, x: str, y: str) -> Column:
-    """How far the line y = x must reach to span all points."""
-    return overall(points, F.max(F.greatest(x, y)))
+def break_even_extent(x: str, y: str) -> Column:
+    """How far the line y = x must reach to span all points, of which there must be only a few."""
+    return F.max(F.greatest(x, y)).over(Window.partitionBy())
 
 
 def break_even_side(x: str, y: str) -> Column:

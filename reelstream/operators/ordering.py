@@ -17,11 +17,11 @@ _BEYOND_LARGEST_LOGARITHM = 710.0
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The row that comes first by ``order`` for each key, with the key's number of ``copies``.
 
-    ``order`` must be unique. Only it and the key are aggregated, and the whole rows are joined
-    on both, so a hot key never brings its rows together.
+    ``order`` must be unique. Only it and the key are aggregated, and the whole rows are joined on
+    it alone. So a hot key never brings its rows together, and rows hashed by it don't move at all.
     """
     firsts = rows.groupBy(key).agg(F.min(order).alias(order), F.count("*").alias("copies"))
-    return rows.join(firsts, [key, order])
+    return rows.join(firsts.drop(key), order).select(*rows.columns, "copies")
 
 
 def rank_descending(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

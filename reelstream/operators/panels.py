@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.functions.evaluation import choose, computed_once, grouped
-from reelstream.functions.labels import keep_labels
+from reelstream.functions.labels import keep_labels, key_label
 from reelstream.functions.numbers import denoised, max_skipping_nan
 from reelstream.operators.series import Grid, Reading, take_readings
 
@@ -98,20 +98,15 @@ def combine(values: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """
     slots = [slot for panel in panels for slot in range(len(panel.readings))]
     slot_of_reading = F.lit(slots)[F.col("reading")]
-    groupings = _panel_names_by(panels, lambda p: None if p.by is None else tuple(p.by))
     methods = _panel_names_by(panels, lambda p: "min" if p.by is None else p.across)
 
-    def kept(column: str) -> Column:
-        return choose(F.col("panel"), [(names, _kept(by, column)) for by, names in groupings])
-
     def operand(slot: int) -> Column:
         value = F.when(slot_of_reading == slot, F.col("value"))
         return choose(F.col("panel"), [(names, _ACROSS[how](value)) for how, names in methods])
 
     present = sum(F.col("operands")[slot].isNotNull().cast("int") for slot in set(slots))
     lines = (
-        _with_panel(values, panels)
-        .withColumns({column: kept(column) for column in (*_TARGET_LABELS, "label_key")})
+        _with_line(values, panels)
         .groupBy(*LINE, "t")
         .agg(F.array([operand(slot) for slot in range(max(slots) + 1)]).alias("combined"))
         .select(*LINE, "t", computed_once(operands=F.col("combined")))
@@ -120,6 +115,13 @@ def combine(values: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     return _with_value(lines, panels)
 
 
+def lines_fed_by(series: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """A row for each line that a series feeds, in which ``LINE`` names that line instead."""
+    readings = enumerate(readings_of(panels))
+    used = F.array([F.when(reading.selects(key_label), place) for place, reading in readings])
+    return _with_line(series.withColumn("reading", F.explode(F.array_compact(used))), panels)
+
+
 def newest_usable(points: DataFrame, *also_by: str | Column) -> DataFrame:
     """Reduce each line to the ``t`` and ``value`` of its newest step that isn't NaN."""
     return (
@@ -143,6 +145,15 @@ def _with_panel(values: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     return values.withColumn("panel", F.lit(owners)[F.col("reading")])
 
 
+def _with_line(values: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    groupings = _panel_names_by(panels, lambda p: None if p.by is None else tuple(p.by))
+    kept = {
+        column: choose(F.col("panel"), [(names, _kept(by, column)) for by, names in groupings])
+        for column in (*_TARGET_LABELS, "label_key")
+    }
+    return _with_panel(values, panels).withColumns(kept)
+
+
 def _with_value(lines: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     def value(panel: Panel) -> Column:
         return panel.formula(*[F.col("operands")[slot] for slot in range(len(panel.readings))])

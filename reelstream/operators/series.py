@@ -2,7 +2,7 @@
 
 Each series is packed into blocks of time, together with the older samples that a block's first
 steps still see. Every step of a block then gets its window as a slice of that array, with no
-further shuffle. Streams pack in their own way and share the slicing.
+further shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelstream.functions import reducers
 from reelstream.functions.evaluation import choose, computed_once, grouped
 from reelstream.functions.labels import json_label, key_label
-from reelstream.functions.times import ceil_to, floor_to, millis
+from reelstream.functions.times import ceil_to, floor_to, instant, millis, utc_day
 from reelstream.operators.packing import BLOCK, SERIES, is_first_copy, pack
 
 # How old a series' newest sample may be and still count as its current value.
@@ -92,13 +92,21 @@ def take_readings(samples: DataFrame, readings: Sequence[Reading], grid: Grid) -
 
 def trailing_windows(samples: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFrame:
     """The window of each ``reading``, series and step, for callers that reduce it themselves."""
-    longest = max(reading.reach for reading in readings)
-    samples = samples.where(is_needed(readings))
+    packs = pack(samples_feeding(samples, readings, grid), reached_blocks(readings, grid.block))
+    return slide(packs, readings, grid)
+
+
+def samples_feeding(samples: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFrame:
+    """The samples that readings see on a grid. Of a table by UTC ``day``, no other day is read."""
+    samples, by_day = samples.where(is_needed(readings)), "day" in samples.columns
     if grid.start:
-        samples = samples.where(F.col("ts") > _instant(grid.start - longest))
+        after = instant(grid.start - max(reading.reach for reading in readings))
+        samples = samples.where(F.col("ts") > after)
+        samples = samples.where(F.col("day") >= utc_day(after)) if by_day else samples
     if grid.end:
-        samples = samples.where(F.col("ts") <= _instant(grid.end))
-    return slide(pack(samples, reached_blocks(readings, grid.block)), readings, grid)
+        samples = samples.where(F.col("ts") <= instant(grid.end))
+        samples = samples.where(F.col("day") <= utc_day(instant(grid.end))) if by_day else samples
+    return samples
 
 
 def is_needed(readings: Sequence[Reading]) -> Column:
@@ -130,8 +138,9 @@ def slide(packs: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFram
 
     Each sample *enters* the window at one step and *leaves* it at a later one. Counting, for
     every step, the samples that have come and those that have gone gives the slice's two ends.
+    The window of a current value is cut down to the newest sample, which is all that it reads.
     """
-    step_ms = millis(grid.step)
+    step_ms, length = millis(grid.step), "if(is_current, 1, come - gone)"
     enters = _steps_reached("offset_ms", step_ms)
     leaves = _steps_reached("offset_ms + range_ms", step_ms)
     return (
@@ -147,8 +156,8 @@ def slide(packs: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFram
             "range_ms",
             "timestamp_millis(t_ms) AS t",
             "t_ms - offset_ms AS end_ms",
-            "slice(times, gone + 1, come - gone) AS times",
-            "slice(values, gone + 1, come - gone) AS values",
+            f"slice(times, come - {length} + 1, {length}) AS times",
+            f"slice(values, come - {length} + 1, {length}) AS values",
         )
     )
 
@@ -172,13 +181,13 @@ def _per_reading(packs: DataFrame, readings: Sequence[Reading]) -> DataFrame:
                 {place} AS reading,
                 {millis(reading.range)}L AS range_ms,
                 {millis(reading.offset)}L AS offset_ms,
-                {reading.reducer is reducers.newest} AS sees_markers,
+                {reading.reducer is reducers.newest} AS is_current,
                 {2 if reading.reducer is reducers.rate else 1} AS min_samples
             )"""
         )
 
     def is_seen(this: Column, place: Column) -> Column:
-        return (F.col("sees_markers") | this["value"].isNotNull()) & is_first_copy(this, place)
+        return (F.col("is_current") | this["value"].isNotNull()) & is_first_copy(this, place)
 
     wanted = [F.when(r.selects(key_label), settings(place, r)) for place, r in enumerate(readings)]
     return (
@@ -214,7 +223,3 @@ def _tally(indices: str) -> Column:
 
 def _bound(time: datetime | None) -> Column:
     return F.lit(millis(time) if time else None).cast("bigint")
-
-
-def _instant(time: datetime) -> Column:
-    return F.timestamp_millis(_bound(time))

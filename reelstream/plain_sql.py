@@ -2,13 +2,15 @@
 
 The statements are in the ``sql`` folder beside each query's code. They are deliberately naive
 (range joins, whole-series windows), so that they share no shortcut with the Spark plans.
-``{{name}}`` stands for another statement as a subquery.
+``{{name}}`` stands for another statement as a subquery, and ``{{name every 10000}}`` for the same
+with steps of so many milliseconds.
 """
 
 import re
 from importlib import resources
 
 _FOLDERS = ("plans/catalogue/sql", "plans/monitoring/sql", "streaming/sql")
+_STEP_MS = "15000"
 
 
 def all_statements() -> dict[str, str]:
@@ -20,6 +22,9 @@ def all_statements() -> dict[str, str]:
     }
 
     def complete(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda found: f"({complete(found[1])})", written[name])
+        return re.sub(r"\{\{(\w+)(?: every (\d+))?\}\}", subquery, written[name])
+
+    def subquery(found: re.Match) -> str:
+        return f"({complete(found[1]).replace(_STEP_MS, found[2] or _STEP_MS)})"
 
     return {name: complete(name) for name in written}

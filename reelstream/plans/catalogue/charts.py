@@ -11,7 +11,7 @@ from reelstream.functions.numbers import mean_of, rounded_mean, totals, whole_me
 from reelstream.operators import charts
 from reelstream.plans.catalogue.movies import read_movies
 from reelstream.sources.files import output_folder
-from reelstream.sources.tables import Tables, read_table, replace_table
+from reelstream.sources.tables import Tables, read_table, replace_table, set_aside
 
 # The genres that the runtime histogram and the animated bubble chart show.
 RUNTIME_GENRES = ("Action", "Drama", "Comedy", "Thriller", "Romance")
@@ -200,7 +200,7 @@ def budget_vs_revenue(
     return points.withColumns(
         {
             "marker_size": 2 * F.col("cast_size"),
-            "line_extent": charts.break_even_extent(points, "budget", "revenue"),
+            "line_extent": charts.break_even_extent("budget", "revenue"),
         }
     )
 
@@ -234,6 +234,7 @@ def time_slider_frames(
             "cast_size",
         )
     )
+    points = set_aside(points, "bubbles")
     bubbles = points.withColumns(
         {
             "log_budget": F.log10(budget),

@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.frames import cached, small_frame
+from reelstream.frames import cached, shuffled_for_heavy_work, small_frame
 from reelstream.functions.evaluation import computed_once
 from reelstream.functions.json_text import element_fields, is_json_array
 from reelstream.operators import records as record_ops
@@ -30,7 +30,8 @@ from reelstream.sources.tables import (
     insert_new,
     read_table,
     replace_counting,
-    replace_table,
+    replace_safely,
+    set_aside,
     table_path,
 )
 
@@ -62,7 +63,8 @@ def import_folder(
     """Refresh the catalogue from a folder of CSV files, and report what became of each file.
 
     A file that is ``missing``, or ``failed`` because it is unreadable as a whole, leaves its
-    table as it was and doesn't stop the others. Dates are ``yyyy-MM-dd`` or in ``date_formats``.
+    table as it was and doesn't stop the others. So does any other error, but it is raised once the
+    other files are done. Dates are ``yyyy-MM-dd`` or in ``date_formats``.
     """
     output = files.output_folder(spark, output, "catalogue")
 
@@ -73,11 +75,11 @@ def import_folder(
         try:
             header = csv_files.read_header(spark, path)
             delivered = replace(layout.with_header(header), date_formats=date_formats)
-            counts = load_records(csv_files.read_records(spark, path), delivered, output)
+            records = csv_files.read_records(spark, path)
         except (ValueError, PySparkException, Py4JJavaError):
-            logger.exception("Could not load %s", path)
+            logger.exception("Could not read %s", path)
             return (layout.file_name, "failed", *LoadCounts())
-        return (layout.file_name, "loaded", *counts)
+        return (layout.file_name, "loaded", *load_records(records, delivered, output))
 
     outcomes = map_concurrently(spark, import_file, layouts.DELIVERY)
     return small_frame(spark, outcomes, _STATUS_SCHEMA)
@@ -98,7 +100,7 @@ def load_records(
             F.count("*").alias("loaded"),
             F.coalesce(F.sum("bad_cells"), F.lit(0)).alias("bad_cells"),
         )
-        replace_table(rows.select(layout.schema.names), output, layout.table)
+        replace_safely(rows.select(layout.schema.names), output, layout.table)
     seen = written.get
     return LoadCounts(rejected + seen["duplicates"] + seen["loaded"], rejected, **seen)
 
@@ -124,13 +126,36 @@ def import_links(
     return _import_table(spark, tables, "links_csv", output, strict)
 
 
+def import_keywords(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Replace the keyword table by the cleaned records of ``keywords_csv``, cells as JSON.
+
+    Returns it with each cell described as by :func:`literal_cells_to_json`, or as ``missing``.
+    """
+    layout, output = layouts.KEYWORDS, files.output_folder(spark, output, "catalogue")
+    records = _read_records(spark, tables, "keywords_csv")
+    with _screened(records, layout, output, strict) as (rows, _):
+        loaded = set_aside(rows.select(*layout.schema.names, "bad_cells"), layout.table)
+    replace_safely(loaded.select(layout.schema.names), output, layout.table)
+    why_null = F.when(F.col("bad_cells") > 0, "unreadable").otherwise("missing")
+    return loaded.select(*layout.schema.names, *_described(F.col("keywords"), why_null))
+
+
+def import_ratings(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Replace the rating table by every valid record of ``ratings_csv``, and return it."""
+    return _import_table(spark, tables, "ratings_csv", output, strict)
+
+
 def import_rejects(
     spark: SparkSession, tables: Tables, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Validate a delivery without loading it: write and return every record that would fail."""
     rejects = [
         record_ops.rejected_records(
-            record_ops.check_records(_read_records(spark, tables, name), layout), layout
+            record_ops.check_records(read_table(spark, tables, name), layout), layout
         )
         for name, layout in layouts.RECORD_TABLES.items()
     ]
@@ -168,15 +193,32 @@ def literal_cells_to_json(spark: SparkSession, tables: Tables) -> DataFrame:
             F.struct(F.lit(field).alias("field"), layout.cell(field).alias("cell"))
             for field in layout.nested
         ]
-        return record_ops.split_records(_read_records(spark, tables, name)).select(
+        return record_ops.split_records(read_table(spark, tables, name)).select(
             F.lit(layout.file_name).alias("file_name"), "record_no", F.inline(F.array(by_field))
         )
 
     sources = [nested_cells(*entry) for entry in layouts.RECORD_TABLES.items() if entry[1].nested]
     cells = reduce(DataFrame.union, sources).where(F.col("cell").isNotNull())
     text = F.col("json_text")
+    place = ["file_name", "record_no", "field"]
+    return (
+        record_ops.literals_to_json(cells, {"cell": None})
+        .select(*place, computed_once(json_text=F.col("cell")))
+        .select(*place, *_described(text, F.lit("unreadable")), text)
+    )
+
+
+def _read_records(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """Keyed records need one shuffle to find each key's first. Done now, it spreads the parsing."""
+    records = read_table(spark, tables, name)
+    is_keyed = layouts.FULL_RECORD_TABLES[name].key
+    return shuffled_for_heavy_work(records, "record_no") if is_keyed else records
+
+
+def _described(text: Column, without_text: Column) -> list[Column]:
+    """A JSON text's ``shape``, number of ``elements`` and ``names``."""
     shape = (
-        F.when(text.isNull(), "unreadable")
+        F.when(text.isNull(), without_text)
         .when(is_json_array(text), "array")
         .when(text.startswith("{"), "object")
         .otherwise("scalar")
@@ -185,28 +227,18 @@ def literal_cells_to_json(spark: SparkSession, tables: Tables) -> DataFrame:
     names = F.filter(
         element_fields(as_array, "name"), lambda name: F.schema_of_variant(name) == "STRING"
     )
-    place = ["file_name", "record_no", "field"]
-    return (
-        record_ops.literals_to_json(cells, {"cell": None})
-        .select(*place, computed_once(json_text=F.col("cell")))
-        .select(
-            *place,
-            shape.alias("shape"),
-            F.json_array_length(text).alias("elements"),
-            F.concat_ws("|", names.cast("array<string>")).alias("names"),
-            text,
-        )
-    )
-
-
-def _read_records(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    return read_table(spark, tables, name, spread_below_mb=128)
+    return [
+        shape.alias("shape"),
+        F.json_array_length(text).alias("elements"),
+        F.concat_ws("|", names.cast("array<string>")).alias("names"),
+    ]
 
 
 def _import_table(
     spark: SparkSession, tables: Tables, name: str, output: str | None, strict: bool
 ) -> DataFrame:
-    layout, output = layouts.RECORD_TABLES[name], files.output_folder(spark, output, "catalogue")
+    layout = layouts.FULL_RECORD_TABLES[name]
+    output = files.output_folder(spark, output, "catalogue")
     load_records(_read_records(spark, tables, name), layout, output, strict=strict)
     return read_table(spark, output, layout.table)
 

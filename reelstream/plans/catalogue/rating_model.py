@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.times import millis
+from reelstream.operators.joins import salted_join
 from reelstream.plans.catalogue.evaluation import write_predictions
 from reelstream.sources import files
-from reelstream.sources.tables import Tables, read_table, replace_table, table_path
+from reelstream.sources.tables import Tables, read_table, replace_table, set_aside, table_path
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A saved model. The biases are stored tables, so Spark can split a join on a hot movie."""
+    """A saved model. Its biases are joined with salting, since a movie or user may be hot."""
 
     mean: float
     movie_biases: DataFrame
@@ -38,7 +39,7 @@ class RatingModel:
 
         centred = ratings.withColumn("unexplained", F.col("rating") - mean)
         movie_biases = fit(centred, "movieid", "movie_bias")
-        remainder = centred.join(movie_biases, "movieid").withColumn(
+        remainder = salted_join(centred, movie_biases, "movieid", salt_by="userid").withColumn(
             "unexplained", F.col("unexplained") - F.col("movie_bias")
         )
         user_biases = fit(remainder, "userid", "user_bias")
@@ -55,11 +56,10 @@ class RatingModel:
         """Add the ``predicted`` rating to rows that have a ``userid`` and a ``movieid``."""
         estimate = self.mean + F.zeroifnull("movie_bias") + F.zeroifnull("user_bias")
         on_scale = F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), estimate))
-        return (
-            pairs.join(self.movie_biases, "movieid", "left")
-            .join(self.user_biases, "userid", "left")
-            .select(*pairs.columns, on_scale.alias("predicted"))
-        )
+        by_movie = salted_join(pairs, self.movie_biases, "movieid", "left", salt_by="userid")
+        by_movie = set_aside(by_movie, "movie-biases")
+        by_both = salted_join(by_movie, self.user_biases, "userid", "left", salt_by="movieid")
+        return by_both.select(*pairs.columns, on_scale.alias("predicted"))
 
 
 def rating_prediction(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstream.frames import overall
 from reelstream.functions.numbers import mean_of, merged_totals, rounded_mean, rounded_ratio, totals
 from reelstream.functions.times import utc_year
+from reelstream.operators.joins import salted_join
 from reelstream.plans.catalogue.movies import read_movies
 from reelstream.sources.tables import Tables, read_table
 
@@ -103,12 +104,9 @@ def ratings_via_links(spark: SparkSession, tables: Tables) -> DataFrame:
         .groupBy("id")
         .agg(merged_totals(F.col("totals")).alias("linked"))
     )
-    # Only the raters need a join per rating. Both of its sides come straight from a shuffle,
-    # which lets adaptive execution split the partition of a hot movie.
+    rated = read_table(spark, tables, "ratings").dropna(subset=["movieid", "rating"])
     raters = (
-        read_table(spark, tables, "ratings")
-        .where(F.col("rating").isNotNull())
-        .join(links, "movieid")
+        salted_join(rated.select("movieid", "userid"), links, "movieid", salt_by="userid")
         .groupBy("id")
         .agg(F.count_distinct("userid").alias("raters"))
     )

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstream.frames import small_frame
 from reelstream.plans.catalogue import layouts
+from reelstream.plans.catalogue.imports import import_folder
 from reelstream.plans.catalogue.report import OPTIONAL_TABLES
 from reelstream.session import isolated_session, map_concurrently
 from reelstream.sources.files import output_folder
@@ -70,3 +72,36 @@ def catalogue_sql_script(
     )
     listing = [(number, *entry) for number, entry in enumerate(zip(results, counts), start=1)]
     return small_frame(spark, listing, "statement_no int, name string, row_count bigint")
+
+
+def delivery_to_sql_results(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    script: str | None = None,
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Import a folder of all five CSV files, then write a script's results to ``<output>/results``.
+
+    Returns the ``row_count`` of each ``table`` and ``result``, and for a table what became of its
+    records. If a file is missing or unreadable, no statement is run on the stale table.
+    """
+    output = output_folder(spark, output, "catalogue")
+    loads = import_folder(spark, source, output)
+    if absent := loads.where(F.col("status") != "loaded").first():
+        raise ValueError(f"the delivery is incomplete: {absent.file_name} is {absent.status}")
+    results = catalogue_sql_script(
+        spark, output, f"{output}/results", script=script, parameters=parameters
+    )
+    tables = loads.replace({layout.file_name: layout.table for layout in layouts.DELIVERY}).select(
+        F.lit("table").alias("kind"),
+        F.col("file_name").alias("name"),
+        F.col("loaded").alias("row_count"),
+        "records",
+        "rejected",
+        "duplicates",
+        "bad_cells",
+    )
+    listed = results.select(F.lit("result").alias("kind"), "name", "row_count")
+    return tables.unionByName(listed, allowMissingColumns=True)

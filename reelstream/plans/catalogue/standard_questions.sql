@@ -1,6 +1,7 @@
 -- The everyday questions about the catalogue, in Spark SQL.
 -- Each returns the same rows as the Python function of the same name.
--- Means are taken over decimals, so that halves round the same way in every run.
+-- Means are taken over decimals, so that halves round the same way in every run. Ratings are
+-- unchecked input, so a group with one too large for that is averaged in floating point.
 
 -- name: movie_preview
 TABLE movies_metadata ORDER BY id LIMIT 10;
@@ -24,7 +25,9 @@ FROM movies_metadata
 -- name: user_rated_movies
 -- Ratings are reduced per movie before the join, so a hot movie is never shuffled whole.
 FROM ratings
-|> AGGREGATE double(round(avg(rating::decimal(30, 9)), 2)) AS avg_user_rating,
+|> AGGREGATE if(max(abs(rating)) < 1e15,
+                double(round(try_avg(try_cast(rating AS decimal(30, 9))), 2)),
+                round(avg(rating), 2)) AS avg_user_rating,
              count(rating) AS rating_count
    GROUP BY movieid AS id
 |> WHERE rating_count >= 100
@@ -59,7 +62,9 @@ FROM movies_metadata
 -- name: most_active_users
 FROM ratings
 |> AGGREGATE count(*) AS ratings_given,
-             double(round(avg(rating::decimal(30, 9)), 2)) AS avg_rating_given,
+             if(max(abs(rating)) < 1e15,
+                double(round(try_avg(try_cast(rating AS decimal(30, 9))), 2)),
+                round(avg(rating), 2)) AS avg_rating_given,
              min(rating) AS min_rating,
              max(rating) AS max_rating
    GROUP BY userid
@@ -114,16 +119,19 @@ FROM ratings
 
 -- name: rating_discrepancy
 FROM ratings
-|> AGGREGATE avg(rating::decimal(30, 9)) AS mean, count(rating) AS user_rating_count
+|> AGGREGATE if(max(abs(rating)) < 1e15, try_avg(try_cast(rating AS decimal(30, 9))), NULL) AS mean,
+             avg(rating) AS rough_mean,
+             count(rating) AS user_rating_count
    GROUP BY movieid AS id
 |> JOIN movies_metadata USING (id)
 |> WHERE user_rating_count >= 50 AND vote_count >= 100 AND vote_average IS NOT NULL
 |> SELECT id,
           title,
           vote_average AS imdb_rating,
-          double(round(mean, 2)) AS user_rating,
+          coalesce(double(round(mean, 2)), round(rough_mean, 2)) AS user_rating,
           user_rating_count,
-          double(round(abs(vote_average::decimal(30, 9) - mean), 2)) AS rating_difference
+          coalesce(double(round(abs(vote_average::decimal(30, 9) - mean), 2)),
+                   round(abs(vote_average - rough_mean), 2)) AS rating_difference
 |> ORDER BY rating_difference DESC, id
 |> LIMIT 20;
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstream.functions.evaluation import choose
 from reelstream.functions.labels import labels_text
 from reelstream.functions.numbers import denoised, exceeds, ieee_divide
-from reelstream.operators.panels import Panel, evaluate
+from reelstream.operators.panels import Panel, evaluate, readings_of
 from reelstream.operators.runs import find_runs
 from reelstream.operators.series import WHOLE_HISTORY, Grid
 from reelstream.plans.monitoring.panels import HOST, MEBIBYTE, coin, node, pg
@@ -76,6 +76,15 @@ def alert_rules(limits: Limits = DEFAULT_LIMITS) -> dict[str, Rule]:
     return {rule.panel.name: rule for rule in rules}
 
 
+# What the rules read, whatever their limits.
+WATCHED = readings_of([rule.panel for rule in alert_rules().values()])
+
+
+def all_firing_steps(samples: DataFrame, limits: Limits, grid: Grid) -> DataFrame:
+    """The steps at which any of the four rules fires."""
+    return _check(samples, list(alert_rules(limits).values()), grid)
+
+
 def firing_steps(points: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The points of the rules' panels that fire, as ``(rule, job, instance, labels, t, value)``."""
     tests = [([rule.panel.name], rule.fires(F.col("value"))) for rule in rules]
@@ -141,8 +150,7 @@ def alert_episodes(
     An episode is a longest run of firing steps; any other step ends it, even one without data.
     """
     output = output_folder(spark, output, "alerts")
-    samples = read_samples(spark, tables, spread=True)
-    firing = _check(samples, list(alert_rules(limits).values()), grid)
+    firing = all_firing_steps(read_samples(spark, tables), limits, grid)
     firing = replace_table(firing, output, "firing_steps")
     alert = ["rule", "job", "instance", "labels"]
     runs = find_runs(firing, alert, time=F.col("t"), value=F.col("value"), max_gap=grid.step)

@@ -20,7 +20,7 @@ from reelstream.operators.series import (
 from reelstream.plans.monitoring.gauges import PRICE
 from reelstream.plans.monitoring.panels import HOST, MAIN_DATABASE, coin, database_panels
 from reelstream.plans.monitoring.timeseries import read_samples
-from reelstream.sources.tables import Tables
+from reelstream.sources.tables import Tables, set_aside
 
 # The symbols that the "selected" charts show unless told otherwise, as a regular expression.
 DEFAULT_SELECTION = "bvq|k.q|z.*"
@@ -59,11 +59,15 @@ def market_cap_ranking(
 
     ``symbols`` picks the rows to show, not the coins to rank against.
     """
-    return rank_market_caps(_coin_values(spark, tables, MARKET_CAP, None, grid), symbols)
+    caps = _coin_values(spark, tables, MARKET_CAP, None, grid).drop("reading", "metric")
+    return rank_market_caps(set_aside(caps, "market-caps"), symbols)
 
 
 def rank_market_caps(caps: DataFrame, symbols: str | None = None) -> DataFrame:
-    """Rank the values of the market cap reading within each step, leaving NaN out."""
+    """Rank the values of the market cap reading within each step, leaving NaN out.
+
+    They are read twice, so pass a stored or cached frame.
+    """
     ranked = rank_descending(caps.where(~F.isnan("value")), ["t"], "value", "cap_rank")
     if symbols is not None:
         ranked = ranked.where(label_matches(key_label("symbol"), symbols))

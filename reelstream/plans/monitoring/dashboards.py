@@ -6,13 +6,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.functions.labels import json_label, key_label, labels_text
-from reelstream.operators.panels import Panel, colour_of, evaluate, newest_usable
-from reelstream.operators.series import WHOLE_HISTORY, Grid
+from reelstream.frames import cached, narrowed_to
+from reelstream.functions.labels import json_label, key_label, label_key, labels_text
+from reelstream.operators.panels import (
+    LINE,
+    Panel,
+    colour_of,
+    evaluate,
+    lines_fed_by,
+    newest_usable,
+    readings_of,
+)
+from reelstream.operators.series import WHOLE_HISTORY, Grid, samples_feeding
 from reelstream.plans.monitoring.panels import HOST, MAIN_DATABASE, MARKET, database_panels
 from reelstream.plans.monitoring.timeseries import newest_time, read_samples
 from reelstream.sources.files import output_folder
-from reelstream.sources.tables import Tables, replace_table
+from reelstream.sources.tables import Tables, replace_table, set_aside
 
 # A host is an instance that reports the first of these metrics, a database server the second.
 HOST_METRIC = "node_cpu_seconds_total"
@@ -51,6 +60,9 @@ MARKET_SPAN, HOST_SPAN, DATABASE_SPAN = (timedelta(hours=hours) for hours in (24
 
 HOST_TILE_PANELS = [HOST[name] for name in HOST_TILES]
 
+# A live line has a usable value within so much time before "now".
+_RECENT = timedelta(minutes=2)
+
 
 def market_dashboard(
     spark: SparkSession,
@@ -62,9 +74,9 @@ def market_dashboard(
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
     """Write the market panels: by default all thirteen, for every symbol and all of history."""
-    samples = _only(read_samples(spark, tables, spread=True), json_label("symbol"), symbol)
+    samples = _only(read_samples(spark, tables), json_label("symbol"), symbol)
     points = evaluate(samples, _pick(MARKET, panels), grid)
-    return _publish(points.select(_shown_by_symbol()), output, "market_dashboard")
+    return _publish(points.select(shown_by_symbol()), output, "market_dashboard")
 
 
 def host_dashboard(
@@ -77,9 +89,9 @@ def host_dashboard(
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
     """Write the host panels: by default all twelve, for every host and all of history."""
-    samples = _only(read_samples(spark, tables, spread=True), F.col("instance"), instance)
+    samples = _only(read_samples(spark, tables), F.col("instance"), instance)
     points = evaluate(samples, _pick(HOST, panels), grid)
-    return _publish(points.select(_shown()), output, "host_dashboard")
+    return _publish(points.select(shown_columns()), output, "host_dashboard")
 
 
 def database_dashboard(
@@ -93,16 +105,16 @@ def database_dashboard(
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
     """Write the database panels: by default all eleven, for every server and all of history."""
-    samples = _only(read_samples(spark, tables, spread=True), F.col("instance"), instance)
+    samples = _only(read_samples(spark, tables), F.col("instance"), instance)
     points = evaluate(samples, _pick(database_panels(database), panels), grid)
-    return _publish(points.select(_shown()), output, "database_dashboard")
+    return _publish(points.select(shown_columns()), output, "database_dashboard")
 
 
 def market_tiles(spark: SparkSession, tables: Tables, *, now: datetime | None = None) -> DataFrame:
     """Each symbol's newest market gauges with their colours; ``now`` is the newest sample."""
     panels = _pick(MARKET, MARKET_TILES)
     newest = _newest(spark, tables, panels, MARKET_SPAN, now)
-    return newest.select(*_shown_by_symbol(), colour_of(panels))
+    return newest.select(*shown_by_symbol(), colour_of(panels))
 
 
 def host_tiles(spark: SparkSession, tables: Tables, *, now: datetime | None = None) -> DataFrame:
@@ -120,7 +132,7 @@ def database_tiles(
 ) -> DataFrame:
     """Each database server's newest gauges with their colours; ``now`` is the newest sample."""
     panels = _pick(database_panels(database), DATABASE_TILES)
-    return _newest(spark, tables, panels, DATABASE_SPAN, now).select(*_shown(), colour_of(panels))
+    return coloured(_newest(spark, tables, panels, DATABASE_SPAN, now), panels)
 
 
 def dashboard_variables(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -153,32 +165,37 @@ def finish_host_tiles(newest: DataFrame, hosts: DataFrame) -> DataFrame:
     blank = {"panel": swap, "job": "", "label_key": "", "value": 0.0}
     defaults = hosts.withColumns({name: F.lit(value) for name, value in blank.items()})
     missing = defaults.join(newest, ["panel", "instance"], "left_anti")
-    tiles = newest.unionByName(missing, allowMissingColumns=True)
-    return tiles.select(*_shown(), colour_of(HOST_TILE_PANELS))
-
-
-def _pick(dashboard: Mapping[str, Panel], names: Sequence[str] | None) -> list[Panel]:
-    if unknown := set(names or ()) - dashboard.keys():
-        raise ValueError(f"unknown panels {sorted(unknown)}; choose from {list(dashboard)}")
-    return [panel for name, panel in dashboard.items() if not names or name in names]
+    return coloured(newest.unionByName(missing, allowMissingColumns=True), HOST_TILE_PANELS)
 
 
-def _only(samples: DataFrame, variable: Column, choice: str | None) -> DataFrame:
-    return samples if choice is None else samples.where(variable == choice)
+def coloured(newest: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """Lines' newest values as tiles."""
+    return newest.select(*shown_columns(), colour_of(panels))
 
 
-def _shown() -> list[Column | str]:
+def shown_columns() -> list[Column | str]:
+    """The columns of a panel's points as a dashboard shows them."""
     return ["panel", "job", "instance", labels_text(), "t", "value"]
 
 
-def _shown_by_symbol() -> list[Column | str]:
-    """The symbol gets a column, which leaves no labels to show for a panel grouped by it."""
+def shown_by_symbol() -> list[Column | str]:
+    """The same with a column for the symbol, which leaves no labels to a panel grouped by it."""
     grouped = [panel.name for panel in MARKET.values() if panel.by]
     labels = F.when(F.col("panel").isin(grouped), "").otherwise(labels_text()).alias("labels")
     symbol = key_label("symbol").alias("symbol")
     return ["panel", symbol, "job", "instance", labels, "t", "value"]
 
 
+def _pick(dashboard: Mapping[str, Panel], names: Sequence[str] | None) -> list[Panel]:
+    if unknown := set(names or ()) - dashboard.keys():
+        raise ValueError(f"unknown panels {sorted(unknown)}; choose from {list(dashboard)}")
+    return [panel for name, panel in dashboard.items() if not names or name in names]
+
+
+def _only(samples: DataFrame, variable: Column, choice: str | None) -> DataFrame:
+    return samples if choice is None else samples.where(variable == choice)
+
+
 def _publish(points: DataFrame, output: str | None, name: str) -> DataFrame:
     output = output_folder(points.sparkSession, output, "dashboards")
     return replace_table(points, output, name, partition_by=["panel"])
@@ -191,7 +208,22 @@ def _newest(
     span: timedelta,
     now: datetime | None,
 ) -> DataFrame:
-    """Finding ``now`` first turns the time range into literals that prune the scan."""
-    now = now or newest_time(read_samples(spark, tables))
-    samples = read_samples(spark, tables, spread=True)
-    return newest_usable(evaluate(samples, panels, Grid(start=now - span, end=now)))
+    """Each line's newest usable value.
+
+    Finding ``now`` first turns the time ranges into literals that prune the scans. The last steps
+    settle every live line, and only the series of the other lines are evaluated over the span.
+    """
+    samples = read_samples(spark, tables)
+    now = now or newest_time(samples)
+
+    def newest_since(start: datetime, among: DataFrame) -> DataFrame:
+        return newest_usable(evaluate(among, panels, Grid(start=start, end=now)))
+
+    live = set_aside(newest_since(now - min(_RECENT, span), samples), "live-tiles")
+    spelling = ["metric", "job", "instance", "labels"]
+    candidates = samples_feeding(samples, readings_of(panels), Grid(start=now - span, end=now))
+    series = candidates.select(spelling).distinct()
+    lines = lines_fed_by(series.select("*", F.struct("*").alias("series"), label_key()), panels)
+    with cached(lines.join(live, list(LINE), "left_anti").select("series.*")) as quiet:
+        older = newest_since(now - span, narrowed_to(samples, quiet))
+        return live.union(set_aside(older.join(live, list(LINE), "left_anti"), "older-tiles"))

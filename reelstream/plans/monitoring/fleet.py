@@ -27,6 +27,9 @@ _SKETCH_BITS = 14
 # A percentile's rank is off by at most the number of samples divided by this.
 _PERCENTILE_ACCURACY = 2000
 
+# Sixteen units in the last place of a double.
+_ROUNDING = 2.0**-48
+
 
 def label_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every label name and value with its number of series; the metric is label ``__name__``."""
@@ -111,7 +114,7 @@ def approx_metric_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each metric's exact extremes and estimated median and upper percentiles, over the fleet."""
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     estimates = F.percentile_approx("value", list(shares.values()), _PERCENTILE_ACCURACY)
-    finite = read_samples(spark, tables, spread=True).where(is_finite(F.col("value")))
+    finite = read_samples(spark, tables).where(is_finite(F.col("value")))
     return (
         distinct_samples(finite)
         .groupBy("metric")
@@ -127,12 +130,14 @@ def approx_metric_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
 def disk_fill_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each filesystem's least-squares trend in free space, and the hours until it is full.
 
-    Times are counted back from the newest sample, which keeps the fit precise.
+    Times are counted back from the newest sample, which keeps the fit precise. A trend that is
+    no larger than the fit's own rounding error counts as none.
     """
     is_free_space = F.col("metric") == "node_filesystem_free_bytes"
     free = read_samples(spark, tables).where(is_free_space & is_finite(F.col("value")))
     per_hour = F.regr_slope("value", "age_ms") * millis(timedelta(hours=1))
-    slope = F.col("slope_bytes_per_hour")
+    slope, axes = F.col("slope_bytes_per_hour"), ("value", "age_ms")
+    error = _ROUNDING * sum(F.max(F.abs(x)) * F.stddev_pop(y) for x, y in (axes, axes[::-1]))
     return (
         distinct_samples(free)
         .withColumn("age_ms", F.col("ms") - overall(free, F.unix_millis(F.max("ts"))))
@@ -141,7 +146,7 @@ def disk_fill_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
             F.count("*").alias("sample_count"),
             F.timestamp_millis(F.max("ms")).alias("last_ts"),
             F.max_by("value", "ms").alias("free_bytes"),
-            F.when(F.min("value") == F.max("value"), 0.0)
+            F.when(F.abs(F.covar_pop(*axes)) <= error, 0.0)
             .otherwise(per_hour)
             .alias("slope_bytes_per_hour"),
         )

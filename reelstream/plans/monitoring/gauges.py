@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstream.frames import shuffled_for_heavy_work
 from reelstream.functions.cells import to_number
 from reelstream.functions.evaluation import computed_once
-from reelstream.functions.json_text import is_json_array, top_level_items
+from reelstream.functions.json_text import (
+    STRICT,
+    is_json_array,
+    top_level_items,
+    without_disguised_objects,
+)
 from reelstream.functions.times import iso_to_epoch_seconds
 from reelstream.operators.carry import last_set
 
@@ -75,12 +81,13 @@ def with_items(polls: DataFrame) -> DataFrame:
     """
     body = F.when(F.col("status") < 400, F.col("body"))
     has_array = F.col("parsed").isNotNull() & is_json_array(F.col("body"))
-    items = F.when(has_array, F.col("parsed")).otherwise(F.array())
+    elements = without_disguised_objects(F.col("parsed"), F.col("body"))
+    count = F.when(has_array, F.size("parsed")).otherwise(0)
     return polls.select("*", computed_once(parsed=top_level_items(body))).withColumns(
         {
-            "items": items,
+            "items": F.when(has_array, elements).otherwise(F.array()),
             UP: F.col("parsed").isNotNull().cast("double"),
-            COINS_SCRAPED: F.size(items).cast("double"),
+            COINS_SCRAPED: count.cast("double"),
             REQUEST_DURATION: F.col("duration_s"),
         }
     )
@@ -93,7 +100,7 @@ def entries(polls: DataFrame) -> DataFrame:
     Fields are read as text first, so that a quoted number counts and junk is merely null.
     """
     fields = ("id", "symbol", "last_updated", *QUOTE_NUMBERS)
-    raw = F.from_json("item", ", ".join(f"{name} string" for name in fields))
+    raw = F.from_json("item", ", ".join(f"{name} string" for name in fields), STRICT)
     quote = {
         "coin": F.coalesce("raw.id", F.lit("")),
         "symbol": F.coalesce("raw.symbol", F.lit("")),
@@ -119,9 +126,11 @@ def settings(polls: DataFrame, gauges: Sequence[str] = ALL_GAUGES) -> DataFrame:
     """One row per poll and coin, with a column per gauge that is null unless the poll sets it.
 
     Copies of a poll count once, and of a coin that a body lists twice the later values win.
-    Health gauges are in the row whose coin and symbol are empty.
+    Health gauges are in the row whose coin and symbol are empty. The grouping's one shuffle
+    comes before the parsing, which it thereby spreads evenly.
     """
-    return entries(polls).groupBy(*POLL, *COIN).agg(*[last_set(g, "position") for g in gauges])
+    parsed = entries(shuffled_for_heavy_work(polls, *POLL))
+    return parsed.groupBy(*POLL, *COIN).agg(*[last_set(g, "position") for g in gauges])
 
 
 def unpivot(wide: DataFrame) -> DataFrame:

@@ -5,19 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.frames import narrowed_to
+from reelstream import schemas
+from reelstream.frames import cached, narrowed_to
 from reelstream.functions import reducers
 from reelstream.functions.labels import canonical_json
-from reelstream.functions.times import LATENESS, arrived_late, from_millis, millis, utc_day
+from reelstream.functions.times import LATENESS, arrived_late, millis, utc_day
 from reelstream.operators.packing import SERIES
 from reelstream.operators.series import WHOLE_HISTORY, Reading, trailing_windows
-from reelstream.plans.monitoring.store import STORE, insert_samples, stored_samples
+from reelstream.plans.monitoring import store
 from reelstream.plans.monitoring.timeseries import read_samples, shown_series
 from reelstream.session import run_concurrently
 from reelstream.sources import files
-from reelstream.sources.tables import Tables, replace_table, table_path, upsert
+from reelstream.sources.sample_store import as_reported
+from reelstream.sources.tables import Tables, read_parquet, replace_table, table_path, upsert
 
 MEANS = "trailing_means"
+LATE_SAMPLES = "late_samples"
+
+_FIVE_MINUTES = timedelta(minutes=5)
+_MEAN_KEY = [*SERIES, "t"]
+_SPELLED_SERIES = ["metric", "job", "instance", "labels"]
 
 
 def merge_late_samples(
@@ -26,48 +33,53 @@ def merge_late_samples(
     output: str | None = None,
     *,
     lateness: timedelta = LATENESS,
-    over: timedelta = timedelta(minutes=5),
+    over: timedelta = _FIVE_MINUTES,
 ) -> DataFrame:
     """Merge late samples into the store, correct the trailing means they change, and list those.
 
-    The store and the table ``trailing_means`` are first built from the punctual samples, unless
-    they exist.
+    The store and the table ``trailing_means`` first take in all punctual samples that they lack.
     """
     output = files.output_folder(spark, output, "store")
-    is_late = arrived_late("ts", lateness)
-    punctual = read_samples(spark, tables, spread=True).where(~is_late)
-
-    def set_late_samples_aside() -> DataFrame:
-        return replace_table(read_samples(spark, tables).where(is_late), output, "late_samples")
+    samples, is_late = read_samples(spark, tables), arrived_late("ts", lateness)
+    late, _ = run_concurrently(
+        spark,
+        lambda: replace_table(samples.where(is_late), f"{output}/_staging", LATE_SAMPLES),
+        lambda: _take_in(output, samples.where(~is_late), over),
+    )
+    return merge_into(output, late, over)
 
-    def build_store() -> None:
-        if not files.is_complete(spark, table_path(output, STORE)):
-            insert_samples(output, punctual)
 
-    def build_means() -> None:
-        if not files.is_complete(spark, table_path(output, MEANS)):
-            replace_table(_means(punctual, over), output, MEANS, partition_by=["day"])
+def merge_into_store(
+    spark: SparkSession, output: str, late: str | None = None, *, over: timedelta = _FIVE_MINUTES
+) -> DataFrame:
+    """Merge a stream's table of late samples into the store in ``output``, once however often run.
 
-    late, *_ = run_concurrently(spark, set_late_samples_aside, build_store, build_means)
-    return merge_into(output, late, over)
+    ``late`` is that table's path, by default ``<output>/late_samples.parquet``. A stream that
+    writes to the store must be stopped meanwhile. Returns the trailing means that changed.
+    """
+    path = late or table_path(output, LATE_SAMPLES)
+    return merge_into(output, read_parquet(spark, path, schemas.SAMPLES), over)
 
 
 def merge_into(folder: str, late: DataFrame, over: timedelta) -> DataFrame:
-    """Merge any samples, such as a stream's ``late`` table, into a folder's store and means.
+    """Merge any samples into a folder's store, and into its means if it keeps them.
 
     The means around them are computed again from the store, rather than adjusted, so that a
-    rerun gives the same tables. Returns one row per corrected mean.
+    rerun gives the same tables. Returns one row per corrected mean; a sample that had been
+    stored in time corrects none.
     """
-    insert_samples(folder, late)
-    oldest = from_millis(late.agg(F.unix_millis(F.min("ts"))).first()[0] or 0)
-    nearby = _near(stored_samples(late.sparkSession, folder, after=oldest - over), late, over)
-    key = [*SERIES, "t"]
-    late_counts = _means(late, over).select(*key, F.col("sample_count").alias("late_count"))
-    corrections = replace_table(_means(nearby, over).join(late_counts, key), folder, "corrections")
-    upsert(corrections.drop("late_count"), folder, MEANS, key, "day")
+    spark = late.sparkSession
+    store.insert_samples(folder, late, recovered=True)
+    sent = late.select(*_SPELLED_SERIES, "ts").withColumn("labels", canonical_json("labels"))
+    with cached(_near(store.stored_samples(spark, folder), late, over)) as nearby:
+        merged = nearby.where("recovered").join(sent, sent.columns, "left_semi")
+        counts = _means(merged, over).select(*_MEAN_KEY, F.col("sample_count").alias("late_count"))
+        changed = replace_table(_means(nearby, over).join(counts, _MEAN_KEY), folder, "corrections")
+    if files.exists(spark, table_path(folder, MEANS)):
+        upsert(changed.drop("late_count"), folder, MEANS, _MEAN_KEY, "day")
 
     old_count = F.col("sample_count") - F.col("late_count")
-    return corrections.select(
+    return changed.select(
         *shown_series(),
         "t",
         F.when(old_count == 0, "insert").otherwise("update").alias("action"),
@@ -77,6 +89,26 @@ def merge_into(folder: str, late: DataFrame, over: timedelta) -> DataFrame:
     )
 
 
+def _take_in(folder: str, punctual: DataFrame, over: timedelta) -> None:
+    """Insert samples and bring the means up to date with them.
+
+    Existing means are corrected before the insert, so that a rerun still knows what is new.
+    """
+    spark = punctual.sparkSession
+    if not files.is_complete(spark, table_path(folder, MEANS)):
+        store.insert_samples(folder, punctual)
+        means = _means(store.stored_samples(spark, folder), over)
+        replace_table(means, folder, MEANS, partition_by=["day"])
+        return
+    with store.unstored_rows(folder, [punctual]) as rows, cached(rows) as new:
+        added = as_reported(new)
+        nearby = _near(store.stored_samples(spark, folder), added, over)
+        means = _means(nearby.unionByName(added.select(nearby.columns)), over)
+        with cached(means.join(_means(added, over), _MEAN_KEY, "left_semi")) as changed:
+            upsert(changed, folder, MEANS, _MEAN_KEY, "day")
+        store.append_rows(folder, new)
+
+
 def _means(samples: DataFrame, over: timedelta) -> DataFrame:
     windows = trailing_windows(samples, [Reading(reducer=reducers.mean, range=over)], WHOLE_HISTORY)
     return windows.select(
@@ -88,13 +120,16 @@ def _means(samples: DataFrame, over: timedelta) -> DataFrame:
     )
 
 
-def _near(stored: DataFrame, late: DataFrame, distance: timedelta) -> DataFrame:
-    """At least the stored samples that share a window with a late sample of their series."""
-    slot = F.floor(F.unix_millis("ts") / millis(distance))
+def _near(stored: DataFrame, others: DataFrame, distance: timedelta) -> DataFrame:
+    """At least the stored samples that share a window with one of the others in their series."""
+    slot, ts = F.floor(F.unix_millis("ts") / millis(distance)), F.col("ts")
+    days = F.explode(F.sequence(utc_day(ts - distance), utc_day(ts + distance))).alias("day")
+    touched = others.select(days).agg(F.collect_set("day")).first()[0]
     wanted = (
-        late.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        .select("metric", "job", "instance", "labels", "slot")
+        others.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+        .select(*_SPELLED_SERIES, "slot")
         .distinct()
         .withColumn("labels", canonical_json("labels"))
     )
-    return narrowed_to(stored.withColumn("slot", slot), wanted)
+    nearby = narrowed_to(stored.where(F.col("day").isin(touched)).withColumn("slot", slot), wanted)
+    return nearby.select(*_SPELLED_SERIES, "ts", "value", "recovered")

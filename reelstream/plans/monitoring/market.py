@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream import schemas
+from reelstream.frames import shuffled_for_heavy_work
 from reelstream.functions import reducers
 from reelstream.functions.labels import key_label
 from reelstream.functions.times import ceil_to, millis
@@ -27,14 +28,14 @@ REQUEST_DURATION_LABELS = '{"endpoint":"markets"}'
 
 def read_polls(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored polls."""
-    return read_table(spark, tables, "market_polls", spread_below_mb=128)
+    return read_table(spark, tables, "market_polls")
 
 
 def watched_coin_snapshots(spark: SparkSession, tables: Tables) -> DataFrame:
     """The typed quotes of the coins on the watch list, one row per poll and place in its body."""
     watched = read_table(spark, tables, "coin_watchlist").select(F.col("coin_id").alias("coin"))
     return (
-        gauges.entries(read_polls(spark, tables))
+        gauges.entries(shuffled_for_heavy_work(read_polls(spark, tables), *POLL))
         .where(F.col("raw.id").isNotNull())
         .join(watched, "coin", "left_semi")
         .select(*POLL, "position", *COIN, *gauges.QUOTE_NUMBERS, "last_updated")
@@ -78,7 +79,7 @@ def stale_gauges(
         .groupBy("feed", "metric", *COIN)
         .agg(F.max_by("value", "polled_at").alias("value"), F.max("polled_at").alias("set_at"))
     )
-    last_polls = read_table(spark, tables, "market_polls").groupBy("feed")
+    last_polls = read_polls(spark, tables).groupBy("feed")
     age_ms = F.unix_millis("last_poll") - F.unix_millis("set_at")
     return (
         newest.join(last_polls.agg(F.max("polled_at").alias("last_poll")), "feed")
@@ -93,7 +94,7 @@ def exporter_gauges(polls: DataFrame) -> DataFrame:
     A gauge never expires: it keeps its last value while a field is null, its coin is absent or
     the feed is down.
     """
-    return gauges.one_row_per_gauge(_shown_at(polls, polls, gauges.ALL_GAUGES))
+    return gauges.one_row_per_gauge(shown_at(polls, gauges.settings(polls)))
 
 
 def replay_polls(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def replay_polls(spark: SparkSession, source: str, output: str | None = None) ->
 
 def polled_samples(polls: DataFrame) -> DataFrame:
     """The rows of :func:`exporter_gauges` as samples, with the feed as their instance."""
-    return _as_samples(_shown_at(polls, polls, gauges.ALL_GAUGES))
+    return as_samples(shown_at(polls, gauges.settings(polls)))
 
 
 def scraped_samples(polls: DataFrame, metrics: Sequence[str], interval: timedelta) -> DataFrame:
@@ -122,7 +123,7 @@ def scraped_samples(polls: DataFrame, metrics: Sequence[str], interval: timedelt
     times = F.when(first <= last, F.sequence(first, last, F.lit(millis(interval))))
     scrapes = polls.select("feed", F.explode(times).alias("ms"))
     scrapes = scrapes.select("feed", F.timestamp_millis("ms").alias("polled_at"))
-    return _as_samples(_shown_at(scrapes, polls, metrics))
+    return as_samples(shown_at(scrapes, gauges.settings(polls, metrics)))
 
 
 def polls_to_price_panel(
@@ -163,15 +164,16 @@ def polls_to_market_dashboard(
     return market_dashboard(spark, {"metric_samples": stored}, output, grid=grid)
 
 
-def _shown_at(times: DataFrame, polls: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def shown_at(times: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per coin and each ``feed`` and ``polled_at`` of ``times``, a column per gauge."""
-    updates = gauges.settings(polls, metrics)
+    metrics = [name for name in settings.columns if name in gauges.ALL_GAUGES]
     return carry_forward(
-        updates, times, source="feed", series=COIN, time="polled_at", values=metrics
+        settings, times, source="feed", series=COIN, time="polled_at", values=metrics
     )
 
 
-def _as_samples(shown: DataFrame) -> DataFrame:
+def as_samples(shown: DataFrame) -> DataFrame:
+    """The gauge columns of :func:`shown_at` as samples, with the feed as their instance."""
     coin = F.struct([F.nullif(name, F.lit("")).alias(name) for name in COIN])
     labelled = shown.withColumn("labels", F.to_json(coin, {"ignoreNullFields": "true"}))
     is_duration = F.col("metric") == gauges.REQUEST_DURATION

@@ -1,17 +1,13 @@
-"""The sample store: a Parquet table by UTC day that holds every sample once.
+"""Loading the sample store, and keeping it to its retention."""
 
-Its ``labels`` is a map that includes the target's ``job`` and ``instance``. ``label_key`` is the
-same set as text, to join on, and ``own_labels`` is what the target itself reported.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import reduce
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelstream.frames import cached, not_stored
 from reelstream.functions.labels import (
@@ -22,58 +18,63 @@ from reelstream.functions.labels import (
     to_label_key,
     with_target_labels,
 )
-from reelstream.functions.times import from_millis, millis, utc_day
+from reelstream.functions.times import utc_day
 from reelstream.operators import packing
 from reelstream.plans.monitoring import market
 from reelstream.plans.monitoring.timeseries import newest_time, read_samples
 from reelstream.sources import files
-from reelstream.sources.tables import Tables, read_parquet, replace_partitions, table_path
-
-RETENTION = timedelta(days=15)
-
-STORE = "samples"
-
-_STORE_SCHEMA = (
-    "metric string, job string, instance string, own_labels string, label_key string, "
-    "labels map<string,string>, ts timestamp, value double, day date"
+from reelstream.sources.sample_store import (
+    STORE,
+    TARGET_LABELS,
+    as_reported,
+    read_store,
+    store_schema,
 )
+from reelstream.sources.staging import Staging
+from reelstream.sources.tables import Tables, table_path
 
+RETENTION = timedelta(days=15)
 
-def read_store(spark: SparkSession, folder: str, *, after: datetime | None = None) -> DataFrame:
-    """The stored rows, or those after a time; earlier days are not read at all."""
-    rows = read_parquet(spark, table_path(folder, STORE), StructType.fromDDL(_STORE_SCHEMA))
-    if after is None:
-        return rows
-    after = from_millis(millis(after))
-    return rows.where((F.col("day") >= after.date()) & (F.col("ts") > after))
+SAMPLE_KEY = ["metric", "label_key", "ts"]
 
 
 def stored_samples(spark: SparkSession, folder: str, *, after: datetime | None = None) -> DataFrame:
-    """The store in the shape of ``metric_samples``, so that any monitoring query can read it."""
-    return read_store(spark, folder, after=after).withColumn("labels", F.col("own_labels"))
+    """The store in the shape of ``metric_samples``, with labels as their targets sent them."""
+    return as_reported(read_store(spark, folder, after=after))
 
 
-def insert_samples(folder: str, *sources: DataFrame) -> None:
+def insert_samples(folder: str, *sources: DataFrame, recovered: bool = False) -> None:
     """Add the samples that the store lacks; stored rows win, and then the earlier source.
 
     Only the days of the new samples are read, and inserting them again changes nothing.
     """
-    spark, path = sources[0].sparkSession, table_path(folder, STORE)
-    if not files.exists(spark, path):
-        _store_rows(sources).write.parquet(path, "append", partitionBy="day")
+    with unstored_rows(folder, sources) as rows:
+        append_rows(folder, rows.withColumn("recovered", F.lit(recovered)))
+
+
+@contextmanager
+def unstored_rows(folder: str, sources: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """The rows that inserting these samples would add to a store."""
+    spark = sources[0].sparkSession
+    if not files.exists(spark, table_path(folder, STORE)):
+        yield store_rows(sources)
         return
-    with cached(_store_rows(sources)) as rows:
+    with cached(store_rows(sources)) as rows:
         days = rows.agg(F.collect_set("day")).first()[0]
-        stored = read_store(spark, folder).where(F.col("day").isin(days))
-        new = not_stored(rows, stored, ["metric", "label_key", "ts"])
-        new.write.parquet(path, "append", partitionBy="day")
+        yield not_stored(rows, read_store(spark, folder).where(F.col("day").isin(days)), SAMPLE_KEY)
+
+
+def append_rows(folder: str, rows: DataFrame) -> None:
+    """Write :func:`unstored_rows`. What a stop leaves unwritten is still unstored the next time."""
+    staging = Staging(rows.sparkSession, table_path(folder, STORE), "insert")
+    staging.commit(rows.sortWithinPartitions("day", "metric"), ["day"])
 
 
 def sample_store_load(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Pool the scraped samples and the market exporters' gauges in the store, and return it."""
     output = files.output_folder(spark, output, "store")
     exported = market.polled_samples(market.read_polls(spark, tables))
-    insert_samples(output, read_samples(spark, tables, spread=True), exported)
+    insert_samples(output, read_samples(spark, tables), exported)
     return read_store(spark, output).select("metric", labels_text(), "ts", "value", "day")
 
 
@@ -86,7 +87,7 @@ def retained_history(
     of this run, the only kind from which the library removes files.
     """
     work = files.WorkFolder(spark, "store")
-    insert_samples(work.path, read_samples(spark, tables, spread=True))
+    insert_samples(work.path, read_samples(spark, tables))
     expire(spark, work, newest_time(read_store(spark, work.path)) - retention)
     return (
         read_store(spark, work.path)
@@ -107,19 +108,19 @@ def expire(spark: SparkSession, work: files.WorkFolder, cutoff: datetime) -> Non
     split_day, table = f"day={cutoff.date()}", f"{STORE}.parquet"
     for name in files.list_names(spark, f"{work.path}/{table}"):
         if name == split_day and not kept.isEmpty():
-            replace_partitions(kept, work.path, STORE, "day")
+            Staging(spark, f"{work.path}/{table}", "expiry").commit(kept, ["day"], replacing=[name])
         elif name.startswith("day=") and name <= split_day:
             work.remove(f"{table}/{name}")
 
 
-def _store_rows(sources: Sequence[DataFrame]) -> DataFrame:
+def store_rows(sources: Sequence[DataFrame]) -> DataFrame:
     """Samples as store rows. They are packed meanwhile, so that labels are stamped per block."""
 
     def packed(rank: int, samples: DataFrame) -> DataFrame:
         point = F.struct(F.unix_millis("ts").alias("ms"), F.lit(rank).alias("source"), "value")
         return packing.pack_spellings(samples, point)
 
-    target = {name: F.col(name) for name in ("job", "instance")}
+    target = {name: F.col(name) for name in TARGET_LABELS}
     stamped = sorted_labels(with_target_labels(parse_labels("labels"), target))
     spellings = reduce(DataFrame.union, starmap(packed, enumerate(sources)))
     blocks = (
@@ -130,6 +131,6 @@ def _store_rows(sources: Sequence[DataFrame]) -> DataFrame:
     return (
         blocks.select("*", packing.unpacked_points())
         .withColumn("ts", F.timestamp_millis("ms"))
-        .withColumn("day", utc_day("ts"))
-        .select(StructType.fromDDL(_STORE_SCHEMA).names)
+        .withColumns({"day": utc_day("ts"), "recovered": F.lit(False)})
+        .select(store_schema().names)
     )

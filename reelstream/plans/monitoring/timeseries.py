@@ -4,7 +4,7 @@ In all results, ``labels`` is the series' own labels as sorted ``name=value`` pa
 rows, label order and row order never matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +22,18 @@ from reelstream.operators.series import (
     take_readings,
     trailing_windows,
 )
-from reelstream.sources.tables import Tables, read_table
+from reelstream.sources.sample_store import STORE, as_stored, read_store
+from reelstream.sources.tables import Tables, has_table, read_table
 
+_SAMPLES = "metric_samples"
 
-def read_samples(spark: SparkSession, tables: Tables, *, spread: bool = False) -> DataFrame:
-    """The stored samples; jobs that pack many metrics ``spread`` a small table over all cores."""
-    return read_table(spark, tables, "metric_samples", spread_below_mb=16 if spread else 0)
+
+def read_samples(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The table ``metric_samples``, or else the sample store, if that is what a folder holds."""
+    is_folder = not isinstance(tables, Mapping)
+    if is_folder and not has_table(spark, tables, _SAMPLES) and has_table(spark, tables, STORE):
+        return as_stored(read_store(spark, tables))
+    return read_table(spark, tables, _SAMPLES)
 
 
 def newest_time(samples: DataFrame) -> datetime:
@@ -53,7 +59,7 @@ def instant_values(
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
     """Every series aligned to the grid by its newest sample within the lookback."""
-    samples = read_samples(spark, tables, spread=True)
+    samples = read_samples(spark, tables)
     return trailing_windows(samples, [Reading(range=lookback)], grid).select(
         *shown_series(),
         "t",
@@ -70,7 +76,7 @@ def window_stats(
     grid: Grid = WHOLE_HISTORY,
 ) -> DataFrame:
     """The trailing count, mean, minimum and maximum of every series at every step."""
-    samples = read_samples(spark, tables, spread=True)
+    samples = read_samples(spark, tables)
     windows = trailing_windows(samples, [Reading(reducer=reducers.mean, range=over)], grid)
     return windows.select(*shown_series(), "t", *reducers.statistics())
 
@@ -87,7 +93,7 @@ def counter_rate(
     is_counter = metric.endswith("_total") | (
         metric.startswith("pg_stat_database_") & (metric != "pg_stat_database_numbackends")
     )
-    counters = read_samples(spark, tables, spread=True).where(is_counter)
+    counters = read_samples(spark, tables).where(is_counter)
     readings = [Reading(reducer=reducers.rate, range=length) for length in ranges]
     return trailing_windows(counters, readings, grid).select(
         *shown_series(), range_seconds(), "t", reducers.rate().alias("rate")
@@ -103,7 +109,7 @@ def aggregate_across_series(
 ) -> DataFrame:
     """The fleet's current values rolled up at every step by metric, job and the given labels."""
     return (
-        take_readings(read_samples(spark, tables, spread=True), [Reading()], grid)
+        take_readings(read_samples(spark, tables), [Reading()], grid)
         .groupBy("metric", "job", *[key_label(name).alias(name) for name in by_labels], "t")
         .agg(
             F.count("*").alias("series_count"),
@@ -135,11 +141,12 @@ def series_last_value(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def per_series(samples: DataFrame, *aggregates: Column) -> DataFrame:
+def per_series(samples: DataFrame, *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
     """Aggregate samples by series, with aggregates that can be applied to their own results.
 
     They run once per spelling of the labels and once more per series, so that labels are parsed
     once per spelling instead of once per sample.
     """
-    spellings = samples.groupBy("metric", "job", "instance", "labels").agg(*aggregates)
-    return spellings.withColumn("label_key", label_key()).groupBy(*SERIES).agg(*aggregates)
+    spellings = samples.groupBy("metric", "job", "instance", "labels", *also_by).agg(*aggregates)
+    keyed = spellings.withColumn("label_key", label_key())
+    return keyed.groupBy(*SERIES, *also_by).agg(*aggregates)

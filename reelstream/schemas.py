@@ -88,6 +88,8 @@ TABLES = {
     "movies_csv": RECORDS,
     "credits_csv": RECORDS,
     "links_csv": RECORDS,
+    "keywords_csv": RECORDS,
+    "ratings_csv": RECORDS,
     "market_polls": POLLS,
     "coin_watchlist": _struct(coin_id=_TEXT),
     "metric_samples": SAMPLES,

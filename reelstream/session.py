@@ -1,7 +1,9 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,10 @@ RECOMMENDED_SETTINGS = {
 
 _CONCURRENT_ACTIONS = 8
 
+# The values to put back, for each session and setting that is being overridden.
+_overridden: dict[tuple[int, str], list[str]] = {}
+_overriding = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,6 +48,22 @@ def isolated_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Override a session setting for a while. Threads may overlap if they ask for one value."""
+    key = (spark._jsparkSession.hashCode(), name)
+    with _overriding:
+        _overridden.setdefault(key, []).append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overriding:
+            spark.conf.set(name, _overridden[key].pop())
+            if not _overridden[key]:
+                del _overridden[key]
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -3,23 +3,38 @@
 Spark's own reader gives a whole multi-line file to one task, and it cannot hand back a record's
 place or its original text, which "first record wins" and the quarantine both need. Here a file
 is read as splittable text. A line ends a record unless it ends inside a quoted field, and that
-depends only on whether it began inside one. So every split works out both possibilities for its
-lines, and one summary row per split then settles which of the two is true.
+depends only on whether it began inside one. So a first scan reduces each split, where it lies, to
+one summary row for both possibilities. Those rows settle which is true, and a second scan numbers
+the lines by record.
 
 A path is one file, or a folder of files in name order that all start with the same header.
 """
 
 import csv
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelstream.frames import shuffled_for_heavy_work
+from reelstream.sources.tables import set_aside
 
-_SPLIT = ["file", "offset"]
+Batches = Iterator[pa.RecordBatch]
+
+# A quote that stays open for longer is taken for damage rather than for a cell.
+MAX_RECORD_BYTES = 2**28
 
 # A piece of text has one column for each way that it can begin: 1 if it then ends in quotes.
 _BEGINNINGS = ("from_outside", "from_inside")
+_SUMMARY = (
+    "split bigint, file string, offset bigint, bytes bigint, from_outside bigint, "
+    "from_inside bigint, ends_from_outside bigint, ends_from_inside bigint"
+)
+_NUMBERED_LINE = "record_no bigint, offset bigint, line bigint, text string"
 
 # Only a quote at the very start of a field opens it; anywhere else it is ordinary text.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
@@ -37,27 +52,17 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty records after the header, as ``record_no`` (file order) and ``record``.
 
-    Reading fails if a file ends inside a quoted field.
+    The first scan runs at once, so this call itself fails if a file can't be read, ends inside a
+    quoted field, or has one beyond ``MAX_RECORD_BYTES``. The text is shuffled a single time, by
+    ``record_no``, and a later join on that column needs no other shuffle.
     """
-    text, in_split = F.col("text"), Window.partitionBy(_SPLIT).orderBy("line")
-    lines = _read_lines(spark, path).withColumns(
-        {
-            "line": F.monotonically_increasing_id(),
-            "from_outside": _ends_in_quotes(text),
-            "from_inside": _ends_in_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
-    lines = _chained(lines, in_split).withColumns(
-        {
-            "is_header": (F.col("offset") == 0) & (F.row_number().over(in_split) == 1),
-            **{f"ends_{name}": _sum_before(1 - F.col(name), in_split) for name in _BEGINNINGS},
-        }
-    )
-    numbered = (
-        lines.join(_split_starts(lines), _SPLIT)
-        .where(~F.col("is_header"))
-        .withColumn("record_no", F.col("records_before") + _record_ends())
-    )
+    summarize, number = _split_readers()
+    lines = _read_lines(spark, path)
+    splits = lines.drop("text").mapInArrow(summarize, _SUMMARY)
+    # Three numbers for each split of the input: under a million rows for a hundred terabytes.
+    starts = F.broadcast(set_aside(_split_starts(splits), "csv-splits"))
+    numbered = lines.drop("file", "bytes").join(starts, "split", "left")
+    numbered = numbered.mapInArrow(number, _NUMBERED_LINE)
     pieces = F.sort_array(F.collect_list(F.struct("offset", "line", "text")))
     return (
         shuffled_for_heavy_work(numbered, "record_no")
@@ -68,58 +73,104 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("text"),
-    )
+    text, extent = F.col("value"), ["file_path", "file_block_start", "file_block_length"]
+    file, offset, length = (F.col(f"_metadata.{name}") for name in extent)
 
+    def ends_in_quotes(opening: str) -> Column:
+        is_open = ~F.concat(F.lit(opening), text).rlike(_ALL_QUOTES_CLOSED)
+        return F.when(text.contains('"'), is_open).otherwise(bool(opening)).cast("tinyint")
 
-def _ends_in_quotes(text: Column) -> Column:
-    return (~text.rlike(_ALL_QUOTES_CLOSED)).cast("int")
-
-
-def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Restate how each piece ends in terms of how the first piece of its window begins.
-
-    A piece keeps the state, flips it, or ends the same way however it began. So the state is
-    what the last piece of that third kind left, flipped once for every flip since.
-    """
-    outside, inside = map(F.col, _BEGINNINGS)
-    settled = F.last(F.when(outside == inside, outside - F.col("flips")), ignorenulls=True)
-    states = {
-        name: F.pmod(F.col("flips") + F.coalesce(settled.over(order), F.lit(beginning)), 2)
-        for beginning, name in enumerate(_BEGINNINGS)
-    }
-    return pieces.withColumn("flips", F.count_if(outside > inside).over(order)).withColumns(states)
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.xxhash64(file, offset, length).alias("split"),
+        file.alias("file"),
+        offset.alias("offset"),
+        length.alias("bytes"),
+        ends_in_quotes("").alias("from_outside"),
+        ends_in_quotes('"').alias("from_inside"),
+        text.alias("text"),
+    )
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, whether it ``starts_in_quotes`` and how many records end before it.
+def _split_readers() -> tuple[Callable[[Batches], Batches], Callable[[Batches], Batches]]:
+    """A task's share of each scan, as closures so that workers don't need this package."""
+
+    def by_split(batches: Batches) -> Iterator[Batches]:
+        def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+            for batch in filter(len, batches):
+                splits = batch["split"].to_numpy()
+                cuts = np.flatnonzero(splits[1:] != splits[:-1]) + 1
+                for start, end in pairwise([0, *cuts, len(batch)]):
+                    yield splits[start], batch[start:end]
+
+        return (map(itemgetter(1), group) for _, group in groupby(parts(), itemgetter(0)))
+
+    def states_after(lines: pa.RecordBatch, beginning: int) -> np.ndarray:
+        outside, inside = (lines[name].to_numpy() for name in _BEGINNINGS)
+        flips = np.cumsum(outside > inside)
+        settled = np.maximum.accumulate(np.where(outside == inside, np.arange(len(lines)), -1))
+        return (flips + np.append(outside - flips, beginning)[settled]) % 2
+
+    def summarize(batches: Batches) -> Batches:
+        for split in by_split(batches):
+            states, ends = [0, 1], [0, 0]
+            for lines in split:
+                for way, after in enumerate([states_after(lines, state) for state in states]):
+                    states[way], ends[way] = after[-1], ends[way] + (after == 0).sum()
+            place = lines[:1].drop_columns(list(_BEGINNINGS))
+            names = [*place.column_names, *_BEGINNINGS, *(f"ends_{name}" for name in _BEGINNINGS)]
+            yield pa.record_batch([*place.columns, *([value] for value in states + ends)], names)
+
+    def number(batches: Batches) -> Batches:
+        for split in by_split(batches):
+            seen = 0
+            for lines in split:
+                if not seen:
+                    state, ended = (lines[name][0].as_py() for name in ("state", "records_before"))
+                if state is None:
+                    raise RuntimeError("the files were split in another way than a moment ago")
+                after = states_after(lines, state)
+                places, closed = seen + np.arange(len(lines)), ended + np.cumsum(after == 0)
+                found = {"record_no": closed - (after == 0), "offset": lines["offset"]}
+                rows = pa.record_batch(found | {"line": places, "text": lines["text"]})
+                yield rows[1:] if seen == lines["offset"][0].as_py() == 0 else rows
+                state, ended, seen = after[-1], closed[-1], seen + len(lines)
+
+    return summarize, number
+
+
+def _split_starts(splits: DataFrame) -> DataFrame:
+    """For each split, its ``state`` at the start, 1 if in quotes, and the records that end before.
 
     The windows here see one row per input split, not per line.
     """
-    splits = lines.groupBy(_SPLIT).agg(
-        *[F.max_by(name, "line").alias(name) for name in _BEGINNINGS],
-        *[F.sum(1 - F.col(name)).alias(f"ends_{name}") for name in _BEGINNINGS],
+    in_file, file = Window.partitionBy("file").orderBy("offset"), F.col("file")
+    ends = F.when(F.col("state") == 1, F.col("ends_from_inside"))
+    ends = ends.otherwise(F.col("ends_from_outside"))
+    before = F.sum(ends).over(Window.orderBy("file", "offset")) - ends
+    unbroken = F.sum(F.when(ends == 0, F.col("bytes"))).over(Window.partitionBy("records_before"))
+    problem = F.coalesce(
+        F.when(F.col("is_last") & (F.col("closing") == 1), " ends inside a quoted field"),
+        F.when(unbroken > MAX_RECORD_BYTES, " has a quoted field that is too long"),
     )
-    in_file = Window.partitionBy("file").orderBy("offset")
-    is_unclosed = F.lead("offset").over(in_file).isNull() & (F.col("from_outside") == 1)
-    failure = F.raise_error(F.concat(F.col("file"), F.lit(" ends inside a quoted field")))
-    in_quotes = F.lag("from_outside", default=0).over(in_file) == 1
+    failure = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat(file, "problem")))
     return (
-        _chained(splits, in_file)
-        .withColumn("starts_in_quotes", F.when(is_unclosed, failure).otherwise(in_quotes))
-        .withColumn("records_before", _sum_before(_record_ends(), Window.orderBy(_SPLIT)))
-        .select(*_SPLIT, "starts_in_quotes", "records_before")
+        _with_closing_state(splits, in_file)
+        .withColumn("state", F.lag("closing", default=0).over(in_file))
+        .withColumn("is_last", F.lead("offset").over(in_file).isNull())
+        .withColumn("records_before", before)
+        .withColumn("problem", problem)
+        .select("split", failure.otherwise(F.col("state")).alias("state"), "records_before")
     )
 
 
-def _record_ends() -> Column:
-    """The count of record ends that is right for how a split really starts."""
-    from_inside = F.when(F.col("starts_in_quotes"), F.col("ends_from_inside"))
-    return from_inside.otherwise(F.col("ends_from_outside"))
-
+def _with_closing_state(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``closing``: whether each piece really ends in quotes, if the first begins outside.
 
-def _sum_before(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window) - value
+    A piece keeps the state, flips it, or ends the same way however it began. So the state is
+    what the last piece of that third kind left, flipped once for every flip since.
+    """
+    outside, inside = map(F.col, _BEGINNINGS)
+    settled = F.last(F.when(outside == inside, outside - F.col("flips")), ignorenulls=True)
+    closing = F.pmod(F.col("flips") + F.zeroifnull(settled.over(order)), 2)
+    flips = F.count_if(outside > inside).over(order)
+    return pieces.withColumn("flips", flips).withColumn("closing", closing)

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,13 +28,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int) -> bool:
-    """Whether the files under a path stay below a size; the listing stops at the limit."""
-    system, location = locate(spark, path)
-    listing, total = system.listFiles(location, True), 0
-    while total < limit_bytes and listing.hasNext():
-        total += listing.next().getLen()
-    return total < limit_bytes
+def matching(spark: SparkSession, folder: str, prefix: str) -> Sequence[Any]:
+    """The Hadoop statuses of a folder's entries whose names begin so. Counting them is one call."""
+    system, location = locate(spark, folder)
+    only = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+    return system.listStatus(location, only)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -48,6 +53,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which marks that something has happened."""
+    system, location = locate(spark, path)
+    system.create(location, True).close()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new path that isn't taken."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a few values, such as a model's mean or a stream's clock, as one JSON file."""
     system, location = locate(spark, path)

@@ -14,6 +14,7 @@ from reelstream import schemas
 from reelstream.frames import empty_frame, not_stored
 from reelstream.functions.times import utc_day
 from reelstream.sources import files
+from reelstream.sources.staging import WHOLE_TABLE, Staging
 
 # Where a query finds its input: a folder of Parquet tables, or DataFrames by table name.
 Tables = str | Mapping[str, DataFrame]
@@ -29,21 +30,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def read_table(
-    spark: SparkSession, tables: Tables, name: str, *, spread_below_mb: int = 0
-) -> DataFrame:
-    """An input table with its declared schema.
-
-    A small file is scanned by one or two tasks. Callers that do heavy work per row name a size
-    below which the table is dealt evenly to all cores; a larger one is never reshuffled.
-    """
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """An input table with its declared schema."""
     if isinstance(tables, Mapping):
         return tables[name]
-    path = table_path(tables, name)
-    table = spark.read.schema(schemas.TABLES[name]).parquet(path)
-    if spread_below_mb and files.is_smaller_than(spark, path, spread_below_mb * 2**20):
-        return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-    return table
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables, name))
 
 
 def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
@@ -77,6 +68,18 @@ def replace_table(
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def replace_safely(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace a table that must survive a failure: it stays as it is until all rows are written."""
+    Staging(rows.sparkSession, table_path(folder, name), "refresh").commit(
+        rows, replacing=[WHOLE_TABLE]
+    )
+
+
+def set_aside(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into a work folder, for a result that reads them more than once."""
+    return replace_table(rows, files.WorkFolder(rows.sparkSession, purpose).path, purpose)
+
+
 def replace_counting(rows: DataFrame, folder: str, name: str) -> tuple[DataFrame, int]:
     """Like :func:`replace_table`, and also return the number of rows, counted while writing."""
     written = Observation()
@@ -90,12 +93,6 @@ def replace_by_day(rows: DataFrame, folder: str, name: str, time: str) -> DataFr
     return replace_table(dated, folder, name, partition_by=["day"]).drop("day")
 
 
-def replace_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
-    """Replace the partitions that ``rows`` has rows for and leave the table's others alone."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(table_path(folder, name))
-
-
 def insert_new(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table lacks, creating it if need be; stored rows win.
 
@@ -109,41 +106,18 @@ def insert_new(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> D
 
 
 def upsert(
-    changes: DataFrame,
-    folder: str,
-    name: str,
-    key: Sequence[str],
-    partition_by: str,
-    *,
-    version: str | None = None,
+    changes: DataFrame, folder: str, name: str, key: Sequence[str], partition_by: str
 ) -> None:
     """Insert or replace rows by key, rewriting only the partitions that the changes fall in.
 
-    With ``version``, the row with the greater value in that column wins, stored or not. The
-    partition must follow from the key, and ``changes`` must hold each key once; it is read more
-    than once, so pass a stored or cached frame. Swapping partitions is not atomic, so the merged
-    partitions are staged first, and the next call finishes a swap that was cut short.
+    The partition, a date or a number, must follow from the key, and ``changes`` must hold each key
+    once; it is read more than once, so pass a stored or cached frame.
     """
-    spark, schema, path = changes.sparkSession, changes.schema, table_path(folder, name)
-    staging, progress = f"{folder}/_staging", f"{folder}/_staging/{name}.json"
-
-    def publish() -> None:
-        staged = read_parquet(spark, table_path(staging, name), schema)
-        replace_partitions(staged, folder, name, partition_by)
-        files.write_json(spark, progress, {"swapping": False})
-
-    if files.exists(spark, progress) and files.read_json(spark, progress)["swapping"]:
-        publish()
-    if not files.exists(spark, path):
-        replace_table(changes, folder, name, partition_by=[partition_by])
-        return
+    spark, path = changes.sparkSession, table_path(folder, name)
+    staging = Staging(spark, path, "upsert")
+    staging.finish()
+    files.make_folder(spark, path)
     touched = changes.agg(F.collect_set(partition_by)).first()[0]
-    stored = read_parquet(spark, path, schema).where(F.col(partition_by).isin(touched))
-    if version:
-        rivals = changes.union(stored).groupBy(*key)
-        merged = rivals.agg(F.max_by(F.struct(schema.names), version).alias("row")).select("row.*")
-    else:
-        merged = changes.unionByName(stored.join(changes, list(key), "left_anti"))
-    replace_table(merged, staging, name, partition_by=[partition_by])
-    files.write_json(spark, progress, {"swapping": True})
-    publish()
+    stored = read_parquet(spark, path, changes.schema).where(F.col(partition_by).isin(touched))
+    merged = changes.unionByName(stored.join(changes, list(key), "left_anti"))
+    staging.commit(merged, [partition_by], replacing=[f"{partition_by}={part}" for part in touched])

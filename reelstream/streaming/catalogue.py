@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstream import schemas
-from reelstream.frames import cached, not_stored
+from reelstream.frames import cached, empty_frame, narrowed_to, not_stored
 from reelstream.operators.records import check_records, rejected_records, typed_rows
 from reelstream.plans.catalogue import layouts
 from reelstream.sources import files
-from reelstream.sources.tables import Tables, read_table, replace_partitions, table_path
+from reelstream.sources.tables import Tables, read_table, replace_table
+from reelstream.streaming.sinks import newest_per
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
 
-# The partition of the target that holds the rows stored before the stream began.
-_SEED_BATCH = -1
-
 
 def load_credits(
     spark: SparkSession,
@@ -25,33 +23,27 @@ def load_credits(
 ) -> DataFrame:
     """Insert landing credits records whose id is new into a copy of the stored credits.
 
-    Returns the target table, in which ``record_no`` is null for the rows stored before. Each
-    batch has a partition of its own, in the target and in the quarantine, and is only compared
-    with earlier ones, so a replayed batch rewrites exactly what it wrote before.
+    Returns the target table, in which ``record_no`` is null for the rows stored before.
     """
-    layout = layouts.CREDITS
-    columns = StructType(list(layout.schema)).add("record_no", "long")
-    partitioned = StructType(list(columns)).add("batch", "long")
-    stream = Stream(spark, schemas.RECORDS, source, output, options)
-
-    seed = f"{table_path(output, layout.table)}/batch={_SEED_BATCH}"
-    if not files.is_complete(spark, seed):
+    layout, stream = layouts.CREDITS, Stream(spark, output, options)
+    if not files.exists(spark, seeded := f"{output}/_state/seeded"):
         stored = read_table(spark, tables, layout.table)
-        stored.withColumn("record_no", F.lit(None).cast("long")).write.parquet(seed, "overwrite")
-
-    def insert(records: DataFrame, batch_id: int) -> None:
-        def write(rows: DataFrame, folder: str) -> None:
-            numbered = rows.withColumn("batch", F.lit(batch_id))
-            replace_partitions(numbered, folder, layout.table, "batch")
+        unnumbered = stored.withColumn("record_no", F.lit(None).cast("long"))
+        replace_table(unnumbered, output, layout.table)
+        files.touch(spark, seeded)
+    columns = StructType(list(layout.schema)).add("record_no", "long")
+    target = stream.sink(layout.table, columns)
+    rejects = rejected_records(check_records(empty_frame(spark, schemas.RECORDS), layout), layout)
+    quarantine = stream.sink(f"quarantine/{layout.table}", rejects.schema)
 
-        known = stream.read_back(layout.table, partitioned).where(F.col("batch") < batch_id)
+    def insert(records: DataFrame, number: int) -> None:
         with cached(check_records(records, layout)) as checked:
-            write(rejected_records(checked, layout), f"{output}/quarantine")
+            quarantine.append(number, rejected_records(checked, layout))
             rows = typed_rows(checked, layout).select(columns.names)
-            write(not_stored(rows, known, ["id"]), output)
+            target.append(number, not_stored(rows, target.read(), ["id"]))
 
-    stream.for_each_batch(stream.arrivals(), layout.table, insert)
-    return stream.read_back(layout.table, columns)
+    stream.for_each_batch(stream.arrivals(source, schemas.RECORDS), insert)
+    return target.read()
 
 
 def movie_rating_totals(
@@ -64,11 +56,11 @@ def movie_rating_totals(
     """Maintain each catalogue movie's rating count, mean and newest rating time.
 
     The totals are Spark's checkpointed state, one entry per movie, so a batch is never counted
-    twice. Only the totals that changed are joined to the catalogue and upserted.
+    twice. A batch adds a row for each total that changed; a movie's greatest count is its current.
     """
-    stream = Stream(spark, schemas.RATINGS, source, output, options)
+    stream = Stream(spark, output, options)
     totals = (
-        stream.arrivals()
+        stream.arrivals(source, schemas.RATINGS)
         .dropna(subset=["movieid", "rating"])
         .groupBy(F.col("movieid").alias("id"))
         .agg(
@@ -78,12 +70,16 @@ def movie_rating_totals(
         )
     )
 
-    def with_titles(changed: DataFrame) -> DataFrame:
-        titles = read_table(spark, tables, "movies_metadata").select("id", "title")
-        return titles.join(changed, "id")
+    def titles() -> DataFrame:
+        return read_table(spark, tables, "movies_metadata").select("id", "title")
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        stream.upsert_batch(with_titles(changed), "rating_totals", ["id"])
+    def upsert(batch: DataFrame, number: int) -> None:
+        # State is committed only by reading a partition to its end, which a join may skip but
+        # measuring the keys does not.
+        with cached(batch) as changed:
+            table.append(number, narrowed_to(titles(), changed.select("id")).join(changed, "id"))
 
-    stream.for_each_result(totals, "rating_totals", upsert, mode="update")
-    return stream.read_back("rating_totals", with_titles(totals).schema)
+    columns = titles().join(totals, "id").schema
+    table = stream.sink("rating_totals", columns, current=newest_per(["id"], "rating_count"))
+    stream.for_each_batch(totals, upsert, mode="update")
+    return table.read()

@@ -1,27 +1,26 @@
 """Turning market polls into gauge samples as they land."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
-from io import BytesIO
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from reelstream import schemas
-from reelstream.frames import cached, empty_frame, not_stored
-from reelstream.functions.times import millis, utc_day
-from reelstream.plans.monitoring import gauges
+from reelstream.frames import cached, not_stored
+from reelstream.functions.times import instant, utc_day
+from reelstream.operators.carry import last_set
+from reelstream.plans.monitoring import gauges, market
 from reelstream.plans.monitoring.gauges import ALL_GAUGES, COIN, POLL
+from reelstream.streaming.sinks import Sink
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
+from reelstream.streaming.timeline import Advance, Input, Timeline
 
-Frames = Iterator[pd.DataFrame]
-
-_TABLE = "gauges"
-_POLLS_PER_OUTPUT_FRAME = 1000
+_COLUMNS = (
+    "feed string, polled_at timestamp, metric string, coin string, symbol string, value double"
+)
 
 
 def coin_gauges(
@@ -32,24 +31,17 @@ def coin_gauges(
     A poll counts once however late its copy comes. Remembering every poll would make the state
     grow for ever, so each batch looks its polls up in the days of the table that they fall in.
     """
-    stream = Stream(spark, schemas.POLLS, source, output, options)
-
-    def set_by(polls: DataFrame) -> DataFrame:
-        return gauges.one_row_per_gauge(gauges.settings(polls))
-
-    columns = set_by(empty_frame(spark, schemas.POLLS)).schema
-    partitioned = StructType(list(columns)).add("day", "date").add("batch", "long")
+    stream = Stream(spark, output, options)
+    table = _gauge_table(stream)
 
-    def append_new(arrivals: DataFrame, batch_id: int) -> None:
+    def append_new(arrivals: DataFrame, number: int) -> None:
         with cached(arrivals) as polls:
             days = polls.agg(F.collect_set(utc_day("polled_at"))).first()[0]
-            earlier = stream.read_back(_TABLE, partitioned).where(F.col("batch") < batch_id)
-            known = earlier.where(F.col("day").isin(days) & (F.col("metric") == gauges.UP))
-            new_gauges = set_by(not_stored(polls, known, POLL))
-            stream.write_batch(new_gauges, batch_id, _TABLE, "polled_at")
+            new = not_stored(polls, table.read(days).where(F.col("metric") == gauges.UP), POLL)
+            table.append(number, gauges.one_row_per_gauge(gauges.settings(new)))
 
-    stream.for_each_batch(stream.arrivals(), _TABLE, append_new)
-    return stream.read_back(_TABLE, columns)
+    stream.for_each_batch(stream.arrivals(source, schemas.POLLS), append_new)
+    return table.read()
 
 
 def market_exporter(
@@ -58,65 +50,44 @@ def market_exporter(
     output: str,
     options: StreamOptions = UNTIL_STOPPED,
     *,
-    shards: int = 4,
+    every: timedelta = timedelta(seconds=20),
+    also_as_samples: bool = False,
 ) -> DataFrame:
-    """Append, for every punctual poll, all gauges that its feed has ever set.
+    """Append, for every poll that isn't late, all gauges that its feed has ever set.
+
+    With ``also_as_samples`` they are landed in ``<output>/metric_samples.parquet`` too, which any
+    sample stream can watch and any monitoring query can read.
+    """
+    stream = Stream(spark, output, options)
+    table, landing = _gauge_table(stream), Sink(spark, output, "metric_samples", schemas.SAMPLES)
+
+    def write(advance: Advance) -> None:
+        with exported(advance, *advance.buffered) as shown:
+            table.append(advance.number, gauges.one_row_per_gauge(shown))
+            if also_as_samples:
+                samples = market.as_samples(shown).withColumn("received_at", F.col("ts"))
+                landing.append(advance.number, samples)
+
+    Timeline(stream, Input(source, schemas.POLLS, "polled_at")).for_each_advance(write, every)
+    return table.read()
+
+
+@contextmanager
+def exported(advance: Advance, polls: DataFrame) -> Iterator[DataFrame]:
+    """What exporters show after each poll that has just become final, a column per gauge.
 
-    A feed's coins are hashed into ``shards``, which must stay fixed for an output. Each shard
-    hears of every poll, and its state is its coins' last values plus the polls that an earlier
-    one could still overtake.
+    Each coin's last values are carried from one advance to the next, where they count as one more
+    update. The batch operator then splits every feed by coin and block of time.
     """
-    stream = Stream(spark, schemas.POLLS, source, output, options)
-    home = F.pmod(F.hash(*COIN), shards)
-    audience = F.when(F.col("position") == 0, F.lit(list(range(shards)))).otherwise(F.array(home))
-    entries = (
-        gauges.entries(stream.watermarked("polled_at"))
-        .select(*POLL, *COIN, "position", *ALL_GAUGES, F.explode(audience).alias("shard"))
-        .withColumns({"ms": F.unix_millis("polled_at"), "is_home": F.col("shard") == home})
-    )
-    shown = entries.groupBy("feed", "shard").applyInPandasWithState(
-        _exporter_shard(options.lateness),
-        outputStructType=entries.select("feed", "ms", *COIN, *ALL_GAUGES).schema,
-        stateStructType="released_before bigint, entries binary",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    rows = gauges.one_row_per_gauge(shown.withColumn("polled_at", F.timestamp_millis("ms")))
-    return stream.append(rows, _TABLE, "polled_at")
-
-
-def _exporter_shard(lateness: timedelta) -> Callable[[tuple, Frames, GroupState], Frames]:
-    """The state function, as closures so that workers don't need this package installed."""
-    coin, values, lateness_ms = list(COIN), list(ALL_GAUGES), millis(lateness)
-    columns = ["ms", "position", "is_home", *coin, *values]
-
-    def advance(key: tuple, arrivals: Frames, state: GroupState) -> Frames:
-        released_before, stored = state.getOption or (0, None)
-        parts = [pd.read_feather(BytesIO(stored))] if stored else []
-        for new in arrivals:
-            if len(new := new[new["ms"] >= released_before]):
-                parts.append(new[columns].drop_duplicates(["ms", "position"]))
-        if not parts:
-            return
-        entries = pd.concat(parts).sort_values(["ms", "position"], ignore_index=True)
-        newest = int(entries["ms"].max())
-        frontier = max(released_before, state.getCurrentWatermarkMs(), newest - lateness_ms)
-        ready, waiting = entries[entries["ms"] < frontier], entries[entries["ms"] >= frontier]
-
-        updates = ready[ready["is_home"]].copy()
-        updates[values] = updates.groupby(coin)[values].ffill()
-        carried = updates.drop_duplicates(coin, keep="last").assign(position=-1)
-        polls = np.unique(ready.loc[ready["position"] == 0, "ms"])
-        for start in range(0, len(polls), _POLLS_PER_OUTPUT_FRAME):
-            times = polls[start : start + _POLLS_PER_OUTPUT_FRAME]
-            known = carried[coin].iloc[np.tile(np.arange(len(carried)), len(times))]
-            probes = known.assign(feed=key[0], ms=np.repeat(times, len(carried)))
-            yield pd.merge_asof(probes, updates, on="ms", by=coin)[["feed", "ms", *coin, *values]]
-
-        kept = BytesIO()
-        pd.concat([carried, waiting], ignore_index=True).to_feather(kept)
-        state.update((frontier, kept.getvalue()))
-        if len(waiting):
-            state.setTimeoutTimestamp(int(waiting["ms"].min()) + 1)
-
-    return advance
+    polls = polls.where(advance.passed("polled_at"))
+    settings = gauges.settings(polls)
+    just_before = instant(advance.start - timedelta(milliseconds=1))
+    opening = advance.carried("last_values", settings.drop("polled_at").schema)
+    with cached(settings.unionByName(opening.withColumn("polled_at", just_before))) as updates:
+        closing = [last_set(gauge, "polled_at") for gauge in ALL_GAUGES]
+        advance.carry("last_values", updates.groupBy("feed", *COIN).agg(*closing))
+        yield market.shown_at(polls, updates)
+
+
+def _gauge_table(stream: Stream) -> Sink:
+    return stream.sink("gauges", StructType.fromDDL(_COLUMNS), by_day="polled_at")

@@ -1,37 +1,44 @@
 """Live time-series results: latest values, resampling, sliding windows, rankings and alerts.
 
 Sliding windows are not kept as one state entry per step, which for an hour of 15-second steps
-would be 240 entries touched by every sample. The state is the batch operators' pack instead, one
-per series and block of steps. The watermark releases a block once, for all series in the same
-batch, and the batch code then slides over it, so a stream and a batch run cannot disagree. A
-grid's ``block`` trades delay for state: results come out one block at a time, so use short blocks
-for live work and long ones for a backfill. Keep it fixed for an output, as it shapes the state.
+would be 240 entries touched by every sample. The batch operators run over the steps that the
+watermark has just passed instead, so a stream and a batch run cannot disagree. ``every`` trades
+delay for work: results come out once for each such period of the samples' own time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream import schemas
-from reelstream.frames import empty_frame
+from reelstream.frames import cached, empty_frame
 from reelstream.functions import reducers
-from reelstream.functions.labels import label_key, labels_text
-from reelstream.functions.times import interval_text, millis
-from reelstream.operators import panels, series
-from reelstream.operators.packing import SERIES, point
-from reelstream.operators.series import Grid, Reading
+from reelstream.functions.labels import labels_text
+from reelstream.functions.times import ceil_to
+from reelstream.operators import panels
+from reelstream.operators.packing import SERIES
+from reelstream.operators.series import (
+    WHOLE_HISTORY,
+    Grid,
+    Reading,
+    is_needed,
+    take_readings,
+    trailing_windows,
+)
 from reelstream.plans.monitoring import alerts as alerting
 from reelstream.plans.monitoring.charts import MARKET_CAP, rank_market_caps
 from reelstream.plans.monitoring.gauges import PRICE
 from reelstream.plans.monitoring.panels import HOST, MEBIBYTE
 from reelstream.plans.monitoring.timeseries import per_series, range_seconds, shown_series
+from reelstream.streaming.sinks import newest_per
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
+from reelstream.streaming.timeline import Advance, Input, Timeline
 
-LIVE = Grid(block=timedelta(minutes=1))
-LIVE_EVERY_TEN_SECONDS = Grid(step=timedelta(seconds=10), block=timedelta(minutes=1))
-LIVE_FOR_LONG_RANGES = Grid(block=timedelta(minutes=5))
+MINUTE = timedelta(minutes=1)
+EVERY_TEN_SECONDS = Grid(step=timedelta(seconds=10))
 
 _IO_PANELS = ("net_transmit_mb_s", "net_receive_mb_s", "disk_read_mb_s", "disk_write_mb_s")
 
@@ -41,20 +48,18 @@ def latest_values(
 ) -> DataFrame:
     """Maintain every series' newest sample by its own time, however late it arrives.
 
-    Keeping the newer of two samples is safe to repeat, so the table itself is all the state.
+    A batch adds one row for each of its series; in the table, a series' greatest ``ts`` counts.
     """
-    stream = Stream(spark, schemas.SAMPLES, source, output, options)
+    stream = Stream(spark, output, options)
 
     def newest_in(batch: DataFrame) -> DataFrame:
-        newest = per_series(batch, F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
-        return newest.select(*shown_series(), "ts", "value", "label_key")
+        return _newest_samples(batch).select(*shown_series(), "ts", "value", "label_key")
 
-    def keep_newest(batch: DataFrame, _: int) -> None:
-        stream.upsert_batch(newest_in(batch), "latest_values", SERIES, version="ts")
-
-    stream.for_each_batch(stream.arrivals(), "latest_values", keep_newest)
-    shown = newest_in(empty_frame(spark, schemas.SAMPLES)).drop("label_key")
-    return stream.read_back("latest_values", shown.schema)
+    columns = newest_in(empty_frame(spark, schemas.SAMPLES)).schema
+    table = stream.sink("latest_values", columns, current=newest_per(SERIES, "ts"))
+    samples = stream.arrivals(source, schemas.SAMPLES)
+    stream.for_each_batch(samples, lambda batch, number: table.append(number, newest_in(batch)))
+    return table.read().drop("label_key")
 
 
 def resample(
@@ -63,20 +68,23 @@ def resample(
     output: str,
     options: StreamOptions = UNTIL_STOPPED,
     *,
-    step: timedelta = LIVE.step,
+    step: timedelta = WHOLE_HISTORY.step,
 ) -> DataFrame:
     """Append each series' newest sample of every interval ``(t - step, t]`` that has one."""
-    stream = Stream(spark, schemas.SAMPLES, source, output, options)
-    # Spark's windows include their start, so they are shifted by the smallest unit of time.
-    interval = F.window("ts", interval_text(step), startTime="1 millisecond")
-    intervals = (
-        stream.watermarked("ts")
-        .groupBy("metric", "job", "instance", label_key(), interval)
-        .agg(F.max("ts").alias("sample_ts"), F.max_by("value", "ts").alias("value"))
-        .withColumn("t", F.timestamp_millis(F.unix_millis("window.end") - 1))
-        .select(*shown_series(), "t", "sample_ts", "value")
-    )
-    return stream.append(intervals, "resampled", "t")
+    stream = Stream(spark, output, options)
+
+    def intervals(samples: DataFrame) -> DataFrame:
+        stepped = samples.withColumn("t", F.timestamp_millis(ceil_to(F.unix_millis("ts"), step)))
+        newest = _newest_samples(stepped, "t")
+        return newest.select(*shown_series(), "t", F.col("ts").alias("sample_ts"), "value")
+
+    def write(advance: Advance) -> None:
+        table.append(advance.number, intervals(*advance.buffered).where(advance.passed("t")))
+
+    columns = intervals(empty_frame(spark, schemas.SAMPLES)).schema
+    table = stream.sink("resampled", columns, by_day="t")
+    Timeline(stream, Input(source, schemas.SAMPLES, "ts", reach=step)).for_each_advance(write, step)
+    return table.read()
 
 
 def price_window_stats(
@@ -86,15 +94,19 @@ def price_window_stats(
     options: StreamOptions = UNTIL_STOPPED,
     *,
     ranges: Sequence[timedelta] = (timedelta(minutes=5), timedelta(hours=1)),
-    grid: Grid = LIVE_FOR_LONG_RANGES,
+    grid: Grid = WHOLE_HISTORY,
+    every: timedelta = 5 * MINUTE,
 ) -> DataFrame:
     """Append every coin's sliding count, mean, minimum and maximum price over each range."""
-    stream = Stream(spark, schemas.SAMPLES, source, output, options)
     readings = [Reading(PRICE, reducers.mean, length) for length in ranges]
-    statistics = finished_windows(stream, readings, grid).select(
-        "job", "instance", labels_text(), range_seconds(), "t", *reducers.statistics()
-    )
-    return stream.append(statistics, "price_windows", "t")
+
+    def statistics(samples: DataFrame, steps: Grid) -> DataFrame:
+        return trailing_windows(samples, readings, steps).select(
+            "job", "instance", labels_text(), range_seconds(), "t", *reducers.statistics()
+        )
+
+    stream, samples = Stream(spark, output, options), samples_for(source, readings)
+    return _append_final_steps(stream, samples, "price_windows", statistics, grid, every)
 
 
 def io_rates(
@@ -103,15 +115,19 @@ def io_rates(
     output: str,
     options: StreamOptions = UNTIL_STOPPED,
     *,
-    grid: Grid = LIVE_EVERY_TEN_SECONDS,
+    grid: Grid = EVERY_TEN_SECONDS,
+    every: timedelta = EVERY_TEN_SECONDS.step,
 ) -> DataFrame:
     """Append every host's network and disk throughput over the last minute, in MiB per second."""
-    stream = Stream(spark, schemas.SAMPLES, source, output, options)
     readings = panels.readings_of([HOST[name] for name in _IO_PANELS])
-    rates = finished_windows(stream, readings, grid).select(
-        *shown_series(), "t", (reducers.rate() / MEBIBYTE).alias("mb_per_s")
-    )
-    return stream.append(rates, "io_rates", "t")
+
+    def rates(samples: DataFrame, steps: Grid) -> DataFrame:
+        return trailing_windows(samples, readings, steps).select(
+            *shown_series(), "t", (reducers.rate() / MEBIBYTE).alias("mb_per_s")
+        )
+
+    stream, samples = Stream(spark, output, options), samples_for(source, readings)
+    return _append_final_steps(stream, samples, "io_rates", rates, grid, every)
 
 
 def market_cap_ranking(
@@ -120,12 +136,17 @@ def market_cap_ranking(
     output: str,
     options: StreamOptions = UNTIL_STOPPED,
     *,
-    grid: Grid = LIVE,
+    grid: Grid = WHOLE_HISTORY,
+    every: timedelta = MINUTE,
 ) -> DataFrame:
     """Append the ranking of all coins by market cap for each finished step."""
-    stream = Stream(spark, schemas.SAMPLES, source, output, options)
-    caps = series.reduce_windows(finished_windows(stream, [MARKET_CAP], grid), [MARKET_CAP])
-    return stream.append_batches(caps, rank_market_caps, "market_cap_ranking", "t")
+
+    def caps(samples: DataFrame, steps: Grid) -> DataFrame:
+        return take_readings(samples, [MARKET_CAP], steps)
+
+    stream, samples = Stream(spark, output, options), samples_for(source, [MARKET_CAP])
+    name = "market_cap_ranking"
+    return _append_final_steps(stream, samples, name, caps, grid, every, rank_market_caps)
 
 
 def alerts(
@@ -135,34 +156,49 @@ def alerts(
     options: StreamOptions = UNTIL_STOPPED,
     *,
     limits: alerting.Limits = alerting.DEFAULT_LIMITS,
-    grid: Grid = LIVE,
+    grid: Grid = WHOLE_HISTORY,
+    every: timedelta = MINUTE,
 ) -> DataFrame:
     """Append the firing steps of all alert rules; a step is checked once, when it is final."""
-    stream = Stream(spark, schemas.SAMPLES, source, output, options)
-    rules = list(alerting.alert_rules(limits).values())
-    watched = [rule.panel for rule in rules]
-    readings = panels.readings_of(watched)
 
-    def firing(values: DataFrame) -> DataFrame:
-        return alerting.firing_steps(panels.combine(values, watched), rules)
+    def firing(samples: DataFrame, steps: Grid) -> DataFrame:
+        return alerting.all_firing_steps(samples, limits, steps)
 
-    values = series.reduce_windows(finished_windows(stream, readings, grid), readings)
-    return stream.append_batches(values, firing, "alerts", "t")
+    stream, samples = Stream(spark, output, options), samples_for(source, alerting.WATCHED)
+    return _append_final_steps(stream, samples, "alerts", firing, grid, every)
 
 
-def finished_windows(stream: Stream, readings: Sequence[Reading], grid: Grid) -> DataFrame:
-    """The streaming form of :func:`reelstream.operators.series.trailing_windows`.
+def samples_for(source: str, readings: Sequence[Reading]) -> Input:
+    """Landing samples, of which only those that feed the readings are kept, and only that long."""
+    reach = max(reading.reach for reading in readings)
+    return Input(source, schemas.SAMPLES, "ts", is_needed(readings), reach)
 
-    A sample joins every block that it reaches. Blocks end at or after the sample's own time, so
-    their end can take over its role as event time, which a column's metadata marks.
-    """
-    samples = stream.watermarked("ts", series.is_needed(readings))
-    block_end = F.timestamp_millis(F.col("block") + millis(grid.block))
-    packs = (
-        samples.withColumn("label_key", label_key())
-        .withColumn("block", series.reached_blocks(readings, grid.block))
-        .select("*", block_end.alias("block_end", metadata=samples.schema["ts"].metadata))
-        .groupBy(*SERIES, "block", "block_end")
-        .agg(F.sort_array(F.collect_set(point())).alias("points"))
-    )
-    return series.slide(packs, readings, grid)
+
+def _newest_samples(samples: DataFrame, *also_by: str) -> DataFrame:
+    newest = F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
+    return per_series(samples, *newest, also_by=also_by)
+
+
+def _append_final_steps(
+    stream: Stream,
+    samples: Input,
+    name: str,
+    compute: Callable[[DataFrame, Grid], DataFrame],
+    grid: Grid,
+    every: timedelta,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Run ``compute`` over each stretch of final steps. ``finish`` may read its result twice."""
+
+    def finished(rows: DataFrame) -> DataFrame:
+        return finish(rows) if finish else rows
+
+    def write(advance: Advance) -> None:
+        keep = cached if finish else nullcontext
+        with keep(compute(*advance.buffered, advance.steps(grid))) as rows:
+            table.append(advance.number, finished(rows))
+
+    columns = finished(compute(empty_frame(stream.spark, samples.schema), grid)).schema
+    table = stream.sink(name, columns, by_day="t")
+    Timeline(stream, samples).for_each_advance(write, every)
+    return table.read()

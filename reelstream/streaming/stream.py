@@ -1,37 +1,15 @@
-"""What all streaming jobs share: the file source, late rows, checkpoints and when to stop.
+"""What all streaming jobs share: the file source, output tables, checkpoints and when to stop."""
 
-Files are expected to land in the order of their rows' ``received_at``. A row is *late* if that
-is more than the allowed lateness after its own time; it goes to the table ``late`` instead of
-being counted. Every other row is then ahead of the watermark, so none is dropped, and results
-don't depend on where batches end.
-"""
-
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelstream.frames import cached, empty_frame
-from reelstream.functions.times import LATENESS, arrived_late, interval_text, utc_day
-from reelstream.sources import files
-from reelstream.sources.tables import read_parquet, replace_partitions, table_path, upsert
-
-logger = logging.getLogger(__name__)
-
-BatchWriter = Callable[[DataFrame, int], None]
-
-LATE = "late"
-
-# The event time of the marker that pushes the watermark past every real row.
-_END_OF_TIME = datetime(2200, 1, 1, tzinfo=UTC)
-
-_SECONDS_BETWEEN_HEALTH_CHECKS = 1
+from reelstream.functions.times import LATENESS, interval_text
+from reelstream.streaming.sinks import Sink
 
 
 class Until(StrEnum):
@@ -55,7 +33,7 @@ class StreamOptions:
         files_per_batch: The most files in one batch, which bounds the work after a pause.
         trigger: The time between batches of a job that runs until stopped.
         lateness: How long after its own time a row may arrive and still count.
-        buckets: The number of partitions of an upserted table; keep it fixed for an output.
+        compact_after: How many files batches may add to a partition before it can be compacted.
     """
 
     until: Until = Until.STOPPED
@@ -63,156 +41,48 @@ class StreamOptions:
     files_per_batch: int = 1000
     trigger: timedelta = timedelta(seconds=10)
     lateness: timedelta = LATENESS
-    buckets: int = 8
+    compact_after: int = 64
 
 
 UNTIL_STOPPED = StreamOptions()
 
 
+@dataclass(frozen=True)
 class Stream:
-    """One run of a job from a ``source`` folder to an ``output`` folder of its own.
+    """One run of a job that has an ``output`` folder of its own."""
 
-    Take the input with :meth:`arrivals`, :meth:`punctual` or :meth:`watermarked`, and hand the
-    transformed rows to one of the ``append`` or ``for_each`` methods, which runs the job.
-    """
+    spark: SparkSession
+    output: str
+    options: StreamOptions
+
+    def arrivals(self, source: str, schema: StructType) -> DataFrame:
+        """Every row that lands in a folder, however late."""
+        reader = self.spark.readStream.schema(schema).format(self.options.file_format)
+        return reader.option("maxFilesPerTrigger", self.options.files_per_batch).load(source)
 
-    def __init__(
+    def sink(
         self,
-        spark: SparkSession,
+        name: str,
         schema: StructType,
-        source: str,
-        output: str,
-        options: StreamOptions,
-    ):
-        self._spark, self._output, self._options = spark, output, options
-        reader = spark.readStream.schema(schema).format(options.file_format)
-        self._arrivals = reader.option("maxFilesPerTrigger", options.files_per_batch).load(source)
-        self._side_outputs: dict[str, DataStreamWriter] = {}
-        self._end_marker: str | None = None
-
-    def arrivals(self) -> DataFrame:
-        """Every row, however late."""
-        return self._arrivals
-
-    def punctual(self, time: str) -> DataFrame:
-        """The rows that are not late by their ``time`` column; the others are set aside."""
-        is_late = arrived_late(time, self._options.lateness) | F.lit(self._has_ended())
-        self._side_outputs[LATE] = self._by_day(self._arrivals.where(is_late), LATE, "received_at")
-        return self._arrivals.where(~is_late)
-
-    def watermarked(self, time: str, wanted: Column | None = None) -> DataFrame:
-        """The punctual rows that are ``wanted``, with a watermark that the end of input releases.
-
-        Filter here rather than afterwards: Spark would push a later filter onto the end marker.
-        """
-        self._end_marker = f"{self._output}/_checkpoints/end-of-input"
-        files.make_folder(self._spark, self._end_marker)
-        signal = self._spark.readStream.schema("id bigint").parquet(self._end_marker)
-        marker = signal.select(F.lit(_END_OF_TIME).alias(time))
-        rows = self.punctual(time) if wanted is None else self.punctual(time).where(wanted)
-        delay = self._options.lateness + timedelta(milliseconds=1)
-        return (
-            rows.unionByName(marker, allowMissingColumns=True)
-            .withWatermark(time, interval_text(delay))
-            .where(F.col(time) < _END_OF_TIME)
-        )
-
-    def append(self, rows: DataFrame, name: str, time: str) -> DataFrame:
-        """Append finished rows exactly once to a table by UTC day, and return the table."""
-        self._run(name, self._by_day(rows, name, time))
-        return self.read_back(name, rows.schema)
-
-    def append_batches(
-        self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame], name: str, time: str
-    ) -> DataFrame:
-        """Like :meth:`append`, for a last step that only works on a batch, such as ranking."""
-
-        def write(results: DataFrame, batch_id: int) -> None:
-            self.write_batch(finish(results), batch_id, name, time)
-
-        self.for_each_result(rows, name, write)
-        return self.read_back(name, finish(empty_frame(self._spark, rows.schema)).schema)
-
-    def for_each_batch(self, rows: DataFrame, name: str, write: BatchWriter) -> None:
-        """Call ``write`` for each batch; after a failure it is called again with the same one."""
-        self._run(name, rows.writeStream.foreachBatch(write))
-
-    def for_each_result(
-        self, rows: DataFrame, name: str, write: BatchWriter, mode: str = "append"
+        *,
+        by_day: str | None = None,
+        current: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Sink:
+        """A table of the output folder."""
+        how = {"by_day": by_day, "current": current, "compact_after": self.options.compact_after}
+        return Sink(self.spark, self.output, name, schema, **how)
+
+    def for_each_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Like :meth:`for_each_batch`, for rows that come from Spark's state.
-
-        State is committed only by reading a partition to its end, which a join may skip. So
-        each batch is computed in full, and once, before ``write`` sees it.
-        """
-
-        def compute_then_write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as results:
-                results.count()
-                write(results, batch_id)
-
-        self._run(name, rows.writeStream.outputMode(mode).foreachBatch(compute_then_write))
-
-    def upsert_batch(
-        self, rows: DataFrame, name: str, key: Sequence[str], version: str | None = None
-    ) -> None:
-        """Upsert a batch into a table that is partitioned by a hash of the key."""
-        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), self._options.buckets))
-        with cached(bucketed.hint("rebalance", "bucket")) as changes:
-            upsert(changes, self._output, name, key, "bucket", version=version)
-
-    def write_batch(self, rows: DataFrame, batch_id: int, name: str, time: str) -> None:
-        """Write a batch to its own partition of each UTC day, which a replay overwrites."""
-        placed = rows.withColumns({"day": utc_day(time), "batch": F.lit(batch_id)})
-        replace_partitions(placed, self._output, name, "day", "batch")
-
-    def read_back(self, name: str, schema: StructType) -> DataFrame:
-        """A table of the output folder, which is empty if no batch has written to it yet."""
-        path = table_path(self._output, name)
-        files.make_folder(self._spark, path)
-        return read_parquet(self._spark, path, schema)
-
-    def _has_ended(self) -> bool:
-        return self._end_marker is not None and files.is_complete(self._spark, self._end_marker)
-
-    def _by_day(self, rows: DataFrame, name: str, time: str) -> DataStreamWriter:
-        writer = rows.withColumn("day", utc_day(time)).writeStream.format("parquet")
-        return writer.partitionBy("day").option("path", table_path(self._output, name))
-
-    def _run(self, name: str, writer: DataStreamWriter) -> None:
-        queries: list[StreamingQuery] = []
+        """Run the job. After a failure, ``write`` gets the same batch and number again."""
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+        if self.options.until is Until.STOPPED:
+            writer = writer.trigger(processingTime=interval_text(self.options.trigger))
+        else:
+            writer = writer.trigger(availableNow=True)
+        query = writer.option("checkpointLocation", f"{self.output}/_checkpoint").start()
         try:
-            for entry in {name: writer, **self._side_outputs}.items():
-                queries.append(self._start(*entry))
-            if self._options.until is Until.END_OF_INPUT:
-                self._drain(queries)
-            elif self._options.until is Until.CAUGHT_UP:
-                for query in queries:
-                    query.awaitTermination()
-            else:
-                while not any(q.awaitTermination(_SECONDS_BETWEEN_HEALTH_CHECKS) for q in queries):
-                    continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-                _report_dropped_rows(name, query)
-
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        if self._options.until is Until.CAUGHT_UP:
-            writer = writer.trigger(availableNow=True)
-        elif self._options.until is Until.STOPPED:
-            writer = writer.trigger(processingTime=interval_text(self._options.trigger))
-        return writer.option("checkpointLocation", f"{self._output}/_checkpoints/{name}").start()
-
-    def _drain(self, queries: list[StreamingQuery]) -> None:
-        for query in queries:
-            query.processAllAvailable()
-        if self._end_marker and not self._has_ended():
-            self._spark.range(1, numPartitions=1).write.mode("append").parquet(self._end_marker)
-            queries[0].processAllAvailable()
-
-
-def _report_dropped_rows(name: str, query: StreamingQuery) -> None:
-    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        logger.warning("%s missed rows that landed out of order; a batch run recovers them", name)
+            query.stop()

@@ -1,102 +1,129 @@
-"""The host dashboard's tiles, refreshed after every batch.
+"""The host and database dashboards, refreshed after every batch.
 
-Tiles show the newest steps, which a punctual sample can still change, so they cannot wait for a
-watermark. Each batch evaluates just the steps that were not final before it. It hands the next
-batch the recent samples, each line's newest values, and the known hosts. These alternate between
-two folders, so a replayed batch finds its predecessor's intact.
+They show the newest steps, which a punctual sample can still change, so they cannot wait for the
+watermark. Each batch evaluates just the steps that were not final before it, and hands the next
+one each line's newest final value.
 """
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstream import schemas
-from reelstream.frames import empty_frame
-from reelstream.functions.times import EPOCH, from_millis, millis
-from reelstream.operators.panels import combine, newest_usable, readings_of
-from reelstream.operators.series import Grid, is_needed, take_readings
+from reelstream.functions.times import instant, millis
+from reelstream.operators.panels import Panel, combine, newest_usable, readings_of
+from reelstream.operators.series import Grid, take_readings
+from reelstream.plans.monitoring import dashboards
 from reelstream.plans.monitoring.dashboards import (
+    DATABASE_SPAN,
+    DATABASE_TILES,
     HOST_SPAN,
     HOST_TILE_PANELS,
-    finish_host_tiles,
-    hosts_in,
 )
+from reelstream.plans.monitoring.panels import MAIN_DATABASE, database_panels
 from reelstream.session import run_concurrently
 from reelstream.sources import files
-from reelstream.sources.tables import read_parquet, replace_table, table_path
+from reelstream.sources.staging import Staging
+from reelstream.sources.tables import read_parquet, replace_safely, table_path
+from reelstream.streaming.series import samples_for
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
+from reelstream.streaming.timeline import Advance, Timeline
 
-_TILES = "host_tiles"
-_READINGS = readings_of(HOST_TILE_PANELS)
-_REACH = max(reading.reach for reading in _READINGS)
+_POINTS = "panel string, job string, instance string, labels string, t timestamp, value double"
+_TILES = f"{_POINTS}, color string"
 
-_CARRIED_SCHEMAS = {
-    "samples": schemas.SAMPLES.simpleString(),
-    "newest": (
-        "panel string, job string, instance string, label_key string, t timestamp, value double"
-    ),
-    "hosts": "instance string",
-}
-
-
-class _Carried(NamedTuple):
-    """What one batch leaves for the next. ``newest`` has a line's final and provisional value."""
-
-    now: datetime
-    samples: DataFrame
-    newest: DataFrame
-    hosts: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str | None) -> "_Carried":
-        """What a batch stored in a folder, or the empty start."""
-        columns = {name: StructType.fromDDL(ddl) for name, ddl in _CARRIED_SCHEMAS.items()}
-        if folder is None:
-            return cls(EPOCH, *[empty_frame(spark, schema) for schema in columns.values()])
-        tables = [read_parquet(spark, table_path(folder, name), columns[name]) for name in columns]
-        return cls(from_millis(files.read_json(spark, f"{folder}/now.json")["ms"]), *tables)
-
-    def tiles(self) -> DataFrame:
-        """The tiles to show."""
-        return finish_host_tiles(newest_usable(self.newest), self.hosts)
+# Charts are stored as a ring of partitions that each hold so much time.
+_SLOT = timedelta(minutes=30)
 
 
 def host_tiles(
     spark: SparkSession, source: str, output: str, options: StreamOptions = UNTIL_STOPPED
 ) -> DataFrame:
-    """Maintain the table of host tiles, with the newest punctual sample as "now"."""
-    stream = Stream(spark, schemas.SAMPLES, source, output, options)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        previous, current = (f"{output}/_carried/{n % 2}" for n in (batch_id - 1, batch_id))
-        before = _Carried.load(spark, previous if batch_id else None)
-        replace_table(_advance(before, batch, current, options.lateness).tiles(), output, _TILES)
-
-    stream.for_each_batch(stream.punctual("ts"), _TILES, refresh)
-    return stream.read_back(_TILES, _Carried.load(spark, None).tiles().schema)
-
-
-def _advance(before: _Carried, batch: DataFrame, folder: str, lateness: timedelta) -> _Carried:
-    """Add a batch to what was carried, and store the outcome in a folder."""
-    spark, seen, open_from = batch.sparkSession, Observation(), before.now - lateness
-    timed = batch.observe(seen, F.zeroifnull(F.unix_millis(F.max("ts"))).alias("ms"))
-    recent = timed.where(is_needed(_READINGS)).unionByName(
-        before.samples.where(F.col("ts") > open_from - _REACH)
+    """Maintain the table of host tiles, with the newest sample that isn't late as "now"."""
+
+    def refresh(advance: Advance) -> None:
+        seen = dashboards.hosts_in(*advance.arrived)
+        known = advance.carried("hosts", seen.schema).union(seen).distinct()
+        newest, hosts = run_concurrently(
+            spark,
+            lambda: _newest_values(advance, HOST_TILE_PANELS, HOST_SPAN),
+            lambda: advance.carry("hosts", known),
+        )
+        replace_safely(dashboards.finish_host_tiles(newest, hosts), output, "host_tiles")
+
+    samples = samples_for(source, readings_of(HOST_TILE_PANELS))
+    Timeline(Stream(spark, output, options), samples).for_each_batch(refresh)
+    return _stored(spark, table_path(output, "host_tiles"), _TILES)
+
+
+def database_tiles(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    options: StreamOptions = UNTIL_STOPPED,
+    *,
+    database: str = MAIN_DATABASE,
+) -> DataFrame:
+    """Maintain the table of database tiles, and the other four panels in ``database_charts``."""
+    panels = database_panels(database)
+    tiles = [panels[name] for name in DATABASE_TILES]
+    charts = [panel for name, panel in panels.items() if name not in DATABASE_TILES]
+
+    def refresh(advance: Advance) -> None:
+        newest, _ = run_concurrently(
+            spark,
+            lambda: _newest_values(advance, tiles, DATABASE_SPAN),
+            lambda: _redraw(advance, charts, DATABASE_SPAN, table_path(output, "database_charts")),
+        )
+        replace_safely(dashboards.coloured(newest, tiles), output, "database_tiles")
+
+    samples = samples_for(source, readings_of([*tiles, *charts]))
+    Timeline(Stream(spark, output, options), samples).for_each_batch(refresh)
+    return _stored(spark, table_path(output, "database_tiles"), _TILES)
+
+
+def _open_steps(advance: Advance, panels: Sequence[Panel], span: timedelta) -> DataFrame:
+    steps = Grid(start=max(advance.start, advance.newest - span), end=advance.newest)
+    return combine(take_readings(*advance.buffered, readings_of(panels), steps), panels)
+
+
+def _still_shown(advance: Advance, points: DataFrame, span: timedelta) -> DataFrame:
+    """The earlier points that were final and haven't left the range."""
+    t = F.col("t")
+    return points.where((t >= instant(advance.newest - span)) & (t < instant(advance.start)))
+
+
+def _newest_values(advance: Advance, panels: Sequence[Panel], span: timedelta) -> DataFrame:
+    fresh = _open_steps(advance, panels, span).drop("operands")
+    points = _still_shown(advance, advance.carried("newest", fresh.schema), span).union(fresh)
+    final_and_open = newest_usable(points, F.col("t") < instant(advance.end))
+    return newest_usable(advance.carry("newest", final_and_open.select(fresh.columns)))
+
+
+def _redraw(advance: Advance, panels: Sequence[Panel], span: timedelta, path: str) -> None:
+    """Rewrite only the slots that have open steps, or steps that have left the range."""
+    spark, slot_ms, ring = advance.stream.spark, millis(_SLOT), span // _SLOT + 1
+    last = millis(advance.newest) // slot_ms
+    opened = range(max(millis(advance.start) // slot_ms, last - ring), last + 1)
+    touched = sorted({(number - back) % ring for number in opened for back in (0, ring - 1)})
+    staging = Staging(spark, path, "redraw")
+    if staging.finish() == str(advance.number):
+        return
+    stored = _stored(spark, path, f"{_POINTS}, slot bigint").where(F.col("slot").isin(touched))
+    fresh = _open_steps(advance, panels, span).select(
+        *dashboards.shown_columns(), F.pmod(F.floor(F.unix_millis("t") / slot_ms), ring)
     )
-    samples, hosts = run_concurrently(
-        spark,
-        lambda: replace_table(recent, folder, "samples"),
-        lambda: replace_table(before.hosts.union(hosts_in(batch)).distinct(), folder, "hosts"),
+    staging.commit(
+        _still_shown(advance, stored, span).union(fresh).hint("rebalance", "slot"),
+        ["slot"],
+        replacing=[f"slot={number}" for number in touched],
+        tag=str(advance.number),
     )
-    now = max(before.now, from_millis(seen.get["ms"]))
-    files.write_json(spark, f"{folder}/now.json", {"ms": millis(now)})
-
-    open_steps = Grid(start=max(open_from, now - HOST_SPAN), end=now)
-    fresh = combine(take_readings(samples, _READINGS, open_steps), HOST_TILE_PANELS)
-    final = before.newest.where((F.col("t") >= now - HOST_SPAN) & (F.col("t") < open_from))
-    newest = newest_usable(final.union(fresh.select(final.columns)), F.col("t") < now - lateness)
-    newest = replace_table(newest.select(final.columns), folder, "newest")
-    return _Carried(now, samples, newest, hosts)
+
+
+def _stored(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A table that is empty if no batch has written to it yet."""
+    files.make_folder(spark, path)
+    return read_parquet(spark, path, StructType.fromDDL(columns))
