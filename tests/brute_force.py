@@ -98,7 +98,7 @@ def load(records: Iterable[tuple[int, str]], layout: Layout) -> tuple[list[tuple
         if reasons:
             rejected.append((layout.file_name, number, record, ",".join(sorted(reasons))))
         else:
-            loaded.setdefault(row[layout.key], (*row.values(), number))
+            loaded.setdefault(row.get(layout.key, number), (*row.values(), number))
     return list(loaded.values()), rejected
 
 

@@ -123,15 +123,19 @@ def test_on_rough_rows_with_the_joins_of_large_tables(on_rough_rows, name):
         ("catalogue_integrity_audit", 8),
         ("catalogue_sql_script", 16),
         ("costar_groups", 0),
+        ("dashboard_validation", 0),
         ("delivery_to_report", 0),
         ("host_dashboard", 0),
         ("host_tiles", 0),
+        ("import_keywords", 0),
+        ("import_ratings", 0),
         ("merge_late_samples", 0),
         ("merge_new_movies", 0),
         ("rating_prediction", 0),
         ("retained_history", 0),
         ("revenue_prediction", 0),
         ("sample_store_load", 0),
+        ("store_to_dashboards", 0),
         ("time_slider_frames", 0),
     ],
 )

@@ -6,9 +6,9 @@ import pytest
 
 from reelstream import cli
 from reelstream.commands import COMMANDS
+from reelstream.operators.series import Grid
 from reelstream.plans.monitoring.alerts import Limits
 from reelstream.sources.database import Database
-from reelstream.streaming.series import LIVE
 from reelstream.streaming.stream import StreamOptions, Until
 from tests.comparing import data_folder
 
@@ -23,7 +23,9 @@ def test_options_fill_in_a_jobs_own_defaults():
     arguments = parsed(f"stream_alerts --source a --output b {choices}")
     assert arguments["options"] == StreamOptions(until=Until.CAUGHT_UP)
     assert arguments["limits"] == Limits(cpu_pct=70)
-    assert (arguments["grid"].step, arguments["grid"].block) == (timedelta(minutes=1), LIVE.block)
+    assert arguments["grid"] == Grid(step=timedelta(minutes=1))
+    grid = parsed("stream_io_rates --source a --output b --block 1h")["grid"]
+    assert (grid.step, grid.block) == (timedelta(seconds=10), timedelta(hours=1))
 
 
 def test_the_password_comes_from_the_environment(monkeypatch):

@@ -6,7 +6,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from reelstream.plans.catalogue import imports, layouts
+from reelstream.plans.catalogue import imports, layouts, script
 from reelstream.sources import csv_files
 from reelstream.sources.tables import read_table
 from tests import brute_force
@@ -17,6 +17,7 @@ IMPORTS = {
     "movies_csv": imports.import_movies,
     "credits_csv": imports.import_credits,
     "links_csv": imports.import_links,
+    "ratings_csv": imports.import_ratings,
 }
 
 DAMAGED = {
@@ -37,6 +38,18 @@ DAMAGED = {
         (4, csv_record("[7, {'name': 5}, {'name': ''}, {'name': 'x'}]", "'text'", 8)),
     ],
     "links_csv": [(1, "1,0114709,862.0"), (2, "movieid,imdbid,tmdbid"), (3, "2"), (4, "01,9,9")],
+    "keywords_csv": [
+        (2, "1,[]"),
+        (1, "01,NA"),
+        (3, "2,[{"),
+        (4, csv_record("3.0", "({'name': ' É', 'x': None}, None, {'name': 5},)")),
+        (5, "4,7"),
+        (6, "5,[],"),
+    ],
+    "ratings_csv": [
+        *enumerate(["1,2,3.5,4", "1,2,3.5,4", ",,,", " 1.2e1,0012,-1e25", "1,2,3.5f,4", "1,2,inf"]),
+        *enumerate(["1,2,3,4,", "1.5,2", f"1,2,3,{2**63 - 1}", f"1,2,3,{2**63}", "1, "], start=10),
+    ],
 }
 
 
@@ -53,7 +66,7 @@ def records_of(folder, name):
 
 @pytest.mark.parametrize("name", IMPORTS)
 def test_import_matches_a_row_by_row_load(spark, delivery, name, tmp_path):
-    layout = layouts.RECORD_TABLES[name]
+    layout = layouts.FULL_RECORD_TABLES[name]
     loaded, rejected = brute_force.load(records_of(delivery, name), layout)
     assert_rows(IMPORTS[name](spark, delivery, str(tmp_path)), [row[:-1] for row in loaded])
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/{layout.table}.parquet"), rejected)
@@ -69,20 +82,21 @@ def test_validation_lists_the_rejects_of_all_files(spark, delivery):
     assert_rows(imports.import_rejects(spark, delivery), expected)
 
 
-def test_every_nested_cell_is_described(spark, delivery):
-    def described(cell):
-        value = brute_force.read_literal(cell)
-        if value is brute_force.UNREADABLE:
-            return "unreadable", None, "", None
-        items = value if isinstance(value, list) else [value]
-        names = [item.get("name") for item in items if isinstance(item, dict)]
-        return (
-            {list: "array", dict: "object"}.get(type(value), "scalar"),
-            len(value) if isinstance(value, list) else None,
-            "|".join(name for name in names if isinstance(name, str)),
-            value,
-        )
+def described(cell):
+    value = brute_force.read_literal(cell)
+    if value is brute_force.UNREADABLE:
+        return "unreadable", None, "", None
+    items = value if isinstance(value, list) else [value]
+    names = [item.get("name") for item in items if isinstance(item, dict)]
+    return (
+        {list: "array", dict: "object"}.get(type(value), "scalar"),
+        len(value) if isinstance(value, list) else None,
+        "|".join(name for name in names if isinstance(name, str)),
+        value,
+    )
+
 
+def test_every_nested_cell_is_described(spark, delivery):
     expected = [
         (layout.file_name, number, field, *described(cell))
         for name, layout in layouts.RECORD_TABLES.items()
@@ -94,6 +108,68 @@ def test_every_nested_cell_is_described(spark, delivery):
     assert_rows([(*row, text and json.loads(text)) for *row, text in found], expected)
 
 
+def test_keywords_are_stored_as_json_and_described(spark, delivery, tmp_path):
+    records = dict(records_of(delivery, "keywords_csv"))
+    loaded, rejected = brute_force.load(records.items(), layouts.KEYWORDS)
+    expected = [
+        (movie, *(("missing", None, "", None) if cell is None else described(cell)))
+        for movie, cell, _ in loaded
+    ]
+    found = rows_of(imports.import_keywords(spark, delivery, str(tmp_path)))
+    parsed = [(movie, *rest, text and json.loads(text)) for movie, text, *rest in found]
+    assert_rows(parsed, expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/keywords.parquet"), [row[:2] for row in found])
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/keywords.parquet"), rejected)
+
+
+def test_strict_validation_fails_after_writing_the_quarantine(spark, tmp_path):
+    with pytest.raises(imports.RejectedRecordsError, match="7 records"):
+        imports.import_rejects(spark, write_tables(tmp_path, **DAMAGED), str(tmp_path), strict=True)
+    assert spark.read.parquet(f"{tmp_path}/quarantine/delivery.parquet").count() == 7
+
+
+def test_an_error_while_typing_is_raised_and_spares_the_table_and_other_files(spark, tmp_path):
+    (tmp_path / "movies_metadata.csv").write_text("id,release_date\n2,31/12/1999\n")
+    (tmp_path / "links.csv").write_text("movieid\n5\n")
+    output = write_tables(tmp_path / "catalogue", movies_metadata=[{"id": 1}])
+    with pytest.raises(Exception, match="DD/MM/YYYY"):
+        imports.import_folder(spark, str(tmp_path), output, date_formats=["DD/MM/YYYY"])
+    assert_rows(read_table(spark, output, "movies_metadata").select("id"), [(1,)])
+    assert_rows(read_table(spark, output, "links"), [(5, None, None)])
+
+
+def test_a_quote_that_stays_open_too_long_fails_the_file(spark, configure, monkeypatch, tmp_path):
+    (tmp_path / "file.csv").write_text('id,text\n1,"' + "line\n" * 400 + '"\n')
+    configure("spark.sql.files.maxPartitionBytes", 256)
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 1000)
+    with pytest.raises(Exception, match="too long"):
+        csv_files.read_records(spark, f"{tmp_path}/file.csv")
+
+
+def test_a_delivery_is_imported_and_questioned_in_one_run(spark, tmp_path):
+    source, output = tmp_path / "delivery", f"{tmp_path}/catalogue"
+    source.mkdir()
+    with pytest.raises(ValueError, match="incomplete"):
+        script.delivery_to_sql_results(spark, str(source), output)
+    for name, layout in layouts.FULL_RECORD_TABLES.items():
+        lines = [",".join(layout.fields), *(record for _, record in sorted(DAMAGED[name]))]
+        (source / layout.file_name).write_text("\n".join(lines), newline="")
+    found = rows_of(script.delivery_to_sql_results(spark, str(source), output))
+    assert_rows(
+        [row[1:] for row in found if row[0] == "table"],
+        [
+            ("movies_metadata", 3, 8, 4, 1, 1),
+            ("credits", 2, 4, 2, 0, 3),
+            ("links", 2, 4, 1, 1, 0),
+            ("keywords", 4, 6, 1, 1, 1),
+            ("ratings", 5, 11, 6, 0, 0),
+        ],
+    )
+    assert len(found) == 21 and ("result", "movie_preview", 3, None, None, None, None) in found
+    users = spark.read.parquet(f"{output}/results/most_active_users.parquet")
+    assert_rows(users.select("userid", "avg_rating_given"), [(1, 3.33), (12, -1e25), (None, None)])
+
+
 def test_a_strict_load_leaves_the_table_alone(spark, tmp_path):
     clean = write_tables(tmp_path / "clean", links_csv=[(1, "5,05,6")])
     damaged, output = write_tables(tmp_path / "damaged", **DAMAGED), str(tmp_path / "catalogue")

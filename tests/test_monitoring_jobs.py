@@ -2,15 +2,25 @@
 
 import json
 import os
+from datetime import timedelta
 
 from reelstream import schemas
 from reelstream.operators.series import Grid
 from reelstream.plain_sql import all_statements
-from reelstream.plans.monitoring import alerts, charts, dashboards, gauges, market, store
+from reelstream.plans.monitoring import (
+    alerts,
+    charts,
+    dashboards,
+    fleet,
+    gauges,
+    market,
+    overview,
+    store,
+)
 from reelstream.plans.monitoring.late_samples import MEANS, merge_late_samples
 from reelstream.plans.monitoring.timeseries import series_last_value, shown_series
 from reelstream.sources.files import WorkFolder
-from tests.building import at, frame, poll, rough_polls, rough_samples, sample, write_tables
+from tests.building import NAN, at, frame, poll, rough_polls, rough_samples, sample, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 
 STATEMENTS = all_statements()
@@ -86,8 +96,10 @@ def test_expiry_drops_whole_days_and_splits_one(spark):
         assert_rows(store.read_store(spark, work.path).select("ts"), [(at(s),) for s in times[3:]])
 
 
-def test_merging_late_samples_gives_the_means_of_all(spark, tmp_path):
+def test_merging_grown_input_gives_the_means_of_all_samples(spark, tmp_path):
     tables, output = write_tables(tmp_path, metric_samples=rough_samples()), f"{tmp_path}/store"
+    earlier = write_tables(tmp_path / "earlier", metric_samples=rough_samples()[:9000:2])
+    merge_late_samples(spark, earlier, output)
     for _ in range(2):
         corrections = merge_late_samples(spark, tables, output)
     assert_matches_sql(corrections, STATEMENTS["merge_late_samples"], tables)
@@ -128,3 +140,114 @@ def test_episodes_follow_the_limits_and_cross_midnight(spark, tmp_path):
         episodes.select("first_t", "last_t", "step_count"),
         [(at(570), at(615), 4), (at(645), at(645), 1)],
     )
+
+
+def test_a_stored_sample_that_is_sent_again_late_corrects_nothing(spark, tmp_path):
+    rows = [sample("m", 0, 10.0, delay=delay) for delay in (0, 700)]
+    rows.append(sample("m", 285, 20.0, delay=700))
+    corrections = merge_late_samples(spark, write_tables(tmp_path, metric_samples=rows))
+    inserts = [(at(second), "insert", 0, 1, 20.0) for second in range(300, 585, 15)]
+    assert_rows(
+        corrections.select("t", "action", "old_count", "sample_count", "avg_value"),
+        [(at(285), "update", 1, 2, 15.0), *inserts],
+    )
+
+
+def test_only_objects_of_valid_json_are_coins(spark, tmp_path):
+    coin = {"id": 'a"', "current_price": 5}
+    bodies = [[json.dumps(coin), str(coin), coin], '[1]],"x":[[2]', "[1],[2]", "1]]"]
+    polls = [poll(number, body) for number, body in enumerate(bodies)]
+    tables = write_tables(tmp_path, market_polls=polls, coin_watchlist=[('a"',)])
+    assert_rows(market.watched_coin_snapshots(spark, tables).select("position"), [(3,)])
+    health = market.feed_health(spark, tables).select("up", "coins_scraped")
+    assert_rows(health, [(1, 3), (0, 0), (0, 0), (0, 0)])
+
+
+def test_times_may_be_in_the_basic_form(spark, tmp_path):
+    times = ["20240301T120000Z", "20240301T1400+02", "20240301T123000,5+0030", "20240301T1200"]
+    invalid = ["20240301T120", "20241301T1200"]
+    coins = [{"id": time, "last_updated": time} for time in times + invalid]
+    found = market.coin_gauges(spark, write_tables(tmp_path, market_polls=[poll(0, coins)]))
+    assert_rows(found.select("coin", "value"), [(time, 1709294400.0) for time in times])
+
+
+def test_only_a_real_decline_gives_a_forecast(spark, tmp_path):
+    trends = {"level": [1e9, 3e9, 3e9, 1e9], "falling": [70.0, 60.0, 50.0, 40.0]}
+    rows = [
+        sample("node_filesystem_free_bytes", 15 * n, value, device=name)
+        for name, values in trends.items()
+        for n, value in enumerate(values)
+    ]
+    forecast = fleet.disk_fill_forecast(spark, write_tables(tmp_path, metric_samples=rows))
+    assert_rows(
+        forecast.select("labels", "slope_bytes_per_hour", "hours_to_full"),
+        [("device=level", 0.0, None), ("device=falling", -2400.0, 1 / 60)],
+    )
+
+
+def test_tiles_go_back_for_lines_without_a_recent_value(spark, tmp_path):
+    rows = [
+        sample("pg_settings_max_connections", 0, 100.0, target="stopped"),
+        sample("pg_settings_max_connections", -7 * 3600, 100.0, target="expired"),
+        sample("pg_database_size_bytes", 0, 2.0**31, datname="dropped"),
+        sample("pg_database_size_bytes", 3600, 2.0**30, datname="Data"),
+        sample("external_coin_market_cap_rank", 0, 3.0, symbol="a"),
+        sample("external_coin_market_cap_rank", 3600, NAN, symbol="a"),
+    ]
+    tables, shown = write_tables(tmp_path, metric_samples=rows), ["t", "value", "color"]
+    assert_rows(
+        dashboards.database_tiles(spark, tables).select("panel", "instance", *shown),
+        [
+            ("max_connections", "stopped", at(285), 100.0, "red"),
+            ("database_size_gb", "host-a", at(3600), 1.0, "green"),
+        ],
+    )
+    market_tiles = dashboards.market_tiles(spark, tables).select("panel", "symbol", *shown)
+    assert_rows(market_tiles, [("cap_rank", "a", at(285), 3.0, "green")])
+
+
+def test_validation_tells_missing_data_from_nan(spark, tmp_path):
+    rows = [sample(dashboards.HOST_METRIC, 30, 1.0), sample("node_procs_running", 0, NAN)]
+    rows += [sample("node_load1", 0, 1.0, core=name) for name in "ab"]
+    tables = write_tables(tmp_path, metric_samples=rows)
+    found = rows_of(overview.dashboard_validation(spark, tables))
+    assert len(found) == 12
+    assert_rows(
+        [row[2:] for row in found if row[3:] != ("no_data", 0, None)],
+        [("load_1m", "ok", 3, at(30)), ("running_processes", "only_nan", 0, None)],
+    )
+
+
+def test_a_dashboard_is_drawn_from_an_existing_store(spark, tmp_path):
+    rows = [sample("node_load1", 0, 2.0, job="own"), sample("node_load1", 5 * DAY, 3.0)]
+    store.insert_samples(str(tmp_path), frame(spark, schemas.SAMPLES, rows))
+    assert_rows(
+        overview.draw_dashboards(spark, str(tmp_path), names=["host"], start=at(1), end=at(15)),
+        [("host", "load_1m", "", "scraper", "host-a", "exported_job=own", at(15), 2.0)],
+    )
+
+
+def test_a_delisted_coin_goes_stale_but_stays_on_the_dashboard(spark, tmp_path):
+    polls = [poll(0, [{"id": "a", "symbol": "b", "current_price": 2}]), poll(301, [])]
+    tables = write_tables(tmp_path, market_polls=polls)
+    stale = market.stale_gauges(spark, tables)
+    assert_rows(stale, [("feed-a", gauges.PRICE, "a", "b", 2.0, at(0), 301.0)])
+    drawn = market.polls_to_market_dashboard(spark, tables, grid=Grid(start=at(600), end=at(600)))
+    panels = ["price", "avg_price_5m", "min_price_1h", "max_price_1h"]
+    assert_rows(drawn.select("panel", "symbol", "value"), [(name, "b", 2.0) for name in panels])
+
+
+def test_outages_end_periods_and_so_does_silence(spark, tmp_path):
+    scrapes = {0: 1.0, 15: 1.0, 30: 0.0, 45: 0.0, 60: 1.0, 200: 1.0, 220: 1.0, 235: 0.0}
+    rows = [sample("up", second, value) for second, value in scrapes.items()]
+    tables, target = write_tables(tmp_path, metric_samples=rows), ["job", "instance"]
+    availability = fleet.target_availability(spark, tables).drop(*target)
+    assert_rows(availability, [(8, 3, 62.5, 2, 2, at(235), "DOWN")])
+    assert_rows(
+        fleet.collection_periods(spark, tables, required=timedelta(seconds=20)).drop(*target),
+        [
+            (at(0), at(15), 2, 15.0, False),
+            (at(60), at(60), 1, None, False),
+            (at(200), at(220), 2, 20.0, True),
+        ],
+    )

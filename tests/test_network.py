@@ -54,8 +54,8 @@ def test_centrality_with_too_many_members_to_broadcast(spark):
     rows = [(group, member) for group, cast in enumerate(casts) for member in cast]
     scores = membership_centrality(
         frame(spark, "group bigint, member bigint", rows),
-        tolerance=1e-3,
+        tolerance=5e-7,
         max_broadcast_members=0,
         groups_per_shard=4,
     )
-    assert_rows(scores, brute_force.actor_influence(casts), tolerance=1e-3)
+    assert_rows(scores, brute_force.actor_influence(casts), tolerance=5e-7)

@@ -3,14 +3,20 @@
 import inspect
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from reelstream import schemas
 from reelstream.commands import COMMANDS
 from reelstream.operators.panels import evaluate
+from reelstream.operators.records import check_records, typed_rows
 from reelstream.operators.series import Grid
+from reelstream.plans.catalogue.layouts import LINKS
+from reelstream.plans.monitoring import store
 from reelstream.plans.monitoring.panels import HOST
+from reelstream.sources import csv_files
 from reelstream.sources.tables import read_table
-from tests.building import ORIGIN
+from tests.building import ORIGIN, frame, sample
 from tests.comparing import data_folder
 
 RUN_EAGERLY = {
@@ -67,4 +73,31 @@ def test_a_dashboard_scans_twice_and_only_its_metrics_and_times(spark, plan_of):
 
 
 def test_each_body_is_parsed_once(plan_of):
-    assert plan_of("coin_gauges").count("from_json(StructField(values") == 1
+    plan = plan_of("coin_gauges")
+    assert plan.count("from_json(ArrayType(ArrayType(") == plan.count("Exchange") == 1
+
+
+def test_a_time_range_prunes_the_store_from_both_ends(spark, plan_of, tmp_path):
+    rows = [sample("node_load1", 86_400 * day, 1.0) for day in range(-2, 3)]
+    store.insert_samples(str(tmp_path), frame(spark, schemas.SAMPLES, rows))
+    grid = Grid(start=ORIGIN, end=ORIGIN + timedelta(hours=1))
+    plan = plan_of(COMMANDS["instant_values"](spark, str(tmp_path), grid=grid))
+    pruning = plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert ">= 2024-02-29" in pruning and "<= 2024-03-01" in pruning
+    columns = pq.ParquetFile(next(tmp_path.glob("samples.parquet/*/*.parquet"))).schema
+    assert [column.physical_type for column in columns if column.name == "ts"] == ["INT64"]
+
+
+def test_nothing_heavy_is_computed_twice(plan_of):
+    assert plan_of("budget_vs_revenue").count("Join") == 1
+    assert "metric_samples" not in plan_of("market_cap_ranking")
+    assert "shard" in plan_of("ratings_via_links")
+
+
+def test_csv_text_is_shuffled_once_on_its_way_to_typed_rows(spark, plan_of, tmp_path):
+    (tmp_path / "links.csv").write_text("movieid,imdbid,tmdbid\n1,2,3\n")
+    records = csv_files.read_records(spark, f"{tmp_path}/links.csv")
+    assert plan_of(records).count("Exchange hashpartitioning") == 1
+    plan = plan_of(typed_rows(check_records(records, LINKS), LINKS))
+    whole_rows, _ = plan.split("SortMergeJoin")[1].split("FileScan text", 1)
+    assert whole_rows.count("Exchange hashpartitioning") == 1

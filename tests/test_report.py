@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, ParseException
 from reelstream.operators import charts
 from reelstream.plain_sql import all_statements
 from reelstream.plans.catalogue import layouts, report, script
+from reelstream.plans.catalogue.charts import time_slider_frames
 from tests import brute_force
 from tests.building import frame, write_tables
 from tests.comparing import assert_rows, data_folder, rows_of, run_sql
@@ -106,3 +107,12 @@ def test_the_median_is_the_middle_of_the_colour_scale(spark):
             ("low", 9.0, 1, 1.0, False, True),
         ],
     )
+
+
+def test_there_is_one_frame_per_year_and_a_rerun_replaces_them(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    years = set(run_sql(STATEMENTS["time_slider_frames"], folder)["release_year"].to_pylist())
+    for first_year in (1995, max(years)):
+        time_slider_frames(spark, folder, str(tmp_path), first_year=first_year)
+        frames = {path.name for path in tmp_path.glob("frames.parquet/*=*")}
+        assert frames == {f"release_year={year}" for year in years if year >= first_year}

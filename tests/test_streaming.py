@@ -7,20 +7,28 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstream import schemas
-from reelstream.operators.series import Grid
+from reelstream.functions.labels import labels_text
 from reelstream.plain_sql import all_statements
-from reelstream.plans.monitoring.timeseries import counter_rate
-from reelstream.streaming import catalogue, market, series, tiles
+from reelstream.plans.monitoring import gauges, late_samples, store
+from reelstream.streaming import catalogue, collection, market, series, tiles
 from reelstream.streaming.stream import StreamOptions, Until
-from tests.building import at, csv_record, land, rough_polls, rough_samples, sample, write_tables
+from tests.building import (
+    at,
+    csv_record,
+    land,
+    poll,
+    rough_polls,
+    rough_samples,
+    sample,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 STATEMENTS = all_statements()
-CAUGHT_UP = StreamOptions(until=Until.CAUGHT_UP, files_per_batch=1, buckets=2)
+CAUGHT_UP = StreamOptions(until=Until.CAUGHT_UP, files_per_batch=1, compact_after=1)
 TO_THE_END = replace(CAUGHT_UP, until=Until.END_OF_INPUT)
 
 
@@ -67,35 +75,45 @@ def punctual(rows, time="ts"):
     return [row for row in rows if row["received_at"] - row[time] <= timedelta(minutes=10)]
 
 
+def with_all_io_metrics(rows):
+    others = ["disk_written", "network_receive", "network_transmit"]
+    return [
+        {**row, "metric": row["metric"].replace("disk_read", name)}
+        for row in rows
+        for name in ["disk_read", *(others if "disk_read" in row["metric"] else [])]
+    ]
+
+
+def polls_with_a_price_move():
+    moved = poll(3700, [{"id": "bravo", "symbol": "bvq", "current_price": 500}])
+    return sorted([*rough_polls(), moved], key=lambda row: row["received_at"])
+
+
 def late_count(spark, tmp_path):
     return spark.read.parquet(f"{tmp_path}/output/late.parquet").count()
 
 
 @pytest.mark.parametrize(
-    ("job", "crash", "expected"),
+    ("job", "expected"),
     [
-        (series.resample, False, "resampled"),
-        (series.price_window_stats, False, "price_windows"),
-        (series.market_cap_ranking, True, "market_cap_ranking"),
-        (series.alerts, True, "firing_steps"),
-        (tiles.host_tiles, True, "host_tiles"),
+        (series.resample, "resampled"),
+        (series.price_window_stats, "price_windows"),
+        (series.io_rates, "io_rates"),
+        (series.market_cap_ranking, "market_cap_ranking"),
+        (series.alerts, "firing_steps"),
+        (tiles.host_tiles, "host_tiles"),
+        (tiles.database_tiles, "database_tiles"),
     ],
 )
-def test_sample_streams_equal_batch_over_punctual_rows(spark, tmp_path, run, job, crash, expected):
-    rows = rough_samples()
-    tables = write_tables(tmp_path, metric_samples=punctual(rows))
-    result = run(job, schemas.SAMPLES, rows, crash=crash)
+def test_each_sample_is_counted_as_in_batch_or_is_late(spark, tmp_path, run, job, expected):
+    rows = with_all_io_metrics(rough_samples())
+    # These were received in time, but their file lands after the watermark has passed them.
+    stragglers = punctual(rows)[: len(rows) // 4 : 7]
+    in_order = [row for row in rows if row["ts"] > at(1200) or row not in stragglers]
+    tables = write_tables(tmp_path, metric_samples=punctual(in_order))
+    result = run(job, schemas.SAMPLES, in_order + stragglers, crash=True)
     assert assert_matches_sql(result, STATEMENTS[expected], tables) > 0
-    assert late_count(spark, tmp_path) == len(rows) - len(punctual(rows))
-
-
-def test_io_rates_equal_batch_rates_every_ten_seconds(spark, tmp_path, run):
-    rows = [row for row in rough_samples() if row["metric"] == "node_disk_read_bytes_total"]
-    tables = write_tables(tmp_path, metric_samples=punctual(rows))
-    grid = Grid(step=timedelta(seconds=10))
-    rates = counter_rate(spark, tables, ranges=[timedelta(minutes=1)], grid=grid)
-    expected = rates.withColumn("rate", F.col("rate") / 2**20).drop("range_s")
-    assert_rows(run(series.io_rates, schemas.SAMPLES, rough_samples()), expected)
+    assert late_count(spark, tmp_path) == len(in_order + stragglers) - len(punctual(in_order))
 
 
 def test_latest_values_count_late_rows_by_their_own_time(tmp_path, run):
@@ -112,13 +130,59 @@ def test_coin_gauges_count_copies_in_later_batches_once(tmp_path, run):
     assert_matches_sql(result, STATEMENTS["gauge_settings"], tables)
 
 
-def test_the_exporter_carries_values_across_a_stop(spark, tmp_path, run):
-    rows = rough_polls()
+def test_the_exporter_carries_values_across_a_crash_and_feeds_other_streams(spark, tmp_path, run):
+    rows, straggler = polls_with_a_price_move(), poll(5, [{"id": "passed", "current_price": 1}])
     counted = punctual(rows, "polled_at")
-    result = run(market.market_exporter, schemas.POLLS, rows)
-    tables = write_tables(tmp_path, market_polls=counted)
+    job = partial(market.market_exporter, also_as_samples=True)
+    result = run(job, schemas.POLLS, [*rows, straggler], crash=True)
+    tables = write_tables(tmp_path, market_polls=counted, metric_samples=[])
     assert_matches_sql(result, STATEMENTS["exporter_gauges"], tables)
-    assert late_count(spark, tmp_path) == len(rows) - len(counted)
+    assert late_count(spark, tmp_path) == len(rows) + 1 - len(counted)
+
+    landed, at_once = f"{tmp_path}/output/metric_samples.parquet", StreamOptions(Until.END_OF_INPUT)
+    fired = series.alerts(spark, landed, f"{tmp_path}/alerts", at_once)
+    assert assert_matches_sql(fired, STATEMENTS["pooled_firing_steps"], tables) > 0
+
+
+def test_two_streams_fill_one_store_and_fire_alerts_whichever_runs_ahead(spark, tmp_path, run):
+    rival = {**sample(gauges.UP, 0, 0.5, target="feed-a"), "job": "custom_exporter"}
+    samples, polls = [rival, *rough_samples()], polls_with_a_price_move()
+    output = f"{tmp_path}/output"
+    land(tmp_path / "polls", schemas.POLLS, polls[:5])
+    land(tmp_path / "polls", schemas.POLLS, polls[5:])
+    job = partial(collection.collection_to_alerts, polls=f"{tmp_path}/polls")
+    fired = run(job, schemas.SAMPLES, samples, crash=True)
+
+    def assert_stored(expected_samples):
+        counted = {"metric_samples": expected_samples, "market_polls": punctual(polls, "polled_at")}
+        stored, tables = store.read_store(spark, output), write_tables(tmp_path, **counted)
+        shown = stored.select("metric", labels_text(), "ts", "value", "day")
+        assert_matches_sql(shown, STATEMENTS["sample_store_load"], tables)
+
+    assert_stored(punctual(samples))
+    assert_matches_sql(fired, STATEMENTS["pooled_firing_steps"], str(tmp_path))
+    assert {"scraper", "custom_exporter"} <= {row.job for row in fired.collect()}
+    late_polls = spark.read.parquet(f"{output}/late_polls.parquet")
+    assert late_polls.count() == len(polls) - len(punctual(polls, "polled_at"))
+    for _ in range(2):
+        late_samples.merge_into_store(spark, output)
+    assert_stored(samples)
+
+
+def test_database_charts_follow_the_range_as_it_moves(spark, tmp_path):
+    source, output, rows = tmp_path / "source", f"{tmp_path}/output", []
+    for minutes in ([0, 1, 29, 31, 100], [95, 380, 390], [391], [1500, 1501]):
+        new = [
+            sample("pg_stat_database_blks_read", second, second / 2, datname="Data")
+            for minute in minutes
+            for second in (60 * minute, 60 * minute + 20)
+        ]
+        land(source, schemas.SAMPLES, new)
+        tables = write_tables(tmp_path, metric_samples=(rows := rows + new))
+        assert tiles.database_tiles(spark, str(source), output, CAUGHT_UP).isEmpty()
+        charts = spark.read.parquet(f"{output}/database_charts.parquet").drop("slot")
+        in_range = f"SELECT * EXCLUDE (dashboard, symbol) FROM ({STATEMENTS['dashboard_points']})"
+        assert assert_matches_sql(charts, in_range, tables) > 0
 
 
 def test_tiles_are_withdrawn_and_expire(run):
@@ -156,7 +220,7 @@ def test_a_job_watches_its_folder_until_it_is_stopped(spark, tmp_path):
     land(source, schemas.SAMPLES, [sample("m", 0, 1.0)])
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(series.resample, spark, str(source), f"{tmp_path}/output", options)
-        while len(spark.streams.active) < 2 and not job.done():
+        while not spark.streams.active and not job.done():
             wait([job], timeout=0.1)
         try:
             land(source, schemas.SAMPLES, [sample("m", 700, 2.0)])

@@ -1,12 +1,13 @@
 """Table writes survive being cut short, and the library removes only its own files."""
 
-import shutil
+from contextlib import suppress
 
 import pytest
 
 from reelstream import frames
 from reelstream.sources import files, tables
-from tests.building import frame
+from reelstream.streaming.sinks import Sink, newest_per
+from tests.building import at, frame
 from tests.comparing import assert_rows
 
 COLUMNS = "id int, value string, part int"
@@ -30,12 +31,12 @@ def test_an_upsert_recovers_from_a_stop_in_the_middle_of_the_swap(spark, tmp_pat
         tables.upsert(frame(spark, COLUMNS, rows), str(tmp_path), "t", ["id"], "part")
 
     def stop_with_the_old_partition_gone(*_):
-        shutil.rmtree(tmp_path / "t.parquet/part=0")
+        assert spark.read.parquet(f"{tmp_path}/t.parquet").isEmpty()
         raise InterruptedError
 
     upsert((1, "old", 0), (2, "old", 0))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tables, "replace_partitions", stop_with_the_old_partition_gone)
+        patch.setattr(files, "move", stop_with_the_old_partition_gone)
         upsert((2, "new", 0))
     upsert((2, "new", 0))
     assert_rows(spark.read.parquet(f"{tmp_path}/t.parquet"), [(1, "old", 0), (2, "new", 0)])
@@ -49,6 +50,44 @@ def test_new_keys_are_broadcast_only_below_the_limit(spark, configure, monkeypat
     new.explain()
     assert ("BroadcastExchange" in capsys.readouterr().out) == bool(limit)
     assert_rows(new, [(10,), (11,)])
+    assert_rows(frames.narrowed_to(spark.range(10), spark.range(8, 12)), [(8,), (9,)])
+
+
+def test_a_small_batch_leaves_the_files_of_an_upserted_table_alone(spark, tmp_path):
+    def batch(count, version):
+        return spark.range(count).selectExpr("id", f"{version} AS version")
+
+    how = {"current": newest_per(["id"], "version"), "compact_after": 64}
+    table = Sink(spark, str(tmp_path), "t", batch(0, 0).schema, **how)
+    table.append(0, batch(5000, 0))
+    before = set(tmp_path.glob("t.parquet/*.parquet"))
+    table.append(1, batch(50, 1))
+    assert before < set(tmp_path.glob("t.parquet/*.parquet"))
+    assert spark.read.parquet(f"{tmp_path}/t.parquet").count() == 5050
+    assert_rows(table.read().groupBy("version").count(), [(0, 4950), (1, 50)])
+
+
+@pytest.mark.parametrize("failing_move", [None, 2, 4])
+def test_batches_land_once_in_few_files_despite_a_stop(spark, tmp_path, monkeypatch, failing_move):
+    move, moves = files.move, iter(range(1, 100))
+
+    def move_or_stop(*arguments):
+        if next(moves) == failing_move:
+            raise InterruptedError
+        move(*arguments)
+
+    def append(number):
+        rows = frame(spark, "n int, t timestamp", [(number, at(0))]).coalesce(1)
+        table = Sink(spark, str(tmp_path), "t", rows.schema, by_day="t", compact_after=2)
+        table.append(number, rows)
+
+    monkeypatch.setattr(files, "move", move_or_stop)
+    for number in range(8):
+        with suppress(InterruptedError):
+            append(number)
+        append(number)
+    assert len(list(tmp_path.glob("t.parquet/**/*.parquet"))) <= 4
+    assert_rows(spark.read.parquet(f"{tmp_path}/t.parquet").select("n"), [(n,) for n in range(8)])
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "/absolute", "a/../.."])
