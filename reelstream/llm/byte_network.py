@@ -49,7 +49,7 @@ class Chunks:
 
 
 class Network(NamedTuple):
-    """The weights. ``filters[i, b]`` holds each filter's response to byte ``b`` at its place ``i``."""
+    """The weights. ``filters[i, b]`` holds each filter's response to byte ``b`` at place ``i``."""
 
     filters: np.ndarray
     hidden: np.ndarray

@@ -43,7 +43,8 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
     companions = records.where(~is_response).join(_placements(records, scratch), "id", "left")
     companions = companions.withColumn("capture_id", F.coalesce("capture_id", first_named, "id"))
     companions = scratch.store("companions", companions)
-    parts = companions.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    rows_needed = F.ceil(F.count("*") / records_per_row)
+    parts = companions.groupBy("capture_id").agg(rows_needed.alias("parts"))
     crowded = broadcast_if_small(scratch.store("crowded", parts.where(F.col("parts") > 1)))
     part = F.pmod(F.xxhash64("id", "record.ordinal"), F.coalesce("parts", F.lit(1))).alias("part")
     lists = {"requests": "request", "metadata": "metadata"}

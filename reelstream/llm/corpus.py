@@ -1,12 +1,12 @@
 """What the operators share: input tables, row keys, intermediate tables and hot-key joins."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.operators.joins import counted_join
+from reelstream.session import setting
 from reelstream.sources.files import WorkFolder
 from reelstream.sources.tables import Tables, replace_table, table_path
 
@@ -18,6 +18,7 @@ _NULL_ID = 2**63 - 1
 # Lookups here are a few numbers per key, so copying them to many small shards costs little.
 _ROWS_PER_SHARD = 100_000
 
+# Without this, a finished query's shuffle files stay until the JVM next collects garbage.
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -70,7 +71,7 @@ class Scratch:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table, free the shuffle files that led to it, and return it as read back."""
         self._stored.add(name)
-        with _freeing_shuffles(rows.sparkSession):
+        with setting(rows.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
             return replace_table(rows, self._folder.path, name)
 
     def discard(self, *names: str) -> None:
@@ -82,14 +83,3 @@ class Scratch:
     def discard_all_but(self, *names: str) -> None:
         """Remove every stored table except those that the result still reads."""
         self.discard(*self._stored.difference(names))
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Without this, a finished query's shuffle files stay until the JVM next collects garbage."""
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)

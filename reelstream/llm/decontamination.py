@@ -73,7 +73,8 @@ def judge_contamination(
     closeness = F.struct(-F.col("similarity"), "item_id")
     match = F.struct("item_id", "score", "similarity", "start", "end")
     ranked = F.sort_array(F.collect_set(F.struct(closeness, match.alias("match"))))
-    found = _copies(rows, benchmark, matching).groupBy(ROW_KEY).agg(ranked["match"].alias("matches"))
+    copies = _copies(rows, benchmark, matching)
+    found = copies.groupBy(ROW_KEY).agg(ranked["match"].alias("matches"))
     return rows.join(found, ROW_KEY, "left").select(
         "row.doc_id",
         F.col("matches").isNotNull().alias("contaminated"),

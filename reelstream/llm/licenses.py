@@ -40,7 +40,7 @@ class Rule(NamedTuple):
 
 
 def parse_rules(text: str) -> list[Rule]:
-    """Read lines of label, keyword and pattern under ``[evidence]`` headings; ``#`` is a comment."""
+    """Read lines of label, keyword and pattern under ``[evidence]`` headings, skipping comments."""
     rules, evidence = [], None
     for line in filter(None, map(str.strip, text.splitlines())):
         if line.startswith("["):
@@ -160,7 +160,8 @@ def _with_suppression(detections: DataFrame) -> DataFrame:
     first, last, priority = F.col("first_word"), F.col("last_word"), F.col("priority")
     in_order = Window.partitionBy(ROW_KEY).orderBy(first, last.desc(), priority.desc(), "rule")
     from_the_end = Window.partitionBy(ROW_KEY).orderBy(last.desc())
-    earlier, later = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (in_order, from_the_end))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
     outermost = detections.withColumn("outer", last > F.nvl(F.max(last).over(earlier), F.lit(-1)))
 
     def outranked_at(level: int) -> Column:

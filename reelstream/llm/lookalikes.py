@@ -55,7 +55,9 @@ def canonical(kind: Column, mention: Column) -> Column:
     )
 
 
-def lookalike(kind: Column, value: Column, seed: Column, domain_seed: Column, attempt: Column) -> Column:
+def lookalike(
+    kind: Column, value: Column, seed: Column, domain_seed: Column, attempt: Column
+) -> Column:
     """A canonical value of the same kind, gender, script and format, drawn by a seed.
 
     Card and account numbers get valid check digits. A mail domain is drawn by a seed of its own.
@@ -79,8 +81,9 @@ def spelled_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """A canonical value with the case, grouping and country code of a mention."""
     capitalised = F.replace(F.initcap(F.translate(surrogate, "-", " ")), F.lit(" "), F.lit("-"))
     cased = F.zip_with(F.split(surrogate, ""), F.split(mention, ""), _in_case_of)
+    grouped = _grouped_like(mention, canonical(kind, mention), surrogate)
     return (
-        F.when(kind.isin(*_GROUPED_KINDS), _grouped_like(mention, canonical(kind, mention), surrogate))
+        F.when(kind.isin(*_GROUPED_KINDS), grouped)
         .when(kind == "secret", surrogate)
         .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))
         .when(kind.isin(*NAME_KINDS), capitalised)
@@ -117,7 +120,8 @@ def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
             drawn(endings.otherwise(script.endings), -2),
         )
         pool = F.when(kind == "female", script.female).when(kind == "male", script.male)
-        names = F.transform(F.array_prepend(added, -1), lambda i: drawn(pool.otherwise(script.given), i))
+        pool = pool.otherwise(script.given)
+        names = F.transform(F.array_prepend(added, -1), lambda place: drawn(pool, place))
         return F.when(kind == "family", family).otherwise(F.array_join(names, "-"))
 
     return F.lower(F.coalesce(*(F.when(value.rlike(s.letters), in_script(s)) for s in SCRIPTS)))
@@ -183,7 +187,7 @@ def _redrawn(text: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS)
             return F.substr(alphabet, 1 + _draw(seed, place, F.length(alphabet)), F.lit(1))
 
         lower = F.lower(own)
-        alphabet = F.coalesce(*(F.when(lower.rlike(fits), own_class) for fits, own_class in alphabets.items()))
+        alphabet = F.coalesce(*(F.when(lower.rlike(fits), alphabets[fits]) for fits in alphabets))
         return F.coalesce(let(alphabet, lambda found: _in_case_of(drawn(found), own)), own)
 
     return F.array_join(F.transform(F.split(text, ""), character), "")

@@ -46,7 +46,8 @@ class Merges:
                 if (left := piece[:cut]) in ids and (right := piece[cut:]) in ids:
                     entries[self.key(ids[left], ids[right])] = piece_id, rank_of[scores[piece]]
         self.pairs = pd.Index(list(entries), dtype=np.int64)
-        self.piece, self.rank = np.array([*entries.values(), (ABSENT, _NO_MERGE)], np.int32).T.copy()
+        columns = zip(*entries.values(), (ABSENT, _NO_MERGE))
+        self.piece, self.rank = (np.array(column, np.int32) for column in columns)
 
     @staticmethod
     def key(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
@@ -55,7 +56,7 @@ class Merges:
 
 
 def apply_merges(symbols: np.ndarray, salts: np.ndarray, merges: Merges, dropout: float) -> None:
-    """Merge a sequence of character ids in place. ``salts`` holds a random number for each place."""
+    """Merge a sequence of character ids in place. ``salts`` has a random number for each place."""
     joined = merges.pairs.get_indexer(Merges.key(symbols[:-1], symbols[1:]))
     bounds = np.concatenate([[0], np.flatnonzero(joined < 0) + 1, [len(symbols)]])
     joined = np.append(joined, -1)
@@ -83,7 +84,12 @@ class _Agendas:
     """Segments being merged. A symbol, and its candidate with the next, sit at its first place."""
 
     def __init__(
-        self, symbols: np.ndarray, salts: np.ndarray, joined: np.ndarray, merges: Merges, dropout: float
+        self,
+        symbols: np.ndarray,
+        salts: np.ndarray,
+        joined: np.ndarray,
+        merges: Merges,
+        dropout: float,
     ):
         self.symbols = np.append(symbols, ABSENT)
         self._salts, self._merges, self._dropout = salts, merges, dropout
@@ -138,7 +144,8 @@ class _Agendas:
 
     def _propose_one(self, left: int) -> int:
         pair = Merges.key(int(self.symbols[left]), int(self.symbols[self._next[left]]))
-        if pair not in self._merges.pairs or is_skipped(int(self._salts[left]), pair, self._dropout):
+        salt = int(self._salts[left])
+        if pair not in self._merges.pairs or is_skipped(salt, pair, self._dropout):
             return _NO_MERGE
         entry = self._merges.pairs.get_loc(pair)
         self._pieces[left] = self._merges.piece[entry]

@@ -64,7 +64,8 @@ class Vocabulary:
         ids = np.repeat(symbols.astype(np.int32), counts)
         spelled_out = points[unknown].tobytes().decode("utf-32-le").encode()
         ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled_out, np.uint8)]
-        return pa.ListArray.from_arrays(arrays.offsets_of(counts)[bounds], ids, mask=texts.is_null())
+        offsets = arrays.offsets_of(counts)[bounds]
+        return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The texts of lists of piece ids."""
@@ -103,9 +104,8 @@ def encode_documents(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability")
     doc_id = F.col("doc_id").cast("bigint")
-    texts = documents.select(
-        doc_id, F.xxhash64(F.lit(seed), doc_id).alias("key"), F.make_valid_utf8("text").alias("text")
-    )
+    key = F.xxhash64(F.lit(seed), doc_id).alias("key")
+    texts = documents.select(doc_id, key, F.make_valid_utf8("text").alias("text"))
     encode = partial(_encode, vocabulary=vocabulary, dropout=dropout)
     schema = "doc_id bigint, token_ids array<int>, n_tokens bigint, lossless boolean"
     return arrays.map_texts(texts, encode, schema)

@@ -1,4 +1,4 @@
-"""A learned quality score: train a byte-level network on labelled documents, and apply it to all."""
+"""A learned quality score: a byte-level network, trained on labelled documents, applied to all."""
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ def fit_quality_model(
     Other labels, and those without a document, are ignored; with none, every score is 0.5.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
+    quality = F.col("quality")
+    usable = labels.where(quality.isin(0, 1)).select("doc_id", quality.cast("int"))
     known = usable.distinct().join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = F.broadcast(known.orderBy(draw, "quality").limit(sample_rows))
     texts = documents.select("doc_id", "text").join(drawn, "doc_id")

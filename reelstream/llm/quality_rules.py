@@ -37,7 +37,7 @@ class Limits:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.17
+    max_char_distance: float = 0.25
     max_word_distance: float = 0.30
     min_chars_compared: int = 100
     min_words_compared: int = 50
@@ -85,10 +85,10 @@ def fit_references(
 
     A language without any words in the corpus gets no reference.
     """
-    texts = trusted.where(F.col("lang").isin(*languages)).select("lang", or_empty("text").alias("text"))
-    classes = texts.select("lang", _class_counts(F.col("text")).alias("counts")).groupBy("lang").agg(
-        F.array([F.sum(F.col("counts")[i]) for i in range(len(CHARACTER_CLASSES))]).alias("classes")
-    )
+    texts = trusted.where(F.col("lang").isin(*languages)).select("lang", "text")
+    sums = F.array([F.sum(F.col("counts")[i]) for i in range(len(CHARACTER_CLASSES))])
+    classes = texts.select("lang", computed_once(counts=_class_counts(F.col("text"))))
+    classes = classes.groupBy("lang").agg(sums.alias("classes"))
     words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     counts = words.groupBy("lang", _plain(F.col("word")).alias("word")).count()
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
@@ -155,8 +155,8 @@ def _judged(documents: DataFrame, limits: Limits, references: Mapping[str, Refer
     words_compared = F.col("has_reference") & (n_words >= limits.min_words_compared)
     char_distance = F.when(length >= limits.min_chars_compared, F.col("nearest.characters"))
     word_distance = F.when(words_compared, F.col("nearest.words"))
-    char_limit = F.sqrt(limits.max_char_distance**2 + F.try_divide(F.lit(limits.char_noise), length))
-    word_limit = F.sqrt(limits.max_word_distance**2 + F.try_divide(F.lit(limits.word_noise), n_words))
+    char_limit = _widened(limits.max_char_distance, limits.char_noise, length)
+    word_limit = _widened(limits.max_word_distance, limits.word_noise, n_words)
     too_short = n_words < limits.min_words
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     reason = (
@@ -193,10 +193,11 @@ def _nearest_reference(references: Mapping[str, Reference]) -> Column:
     ]
 
     def with_rest(bins: Column, total: Column) -> Column:
-        return let(bins, lambda bins: F.array_append(bins, F.greatest(total - _total(bins), F.lit(0))))
+        return let(bins, lambda b: F.array_append(b, F.greatest(total - _total(b), F.lit(0))))
 
     def distances(reference: Column) -> Column:
-        common = F.transform(reference["words"], lambda w: F.zeroifnull(F.try_element_at("common", w)))
+        listed = reference["words"]
+        common = F.transform(listed, lambda word: F.zeroifnull(F.try_element_at("common", word)))
         found = F.array_append(common, F.col("non_words")).cast("array<double>")
         bins = with_rest(found, F.col("n_words")), with_rest(reference["word_shares"], F.lit(1))
         return F.struct(
@@ -210,7 +211,11 @@ def _nearest_reference(references: Mapping[str, Reference]) -> Column:
     return F.array_min(ranked)["found"]
 
 
-def _class_counts(text: Column, patterns: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
+def _widened(limit: float, noise: float, length: Column) -> Column:
+    return F.sqrt(limit**2 + F.try_divide(F.lit(noise), length))
+
+
+def _class_counts(text: Column, patterns: Sequence[str] = (*CHARACTER_CLASSES.values(),)) -> Column:
     """Classes are removed in turn, so only the first pass reads the whole text."""
     if len(patterns) == 1:
         return F.array(F.length(text))
@@ -230,9 +235,11 @@ def _word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
         return (F.octet_length(word) <= longest) & F.lower(word).isin(*vocabulary)
 
     def run_lengths(found: Column) -> Column:
-        lasts = F.filter(indexes(F.size(found)), lambda i: ~found[i].eqNullSafe(F.get(found, i + 1)))
+        def is_last(i: Column) -> Column:
+            return ~found[i].eqNullSafe(F.get(found, i + 1))
+
         return let(
-            lasts,
+            F.filter(indexes(F.size(found)), is_last),
             lambda lasts: F.map_from_arrays(
                 F.transform(lasts, lambda last: found[last]),
                 F.transform(lasts, lambda last, i: last - F.nvl(F.get(lasts, i - 1), F.lit(-1))),
@@ -270,7 +277,7 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
+            return entry["words"].isin(*(F.get(ordered, i + step)["words"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -145,7 +145,8 @@ def encoded_texts(
     seed: int = 0,
 ) -> DataFrame:
     """Each document's SentencePiece ids under merge dropout, checked by decoding them."""
-    documents, vocabulary = read_input(spark, tables, "documents"), pieces.load_vocabulary(model_file)
+    documents = read_input(spark, tables, "documents")
+    vocabulary = pieces.load_vocabulary(model_file)
     return pieces.encode_documents(documents, vocabulary, dropout=dropout, seed=seed)
 
 

@@ -55,9 +55,8 @@ def replace_personal_data(
     edits = scratch.store("edits", edits)
     scratch.discard_all_but("edits")
 
-    pieces = F.zip_with(
-        between_mentions(text), F.col("edits.surrogate"), lambda kept, new: F.concat_ws("", kept, new)
-    )
+    kept, surrogates = between_mentions(text), F.col("edits.surrogate")
+    pieces = F.zip_with(kept, surrogates, lambda before, new: F.concat_ws("", before, new))
     rewritten = F.when(F.col("edits").isNull(), text).otherwise(F.array_join(pieces, ""))
     report = F.coalesce("edits", F.array())
     return with_text(rows.join(edits, ROW_KEY, "left"), rewritten, report, report_as)
@@ -72,7 +71,8 @@ def hmac_sha256(key: str, message: Column) -> Column:
         F.lit(bytes(byte ^ pad for byte in secret.ljust(_HMAC_BLOCK_BYTES, b"\0")))
         for pad in (0x36, 0x5C)
     )
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
 
 def _assign(mentions: DataFrame, key: str, scratch: Scratch) -> DataFrame:

@@ -24,6 +24,7 @@ ABUSE_TERMS = (
 )
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_RULE_LIST = "array<struct<rule: string, verdict: string, host: string, path: string>>"
 _HOST_SUFFIX_LABELS = (1, 2, 3)
 _FOLDS = 5
 
@@ -40,7 +41,12 @@ class UrlModel(NamedTuple):
 
 
 def fit_url_model(
-    labelled: DataFrame, *, sample_rows: int = 50_000, trees: int = 12, depth: int = 4, seed: int = 0
+    labelled: DataFrame,
+    *,
+    sample_rows: int = 50_000,
+    trees: int = 12,
+    depth: int = 4,
+    seed: int = 0,
 ) -> UrlModel:
     """Learn from rows with a ``url`` and whether it is ``blocked``; null labels are ignored.
 
@@ -79,7 +85,7 @@ def fit_url_model(
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], model: UrlModel, *, block_from: float = 0.5
 ) -> DataFrame:
-    """Each page's ``host``, ``path``, fitting ``rule``, ``verdict`` and the model's ``block_score``.
+    """Each page's ``host``, ``path``, fitting ``rule``, ``verdict`` and learned ``block_score``.
 
     The host follows the first ``://``, has A-Z lower-cased and ends at ``/``, ``?`` or ``#``; the
     path runs from there to ``?`` or ``#``. A null URL, or one without ``://``, has both empty and
@@ -109,7 +115,7 @@ def label_by_lists(
 ) -> DataFrame:
     """Weak labels for a crawl that nobody has reviewed, as ``url`` and ``blocked``.
 
-    A fitting rule gives its verdict. Any other URL is blocked if a word of its host is a listed term.
+    A fitting rule gives its verdict. Any other URL is blocked if a word of its host is listed.
     """
     abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(abuse_terms)))
     blocked = F.coalesce(_fitting_rule(rules)["verdict"] == BLOCK, abusive)
@@ -142,9 +148,10 @@ def _fitting_rule(rules: Mapping[str, str]) -> Column:
         for rule in sorted(rules, key=lambda rule: (len(rule), rule), reverse=True)
         for host, path in [rule.split("/", 1)]
     ]
-    known = constant(listing, "array<struct<rule:string, verdict:string, host:string, path:string>>")
+    known = constant(listing, _RULE_LIST)
     host, path = F.concat(F.lit("."), "host"), F.col("path")
-    return F.get(F.filter(known, lambda r: host.endswith(r["host"]) & path.startswith(r["path"])), 0)
+    fitting = F.filter(known, lambda r: host.endswith(r["host"]) & path.startswith(r["path"]))
+    return F.get(fitting, 0)
 
 
 def _suffixes() -> list[Column]:

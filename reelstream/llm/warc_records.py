@@ -64,10 +64,11 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    files = contents("text", "*.warc.gz", "value").union(contents("binaryFile", "*.warc", "content"))
-    return files.mapInArrow(parse, _COLUMNS).withColumns(
-        {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_sha1": F.sha1("payload")}
-    )
+    compressed = contents("text", "*.warc.gz", "value")
+    files = compressed.union(contents("binaryFile", "*.warc", "content"))
+    size, digest = F.octet_length("payload").cast("bigint"), F.sha1("payload")
+    records = files.mapInArrow(parse, _COLUMNS)
+    return records.withColumns({"payload_bytes": size, "payload_sha1": digest})
 
 
 def _records(parts: Iterator[bytes]) -> Iterator[dict]:

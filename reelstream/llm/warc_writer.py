@@ -33,7 +33,7 @@ def write_archives(
     The payload is the ``html`` in UTF-8, empty if null. Among equal payloads of at least
     ``min_revisit_bytes``, the largest ``page_id`` has the response and the others revisit it; a
     null id counts as smallest. Repeated rows give repeated records. The metadata holds the id, if
-    any. A null ``url`` is written as ``about:blank``, and white space in one is percent-encoded.
+    any. A null ``url`` is written as ``about:blank``, and spaces and controls in one as ``%20``.
 
     Every record is a gzip member of its own. The files go through Spark's commit protocol, so any
     store will do and a retried task leaves nothing behind.
@@ -45,11 +45,12 @@ def write_archives(
         "payload",
         "digest",
         F.md5(F.to_json(F.struct("page_id", "url", "digest"))).alias("capture"),
-        F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "%20").alias("uri"),
+        F.regexp_replace(F.nvl("url", F.lit("about:blank")), r"[\x00-\x20]", "%20").alias("uri"),
     )
+    last = F.max(F.struct("page_id", "capture", "uri"))
     originals = (
         captures.groupBy("digest", (F.octet_length("payload") >= min_revisit_bytes).alias("large"))
-        .agg(F.count("*").alias("count"), F.max(F.struct("page_id", "capture", "uri")).alias("last"))
+        .agg(F.count("*").alias("count"), last.alias("last"))
         .where(F.col("count") > 1)
         .select("digest", "count", F.when(F.col("large"), F.col("last")).alias("original"))
     )
@@ -60,10 +61,7 @@ def write_archives(
     records.select(_compressed(_transaction(date)).cast("string")).write.text(folder, lineSep="\0")
 
     def name_as_archive(name: str) -> None:
-        system, written = files.locate(spark, f"{folder}/{name}")
-        _, wanted = files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-        if not system.rename(written, wanted):
-            raise OSError(f"could not give {name} its extension in {folder}")
+        files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
     parts = [name for name in files.list_names(spark, folder) if name.endswith(".txt")]
     map_concurrently(spark, name_as_archive, parts)
@@ -76,7 +74,7 @@ def _transaction(date: str) -> list[Column]:
     revisits = original.isNotNull()
     response_id = _record_id(F.col("capture"), "response")
 
-    def record(kind: Column, record_id: Column, more: Mapping[str, Column], block: Column) -> Column:
+    def record(kind: Column, record_id: Column, more: dict[str, Column], block: Column) -> Column:
         headers = {
             "WARC-Type": kind,
             "WARC-Record-ID": record_id,
@@ -126,7 +124,7 @@ def _head(first_line: Column, headers: Mapping[str, Column]) -> Column:
 
 
 def _record_id(capture: Column, role: str) -> Column:
-    """A name-based UUID, so that a revisit can tell its original's id and retries write the same."""
+    """A name-based UUID, so that a revisit can tell its original's id and retries agree."""
     digits = F.md5(F.concat(capture, F.lit(role)))
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
