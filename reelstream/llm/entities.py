@@ -45,7 +45,9 @@ _ASSIGNED_SECRET = (
     r"""(?<=(?i:password|passwd|pwd|secret|token|[_-]key|apikey)["']? ?[=:] ?["']?)"""
     r"""(?:(?<=[="'])|(?=\S{0,63}\d))[^\s"',;&]{5,4096}[\p{L}\p{N}]"""
 )
-_IDENTIFIER = "|".join([_ASSIGNED_SECRET, *FORMATS.values()])
+
+# Extracted text often loses the space after a value, so only a further digit rules one out.
+_IDENTIFIER = "(?:" + "|".join([_ASSIGNED_SECRET, *FORMATS.values()]) + r")(?!\p{N})"
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 
 _KNOWN = {
@@ -82,8 +84,9 @@ def between_mentions(text: Column) -> Column:
 def _mention_pattern(names: Column) -> Column:
     spellings = F.concat(names["word"], F.transform(names["word"], lambda word: F.upper(word)))
     # In descending order, a double name comes before its first half.
-    choices = F.concat_ws("|", F.lit(_IDENTIFIER), F.sort_array(spellings, asc=False))
-    return F.concat(F.lit(f"{_BEFORE}(?:"), choices, F.lit(f"){_AFTER}"))
+    choices = F.array_join(F.sort_array(spellings, asc=False), "|")
+    or_name = F.when(F.size(names) > 0, F.concat(F.lit("|(?:"), choices, F.lit(f"){_AFTER}")))
+    return F.concat_ws("", F.lit(f"{_BEFORE}(?:{_IDENTIFIER}"), or_name, F.lit(")"))
 
 
 def _kind(mention: Column, names: Column) -> Column:
