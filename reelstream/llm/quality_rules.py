@@ -40,7 +40,7 @@ class Limits:
     max_char_distance: float = 0.25
     max_word_distance: float = 0.30
     min_chars_compared: int = 100
-    min_words_compared: int = 50
+    min_words_compared: int = 30
     char_noise: float = 16.0
     word_noise: float = 6.0
 

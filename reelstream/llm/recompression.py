@@ -34,7 +34,7 @@ def window_anchors(tokens: np.ndarray, fingerprints: Fingerprints, window: int)
 
     The choice depends on the window's content alone, so equal windows have equal anchors, and
     texts may be parsed end to end. Contexts are held to two fifths of the window, which lets many
-    neighbouring windows share an anchor. An anchor is named by its level and context.
+    neighbouring windows share an anchor. Its name takes in its level and context.
     """
     reach = max(2 * window // 5, 1)
     block = window - reach + 1
@@ -45,8 +45,9 @@ def window_anchors(tokens: np.ndarray, fingerprints: Fingerprints, window: int)
         fits = symbols.ends - symbols.starts <= reach
         if not fits.any() or level > _TOP_LEVEL:
             break
-        starts, ends = symbols.starts[fits], symbols.ends[fits]
-        anchors = fingerprints.between(starts, ends) >> _LEVEL_BITS | level << (64 - _LEVEL_BITS)
+        names, starts, ends = (column[fits] for column in symbols)
+        in_context = names ^ fingerprints.between(starts, ends)
+        anchors = in_context >> _LEVEL_BITS | level << (64 - _LEVEL_BITS)
         np.maximum.at(best, ends, anchors)
         np.maximum.at(best, starts + reach, anchors)
     return _trailing_maximum(best, block)[window:]
