@@ -27,7 +27,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet dataset with a known schema, partition columns in their declared place."""
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    return spark.read.schema(schema).parquet(path).selectExpr(*quoted)
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
