@@ -14,6 +14,7 @@ from reelstream.sources.tables import Tables, replace_table, table_path
 ROW_KEY = ["doc", "version"]
 
 _NULL_ID = 2**63 - 1
+_SAMPLE_MARGIN = 100
 
 # Lookups here are a few numbers per key, so copying them to many small shards costs little.
 _ROWS_PER_SHARD = 100_000
@@ -61,6 +62,18 @@ def look_up(
     return counted_join(rows, counts, key, how, salt_by=by, rows_per_shard=_ROWS_PER_SHARD)
 
 
+def hash_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` distinct rows with the smallest hashes, whatever the partitioning.
+
+    An estimate of their number tells how small a hash must be to stand a chance, so that only
+    about twice the sample is ever shuffled.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2.0**53
+    distinct = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    likely = rows.where(draw * distinct <= 2 * size + _SAMPLE_MARGIN)
+    return likely.distinct().orderBy(draw).limit(size)
+
+
 class Scratch:
     """Intermediate tables in a fresh part of the shared folder, which outlive any executor."""
 

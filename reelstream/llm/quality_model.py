@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstream.llm import arrays, byte_network
 from reelstream.llm.byte_network import CHUNK_BYTES, Chunks, Network
+from reelstream.llm.corpus import hash_sample
 from reelstream.sources import files
 
 
@@ -21,15 +22,14 @@ def fit_quality_model(
 ) -> Network:
     """Learn ``quality`` (0 or 1) by ``doc_id`` from the texts alone.
 
-    Training sees at most ``sample_rows`` labelled documents, drawn by a hash of their ids, and
+    Training sees at most ``sample_rows`` labelled documents, drawn by hash, and
     ``chunks_per_text`` chunks spread over each. That bounds what is gathered, by default to 16 MB.
     Other labels, and those without a document, are ignored; with none, every score is 0.5.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
     quality = F.col("quality")
     usable = labels.where(quality.isin(0, 1)).select("doc_id", quality.cast("int"))
-    known = usable.distinct().join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = F.broadcast(known.orderBy(draw, "quality").limit(sample_rows))
+    known = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
+    drawn = F.broadcast(hash_sample(known, sample_rows, seed))
     texts = documents.select("doc_id", "text").join(drawn, "doc_id")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -38,7 +38,7 @@ def fit_quality_model(
         lists = pa.ListArray.from_arrays(bounds, chunks[:].ravel())
         return batch.drop_columns("text").append_column("chunks", lists)
 
-    rows = texts.select(F.xxhash64(draw, "quality", "text").alias("draw"), "quality", "text")
+    rows = texts.select(F.xxhash64(*texts.columns).alias("draw"), "quality", "text")
     cuts = arrays.map_texts(rows, cut, "draw bigint, quality int, chunks array<smallint>")
     sample = cuts.orderBy("draw").limit(sample_rows).toArrow()
     examples = [values.reshape(-1, CHUNK_BYTES) for values in sample["chunks"].to_numpy()]

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstream.llm.corpus import Scratch
+from reelstream.llm.corpus import Scratch, hash_sample
 from reelstream.llm.text import constant, lower_ascii, or_empty
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,13 +53,12 @@ def fit_url_model(
     At most ``sample_rows`` distinct rows are drawn by hash, which also bounds the table of
     suffixes. A URL's suffix statistics leave out its own fold, so that they can't leak its label.
     """
-    usable = labelled.where(F.col("blocked").isNotNull()).select("url", "blocked").distinct()
-    draw = F.xxhash64(F.lit(seed), "url", "blocked")
+    usable = labelled.where(F.col("blocked").isNotNull()).select("url", "blocked")
     scratch = Scratch(labelled.sparkSession, "url-model")
-    sample = usable.orderBy(draw).limit(sample_rows).select(
+    sample = hash_sample(usable, sample_rows, seed).select(
         *_parts(F.col("url")),
         F.col("blocked").cast("int").alias("label"),
-        F.pmod(draw, F.lit(_FOLDS)).alias("fold"),
+        F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).alias("fold"),
     )
     sample = scratch.store("sample", sample)
     block_rate = sample.agg(F.avg("label")).first()[0] or 0.0

@@ -1,7 +1,5 @@
 """License scans. The notices here are put together for the tests."""
 
-import re
-
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
