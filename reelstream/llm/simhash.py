@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstream.functions.evaluation import computed_once
 from reelstream.llm import arrays
 from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up
 from reelstream.llm.text import indexes, let, lower_ascii, words_of
@@ -66,24 +67,28 @@ def drop_near_duplicates(
     return firsts.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 
-def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """A text's 64-bit SimHash: each bit is set if it is in over half of its shingles' XXH64.
+def with_fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Replace ``text`` by its ``fingerprint``: the bits set in over half of its shingles' XXH64.
 
     A-Z are lower-cased and repeated shingles count. A text with too few words is one shingle.
     """
 
     def hashes(words: Column) -> Column:
+        def shingle_hash(start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", F.slice(words, start + 1, shingle_words)))
+
         count = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(
-            indexes(count), lambda i: F.xxhash64(F.concat_ws(" ", F.slice(words, i + 1, shingle_words)))
-        )
+        return F.transform(indexes(count), shingle_hash)
 
     @F.arrow_udf("bigint")
     def majority_bits(lists: pa.Array) -> pa.Array:
         parts = arrays.slices(pc.list_value_length(lists), _HASHES_PER_SLICE)
         return pa.array(np.concatenate([_majority_bits(lists[part]) for part in parts]))
 
-    return majority_bits(let(words_of(lower_ascii(text)), hashes))
+    words = words_of(lower_ascii(F.col("text")))
+    # Spark can fail to plan a Python function whose argument holds a lambda, so it gets a column.
+    hashed = texts.select("*", computed_once(hashes=let(words, hashes)))
+    return hashed.withColumn("fingerprint", majority_bits("hashes")).drop("text", "hashes")
 
 
 def close_pairs(
@@ -108,14 +113,15 @@ def close_pairs(
 def _members(rows: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
     """Each row's key and fingerprint, with its component's size and ``first`` row key."""
     scratch = Scratch(rows.sparkSession, "simhash")
-    hashed = fingerprint(F.col("row.text"), shingle_words).alias("fingerprint")
-    prints = scratch.store("fingerprints", rows.select(*ROW_KEY, "row.doc_id", hashed))
+    texts = rows.select(*ROW_KEY, "row.doc_id", "row.text")
+    prints = scratch.store("fingerprints", with_fingerprints(texts, shingle_words))
     points = prints.groupBy("fingerprint").agg(
         F.count("*").alias("rows"), F.min(F.struct(*ROW_KEY, "doc_id")).alias("first")
     )
     points = scratch.store("points", points)
 
-    links = scratch.store("links", close_pairs(points, max_distance=max_distance, segments=segments))
+    links = close_pairs(points, max_distance=max_distance, segments=segments)
+    links = scratch.store("links", links)
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     placed = points.join(labels, "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
