@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstream.llm.corpus import Scratch, hash_sample
 from reelstream.llm.text import constant, lower_ascii, or_empty
+from reelstream.sources import files
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -39,6 +40,21 @@ class UrlModel(NamedTuple):
     suffixes: DataFrame
     block_rate: float
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder."""
+        self.suffixes.write.parquet(f"{folder}/suffixes.parquet")
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+        about = {"block_rate": self.block_rate, "has_trees": self.trees is not None}
+        files.write_json(self.suffixes.sparkSession, f"{folder}/model.json", about)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        """The model that :meth:`save` stored in a folder."""
+        about = files.read_json(spark, f"{folder}/model.json")
+        trees = GBTClassificationModel.load(f"{folder}/trees") if about["has_trees"] else None
+        return cls(trees, spark.read.parquet(f"{folder}/suffixes.parquet"), about["block_rate"])
+
 
 def fit_url_model(
     labelled: DataFrame,

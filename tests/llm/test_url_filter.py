@@ -46,7 +46,7 @@ def test_rules_decide_where_they_fit_and_the_trees_elsewhere(spark):
     assert {row["verdict"] for row in found if not row["rule"]} == {"allow", "block"}
 
 
-def test_trees_generalise_to_unseen_hosts(spark):
+def test_saved_trees_generalise_to_unseen_hosts(spark, tmp_path):
     rng = random.Random(1)
 
     def labelled(number):
@@ -61,7 +61,8 @@ def test_trees_generalise_to_unseen_hosts(spark):
         return (number, rng.choice(bad), True) if number % 2 else (number, good, False)
 
     rows = frame(spark, LABELLED, map(labelled, range(1000)))
-    model = url_filter.fit_url_model(rows.where("page_id < 700"), sample_rows=600)
+    url_filter.fit_url_model(rows.where("page_id < 700"), sample_rows=600).save(str(tmp_path))
+    model = url_filter.UrlModel.load(spark, str(tmp_path))
     judged = url_filter.judge_urls(rows.where("page_id >= 700"), {}, model).collect()
     assert sum((row.verdict == "block") == row.page_id % 2 for row in judged) >= 0.97 * 300
 
