@@ -59,7 +59,8 @@ def replace_personal_data(
     pieces = F.zip_with(kept, surrogates, lambda before, new: F.concat_ws("", before, new))
     rewritten = F.when(F.col("edits").isNull(), text).otherwise(F.array_join(pieces, ""))
     report = F.coalesce("edits", F.array())
-    return with_text(rows.join(edits, ROW_KEY, "left"), rewritten, report, report_as)
+    # Edits grow with the corpus, and their compressed files understate them: never broadcast.
+    return with_text(rows.join(edits.hint("merge"), ROW_KEY, "left"), rewritten, report, report_as)
 
 
 def hmac_sha256(key: str, message: Column) -> Column:
