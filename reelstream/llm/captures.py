@@ -21,9 +21,10 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
     """One row per capture: ``capture_id``, ``part``, ``response``, ``requests`` and ``metadata``.
 
     A response, revisit or resource record makes a capture, once for each time that it is repeated.
-    A request or metadata record joins the capture that is the fewest links away, the smallest id
-    in a tie. If there is none, it makes a capture with a null ``response``, named by the first id
-    that it points to or else by its own. Records of other types are left out.
+    A request or metadata record joins the response that it names, or else the nearest capture
+    that links lead to, the smallest id in a tie. If there is none, it makes a capture with a null
+    ``response``, named by the first id that it points to or else by its own. Records of other
+    types are left out.
 
     Records are nested with all the columns that they come with, so drop those that aren't needed.
     ``part`` is 0, except that a capture with more than ``records_per_row`` requests and metadata
@@ -39,10 +40,7 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
     records = scratch.store("records", records)
     is_response = F.col("kind").isin(*_RESPONSE_TYPES)
 
-    first_named = F.get("record.concurrent_to", 0)
-    companions = records.where(~is_response).join(_placements(records, scratch), "id", "left")
-    companions = companions.withColumn("capture_id", F.coalesce("capture_id", first_named, "id"))
-    companions = scratch.store("companions", companions)
+    companions = _placed_companions(records, scratch)
     rows_needed = F.ceil(F.count("*") / records_per_row)
     parts = companions.groupBy("capture_id").agg(rows_needed.alias("parts"))
     crowded = broadcast_if_small(scratch.store("crowded", parts.where(F.col("parts") > 1)))
@@ -88,17 +86,41 @@ def _in_file_order(one: Column, other: Column) -> Column:
     return (here > there).cast("int") - (here < there).cast("int")
 
 
-def _placements(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``capture_id`` of each request or metadata ``id`` that links lead from to a response."""
+def _placed_companions(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The request and metadata records with their ``capture_id``.
+
+    Nearly all of them name their response, so one join places those and only the rest are searched.
+    """
     is_response = F.col("kind").isin(*_RESPONSE_TYPES)
+    responses = records.where(is_response).select("id", F.col("id").alias("capture_id"))
+    only_named = F.when(F.size("record.concurrent_to") == 1, F.get("record.concurrent_to", 0))
+    companions = records.where(~is_response).withColumn("capture_id", F.coalesce(only_named, "id"))
+    named = companions.groupBy("capture_id").count()
+    dangling = scratch.store("dangling", named.join(responses, "capture_id", "left_anti"))
+    if dangling.isEmpty():
+        return companions
+
+    direct = companions.join(dangling, "capture_id", "left_anti")
+    others = look_up(companions, dangling, ["capture_id"], by="id").drop("capture_id", "count")
+    others = scratch.store("others", others)
+    reached = responses.union(direct.select(responses.columns))
+    placed = others.join(_nearest_captures(records, others, reached, scratch), "id", "left")
+    capture_id = F.coalesce("capture_id", F.get("record.concurrent_to", 0), "id")
+    return direct.unionByName(placed.withColumn("capture_id", capture_id))
+
+
+def _nearest_captures(
+    records: DataFrame, wanted: DataFrame, reached: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The ``capture_id`` of each wanted ``id`` that is linked, either way, to a known one."""
     named = records.select("id", F.explode("record.concurrent_to").alias("other"))
-    links = named.union(named.select("other", "id"))
-    reached = records.where(is_response).select("id", F.col("id").alias("capture_id"))
+    links = named.union(named.select("other", "id")).join(wanted, "id", "left_semi")
     placed = []
     for hop in count():
-        links = scratch.store(f"links-{hop}", links.join(reached, "id", "left_anti"))
-        if placed and (links.isEmpty() or reached.isEmpty()):
-            return reduce(DataFrame.union, placed)
+        links = scratch.store(f"links-{hop}", links)
         nearest = links.join(reached.withColumnRenamed("id", "other"), "other").groupBy("id")
         reached = scratch.store(f"hop-{hop}", nearest.agg(F.min("capture_id").alias("capture_id")))
         placed.append(reached)
+        if reached.isEmpty():
+            return reduce(DataFrame.union, placed)
+        links = links.join(reached, "id", "left_anti")

@@ -27,6 +27,7 @@ def write_archives(
     *,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    gzip_level: int = zlib.Z_DEFAULT_COMPRESSION,
 ) -> None:
     """Write each page's request, response and metadata records to a new folder of ``.warc.gz``.
 
@@ -57,8 +58,9 @@ def write_archives(
     originals = broadcast_if_small(Scratch(spark, "warc-originals").store("originals", originals))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = look_up(captures, originals, ["digest"], "left", by="capture")
+    members = _compressed(_transaction(date), gzip_level)
     # The text writer ends every value with a separator, so it supplies each one's last byte.
-    records.select(_compressed(_transaction(date)).cast("string")).write.text(folder, lineSep="\0")
+    records.select(members.cast("string")).write.text(folder, lineSep="\0")
 
     def name_as_archive(name: str) -> None:
         files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
@@ -129,7 +131,7 @@ def _record_id(capture: Column, role: str) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _compressed(records: list[Column]) -> Column:
+def _compressed(records: list[Column], level: int) -> Column:
     """The records as gzip members, less a final zero byte.
 
     A member ends with the top byte of its size. In the rare case that this isn't zero, an empty
@@ -137,7 +139,7 @@ def _compressed(records: list[Column]) -> Column:
     """
 
     def members(row: tuple[bytes, ...]) -> bytes:
-        packed = b"".join(zlib.compress(record, wbits=_GZIP_FORMAT) for record in row)
+        packed = b"".join(zlib.compress(record, level, _GZIP_FORMAT) for record in row)
         return (packed + zlib.compress(b"", wbits=_GZIP_FORMAT) if packed[-1] else packed)[:-1]
 
     @F.arrow_udf("binary")
