@@ -33,28 +33,17 @@ def replace_personal_data(
     ``report_as`` names a column to add, which lists each replacement's ``kind`` and ``surrogate``.
 
     Whoever has the key can test guesses of the originals, and query plans show its equivalent.
-    Tables of real values are removed from the shared folder before this returns.
+    Tables of real values are removed from the shared folder before this returns or fails.
     """
     if not key:
         raise ValueError("surrogates need a key")
     rows, scratch = keyed(documents), Scratch(documents.sparkSession, "surrogates")
-    text, kind, mention = F.col("row.text"), F.col("kind"), F.col("mention")
-    found = rows.select(*ROW_KEY, F.posexplode(mentions_in(text)).alias("place", "found"))
-    found = found.select(*ROW_KEY, "place", "found.*").withColumn("value", canonical(kind, mention))
-    mentions = scratch.store("mentions", found)
-
-    replacement = F.struct(kind, spelled_like(kind, mention, F.col("surrogate")).alias("surrogate"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", replacement.alias("replacement"))))
-    edits = (
-        look_up(mentions, _assign(mentions, key, scratch), _ENTITY)
-        .repartition(*ROW_KEY)
-        .distinct()
-        .groupBy(ROW_KEY)
-        .agg(in_order["replacement"].alias("edits"))
-    )
-    edits = scratch.store("edits", edits)
-    scratch.discard_all_but("edits")
+    try:
+        edits = scratch.store("edits", _edits(rows, key, scratch))
+    finally:
+        scratch.discard_all_but("edits")
 
+    text = F.col("row.text")
     kept, surrogates = between_mentions(text), F.col("edits.surrogate")
     pieces = F.zip_with(kept, surrogates, lambda before, new: F.concat_ws("", before, new))
     rewritten = F.when(F.col("edits").isNull(), text).otherwise(F.array_join(pieces, ""))
@@ -76,6 +65,24 @@ def hmac_sha256(key: str, message: Column) -> Column:
     return F.sha2(F.concat(outer, digest), 256)
 
 
+def _edits(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """For each document with mentions, its ``edits``: their kinds and surrogates, in order."""
+    text, kind, mention = F.col("row.text"), F.col("kind"), F.col("mention")
+    found = rows.select(*ROW_KEY, F.posexplode(mentions_in(text)).alias("place", "found"))
+    found = found.select(*ROW_KEY, "place", "found.*").withColumn("value", canonical(kind, mention))
+    mentions = scratch.store("mentions", found)
+
+    replacement = F.struct(kind, spelled_like(kind, mention, F.col("surrogate")).alias("surrogate"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", replacement.alias("replacement"))))
+    return (
+        look_up(mentions, _assign(mentions, key, scratch), _ENTITY)
+        .repartition(*ROW_KEY)
+        .distinct()
+        .groupBy(ROW_KEY)
+        .agg(in_order["replacement"].alias("edits"))
+    )
+
+
 def _assign(mentions: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Each entity's ``surrogate`` and its ``count`` of mentions."""
     kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
