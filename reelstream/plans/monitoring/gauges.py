@@ -126,11 +126,17 @@ def settings(polls: DataFrame, gauges: Sequence[str] = ALL_GAUGES) -> DataFrame:
     """One row per poll and coin, with a column per gauge that is null unless the poll sets it.
 
     Copies of a poll count once, and of a coin that a body lists twice the later values win.
-    Health gauges are in the row whose coin and symbol are empty. The grouping's one shuffle
-    comes before the parsing, which it thereby spreads evenly.
+    Health gauges are in the row whose coin and symbol are empty.
     """
-    parsed = entries(shuffled_for_heavy_work(polls, *POLL))
-    return parsed.groupBy(*POLL, *COIN).agg(*[last_set(g, "position") for g in gauges])
+    return entries(polls).groupBy(*POLL, *COIN).agg(*[last_set(g, "position") for g in gauges])
+
+
+def set_gauges(polls: DataFrame, gauges: Sequence[str] = ALL_GAUGES) -> DataFrame:
+    """The :func:`settings` with one row per gauge.
+
+    Nothing else reuses the grouping's shuffle here, so it comes first and spreads the parsing.
+    """
+    return one_row_per_gauge(settings(shuffled_for_heavy_work(polls, *POLL), gauges))
 
 
 def unpivot(wide: DataFrame) -> DataFrame:

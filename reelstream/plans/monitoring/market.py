@@ -45,7 +45,7 @@ def watched_coin_snapshots(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def coin_gauges(spark: SparkSession, tables: Tables) -> DataFrame:
     """The samples of the fifteen coin gauges that each poll sets; nothing is carried forward."""
-    return gauges.one_row_per_gauge(gauges.settings(read_polls(spark, tables), gauges.COIN_GAUGES))
+    return gauges.set_gauges(read_polls(spark, tables), gauges.COIN_GAUGES)
 
 
 def feed_health(spark: SparkSession, tables: Tables) -> DataFrame:

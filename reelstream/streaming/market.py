@@ -38,7 +38,7 @@ def coin_gauges(
         with cached(arrivals) as polls:
             days = polls.agg(F.collect_set(utc_day("polled_at"))).first()[0]
             new = not_stored(polls, table.read(days).where(F.col("metric") == gauges.UP), POLL)
-            table.append(number, gauges.one_row_per_gauge(gauges.settings(new)))
+            table.append(number, gauges.set_gauges(new))
 
     stream.for_each_batch(stream.arrivals(source, schemas.POLLS), append_new)
     return table.read()

@@ -12,7 +12,7 @@ from reelstream.operators.panels import evaluate
 from reelstream.operators.records import check_records, typed_rows
 from reelstream.operators.series import Grid
 from reelstream.plans.catalogue.layouts import LINKS
-from reelstream.plans.monitoring import store
+from reelstream.plans.monitoring import market, store
 from reelstream.plans.monitoring.panels import HOST
 from reelstream.sources import csv_files
 from reelstream.sources.tables import read_table
@@ -77,6 +77,12 @@ def test_each_body_is_parsed_once(plan_of):
     assert plan.count("from_json(ArrayType(ArrayType(") == plan.count("Exchange") == 1
 
 
+def test_carrying_values_forward_reuses_the_parsed_bodies(spark, configure, plan_of):
+    configure("spark.sql.adaptive.enabled", False)
+    shown = market.exporter_gauges(read_table(spark, data_folder("sf0.001"), "market_polls"))
+    assert plan_of(shown).count("from_json(ArrayType(ArrayType(") == 1
+
+
 def test_a_time_range_prunes_the_store_from_both_ends(spark, plan_of, tmp_path):
     rows = [sample("node_load1", 86_400 * day, 1.0) for day in range(-2, 3)]
     store.insert_samples(str(tmp_path), frame(spark, schemas.SAMPLES, rows))
