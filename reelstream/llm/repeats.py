@@ -45,7 +45,7 @@ def remove_repeats(
     rows = keyed(documents)
     repeats = _repeated_spans(rows.select(*ROW_KEY, "row.text"), window)
     covered = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    cuts = repeats.groupBy(*ROW_KEY).agg(F.collect_list(covered).alias("cuts"))
+    cuts = repeats.groupBy(*ROW_KEY).agg(F.collect_set(covered).alias("cuts"))
     cut = rows.join(cuts, ROW_KEY, "left").withColumn("cut", _cut(F.col("row.text"), F.col("cuts")))
     return with_text(cut, F.col("cut.text"), F.col("cut").dropFields("text"), report_as)
 
