@@ -1,8 +1,8 @@
 """Reading the records of WARC archives (ISO 28500).
 
 Spark streams each file and cuts it at blank lines, and a task puts the parts back together by
-their records' stated lengths. So a payload may hold anything, even another archive, and a
-compressed file of any size needs only the memory of its largest record.
+their records' stated lengths. So a payload may hold anything, even another archive, and a file of
+any size needs only the memory of its largest record.
 """
 
 import re
@@ -30,6 +30,7 @@ _HEADER_COLUMNS = {
     "date": "warc-date",
     "refers_to": "warc-refers-to",
 }
+_PASSTHROUGH_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 2**22
@@ -42,21 +43,15 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Besides its main headers, a record has its raw ``warc_head``, any ``http_head``, the ``fields``
     of a metadata block, and the ``payload`` with its ``payload_bytes`` and ``payload_sha1``.
     Damage doesn't stop the read: a record of the wrong length, or a stretch that is no record,
-    gives a row with a ``problem``. Uncompressed files are read whole.
+    gives a row with a ``problem``.
     """
     schema = to_arrow_schema(StructType.fromDDL(_COLUMNS))
 
-    def contents(kind: str, pattern: str, column: str) -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
-        found = spark.read.load(folder, kind, lineSep=BLANK_LINE.decode(), **options)
-        return found.select("_metadata.file_path", F.col(column).cast("binary").alias("content"))
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         held, size = [], 0
         for archive, group in groupby(rows, itemgetter(0)):
-            parts = (part for _, content in group for part in content.split(BLANK_LINE))
-            for ordinal, record in enumerate(_records(parts)):
+            for ordinal, record in enumerate(_records(part for _, part in group)):
                 held.append(record | {"archive": archive, "ordinal": ordinal})
                 size += len(record["payload"]) + _RECORD_OVERHEAD_BYTES
                 if size >= _BATCH_BYTES:
@@ -64,13 +59,29 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    compressed = contents("text", "*.warc.gz", "value")
-    files = compressed.union(contents("binaryFile", "*.warc", "content"))
     size, digest = F.octet_length("payload").cast("bigint"), F.sha1("payload")
-    records = files.mapInArrow(parse, _COLUMNS)
+    records = _parts(spark, folder).mapInArrow(parse, _COLUMNS)
     return records.withColumns({"payload_bytes": size, "payload_sha1": digest})
 
 
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archive's path with every stretch between its blank lines, in order.
+
+    Only lengths tell where records begin, so a file must be read from its start. Spark doesn't
+    split a gzip file; plain ones are kept in one piece by a codec that passes their bytes through.
+    """
+    options = {
+        "pathGlobFilter": "*.{warc,warc.gz}",
+        "recursiveFileLookup": True,
+        "lineSep": BLANK_LINE.decode(),
+        "io.compression.codecs": _PASSTHROUGH_CODEC,
+        # Shaded and plain builds of Hadoop have different names for this setting.
+        getattr(spark._jvm, _PASSTHROUGH_CODEC).OPT_EXTENSION: ".warc",
+    }
+    parts = spark.read.options(**options).text(folder)
+    return parts.select("_metadata.file_path", F.col("value").cast("binary"))
+
+
 def _records(parts: Iterator[bytes]) -> Iterator[dict]:
     """The records of one file, given as the parts between its blank lines."""
     in_step = True

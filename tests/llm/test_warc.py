@@ -75,6 +75,18 @@ def test_links_are_followed_both_ways_across_files_and_crowds_are_split(spark, t
     assert [row.part for row in hub if row.response] == [0]
 
 
+def test_a_plain_archive_is_streamed_and_never_split(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    configure("spark.sql.sources.binaryFile.maxLength", 2000)
+    blocks = [record("resource", "inner", block=bytes(range(256))) * (n % 9) for n in range(60)]
+    content = [record("resource", f"r{n}", block=block) for n, block in enumerate(blocks)]
+    (tmp_path / "large.warc").write_bytes(b"".join(content))
+    assert_rows(
+        read_records(spark, str(tmp_path)).select("ordinal", "record_id", "payload", "problem"),
+        [(n, f"r{n}", block, None) for n, block in enumerate(blocks)],
+    )
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     content = [b"noise\r\n\r\nmore\r\n\r\n", record("resource", "short", block=b"abcdef", length=2)]
     content += [record("resource", "good", block=b"x"), record("resource", "cut", length=99)]
