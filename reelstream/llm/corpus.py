@@ -39,6 +39,16 @@ def keyed(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join :func:`keyed` rows to a stored table that has each ``ROW_KEY`` at most once.
+
+    Repeats of a row have nothing to be salted by. Adaptive execution splits them instead, which it
+    can because a stored table comes straight from a shuffle. Findings are never broadcast: they
+    grow with the corpus, and their compressed files understate them.
+    """
+    return rows.join(findings.hint("merge"), ROW_KEY, how)
+
+
 def with_text(rows: DataFrame, text: Column, report: Column, report_as: str | None) -> DataFrame:
     """Unpack :func:`keyed` rows with a new text, and with a report column if it is given a name.
 

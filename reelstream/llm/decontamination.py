@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from reelstream.frames import broadcast_if_small
 from reelstream.llm import arrays
 from reelstream.llm.alignment import MATCH, Tokenizer, align_near
-from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up
+from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up, with_findings
 
 _MAX_FILTER_SLOTS = 2**22
 _GRAMS = "gram bigint, position int"
@@ -75,7 +75,8 @@ def judge_contamination(
     ranked = F.sort_array(F.collect_set(F.struct(closeness, match.alias("match"))))
     copies = _copies(rows, benchmark, matching)
     found = copies.groupBy(ROW_KEY).agg(ranked["match"].alias("matches"))
-    return rows.join(found, ROW_KEY, "left").select(
+    found = Scratch(rows.sparkSession, "contamination").store("matches", found)
+    return with_findings(rows, found).select(
         "row.doc_id",
         F.col("matches").isNotNull().alias("contaminated"),
         F.coalesce("matches", F.array()).alias("matches"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.llm import arrays
-from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up, with_text
+from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up, with_findings, with_text
 from reelstream.llm.recompression import window_anchors
 
 WINDOW = 50
@@ -42,17 +42,17 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    rows = keyed(documents)
-    repeats = _repeated_spans(rows.select(*ROW_KEY, "row.text"), window)
+    rows, scratch = keyed(documents), Scratch(documents.sparkSession, "repeats")
+    repeats = _repeated_spans(rows.select(*ROW_KEY, "row.text"), window, scratch)
     covered = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    cuts = repeats.groupBy(*ROW_KEY).agg(F.collect_set(covered).alias("cuts"))
-    cut = rows.join(cuts, ROW_KEY, "left").withColumn("cut", _cut(F.col("row.text"), F.col("cuts")))
+    cuts = scratch.store("cuts", repeats.groupBy(ROW_KEY).agg(F.collect_set(covered).alias("cuts")))
+    scratch.discard_all_but("cuts")
+    cut = with_findings(rows, cuts).withColumn("cut", _cut(F.col("row.text"), F.col("cuts")))
     return with_text(cut, F.col("cut.text"), F.col("cut").dropFields("text"), report_as)
 
 
-def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Stretches of windows that an earlier document has too; together they are all such windows."""
-    scratch = Scratch(texts.sparkSession, "repeats")
     spans = scratch.store("spans", arrays.map_texts(texts, partial(_spans, window=window), _SPANS))
     anchors = spans.groupBy("anchor").agg(
         F.count("*").alias("count"),
@@ -68,12 +68,11 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     unsettled = judged.where(F.col("varied") & ~F.col("repeated")).groupBy(*ROW_KEY)
     wanted = unsettled.agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("spans"))
-    split = arrays.map_texts(texts.join(wanted, ROW_KEY), partial(_windows, window=window), _SPANS)
+    asked = with_findings(texts, scratch.store("wanted", wanted), "inner")
+    split = arrays.map_texts(asked, partial(_windows, window=window), _SPANS)
     singles = _mark_repeats(scratch.store("windows", split), scratch)
     place = [*ROW_KEY, "start", "windows"]
-    edges = scratch.store("edges", singles.where("repeated").select(place))
-    scratch.discard("windows", "firsts")
-    return judged.where("repeated").select(place).union(edges)
+    return judged.where("repeated").select(place).union(singles.where("repeated").select(place))
 
 
 def _mark_repeats(spans: DataFrame, scratch: Scratch) -> DataFrame:

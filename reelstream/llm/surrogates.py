@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.functions.evaluation import computed_once
-from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up, with_text
+from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up, with_findings, with_text
 from reelstream.llm.entities import between_mentions, mentions_in
 from reelstream.llm.lookalikes import canonical, lookalike, spelled_like
 
@@ -48,8 +48,7 @@ def replace_personal_data(
     pieces = F.zip_with(kept, surrogates, lambda before, new: F.concat_ws("", before, new))
     rewritten = F.when(F.col("edits").isNull(), text).otherwise(F.array_join(pieces, ""))
     report = F.coalesce("edits", F.array())
-    # Edits grow with the corpus, and their compressed files understate them: never broadcast.
-    return with_text(rows.join(edits.hint("merge"), ROW_KEY, "left"), rewritten, report, report_as)
+    return with_text(with_findings(rows, edits), rewritten, report, report_as)
 
 
 def hmac_sha256(key: str, message: Column) -> Column:
@@ -70,17 +69,12 @@ def _edits(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     text, kind, mention = F.col("row.text"), F.col("kind"), F.col("mention")
     found = rows.select(*ROW_KEY, F.posexplode(mentions_in(text)).alias("place", "found"))
     found = found.select(*ROW_KEY, "place", "found.*").withColumn("value", canonical(kind, mention))
-    mentions = scratch.store("mentions", found)
+    mentions = scratch.store("mentions", found.distinct())
 
     replacement = F.struct(kind, spelled_like(kind, mention, F.col("surrogate")).alias("surrogate"))
     in_order = F.sort_array(F.collect_list(F.struct("place", replacement.alias("replacement"))))
-    return (
-        look_up(mentions, _assign(mentions, key, scratch), _ENTITY)
-        .repartition(*ROW_KEY)
-        .distinct()
-        .groupBy(ROW_KEY)
-        .agg(in_order["replacement"].alias("edits"))
-    )
+    replaced = look_up(mentions, _assign(mentions, key, scratch), _ENTITY)
+    return replaced.groupBy(ROW_KEY).agg(in_order["replacement"].alias("edits"))
 
 
 def _assign(mentions: DataFrame, key: str, scratch: Scratch) -> DataFrame:
