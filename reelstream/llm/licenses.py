@@ -6,19 +6,18 @@ Where detections overlap, one that lies inside another is suppressed; of two on
 higher priority stays, then the earlier rule. Of the rest, one that overlaps another of higher
 priority is suppressed.
 
-Texts are scanned once and never shuffled: only detections are, within their own document.
+All of this happens within a text's own row, so nothing is shuffled and no key can be hot.
 """
 
 from collections.abc import Sequence
 from importlib import resources
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.functions.evaluation import computed_once
-from reelstream.llm.corpus import ROW_KEY, keyed
-from reelstream.llm.text import constant, indexes, let, lower_ascii, or_empty
+from reelstream.llm.text import constant, indexes, let, lower_ascii, or_empty, running_maximum
 
 # The kinds of evidence by rising priority, and how sure each makes a finding.
 CONFIDENCE = {"base": 0.3, "mention": 0.5, "name": 0.8, "wording": 0.95, "tag": 1.0}
@@ -60,9 +59,9 @@ def detect_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> Data
     """A row for each detection that stands, from ``first_word`` to ``last_word``, counted from 0.
 
     It has the ``doc_id``, and the ``label``, ``evidence``, ``confidence`` and number of its
-    ``rule``. Repeated rows give their detections once.
+    ``rule``. Repeated rows repeat their detections, and null or empty texts have none.
     """
-    standing = _resolved(documents, rules).where("stands")
+    standing = _scanned(documents, rules).select("doc_id", F.inline("standing"))
     return standing.select(
         "doc_id", "label", "evidence", "confidence", "rule", "first_word", "last_word"
     )
@@ -76,45 +75,30 @@ def summarize_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> D
     among the ``labels``. Labels are distinct, sorted and joined by commas, and empty if there are
     none. The score is the confidence of the surest detection, or 0.
     """
-    document = Window.partitionBy(ROW_KEY)
-    counts = F.col("stands") | (F.col("evidence") == "base")
-    labelled = _resolved(documents, rules).select(
+    base = F.filter("found", lambda detection: detection["evidence"] == "base")
+    counted = F.concat(base, "standing")
+    return _scanned(documents, rules).select(
         "doc_id",
-        "summary",
-        _listed(F.collect_set(F.when(counts, F.col("label"))).over(document)).alias("labels"),
-        F.zeroifnull(F.max(F.when(counts, F.col("confidence"))).over(document)).alias("score"),
-    )
-    return labelled.where(F.col("summary").isNotNull()).select(
-        "doc_id", "summary.*", "labels", "score"
-    )
-
-
-def _resolved(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """All detections and whether each ``stands``; one row per input row also has a ``summary``."""
-    padded = F.concat(F.lit(" "), lower_ascii(or_empty("row.text")), F.lit(" "))
-    plain = F.regexp_replace(padded, f"{_SEPARATORS}{{2,}}|[{_SEPARATORS}&&[^ ]]", " ")
-    words, found = F.col("words"), F.col("found")
-    scanned = (
-        keyed(documents)
-        .select(*ROW_KEY, "row.doc_id", computed_once(plain=plain))
-        .select("*", F.split("plain", " ").alias("words"))
-        .select(*ROW_KEY, "doc_id", computed_once(n=F.size(words) - 2, found=_detections(rules)))
-    )
-    base = F.filter(found, lambda detection: detection["evidence"] == "base")
-    summary = F.struct(
-        F.col("n").cast("bigint").alias("n_words"),
+        F.col("n_words").cast("bigint"),
         F.size(base).cast("bigint").alias("n_base"),
         F.array_min(base["first_word"]).alias("first_word"),
         F.array_max(base["first_word"]).alias("last_word"),
         _listed(base["label"]).alias("base_labels"),
+        _listed(counted["label"]).alias("labels"),
+        F.coalesce(F.array_max(counted["confidence"]), F.lit(0.0)).alias("score"),
     )
-    detections = (
-        scanned.select("*", computed_once(summary=summary))
-        .select(*ROW_KEY, "doc_id", "summary", F.posexplode_outer(found))
-        .withColumn("summary", F.when(F.zeroifnull("pos") == 0, F.col("summary")))
-        .select(*ROW_KEY, "doc_id", "summary", "col.*")
+
+
+def _scanned(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each document's ``n_words``, all detections ``found`` in it, and those left ``standing``."""
+    padded = F.concat(F.lit(" "), lower_ascii(or_empty("text")), F.lit(" "))
+    plain = F.regexp_replace(padded, f"{_SEPARATORS}{{2,}}|[{_SEPARATORS}&&[^ ]]", " ")
+    return (
+        documents.select("doc_id", computed_once(plain=plain))
+        .select("*", F.split("plain", " ").alias("words"))
+        .select("doc_id", computed_once(n_words=F.size("words") - 2, found=_detections(rules)))
+        .select("*", computed_once(standing=let(_outermost(F.col("found")), _not_outranked)))
     )
-    return _with_suppression(detections)
 
 
 def _detections(rules: Sequence[Rule]) -> Column:
@@ -155,23 +139,40 @@ def _detections(rules: Sequence[Rule]) -> Column:
     return F.flatten(F.transform(let(F.array_intersect("words", keywords), matching), matches))
 
 
-def _with_suppression(detections: DataFrame) -> DataFrame:
-    """Add ``stands``. Running extremes take the place of comparing all pairs of detections."""
-    first, last, priority = F.col("first_word"), F.col("last_word"), F.col("priority")
-    in_order = Window.partitionBy(ROW_KEY).orderBy(first, last.desc(), priority.desc(), "rule")
-    from_the_end = Window.partitionBy(ROW_KEY).orderBy(last.desc())
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
-    outermost = detections.withColumn("outer", last > F.nvl(F.max(last).over(earlier), F.lit(-1)))
+def _outermost(detections: Column) -> Column:
+    """The detections inside no other, in order: each reaches further than all before it."""
+
+    def with_rank(found: Column) -> Column:
+        rank = found["first_word"], -found["last_word"], -found["priority"], found["rule"]
+        return F.struct(*rank, found.alias("found"))
+
+    def reaching_further(ordered: Column) -> Column:
+        return let(
+            F.array_prepend(running_maximum(ordered["last_word"]), -1),
+            lambda reached: F.filter(ordered, lambda found, i: found["last_word"] > reached[i]),
+        )
+
+    return let(F.sort_array(F.transform(detections, with_rank))["found"], reaching_further)
+
+
+def _not_outranked(outermost: Column) -> Column:
+    """Those that overlap none of higher priority.
+
+    No two start or end on the same word, so rivals are fewer places away than one has words.
+    """
+
+    def stands(own: Column, place: Column) -> Column:
+        first, last = own["first_word"], own["last_word"]
+
+        def outranks(other: Column) -> Column:
+            overlaps = (other["first_word"] <= last) & (other["last_word"] >= first)
+            return overlaps & (other["priority"] > own["priority"])
 
-    def outranked_at(level: int) -> Column:
-        rival = F.col("outer") & (priority > level)
-        reaches_back = F.min(F.when(rival, first)).over(later) <= last
-        reaches_on = F.max(F.when(rival, last)).over(earlier) >= first
-        return F.when(priority == level, reaches_back | reaches_on)
+        reach = (last - first).cast("int")
+        nearby = F.slice(outermost, F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
+        return ~F.exists(nearby, outranks)
 
-    outranked = F.coalesce(*map(outranked_at, range(len(CONFIDENCE) - 1)), F.lit(False))
-    return outermost.withColumn("stands", F.col("outer") & ~outranked)
+    return F.filter(outermost, stands)
 
 
 def _listed(labels: Column) -> Column:

@@ -38,6 +38,16 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def running_maximum(values: Column) -> Column:
+    """For each element, the largest up to it. Every pass doubles the reach, so there are few."""
+
+    def doubled(maxima: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(maxima, lambda own, i: F.greatest(own, F.get(maxima, i - reach)))
+
+    return F.aggregate(indexes(F.ceil(F.log2(F.size(values))).cast("int")), values, doubled)
+
+
 def constant(value: list | dict, schema: str) -> Column:
     """A nested Python value as one literal, rather than as an expression for each element."""
     return F.from_json(F.lit(json.dumps(value)), schema)

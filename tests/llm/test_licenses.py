@@ -1,5 +1,8 @@
 """License scans. The notices here are put together for the tests."""
 
+import random
+import re
+
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -37,12 +40,12 @@ def test_labels_and_base_phrases_of_odd_rows(spark):
     assert_rows(found.select(["doc_id", "labels", "score"]), expected)
 
 
-def test_on_the_shared_table_with_one_scan_and_no_python(spark, capsys):
+def test_on_the_shared_table_with_one_scan_and_no_shuffle_or_python(spark, capsys):
     table = shared_table(spark, "documents")
     result = queries.license_findings(spark, {"documents": table})
     result.explain()
     plan = capsys.readouterr().out
-    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "Python" not in plan
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Python", plan)
     found = assert_matches_statement(result, "license_phrases", documents=table)
     assert {"mit", "apache-2.0", "gpl,gpl-3.0", ""} <= set(found["labels"].to_pylist())
 
@@ -73,6 +76,39 @@ def test_containment_then_priority_resolves_overlaps(spark):
     )
 
 
+def standing_by_all_pairs(text, rules):
+    found = [
+        (match.start() // 2, match.end() // 2, list(licenses.CONFIDENCE).index(rule.evidence), -n)
+        for n, rule in enumerate(rules)
+        for match in re.finditer(rule.pattern, text)
+    ]
+
+    def hides(a, b):
+        return a[0] <= b[0] and b[1] <= a[1] and (a[:2] != b[:2] or a[2:] > b[2:])
+
+    def outranks(a, b):
+        return a[0] <= b[1] and b[0] <= a[1] and a[2] > b[2]
+
+    outer = [b for b in found if not any(hides(a, b) for a in found)]
+    return [(-b[3], *b[:2]) for b in outer if not any(outranks(a, b) for a in outer)]
+
+
+def test_suppression_in_crowded_texts_equals_comparing_all_pairs(spark):
+    rng, kinds = random.Random(1), list(licenses.CONFIDENCE)
+
+    def letters(fewest, most):
+        return " ".join(rng.choices("abc", k=rng.randint(fewest, most)))
+
+    patterns = [letters(1, 5) for _ in range(60)] + ["a a a( [ab])+", "c( [ab]){6,} c"]
+    rules = [licenses.Rule("label", rng.choice(kinds), pattern[0], pattern) for pattern in patterns]
+    rows = [(number // 2, letters(0, 120)) for number in range(80)] * 2
+    found = licenses.detect_licenses(documents(spark, rows), rules)
+    assert_rows(
+        found.select("doc_id", "rule", "first_word", "last_word"),
+        [(doc_id, *one) for doc_id, text in rows for one in standing_by_all_pairs(text, rules)],
+    )
+
+
 @pytest.fixture(scope="module")
 def phrases():
     """A few matches of every rule's pattern."""
