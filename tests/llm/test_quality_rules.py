@@ -1,5 +1,6 @@
 """Quality rules against row-by-row Python, and against the labels of the shared documents."""
 
+import random
 import re
 from collections import Counter
 from math import log2, sqrt
@@ -71,6 +72,13 @@ def test_base_measures_of_odd_rows(judged):
     assert_rows(judged.select(BASE), [base_measures(*row[:2]) for row in ROWS])
 
 
+def test_windows_that_agree_in_most_words_are_no_repeats(spark):
+    rng = random.Random(1)
+    rows = [(n, " ".join(rng.choices(["a", "b", "ab"][: 2 + n % 2], k=n))) for n in range(150)]
+    judged = quality_rules.judge_quality(documents(spark, rows))
+    assert_rows(judged.select(BASE), [base_measures(*row) for row in rows])
+
+
 def test_reasons_and_languages(judged):
     found = {row["doc_id"]: row for row in judged.to_pylist()}
     assert [found[number]["reason"] for number in range(len(CASES))] == [c[2] for c in CASES]
