@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstream.functions.evaluation import computed_once
 from reelstream.llm import arrays
-from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up
+from reelstream.llm.corpus import ROW_KEY, Scratch, keyed, look_up, with_findings
 from reelstream.llm.text import indexes, let, lower_ascii, words_of
 from reelstream.operators.components import connected_components
 
@@ -42,10 +42,20 @@ def near_duplicates(
     by the smallest ``doc_id`` that links lead to, which is null only if all its ids are. Texts
     without words have the fingerprint zero and link like any other.
     """
-    members = _members(keyed(documents), shingle_words, max_distance, segments)
-    return members.select(
-        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "component_size"
+    scratch = Scratch(documents.sparkSession, "simhash")
+    prints = scratch.store("fingerprints", _row_fingerprints(keyed(documents), shingle_words))
+    placed = _placed_points(prints, max_distance, segments, scratch)
+    components = placed.groupBy("component").agg(
+        F.count("*").alias("count"),
+        F.min("first")["doc_id"].alias("component_id"),
+        F.sum("rows").alias("component_size"),
     )
+    components = scratch.store("components", components)
+    described = ["fingerprint", "component_id", "component_size"]
+    named = look_up(placed, components, ["component"], by="fingerprint")
+    named = scratch.store("named", named.select(*described, F.col("rows").alias("count")))
+    scratch.discard_all_but("fingerprints", "named")
+    return look_up(prints, named, ["fingerprint"]).select("doc_id", *described)
 
 
 def drop_near_duplicates(
@@ -59,12 +69,18 @@ def drop_near_duplicates(
 
     Of several rows with that id, the same one stays in every run.
     """
-    rows = keyed(documents)
-    members = _members(rows, shingle_words, max_distance, segments)
-    is_first = F.struct(*ROW_KEY) == F.struct("first.doc", "first.version")
-    firsts = rows.join(members.where(is_first).select(ROW_KEY), ROW_KEY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(F.xxhash64(F.to_json("row"))))
-    return firsts.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    rows, scratch = keyed(documents), Scratch(documents.sparkSession, "simhash")
+    placed = _placed_points(_row_fingerprints(rows, shingle_words), max_distance, segments, scratch)
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = scratch.store("firsts", firsts.select("first.doc", "first.version"))
+    scratch.discard_all_but("firsts")
+
+    # Each task drops its repeats of a row before the shuffle, which the join then reuses.
+    # Spark would move a semi join ahead of that step, and send all the repeats to one task.
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(F.xxhash64(other_columns)))
+    unrepeated = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    return with_findings(unrepeated, firsts, "inner").select("row.*")
 
 
 def with_fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -110,11 +126,14 @@ def close_pairs(
     return verified.select(a, b).distinct()
 
 
-def _members(rows: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
-    """Each row's key and fingerprint, with its component's size and ``first`` row key."""
-    scratch = Scratch(rows.sparkSession, "simhash")
-    texts = rows.select(*ROW_KEY, "row.doc_id", "row.text")
-    prints = scratch.store("fingerprints", with_fingerprints(texts, shingle_words))
+def _row_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
+    return with_fingerprints(rows.select(*ROW_KEY, "row.doc_id", "row.text"), shingle_words)
+
+
+def _placed_points(
+    prints: DataFrame, max_distance: int, segments: int, scratch: Scratch
+) -> DataFrame:
+    """Each distinct fingerprint with its number of ``rows``, the ``first``, and its component."""
     points = prints.groupBy("fingerprint").agg(
         F.count("*").alias("rows"), F.min(F.struct(*ROW_KEY, "doc_id")).alias("first")
     )
@@ -125,17 +144,7 @@ def _members(rows: DataFrame, shingle_words: int, max_distance: int, segments: i
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     placed = points.join(labels, "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
-    placed = scratch.store("placed", placed)
-    components = placed.groupBy("component").agg(
-        F.count("*").alias("count"),
-        F.sum("rows").alias("component_size"),
-        F.min("first").alias("first"),
-    )
-    components = scratch.store("components", components)
-    named = look_up(placed.drop("first"), components, ["component"], by="fingerprint").select(
-        "fingerprint", F.col("rows").alias("count"), "component_size", "first"
-    )
-    return look_up(prints, scratch.store("named", named), ["fingerprint"])
+    return scratch.store("placed", placed)
 
 
 def _cells_within(fingerprints: DataFrame, radius: int, segments: int) -> DataFrame:

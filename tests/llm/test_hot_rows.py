@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstream.llm import queries
+from reelstream.llm.corpus import read_input
+from reelstream.llm.simhash import drop_near_duplicates
 from tests.building import frame
 from tests.llm.building import BENCHMARK, documents, prose
 
@@ -41,3 +43,12 @@ def test_every_repeat_gets_its_result_and_no_task_gets_them_all(
     found = query(spark, tables).select("doc_id", column, F.spark_partition_id()).collect()
     assert Counter(row[:2] for row in found) == {(1, 0): 1, (None, expected): REPEATS}
     assert max(Counter(row[2] for row in found).values()) < REPEATS / 2
+
+
+def test_repeats_of_a_row_are_dropped_before_texts_are_shuffled(spark, configure, tables, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(read_input(spark, tables, "documents"))
+    kept.explain()
+    _, before_shuffle = capsys.readouterr().out.split("FileScan")[0].split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 1}
