@@ -72,7 +72,7 @@ def judge_contamination(
     rows = keyed(documents)
     closeness = F.struct(-F.col("similarity"), "item_id")
     match = F.struct("item_id", "score", "similarity", "start", "end")
-    ranked = F.sort_array(F.collect_set(F.struct(closeness, match.alias("match"))))
+    ranked = F.sort_array(F.collect_list(F.struct(closeness, match.alias("match"))))
     copies = _copies(rows, benchmark, matching)
     found = copies.groupBy(ROW_KEY).agg(ranked["match"].alias("matches"))
     found = Scratch(rows.sparkSession, "contamination").store("matches", found)
@@ -129,7 +129,9 @@ def _copies(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
         .where(score >= MATCH * matching.words_needed(item_words))
         .withColumn("similarity", score / (MATCH * item_words))
     )
-    return scratch.store("copies", copies)
+    copies = scratch.store("copies", copies.distinct())
+    scratch.discard_all_but("copies")
+    return copies
 
 
 def _seeds(item_grams: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:
