@@ -2,11 +2,11 @@
 
 1. One pass over the corpus keeps the n-grams that pass a Bloom filter of the benchmark's. The
    filter has a fixed largest size, and its false positives only fail the next join.
-2. Their counts over the whole corpus tell each item's rare n-grams, its seeds.
+2. An item's n-grams that the corpus has are its seeds.
 3. Seeds join passages to items, and a document that has two seeds of an item is a candidate.
 4. Smith-Waterman alignment of the words around the seeds decides.
 
-Rarity is judged within each item, so an item stays findable however often it has leaked.
+Counts in the corpus only spread the joins, so no verdict depends on the other documents.
 """
 
 from dataclasses import dataclass
@@ -35,10 +35,8 @@ _ALIGNMENTS = (
 class Matching:
     """What counts as a seed, and as a copy.
 
-    An n-gram of ``seed_words`` words is no seed if more than ``template_above`` items have it. Nor
-    is it if the corpus has it over ``common_above`` times and it is among the item's few
-    commonest, so few that any verbatim passage long enough to count has others. An item's
-    ``min_seeds`` rarest n-grams are seeds in any case.
+    An n-gram of ``seed_words`` words is no seed if more than ``template_above`` items have it, but
+    ``min_seeds`` of an item's n-grams are seeds in any case.
 
     A copy scores at least ``min_similarity`` of what the whole item would; a half allows a third
     of the words to be replaced. That bar is raised to the worth of ``min_words`` words, or of a
@@ -47,7 +45,6 @@ class Matching:
 
     seed_words: int = 3
     template_above: int = 20
-    common_above: int = 50
     min_seeds: int = 4
     min_similarity: float = 0.5
     min_words: int = 8
@@ -136,21 +133,18 @@ def _copies(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
 
 def _seeds(item_grams: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:
     """Each item's seeds that the corpus has, with their ``count`` there."""
-    grams = item_grams.groupBy("item", "gram").agg(F.count("*").alias("uses"))
+    grams = item_grams.select("item", "gram").distinct()
     spread = grams.groupBy("gram").agg((F.count("*") > matching.template_above).alias("template"))
     rarity = spread.join(hits.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
     item = Window.partitionBy("item")
     ranked = grams.join(rarity, "gram").select(
         "*",
-        F.row_number().over(item.orderBy("template", "count", "gram")).alias("rank"),
+        F.row_number().over(item.orderBy("template", "gram")).alias("rank"),
         F.count("*").over(item).alias("distinct_grams"),
-        (F.sum("uses").over(item) + matching.seed_words - 1).alias("item_words"),
     )
-    spare = F.floor((matching.words_needed(F.col("item_words")) - matching.seed_words + 1) / 2)
-    rank, count = F.col("rank"), F.col("count")
-    common = (count > matching.common_above) & (rank > F.col("distinct_grams") - spare)
-    is_seed = (rank <= matching.min_seeds) | ~(F.col("template") | common)
-    return ranked.where(is_seed & (count > 0)).select("gram", "item", "distinct_grams", "count")
+    is_seed = (F.col("rank") <= matching.min_seeds) | ~F.col("template")
+    seeds = ranked.where(is_seed & (F.col("count") > 0))
+    return seeds.select("gram", "item", "distinct_grams", "count")
 
 
 def _bloom_filter(grams: DataFrame) -> np.ndarray:

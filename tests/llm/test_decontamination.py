@@ -1,5 +1,7 @@
 """Decontamination: planted copies of made-up items, and alignment against the textbook version."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -84,6 +86,20 @@ def test_verbatim_edited_and_much_copied_items_are_found(spark, benchmark, monke
     assert (ROWS[0][1][match.start : match.end], match.similarity) == (" ".join(ITEM), 1.0)
 
 
+@pytest.mark.parametrize("verbatim", [0, 60])
+def test_an_edited_leak_is_found_however_many_documents_hold_it(spark, verbatim):
+    items, texts, expected = [], [], Counter()
+    for carriers in (1, 51, 5000):
+        item = words(24, carriers)
+        items.append((carriers, " ".join(item)))
+        texts += [" ".join(edited(item, 4, "other"))] * carriers + [" ".join(item)] * verbatim
+        expected += {(carriers, 31): carriers, (carriers, 48): verbatim}
+    rows = documents(spark, enumerate(texts))
+    found = decontamination.judge_contamination(rows, frame(spark, BENCHMARK, items)).collect()
+    assert Counter((m.item_id, m.score) for row in found for m in row.matches) == expected
+    assert all(row.contaminated for row in found)
+
+
 def test_clean_rows_stay_even_if_the_bloom_filter_is_full(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_SLOTS", 1)
     kept = decontamination.drop_contaminated(documents(spark, ROWS), benchmark)
