@@ -2,8 +2,8 @@
 
 1. One pass over the corpus keeps the n-grams that pass a Bloom filter of the benchmark's. The
    filter has a fixed largest size, and its false positives only fail the next join.
-2. An item's n-grams that the corpus has are its seeds.
-3. Seeds join passages to items, and a document that has two seeds of an item is a candidate.
+2. All of them are seeds. Those that the same items have form a passage, which is looked up once.
+3. Passages join documents to items, and a document that has two seeds of an item is a candidate.
 4. Smith-Waterman alignment of the words around the seeds decides.
 
 Counts in the corpus only spread the joins, so no verdict depends on the other documents.
@@ -35,24 +35,27 @@ _ALIGNMENTS = (
 class Matching:
     """What counts as a seed, and as a copy.
 
-    An n-gram of ``seed_words`` words is no seed if more than ``template_above`` items have it, but
-    ``min_seeds`` of an item's n-grams are seeds in any case.
+    Every n-gram of ``seed_words`` words is a seed, however many documents or items have it.
 
     A copy scores at least ``min_similarity`` of what the whole item would; a half allows a third
     of the words to be replaced. That bar is raised to the worth of ``min_words`` words, or of a
     whole shorter item, and lowered to that of ``enough_words``, so that excerpts count too.
+
+    The n-grams that over ``template_above`` items have are an item's template if they cover less
+    than ``min_similarity`` of its words, as an instruction does. A template is no excerpt, so the
+    bar is only lowered for a document that has two of the item's other seeds.
     """
 
     seed_words: int = 3
     template_above: int = 20
-    min_seeds: int = 4
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
 
-    def words_needed(self, item_words: Column) -> Column:
+    def words_needed(self, item_words: Column, excerpts_count: Column) -> Column:
         """How many matched words a copy's score must be worth."""
-        share = F.least(F.ceil(self.min_similarity * item_words), F.lit(self.enough_words))
+        share = F.ceil(self.min_similarity * item_words)
+        share = F.least(share, F.when(excerpts_count, self.enough_words))
         return F.greatest(share, F.least(item_words, F.lit(self.min_words)))
 
 
@@ -104,47 +107,71 @@ def _copies(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
     probe = partial(grams_of, bloom=_bloom_filter(item_grams))
     hits = arrays.map_texts(texts, probe, f"doc bigint, version bigint, {_GRAMS}")
     hits = scratch.store("hits", hits)
-    seeds = scratch.store("seeds", _seeds(item_grams, hits, matching))
-    two_seeds = (F.min("gram") < F.max("gram")) | (F.max("distinct_grams") == 1)
-    candidates = (
-        look_up(hits, seeds, ["gram"])
-        .groupBy(*ROW_KEY, "item")
-        .agg(F.collect_set("position").alias("seeds"), two_seeds.alias("promising"))
-    )
-    candidates = scratch.store("candidates", candidates.where("promising"))
-    scratch.discard("hits")
+    candidates = scratch.store("candidates", _candidates(item_grams, hits, matching, scratch))
+    scratch.discard("hits", "held")
 
     wanted = scratch.store("wanted", items.join(candidates.groupBy("item").count(), "item"))
     listed = look_up(candidates, wanted, ["item"]).groupBy(ROW_KEY)
-    listed = listed.agg(F.collect_list(F.struct("item_id", "text", "seeds")).alias("items"))
+    entry = F.struct("item_id", "text", "seeds", "words_needed")
+    listed = listed.agg(F.collect_list(entry).alias("items"))
     paired = texts.join(broadcast_if_small(scratch.store("listed", listed)), ROW_KEY)
     schema = to_arrow_schema(StructType.fromDDL(_ALIGNMENTS))
     align = partial(_align, tokenizer=tokenizer, schema=schema)
-    score, item_words = F.col("score"), F.col("item_words")
-    copies = (
-        arrays.map_texts(paired, align, _ALIGNMENTS)
-        .where(score >= MATCH * matching.words_needed(item_words))
-        .withColumn("similarity", score / (MATCH * item_words))
-    )
+    similarity = F.col("score") / (MATCH * F.col("item_words"))
+    copies = arrays.map_texts(paired, align, _ALIGNMENTS).withColumn("similarity", similarity)
     copies = scratch.store("copies", copies.distinct())
     scratch.discard_all_but("copies")
     return copies
 
 
-def _seeds(item_grams: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's seeds that the corpus has, with their ``count`` there."""
-    grams = item_grams.select("item", "gram").distinct()
-    spread = grams.groupBy("gram").agg((F.count("*") > matching.template_above).alias("template"))
-    rarity = spread.join(hits.groupBy("gram").count(), "gram", "left").fillna({"count": 0})
-    item = Window.partitionBy("item")
-    ranked = grams.join(rarity, "gram").select(
+def _candidates(
+    item_grams: DataFrame, hits: DataFrame, matching: Matching, scratch: Scratch
+) -> DataFrame:
+    """The documents and items to align, with the places of their ``seeds`` and ``words_needed``."""
+    owners = item_grams.select("gram", "item").distinct().groupBy("gram")
+    shared = F.count("*") > matching.template_above
+    grams = owners.agg(F.bit_xor("item").alias("passage"), shared.alias("shared"))
+    grams = scratch.store("grams", grams)
+    seeds = scratch.store("seeds", grams.join(hits.groupBy("gram").count(), "gram"))
+    held = look_up(hits, seeds, ["gram"]).groupBy(*ROW_KEY, "passage")
+    held = held.agg(
+        F.collect_set("position").alias("seeds"), F.size(F.collect_set("gram")).alias("found")
+    )
+    held = scratch.store("held", held)
+
+    members = _members(item_grams.join(grams, "gram"), matching)
+    members = scratch.store("members", members.join(held.groupBy("passage").count(), "passage"))
+    enough = F.least(F.max("distinct_grams"), F.lit(2))
+    beyond_template = F.sum(F.when(F.col("template"), 0).otherwise(F.col("found"))) >= enough
+    pairs = look_up(held, members, ["passage"]).groupBy(*ROW_KEY, "item")
+    pairs = pairs.agg(
+        F.sort_array(F.flatten(F.collect_list("seeds"))).alias("seeds"),
+        matching.words_needed(F.max("item_words"), beyond_template).alias("words_needed"),
+        (F.sum("found") >= enough).alias("promising"),
+    )
+    return pairs.where("promising").drop("promising")
+
+
+def _members(item_grams: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's passages, whether they are part of its ``template``, and the item's size."""
+    item, size = Window.partitionBy("item"), matching.seed_words
+    position, shared = F.col("position"), F.col("shared")
+    earlier = item.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    step = position - F.max(F.when(shared, position)).over(earlier)
+    measured = item_grams.select(
         "*",
-        F.row_number().over(item.orderBy("template", "gram")).alias("rank"),
-        F.count("*").over(item).alias("distinct_grams"),
+        F.when(shared, F.least(step, F.lit(size))).otherwise(0).alias("covers"),
+        F.dense_rank().over(item.orderBy("gram")).alias("rank"),
     )
-    is_seed = (F.col("rank") <= matching.min_seeds) | ~F.col("template")
-    seeds = ranked.where(is_seed & (F.col("count") > 0))
-    return seeds.select("gram", "item", "distinct_grams", "count")
+    item_words = F.max(position).over(item) + size
+    mostly_own = F.sum("covers").over(item) < matching.min_similarity * item_words
+    return measured.select(
+        "passage",
+        "item",
+        (shared & mostly_own).alias("template"),
+        item_words.alias("item_words"),
+        F.max("rank").over(item).alias("distinct_grams"),
+    ).distinct()
 
 
 def _bloom_filter(grams: DataFrame) -> np.ndarray:
@@ -183,13 +210,26 @@ def _grams(
 
 
 def _align(batch: pa.RecordBatch, tokenizer: Tokenizer, schema: pa.Schema) -> pa.RecordBatch:
-    """Align each text with its listed ``items``."""
+    """The alignments of each text with its listed ``items`` that are worth their ``words_needed``.
+
+    Words that the text lacks match nothing. Items that differ only in those share one alignment,
+    and items with too few other words need none.
+    """
     found = []
     for row in batch.to_pylist():
         tokens = tokenizer([row["text"], *(item["text"] for item in row["items"])])
-        text, *items = np.split(tokens.hashes, tokens.bounds[1:-1])
-        for item, words in zip(row["items"], items):
-            score, start, end = align_near(words, text, np.array(item["seeds"]))
+        usable = np.isin(tokens.hashes, tokens.hashes[: tokens.bounds[1]])
+        _, *counts = np.diff(arrays.offsets_of(usable)[tokens.bounds])
+        text, *items = np.split(np.where(usable, tokens.hashes, 0), tokens.bounds[1:-1])
+        aligned = {}
+        for item, words, count in zip(row["items"], items, counts):
+            if count < item["words_needed"]:
+                continue
+            if (key := (words.tobytes(), *item["seeds"])) not in aligned:
+                aligned[key] = align_near(words, text, np.array(item["seeds"]))
+            score, start, end = aligned[key]
+            if score < MATCH * item["words_needed"]:
+                continue
             span = int(tokens.starts[start]), int(tokens.ends[end - 1])
             found.append((row["doc"], row["version"], item["item_id"], len(words), score, *span))
-    return pa.record_batch([list(column) for column in zip(*found)], schema=schema)
+    return pa.record_batch([[row[i] for row in found] for i in range(len(schema))], schema=schema)

@@ -100,6 +100,35 @@ def test_an_edited_leak_is_found_however_many_documents_hold_it(spark, verbatim)
     assert all(row.contaminated for row in found)
 
 
+def test_shared_content_is_found_however_many_items_have_it(spark):
+    items, rows, expected = [], [], {}
+    for count in (20, 21, 300):
+        passage, problem = words(100, count), words(20, count + 1000)
+        variant = " ".join([*problem[:10], "{}", *problem[10:]]).format
+        questions = range(len(items), len(items) + count)
+        items += [(n, f"{' '.join(passage)} {prose(10, 2000 + n)}") for n in questions]
+        variants = range(len(items), len(items) + count)
+        items += [(n, variant(n)) for n in variants]
+        for text, ids, score in (
+            (" ".join(passage), questions, 200),
+            (" ".join(passage[40:60]), questions, 40),
+            (" ".join(passage[40:46]), [], None),
+            (variant(9999), variants, 39),
+        ):
+            expected[len(rows)] = dict.fromkeys(ids, score)
+            rows.append((len(rows), text))
+    benchmark = frame(spark, BENCHMARK, items)
+    found = decontamination.judge_contamination(documents(spark, rows), benchmark).collect()
+    assert {row.doc_id: {m.item_id: m.score for m in row.matches} for row in found} == expected
+
+
+def test_a_template_is_no_leak_but_leads_to_a_copy_without_other_seeds(spark, benchmark):
+    question = ["other", *edited(words(20, 124)[1:], 3, "other")]
+    rows = [(1, TEMPLATE), (2, " ".join([TEMPLATE, *question]))]
+    kept = decontamination.drop_contaminated(documents(spark, rows), benchmark)
+    assert_rows(kept, documents(spark, rows[:1]))
+
+
 def test_clean_rows_stay_even_if_the_bloom_filter_is_full(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_SLOTS", 1)
     kept = decontamination.drop_contaminated(documents(spark, ROWS), benchmark)
