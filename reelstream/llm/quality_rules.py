@@ -24,6 +24,7 @@ _REFERENCE_LIST = (
     "array<struct<language: string, characters: array<double>,"
     " words: array<string>, word_shares: array<double>>>"
 )
+_POOLED_LIST = "array<struct<words: array<string>, share: double, noise: double>>"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,9 @@ class Limits:
     A histogram of fewer than ``min_chars_compared`` characters or ``min_words_compared`` words
     says too little to be judged. Above that, chance still adds to a squared distance in inverse
     proportion to the length, so the limit on it is widened by ``noise`` / length.
+
+    That would excuse a short text for having no common words at all. So a lack of them is also
+    measured with all in one bin, where the limit is widened by only one bin's part of the noise.
     """
 
     min_words: int = 20
@@ -149,7 +153,9 @@ def _judged(documents: DataFrame, limits: Limits, references: Mapping[str, Refer
             common=_word_counts(words, vocabulary),
             non_words=F.size(F.filter(words, _is_non_word)),
         ),
-    ).select("*", computed_once(nearest=_nearest_reference(references)))
+    )
+    nearest, lacking = _nearest_reference(references), _lacks_common_words(references, limits)
+    measured = measured.select("*", computed_once(nearest=nearest, lacking=lacking))
 
     n_words, length = F.col("n_words"), F.col("length")
     words_compared = F.col("has_reference") & (n_words >= limits.min_words_compared)
@@ -163,7 +169,7 @@ def _judged(documents: DataFrame, limits: Limits, references: Mapping[str, Refer
         F.when(too_short, "too short")
         .when(repetitive, "repetitive")
         .when(char_distance > char_limit, "unusual characters")
-        .when(word_distance > word_limit, "unusual words")
+        .when((word_distance > word_limit) | (words_compared & F.col("lacking")), "unusual words")
     )
     return measured.select(
         "row",
@@ -211,7 +217,33 @@ def _nearest_reference(references: Mapping[str, Reference]) -> Column:
     return F.array_min(ranked)["found"]
 
 
-def _widened(limit: float, noise: float, length: Column) -> Column:
+def _lacks_common_words(references: Mapping[str, Reference], limits: Limits) -> Column:
+    """Whether the common words, taken together, are too few for every language."""
+    listing = [
+        {
+            "words": list(reference.words),
+            "share": min(sum(reference.words.values()), 1.0),
+            "noise": limits.word_noise / (len(reference.words) + 1),
+        }
+        for reference in references.values()
+    ]
+    n_words = F.col("n_words")
+
+    def falls_short(reference: Column) -> Column:
+        listed, share = reference["words"], reference["share"]
+        limit = _widened(limits.max_word_distance, reference["noise"], n_words)
+
+        def too_few(found: Column) -> Column:
+            bins = F.array(found, n_words - found), F.array(share, 1 - share)
+            return (found < share * n_words) & (jensen_shannon_distance(*bins) > limit)
+
+        common = F.transform(listed, lambda word: F.zeroifnull(F.try_element_at("common", word)))
+        return let(_total(common), too_few)
+
+    return F.forall(constant(listing, _POOLED_LIST), falls_short)
+
+
+def _widened(limit: float, noise: float | Column, length: Column) -> Column:
     return F.sqrt(limit**2 + F.try_divide(F.lit(noise), length))
 
 

@@ -87,6 +87,18 @@ def test_reasons_and_languages(judged):
     assert [found[number]["word_distance"] for number in (2, 4, 7)] == [None] * 3
 
 
+def test_short_texts_without_common_words_go_and_short_prose_stays(spark):
+    # The keyword lists are made up for the test.
+    keywords, lengths = [word for word in words(900, 4) if len(word) > 4], (30, 60, 80, 100, 150)
+    cases = [(" ".join(keywords[:n]), "en", "unusual words") for n in lengths]
+    cases += [(" ".join(["the", *keywords[:99]]), None, "unusual words")]
+    cases += [(" ".join(keywords[:29]), "en", None), (" ".join(keywords[:60]), "tr", None)]
+    cases += [(prose(n, n, language), language, None) for n in lengths for language in REFERENCES]
+    rows = documents(spark, [(n, text, lang) for n, (text, lang, _) in enumerate(cases)])
+    found = dict(rows_of(quality_rules.judge_quality(rows).select("doc_id", "reason")))
+    assert found == {n: reason for n, (_, _, reason) in enumerate(cases)}
+
+
 def test_distances_are_jensen_shannon(judged):
     english, row = REFERENCES["en"], next(r for r in judged.to_pylist() if r["doc_id"] == 0)
     tests = (str.islower, str.isspace, str.isupper, '.,?"'.count, str.isdigit, "#".count)
