@@ -27,12 +27,12 @@ _WEIGHT_DECAY = 0.01
 
 
 class Chunks:
-    """Evenly spaced chunks that cover texts, or at most ``limit`` of them across each text."""
+    """Evenly spaced chunks that cover texts."""
 
-    def __init__(self, texts: pa.Array, limit: int | None = None):
+    def __init__(self, texts: pa.Array):
         data, offsets = arrays.bytes_of(texts)
         slack = np.maximum(np.diff(offsets) - CHUNK_BYTES, 0)
-        self.counts = np.clip(1 - slack // (OVERLAP_BYTES - CHUNK_BYTES), 1, limit)
+        self.counts = 1 - slack // (OVERLAP_BYTES - CHUNK_BYTES)
         owners, numbers = arrays.ragged(self.counts)
         gaps = np.maximum(self.counts - 1, 1)
         self._starts = offsets[owners] + numbers * slack[owners] // gaps[owners]
@@ -93,15 +93,13 @@ def train(examples: list[np.ndarray], labels: np.ndarray, steps: int, seed: int)
 def gradients(network: Network, examples: list[np.ndarray], labels: np.ndarray) -> Network:
     """The gradient of the mean log loss. A filter learns only where it responded most."""
     chunks, counts = np.concatenate(examples), np.array([len(rows) for rows in examples])
-    responses = _responses(network, chunks)
-    pooled = responses.max(axis=0)
+    pooled, peaks = _strongest(network, chunks)
     hidden = _hidden(network, pooled)
     errors = (_combine(network, hidden, counts) - labels) / len(labels)
 
     per_chunk = np.repeat(errors / counts, counts)
     per_unit = per_chunk[:, None] * network.output * (hidden > 0)
     per_filter = (per_unit @ network.hidden.T).astype(np.float32)
-    peaks = (responses == pooled).argmax(axis=0)
     filters = np.zeros_like(network.filters)
     for place, table in enumerate(filters):
         seen = np.take_along_axis(chunks, peaks + place, axis=1)
@@ -111,6 +109,16 @@ def gradients(network: Network, examples: list[np.ndarray], labels: np.ndarray)
     )
 
 
+def _strongest(network: Network, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response to each chunk, and its place. Blocks bound the memory."""
+    pooled, peaks = [], []
+    for first in range(0, len(chunks), _CHUNKS_PER_BLOCK):
+        responses = _responses(network, chunks[first : first + _CHUNKS_PER_BLOCK])
+        pooled.append(responses.max(axis=0))
+        peaks.append((responses == pooled[-1]).argmax(axis=0))
+    return np.concatenate(pooled), np.concatenate(peaks)
+
+
 def _responses(network: Network, chunks: np.ndarray) -> np.ndarray:
     """The convolution by place, chunk and filter. On one-hot bytes it is a sum of table rows."""
     by_place, places = chunks.T.astype(np.intp, order="C"), CHUNK_BYTES - FILTER_BYTES + 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.llm import arrays, byte_network
-from reelstream.llm.byte_network import CHUNK_BYTES, Chunks, Network
+from reelstream.llm.byte_network import Chunks, Network
 from reelstream.llm.corpus import hash_sample
 from reelstream.sources import files
 
@@ -16,14 +16,14 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     sample_rows: int = 8_000,
-    chunks_per_text: int = 5,
+    sample_bytes: int = 2**26,
     steps: int = 700,
     seed: int = 0,
 ) -> Network:
     """Learn ``quality`` (0 or 1) by ``doc_id`` from the texts alone.
 
-    Training sees at most ``sample_rows`` labelled documents, drawn by hash, and
-    ``chunks_per_text`` chunks spread over each. That bounds what is gathered, by default to 16 MB.
+    Training sees every byte of at most ``sample_rows`` labelled documents, drawn by hash. Drawing
+    also ends with the text that brings them to ``sample_bytes``, which bounds what is gathered.
     Other labels, and those without a document, are ignored; with none, every score is 0.5.
     """
     quality = F.col("quality")
@@ -31,17 +31,15 @@ def fit_quality_model(
     known = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = F.broadcast(hash_sample(known, sample_rows, seed))
     texts = documents.select("doc_id", "text").join(drawn, "doc_id")
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        chunks = Chunks(batch["text"], chunks_per_text)
-        bounds = CHUNK_BYTES * arrays.offsets_of(chunks.counts)
-        lists = pa.ListArray.from_arrays(bounds, chunks[:].ravel())
-        return batch.drop_columns("text").append_column("chunks", lists)
-
     rows = texts.select(F.xxhash64(*texts.columns).alias("draw"), "quality", "text")
-    cuts = arrays.map_texts(rows, cut, "draw bigint, quality int, chunks array<smallint>")
-    sample = cuts.orderBy("draw").limit(sample_rows).toArrow()
-    examples = [values.reshape(-1, CHUNK_BYTES) for values in sample["chunks"].to_numpy()]
+
+    sizes = rows.select("draw", F.zeroifnull(F.octet_length("text")).alias("bytes"))
+    sizes = sizes.orderBy("draw").limit(sample_rows).toArrow()
+    fits = arrays.offsets_of(sizes["bytes"].to_numpy())[:-1] < sample_bytes
+    draws = sizes["draw"].filter(fits).to_pylist()
+    sample = rows.where(F.col("draw") <= max(draws, default=0))
+    sample = sample.orderBy("draw").limit(len(draws)).toArrow()
+    examples = [Chunks(pa.array([text]))[:] for text in sample["text"].cast(pa.large_binary())]
     return byte_network.train(examples, sample["quality"].to_numpy(), steps, seed)
 
 

@@ -74,6 +74,36 @@ def test_odd_rows_are_scored_from_their_whole_text_by_a_saved_model(spark, tmp_p
     assert scores[52] == scores[None] > 0.9 and scores[53] < 0.1
 
 
+def test_a_label_that_rests_on_one_stretch_of_a_long_text_is_learned(spark):
+    # The junk is made up for the test.
+    good = prose(400, 1)[:2000]
+    texts = [good[:240] + "#$" * 80 + good[400:], good]
+    rows = documents(spark, enumerate(texts))
+    model = quality_model.fit_quality_model(rows, frame(spark, LABELS, [(0, 0), (1, 1)]), steps=100)
+    scores = dict(rows_of(quality_model.score_quality(rows, model)))
+    assert scores[0] < 0.1 and scores[1] > 0.9
+
+
+@pytest.mark.parametrize(
+    ("bounds", "taken"),
+    [({}, 10), ({"sample_rows": 4}, 4), ({"sample_bytes": 6000}, 3), ({"sample_bytes": 1}, 1)],
+)
+def test_the_sample_is_bounded_by_rows_and_bytes_in_whole_texts(spark, monkeypatch, bounds, taken):
+    monkeypatch.setattr(byte_network, "train", lambda examples, *_: examples)
+    rows = documents(spark, [(n, prose(400, n)[:2000]) for n in range(10)])
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(10)])
+    examples = quality_model.fit_quality_model(rows, labels, **bounds)
+    assert [len(chunks) for chunks in examples] == [11] * taken
+
+
+def test_labelled_null_and_empty_texts_are_learned_as_padding(spark):
+    rows = documents(spark, [(0, None), (1, ""), (2, prose(30, 1))])
+    labels = frame(spark, LABELS, [(0, 0), (1, 0), (2, 1)])
+    model = quality_model.fit_quality_model(rows, labels, steps=40)
+    scores = dict(rows_of(quality_model.score_quality(rows, model)))
+    assert scores[0] == scores[1] < 0.1 and scores[2] > 0.9
+
+
 def test_without_labels_every_score_is_a_half(spark):
     rows = documents(spark, [(1, "text")])
     model = quality_model.fit_quality_model(rows, frame(spark, LABELS, []))
