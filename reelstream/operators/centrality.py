@@ -20,11 +20,9 @@ from reelstream.frames import cached
 from reelstream.sources.files import WorkFolder
 from reelstream.sources.tables import replace_counting, replace_table
 
-# Joins the cached memberships with the members' current scores.
+# Joins the cached memberships with the members' current ``share`` for each of their groups.
 Spread = Callable[[DataFrame, DataFrame], DataFrame]
 
-_PASSES_PER_CHECKPOINT = 5
-
 # Rounding errors keep the residual from proving anything finer than this.
 _FINEST_TOLERANCE = 1e-10
 
@@ -40,9 +38,10 @@ def membership_centrality(
     """Score distinct ``(group, member)`` rows as ``(member, groups, score)``.
 
     It stops once the residual proves that every score's relative error is within ``tolerance``.
-    Scores are broadcast to the memberships while there are at most ``max_broadcast_members``.
-    Beyond that they are joined by a shuffle in which a member of very many groups is split into
-    shards. A group's members must fit one task, as a list stored in a single row does.
+    Every broadcast goes through the submitting process, so scores are broadcast only if all the
+    expected passes together send at most ``max_broadcast_members`` of them. Beyond that they are
+    joined by a shuffle in which a member of very many groups is split into shards. A group's
+    members must fit one task, as a list stored in a single row does.
     """
     if not 0 < damping < 1 or tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"need 0 < damping < 1 and a tolerance of at least {_FINEST_TOLERANCE}")
@@ -54,25 +53,22 @@ def membership_centrality(
         F.lit(None).cast("double").alias("gain"),
     )
     state, members = replace_counting(start, work.path, "members")
-    if members <= max_broadcast_members:
+    shrink_per_pass = (1 + sqrt(1 - damping)) / (1 - sqrt(1 - damping))
+    expected_passes = max(ceil(-log(tolerance, shrink_per_pass)), 1)
+    if members * expected_passes <= max_broadcast_members:
         layout, spread = _by_group(memberships)
     else:
         layout, spread = _by_member_shard(memberships, state, groups_per_shard)
 
-    shrink_per_pass = (1 + sqrt(1 - damping)) / (1 - sqrt(1 - damping))
-    passes = _PASSES_PER_CHECKPOINT
     with cached(layout) as edges:
         # Spark relies on a cache's partitioning only once the cache is filled.
         edges.count()
         for checkpoint in count():
-            for _ in range(passes - 1):
-                state = _advance(_with_residual(spread(edges, state), damping), damping)
-            measured = _with_residual(spread(edges, state), damping)
+            measured = _with_residual(state, edges, spread, damping)
             measured, error = _store(measured, work, checkpoint, damping)
             if error <= tolerance:
                 return measured.select("member", "groups", "score")
             state = _advance(measured, damping)
-            passes = min(ceil(log(error / tolerance, shrink_per_pass)), _PASSES_PER_CHECKPOINT)
 
 
 def _by_group(memberships: DataFrame) -> tuple[DataFrame, Spread]:
@@ -97,18 +93,21 @@ def _by_member_shard(
     return sharded.repartition(*key).sortWithinPartitions(key), spread
 
 
-def _with_residual(scored_edges: DataFrame, damping: float) -> DataFrame:
-    """Let the scores flow once; ``residual`` is how far each is from what it should then be."""
-    handed_back = F.avg(F.col("score") / F.col("groups")).over(Window.partitionBy("group"))
-    due = 1 - damping + damping * F.sum("received")
-    return (
-        scored_edges.withColumn("received", handed_back)
+def _with_residual(state: DataFrame, edges: DataFrame, spread: Spread, damping: float) -> DataFrame:
+    """Let the scores flow once; ``residual`` is how far each is from what it should then be.
+
+    Only one number travels along each membership. The rest of the state is joined per member.
+    """
+    shares = state.select("member", "groups", (F.col("score") / F.col("groups")).alias("share"))
+    due = (
+        spread(edges, shares)
+        .withColumn("received", F.avg("share").over(Window.partitionBy("group")))
         .groupBy("member")
-        .agg(
-            *[F.first(name).alias(name) for name in ("groups", "score", "move", "gain")],
-            (due - F.first("score")).alias("residual"),
-        )
+        .agg((1 - damping + damping * F.sum("received")).alias("due"))
     )
+    residual = (F.col("due") - F.col("score")).alias("residual")
+    joined = state.join(due.hint("merge"), "member")
+    return joined.select("member", "groups", "score", "move", "gain", residual)
 
 
 def _advance(measured: DataFrame, damping: float) -> DataFrame:
