@@ -60,17 +60,55 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Measuring runs the frame, so pass one that is stored, cached or cheap.
     """
-    content = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
-    size = rows.agg(F.sum(F.octet_length(content) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that have one of these keys; few keys spare it the shuffle."""
-    return stored.join(broadcast_if_small(keys), keys.columns, "left_semi")
+    """The rows of a large table that have one of these keys; most others are never shuffled."""
+    if _is_small(keys):
+        return stored.join(F.broadcast(keys), keys.columns, "left_semi")
+    candidates, _ = _sifted(stored, keys)
+    return candidates.join(keys, keys.columns, "left_semi")
+
+
+def without(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have none of these keys; most of them are never shuffled."""
+    if _is_small(keys):
+        return stored.join(F.broadcast(keys), keys.columns, "left_anti")
+    candidates, others = _sifted(stored, keys)
+    return candidates.join(keys, keys.columns, "left_anti").unionByName(others)
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key a table lacks. A small batch doesn't make Spark shuffle the table."""
     rivals = narrowed_to(stored, rows.select(*key))
     return rows.join(rivals, list(key), "left_anti").select(rows.columns)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    content = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+    size = rows.agg(F.sum(F.octet_length(content) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
+def _sifted(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a table into the rows that may have one of the keys and those that cannot.
+
+    Each key sets three bits in one word of a Bloom filter, which fits a broadcast however many
+    keys there are. More keys only make more candidates. Keys of other types hash differently, so
+    they rule nothing out.
+    """
+    words = MAX_BROADCAST_BYTES // _ROW_OVERHEAD_BYTES
+    if not words or stored.select(keys.columns).dtypes != keys.dtypes:
+        return stored, stored.limit(0)
+    hashed = F.xxhash64(*keys.columns)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(hashed, n), 64))
+        for n in (46, 52, 58)
+    )
+    word, bits = F.pmod(hashed, words), first.bitwiseOR(second).bitwiseOR(third)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = stored.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    candidates, others = marked.where(may_match), marked.where(~may_match)
+    return candidates.drop(*sieve.columns), others.drop(*sieve.columns)

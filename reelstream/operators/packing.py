@@ -6,14 +6,17 @@ per block, its labels are parsed once per block, and no group holds more than on
 series, however long or hot that series is.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.frames import shuffled_for_heavy_work
 from reelstream.functions.labels import label_key
 from reelstream.functions.times import floor_to
+from reelstream.session import setting
 
 SERIES = ("metric", "job", "instance", "label_key")
 
@@ -21,6 +24,20 @@ SERIES = ("metric", "job", "instance", "label_key")
 BLOCK = timedelta(hours=2)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan files in pieces that a task can pack without spilling.
+
+    A sample takes a few bytes in Parquet and some 200 while it is sorted into its pack, so a
+    split of Spark's usual size would need gigabytes.
+    """
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "8m"),
+        setting(spark, "spark.sql.files.openCostInBytes", "256k"),
+    ):
+        yield
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Each sample once, as its series' columns, ``ms`` and ``value``."""
     return pack(samples).select(*SERIES, unpacked_points())

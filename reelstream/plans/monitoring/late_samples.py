@@ -10,7 +10,7 @@ from reelstream.frames import cached, narrowed_to
 from reelstream.functions import reducers
 from reelstream.functions.labels import canonical_json
 from reelstream.functions.times import LATENESS, arrived_late, millis, utc_day
-from reelstream.operators.packing import SERIES
+from reelstream.operators.packing import SERIES, small_splits
 from reelstream.operators.series import WHOLE_HISTORY, Reading, trailing_windows
 from reelstream.plans.monitoring import store
 from reelstream.plans.monitoring.timeseries import read_samples, shown_series
@@ -41,11 +41,12 @@ def merge_late_samples(
     """
     output = files.output_folder(spark, output, "store")
     samples, is_late = read_samples(spark, tables), arrived_late("ts", lateness)
-    late, _ = run_concurrently(
-        spark,
-        lambda: replace_table(samples.where(is_late), f"{output}/_staging", LATE_SAMPLES),
-        lambda: _take_in(output, samples.where(~is_late), over),
-    )
+    with small_splits(spark):
+        late, _ = run_concurrently(
+            spark,
+            lambda: replace_table(samples.where(is_late), f"{output}/_staging", LATE_SAMPLES),
+            lambda: _take_in(output, samples.where(~is_late), over),
+        )
     return merge_into(output, late, over)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstream import schemas
-from reelstream.frames import empty_frame, not_stored
+from reelstream.frames import empty_frame, not_stored, without
 from reelstream.functions.times import utc_day
 from reelstream.sources import files
 from reelstream.sources.staging import WHOLE_TABLE, Staging
@@ -120,5 +120,5 @@ def upsert(
     files.make_folder(spark, path)
     touched = changes.agg(F.collect_set(partition_by)).first()[0]
     stored = read_parquet(spark, path, changes.schema).where(F.col(partition_by).isin(touched))
-    merged = changes.unionByName(stored.join(changes, list(key), "left_anti"))
+    merged = changes.unionByName(without(stored, changes.select(*key)))
     staging.commit(merged, [partition_by], replacing=[f"{partition_by}={part}" for part in touched])

@@ -6,8 +6,11 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from reelstream import frames
 from reelstream.operators.centrality import membership_centrality
+from reelstream.sources import tables
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -44,3 +47,27 @@ def test_centrality_counts_the_broadcasts_of_all_passes(spark, writes):
     scores = membership_centrality(memberships, max_broadcast_members=10)
     assert_rows(scores, brute_force.actor_influence(casts), tolerance=5e-7)
     assert writes and not any("BroadcastExchange" in write.plan for write in writes)
+
+
+def test_a_large_upsert_shuffles_only_rows_that_may_change(spark, tmp_path, monkeypatch, writes):
+    def version(number, step):
+        return spark.range(0, 5000, step).withColumns({"version": F.lit(number), "part": F.lit(0)})
+
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 2048)
+    for changes in version(0, 1), version(1, 50):
+        tables.upsert(changes, str(tmp_path), "t", ["id"], "part")
+    expected = [(n, int(n % 50 == 0), 0) for n in range(5000)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/t.parquet"), expected)
+    assert "BroadcastHashJoin" in writes[-2].plan.split("LeftAnti")[1].split("FileScan")[0]
+    candidates, _ = frames._sifted(spark.range(5000), spark.range(0, 5000, 50))
+    assert 100 <= candidates.count() < 200
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_a_crowded_key_filter_loses_and_doubles_nothing(spark, monkeypatch, kind):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 128)
+    rows = [(n,) for n in [*range(300), 3, 4, None]]
+    wanted = [(n,) for n in [*range(0, 300, 3), 3]]
+    stored, keys = frame(spark, "id bigint", rows), frame(spark, f"id {kind}", [*wanted, (None,)])
+    assert_rows(frames.narrowed_to(stored, keys), [row for row in rows if row in wanted])
+    assert_rows(frames.without(stored, keys), [row for row in rows if row not in wanted])
