@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelstream.frames import empty_frame
 from reelstream.session import map_concurrently, setting
-from reelstream.sources import files
+from reelstream.sources import files, parquet_files
 
 # Stands for a whole table in a list of partitions.
 WHOLE_TABLE = ""
@@ -46,8 +46,7 @@ class Staging:
         """
         # Spark pushes no filter down to timestamps of its default encoding.
         with setting(rows.sparkSession, _TIMESTAMP_ENCODING, "TIMESTAMP_MICROS"):
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(*partition_by).parquet(self._path)
+            parquet_files.overwrite(rows, self._path, partition_by)
         columns = rows.drop(*partition_by).schema.jsonValue()
         plan = {"tag": tag, "replacing": list(replacing), "columns": columns}
         files.write_json(self._spark, f"{self._path}/{_PLAN}", plan)

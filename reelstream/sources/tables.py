@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelstream import schemas
 from reelstream.frames import empty_frame, not_stored, without
 from reelstream.functions.times import utc_day
-from reelstream.sources import files
+from reelstream.sources import files, parquet_files
 from reelstream.sources.staging import WHOLE_TABLE, Staging
 
 # Where a query finds its input: a folder of Parquet tables, or DataFrames by table name.
@@ -64,8 +64,7 @@ def replace_table(
 ) -> DataFrame:
     """Write a table as a full refresh and return it as read back."""
     path = table_path(folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    parquet_files.overwrite(rows, path, partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelstream import frames
+from reelstream import frames, schemas
 from reelstream.operators.centrality import membership_centrality
+from reelstream.plans.monitoring import market
 from reelstream.sources import tables
 from tests import brute_force
-from tests.building import frame
+from tests.building import frame, poll
 from tests.comparing import assert_rows
 
+# Made up for the tests; the two polls lie on either side of a midnight.
+POLLS = [poll(second, [{"id": "a", "symbol": "a", "current_price": 2}]) for second in (580, 610)]
+
 
 class Write(NamedTuple):
     """Where rows were written, by which plan, and under which session settings."""
@@ -40,6 +44,12 @@ def writes(configure, monkeypatch, capsys):
     return seen
 
 
+def assert_unsorted(write: Write) -> None:
+    """Spark spares a partitioned write its sort while it may keep all of its files open."""
+    open_files = int(write.settings.get("spark.sql.maxConcurrentOutputFileWriters", 0))
+    assert 1 < len(list(write.path.glob("*=*"))) < open_files
+
+
 def test_centrality_counts_the_broadcasts_of_all_passes(spark, writes):
     casts = [{1, 2}, {2, 3}, {2, 4, 5}]
     rows = [(group, member) for group, cast in enumerate(casts) for member in cast]
@@ -71,3 +81,18 @@ def test_a_crowded_key_filter_loses_and_doubles_nothing(spark, monkeypatch, kind
     stored, keys = frame(spark, "id bigint", rows), frame(spark, f"id {kind}", [*wanted, (None,)])
     assert_rows(frames.narrowed_to(stored, keys), [row for row in rows if row in wanted])
     assert_rows(frames.without(stored, keys), [row for row in rows if row not in wanted])
+
+
+def test_polls_reach_their_dashboard_without_a_sort_for_writing(spark, tmp_path, writes):
+    polls = {"market_polls": frame(spark, schemas.POLLS, POLLS)}
+    market.polls_to_market_dashboard(spark, polls, str(tmp_path))
+    scraped, drawn = writes
+    assert_unsorted(scraped)
+    assert_unsorted(drawn)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
+    rows = spark.range(150, numPartitions=1).withColumn("part", F.col("id") % 50)
+    stored = tables.replace_table(rows, str(tmp_path), "t", partition_by=["part"])
+    assert_rows(stored, [(n, n % 50) for n in range(150)])
