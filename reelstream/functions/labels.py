@@ -6,7 +6,6 @@ by commas, with those two separators percent-encoded inside names and values. A
 and, unlike a map, can be sorted and joined on.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import cache
 
@@ -64,13 +63,12 @@ def label_key() -> Column:
 @cache
 def key_label(name: str) -> Column:
     """One label of a series, read from its ``label_key``; '' if absent."""
-    return _unescaped(F.regexp_extract("label_key", _pair_pattern(name), 2))
+    return _unescaped(F.substring_index(_pair(name), "=", -1))
 
 
 def keep_labels(names: Sequence[str]) -> Column:
     """A series' ``label_key`` with all labels but the named ones dropped."""
-    pairs = [F.regexp_extract("label_key", _pair_pattern(name), 1) for name in sorted(names)]
-    return F.concat_ws(",", *[F.nullif(pair, F.lit("")) for pair in pairs])
+    return F.concat_ws(",", *[F.nullif(_pair(name), F.lit("")) for name in sorted(names)])
 
 
 @cache
@@ -98,8 +96,11 @@ def with_target_labels(own: Column, target: Mapping[str, Column]) -> Column:
     return F.map_concat(F.transform_keys(own, free_name), stamps)
 
 
-def _pair_pattern(name: str) -> str:
-    return f"(?:^|,)({re.escape(name.translate(str.maketrans(_ESCAPES)))}=([^,]*))"
+def _pair(name: str) -> Column:
+    """A label's ``name=value`` in a ``label_key``; '' if absent. It runs per step, so no regex."""
+    key = F.col("label_key")
+    start = F.instr(F.concat(F.lit(","), key), f",{name.translate(str.maketrans(_ESCAPES))}=")
+    return F.when(start == 0, "").otherwise(F.substring_index(F.substr(key, start), ",", 1))
 
 
 def _escaped(text: Column) -> Column:

@@ -98,7 +98,9 @@ def trailing_windows(samples: DataFrame, readings: Sequence[Reading], grid: Grid
 
 def samples_feeding(samples: DataFrame, readings: Sequence[Reading], grid: Grid) -> DataFrame:
     """The samples that readings see on a grid. Of a table by UTC ``day``, no other day is read."""
-    samples, by_day = samples.where(is_needed(readings)), "day" in samples.columns
+    metrics, by_day = {reading.metric for reading in readings}, "day" in samples.columns
+    if all(metrics):
+        samples = samples.where(reduce(or_, [F.col("metric") == name for name in sorted(metrics)]))
     if grid.start:
         after = instant(grid.start - max(reading.reach for reading in readings))
         samples = samples.where(F.col("ts") > after)
@@ -106,7 +108,12 @@ def samples_feeding(samples: DataFrame, readings: Sequence[Reading], grid: Grid)
     if grid.end:
         samples = samples.where(F.col("ts") <= instant(grid.end))
         samples = samples.where(F.col("day") <= utc_day(instant(grid.end))) if by_day else samples
-    return samples
+    if not any(reading.labels for reading in readings):
+        return samples
+    # Within one filter, Spark would look up a label that readings share before it tests the metric.
+    others = [name for name in samples.columns if name != "labels"]
+    chosen = samples.select(*others, computed_once(labels=F.col("labels")))
+    return chosen.where(is_needed(readings)).select(samples.columns)
 
 
 def is_needed(readings: Sequence[Reading]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.evaluation import choose
+from reelstream.operators.packing import small_splits
 from reelstream.operators.panels import Panel, evaluate
 from reelstream.operators.series import WHOLE_HISTORY, Grid
 from reelstream.plans.monitoring import alerts, dashboards, store
@@ -51,11 +52,12 @@ def store_to_dashboards(
     store.sample_store_load(spark, tables, output)
     samples = as_stored(read_store(spark, output))
     firing = alerts.all_firing_steps(samples, limits, WHOLE_HISTORY)
-    drawn, fired = run_concurrently(
-        spark,
-        lambda: draw_dashboards(spark, {"metric_samples": samples}, output),
-        lambda: replace_table(firing, output, "firing_steps"),
-    )
+    with small_splits(spark):
+        drawn, fired = run_concurrently(
+            spark,
+            lambda: draw_dashboards(spark, {"metric_samples": samples}, output),
+            lambda: replace_table(firing, output, "firing_steps"),
+        )
     as_panels = fired.withColumns({"dashboard": F.lit("alerts"), "symbol": F.lit("")})
     return drawn.unionByName(as_panels.withColumnRenamed("rule", "panel"))
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from reelstream import frames, schemas
 from reelstream.operators.centrality import membership_centrality
+from reelstream.operators.series import WHOLE_HISTORY, Reading, samples_feeding
 from reelstream.plans.monitoring import market
 from reelstream.sources import tables
 from tests import brute_force
-from tests.building import frame, poll
+from tests.building import frame, poll, sample, write_tables
 from tests.comparing import assert_rows
 
 # Made up for the tests; the two polls lie on either side of a midnight.
@@ -96,3 +97,14 @@ def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
     rows = spark.range(150, numPartitions=1).withColumn("part", F.col("id") % 50)
     stored = tables.replace_table(rows, str(tmp_path), "t", partition_by=["part"])
     assert_rows(stored, [(n, n % 50) for n in range(150)])
+
+
+def test_labels_are_read_only_from_samples_of_the_wanted_metrics(spark, tmp_path, capsys):
+    rows = [sample(metric, 0, 1.0, mode=mode) for metric in "ab" for mode in ("idle", "user")]
+    folder = write_tables(tmp_path, metric_samples=rows)
+    samples = tables.read_table(spark, folder, "metric_samples")
+    fed = samples_feeding(samples, [Reading("a", labels={"mode": "idle"})], WHOLE_HISTORY)
+    fed.explain()
+    *later, first = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
+    assert "metric" in first and "idle" not in first and "idle" in "".join(later)
+    assert_rows(fed.select("metric", "labels"), [("a", '{"mode": "idle"}')])
