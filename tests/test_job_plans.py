@@ -108,3 +108,9 @@ def test_labels_are_read_only_from_samples_of_the_wanted_metrics(spark, tmp_path
     *later, first = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
     assert "metric" in first and "idle" not in first and "idle" in "".join(later)
     assert_rows(fed.select("metric", "labels"), [("a", '{"mode": "idle"}')])
+
+
+def test_replayed_gauges_are_written_without_a_sort(spark, tmp_path, writes):
+    frame(spark, schemas.POLLS, POLLS).write.json(f"{tmp_path}/landed")
+    market.replay_polls(spark, f"{tmp_path}/landed", f"{tmp_path}/output")
+    assert_unsorted(*writes)
