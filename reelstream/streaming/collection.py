@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstream import schemas
-from reelstream.frames import empty_frame
+from reelstream.frames import broadcast_if_small, empty_frame
+from reelstream.operators.packing import small_splits
 from reelstream.operators.series import WHOLE_HISTORY, Grid
 from reelstream.plans.monitoring import alerts, market, store
 from reelstream.plans.monitoring.late_samples import LATE_SAMPLES
+from reelstream.plans.monitoring.store import SAMPLE_KEY
 from reelstream.sources.sample_store import STORE, as_stored, store_schema
 from reelstream.streaming.market import exported
 from reelstream.streaming.stream import UNTIL_STOPPED, Stream, StreamOptions
@@ -39,6 +41,7 @@ def collection_to_alerts(
     fired = stream.sink("alerts", columns, by_day="t")
     reach = max(reading.reach for reading in alerts.WATCHED)
 
+    @small_splits(spark)
     def write(advance: Advance) -> None:
         def recent() -> DataFrame:
             first_day = (advance.start - reach).date()
@@ -47,8 +50,9 @@ def collection_to_alerts(
         scraped, polled = advance.buffered
         with exported(advance, polled) as shown:
             rows = store.store_rows([scraped.where(advance.passed("ts")), market.as_samples(shown)])
-            known = recent().where(advance.passed("ts"))
-            stored.append(advance.number, rows.join(known, store.SAMPLE_KEY, "left_anti"))
+            # Few samples of this time are stored yet, but Spark would judge by the store's size.
+            known = broadcast_if_small(recent().where(advance.passed("ts")).select(SAMPLE_KEY))
+            stored.append(advance.number, rows.join(known, SAMPLE_KEY, "left_anti"))
         firing = alerts.all_firing_steps(as_stored(recent()), limits, advance.steps(grid))
         fired.append(advance.number, firing)
 

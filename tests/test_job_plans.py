@@ -13,10 +13,14 @@ from reelstream.operators.centrality import membership_centrality
 from reelstream.operators.series import WHOLE_HISTORY, Reading, samples_feeding
 from reelstream.plans.monitoring import market
 from reelstream.sources import tables
+from reelstream.streaming import collection
+from reelstream.streaming.stream import StreamOptions, Until
 from tests import brute_force
-from tests.building import frame, poll, sample, write_tables
+from tests.building import frame, land, poll, sample, write_tables
 from tests.comparing import assert_rows
 
+TO_THE_END = StreamOptions(until=Until.END_OF_INPUT)
+
 # Made up for the tests; the two polls lie on either side of a midnight.
 POLLS = [poll(second, [{"id": "a", "symbol": "a", "current_price": 2}]) for second in (580, 610)]
 
@@ -114,3 +118,13 @@ def test_replayed_gauges_are_written_without_a_sort(spark, tmp_path, writes):
     frame(spark, schemas.POLLS, POLLS).write.json(f"{tmp_path}/landed")
     market.replay_polls(spark, f"{tmp_path}/landed", f"{tmp_path}/output")
     assert_unsorted(*writes)
+
+
+def test_collected_samples_are_not_shuffled_to_meet_the_store(spark, tmp_path, writes):
+    land(tmp_path / "in", schemas.SAMPLES, [sample("up", second, 1.0) for second in (-900, 0)])
+    land(tmp_path / "polls", schemas.POLLS, POLLS)
+    folders = [f"{tmp_path}/{name}" for name in ("in", "polls", "output")]
+    collection.collection_to_alerts(spark, *folders, TO_THE_END)
+    plans = "".join(write.plan for write in writes if write.path.name == "samples.parquet")
+    joins = [line for line in plans.splitlines() if "LeftAnti" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
