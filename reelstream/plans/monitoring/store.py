@@ -48,26 +48,27 @@ def insert_samples(folder: str, *sources: DataFrame, recovered: bool = False) ->
 
     Only the days of the new samples are read, and inserting them again changes nothing.
     """
-    with unstored_rows(folder, sources) as rows:
+    with packing.small_splits(sources[0].sparkSession), unstored_rows(folder, sources) as rows:
         append_rows(folder, rows.withColumn("recovered", F.lit(recovered)))
 
 
 @contextmanager
 def unstored_rows(folder: str, sources: Sequence[DataFrame]) -> Iterator[DataFrame]:
-    """The rows that inserting these samples would add to a store."""
+    """The rows that inserting these samples would add to a store, by day and metric."""
     spark = sources[0].sparkSession
     if not files.exists(spark, table_path(folder, STORE)):
         yield store_rows(sources)
         return
     with cached(store_rows(sources)) as rows:
         days = rows.agg(F.collect_set("day")).first()[0]
-        yield not_stored(rows, read_store(spark, folder).where(F.col("day").isin(days)), SAMPLE_KEY)
+        stored = read_store(spark, folder).where(F.col("day").isin(days))
+        yield not_stored(rows, stored, SAMPLE_KEY).sortWithinPartitions("day", "metric")
 
 
 def append_rows(folder: str, rows: DataFrame) -> None:
     """Write :func:`unstored_rows`. What a stop leaves unwritten is still unstored the next time."""
     staging = Staging(rows.sparkSession, table_path(folder, STORE), "insert")
-    staging.commit(rows.sortWithinPartitions("day", "metric"), ["day"])
+    staging.commit(rows, ["day"])
 
 
 def sample_store_load(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -114,7 +115,11 @@ def expire(spark: SparkSession, work: files.WorkFolder, cutoff: datetime) -> Non
 
 
 def store_rows(sources: Sequence[DataFrame]) -> DataFrame:
-    """Samples as store rows. They are packed meanwhile, so that labels are stamped per block."""
+    """Samples as store rows, in the order of day and metric within each task.
+
+    They are packed meanwhile, so that labels are stamped and sorted per block, not per sample. No
+    block crosses a UTC midnight.
+    """
 
     def packed(rank: int, samples: DataFrame) -> DataFrame:
         point = F.struct(F.unix_millis("ts").alias("ms"), F.lit(rank).alias("source"), "value")
@@ -126,11 +131,12 @@ def store_rows(sources: Sequence[DataFrame]) -> DataFrame:
     blocks = (
         packing.by_series_and_block(spellings.withColumn("label_key", to_label_key(stamped)))
         .agg(F.min("labels").alias("labels"), packing.merged_points())
+        .withColumn("day", utc_day(F.timestamp_millis("block")))
+        .sortWithinPartitions("day", "metric")
         .withColumns({"own_labels": canonical_json("labels"), "labels": stamped})
     )
     return (
         blocks.select("*", packing.unpacked_points())
-        .withColumn("ts", F.timestamp_millis("ms"))
-        .withColumns({"day": utc_day("ts"), "recovered": F.lit(False)})
+        .withColumns({"ts": F.timestamp_millis("ms"), "recovered": F.lit(False)})
         .select(store_schema().names)
     )

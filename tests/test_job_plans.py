@@ -4,6 +4,7 @@ from pathlib import Path
 from threading import Lock
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstream import frames, schemas
 from reelstream.operators.centrality import membership_centrality
 from reelstream.operators.series import WHOLE_HISTORY, Reading, samples_feeding
-from reelstream.plans.monitoring import market
+from reelstream.plans.monitoring import market, store
 from reelstream.sources import tables
 from reelstream.streaming import collection
 from reelstream.streaming.stream import StreamOptions, Until
@@ -128,3 +129,15 @@ def test_collected_samples_are_not_shuffled_to_meet_the_store(spark, tmp_path, w
     plans = "".join(write.plan for write in writes if write.path.name == "samples.parquet")
     joins = [line for line in plans.splitlines() if "LeftAnti" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_the_store_is_sorted_before_its_samples_are_unpacked(spark, tmp_path, configure, writes):
+    configure("spark.sql.shuffle.partitions", 1)
+    rows = [sample(metric, second, 1.0) for second in (600, 599.999, -9000) for metric in "cab"]
+    store.insert_samples(str(tmp_path), frame(spark, schemas.SAMPLES, rows))
+    (write,) = writes
+    assert "Sort" not in write.plan.split("Generate")[0]
+    assert_unsorted(write)
+    parts = sorted(tmp_path.glob("samples.parquet/*/*.parquet"))
+    found = [(part.parent.name, pq.read_table(part)["metric"].to_pylist()) for part in parts]
+    assert found == [("day=2024-02-29", list("aabbcc")), ("day=2024-03-01", list("abc"))]
