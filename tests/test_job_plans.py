@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstream import frames, schemas
 from reelstream.operators.centrality import membership_centrality
 from reelstream.operators.series import WHOLE_HISTORY, Reading, samples_feeding
-from reelstream.plans.monitoring import market, store
+from reelstream.plans.monitoring import dashboards, market, store
 from reelstream.sources import tables
 from reelstream.streaming import collection
 from reelstream.streaming.stream import StreamOptions, Until
@@ -141,3 +141,9 @@ def test_the_store_is_sorted_before_its_samples_are_unpacked(spark, tmp_path, co
     parts = sorted(tmp_path.glob("samples.parquet/*/*.parquet"))
     found = [(part.parent.name, pq.read_table(part)["metric"].to_pylist()) for part in parts]
     assert found == [("day=2024-02-29", list("aabbcc")), ("day=2024-03-01", list("abc"))]
+
+
+def test_market_panels_are_written_without_a_sort(spark, tmp_path, writes):
+    prices = frame(spark, schemas.SAMPLES, [sample("external_coin_price_usd", 0, 2.0, symbol="a")])
+    dashboards.market_dashboard(spark, {"metric_samples": prices}, str(tmp_path))
+    assert_unsorted(*writes)
