@@ -43,13 +43,17 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return pack(samples).select(*SERIES, unpacked_points())
 
 
-def pack(samples: DataFrame, blocks: Column | None = None) -> DataFrame:
+def pack(
+    samples: DataFrame, blocks: Column | None = None, element: Column | None = None
+) -> DataFrame:
     """One row per series and ``block``, with its ``points`` sorted by time.
 
-    ``blocks`` generates the blocks that a sample goes into; by default that is its own. A copy
-    survives only if its labels were spelled differently.
+    ``blocks`` generates the blocks that a sample goes into; by default that is its own. ``element``
+    is a struct that begins with the sample's time, by default :func:`point`. A copy survives only
+    if its labels were spelled differently.
     """
-    spellings = pack_spellings(samples, point(), blocks).withColumn("label_key", label_key())
+    element = point() if element is None else element
+    spellings = pack_spellings(samples, element, blocks).withColumn("label_key", label_key())
     return by_series_and_block(spellings).agg(merged_points())
 
 

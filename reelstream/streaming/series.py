@@ -10,16 +10,16 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream import schemas
 from reelstream.frames import cached, empty_frame
 from reelstream.functions import reducers
 from reelstream.functions.labels import labels_text
-from reelstream.functions.times import ceil_to
+from reelstream.functions.times import ceil_to, floor_to
 from reelstream.operators import panels
-from reelstream.operators.packing import SERIES
+from reelstream.operators.packing import BLOCK, SERIES, pack, small_splits
 from reelstream.operators.series import (
     WHOLE_HISTORY,
     Grid,
@@ -73,13 +73,25 @@ def resample(
     """Append each series' newest sample of every interval ``(t - step, t]`` that has one."""
     stream = Stream(spark, output, options)
 
+    def step_of(time: Column) -> Column:
+        return ceil_to(F.unix_millis(time), step)
+
+    def is_newest(this: Column, place: Column) -> Column:
+        return ~step_of(this["ts"]).eqNullSafe(step_of(F.get("points", place + 1)["ts"]))
+
+    t = F.timestamp_millis(step_of(F.col("ts"))).alias("t")
+
     def intervals(samples: DataFrame) -> DataFrame:
-        stepped = samples.withColumn("t", F.timestamp_millis(ceil_to(F.unix_millis("ts"), step)))
-        newest = _newest_samples(stepped, "t")
-        return newest.select(*shown_series(), "t", F.col("ts").alias("sample_ts"), "value")
+        """Most samples are alone in their interval, so they travel in packs of whole intervals."""
+        block = floor_to(step_of(F.col("ts")), BLOCK)
+        packs = pack(samples, block, F.struct("ts", "value"))
+        newest = packs.select(*SERIES, F.inline(F.filter("points", is_newest)))
+        return newest.select(*shown_series(), t, F.col("ts").alias("sample_ts"), "value")
 
+    @small_splits(spark)
     def write(advance: Advance) -> None:
-        table.append(advance.number, intervals(*advance.buffered).where(advance.passed("t")))
+        (samples,) = advance.buffered
+        table.append(advance.number, intervals(samples.select("*", t).where(advance.passed("t"))))
 
     columns = intervals(empty_frame(spark, schemas.SAMPLES)).schema
     table = stream.sink("resampled", columns, by_day="t")
@@ -174,9 +186,9 @@ def samples_for(source: str, readings: Sequence[Reading]) -> Input:
     return Input(source, schemas.SAMPLES, "ts", is_needed(readings), reach)
 
 
-def _newest_samples(samples: DataFrame, *also_by: str) -> DataFrame:
+def _newest_samples(samples: DataFrame) -> DataFrame:
     newest = F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
-    return per_series(samples, *newest, also_by=also_by)
+    return per_series(samples, *newest)
 
 
 def _append_final_steps(

@@ -14,10 +14,10 @@ from reelstream.operators.centrality import membership_centrality
 from reelstream.operators.series import WHOLE_HISTORY, Reading, samples_feeding
 from reelstream.plans.monitoring import dashboards, market, store
 from reelstream.sources import tables
-from reelstream.streaming import collection
+from reelstream.streaming import collection, series
 from reelstream.streaming.stream import StreamOptions, Until
 from tests import brute_force
-from tests.building import frame, land, poll, sample, write_tables
+from tests.building import at, frame, land, poll, sample, write_tables
 from tests.comparing import assert_rows
 
 TO_THE_END = StreamOptions(until=Until.END_OF_INPUT)
@@ -147,3 +147,18 @@ def test_market_panels_are_written_without_a_sort(spark, tmp_path, writes):
     prices = frame(spark, schemas.SAMPLES, [sample("external_coin_price_usd", 0, 2.0, symbol="a")])
     dashboards.market_dashboard(spark, {"metric_samples": prices}, str(tmp_path))
     assert_unsorted(*writes)
+
+
+def test_resampling_shuffles_packs_that_hold_whole_intervals(spark, tmp_path, writes):
+    rows = [
+        sample("m", 590, 9.0, a="1", b="2"),
+        *[sample("m", 600, 2.0, b="2", a="1")] * 2,
+        sample("m", 601, 3.0, b="2", a="1"),
+        sample("m", 610, None, a="1", b="2"),
+    ]
+    land(tmp_path / "in", schemas.SAMPLES, rows)
+    result = series.resample(spark, f"{tmp_path}/in", f"{tmp_path}/output", TO_THE_END)
+    expected = [("a=1,b=2", at(600), at(600), 2.0), ("a=1,b=2", at(615), at(610), None)]
+    assert_rows(result.select("labels", "t", "sample_ts", "value"), expected)
+    shuffles = [line for line in writes[-1].plan.splitlines() if "Exchange" in line]
+    assert shuffles and all("block#" in line for line in shuffles)
