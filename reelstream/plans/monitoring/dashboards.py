@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstream.frames import cached, narrowed_to
 from reelstream.functions.labels import json_label, key_label, label_key, labels_text
+from reelstream.operators.packing import small_splits
 from reelstream.operators.panels import (
     LINE,
     Panel,
@@ -198,7 +199,8 @@ def _only(samples: DataFrame, variable: Column, choice: str | None) -> DataFrame
 
 def _publish(points: DataFrame, output: str | None, name: str) -> DataFrame:
     output = output_folder(points.sparkSession, output, "dashboards")
-    return replace_table(points, output, name, partition_by=["panel"])
+    with small_splits(points.sparkSession):
+        return replace_table(points, output, name, partition_by=["panel"])
 
 
 def _newest(

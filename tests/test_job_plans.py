@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstream import frames, schemas
 from reelstream.operators.centrality import membership_centrality
 from reelstream.operators.series import WHOLE_HISTORY, Reading, samples_feeding
-from reelstream.plans.monitoring import dashboards, market, store
+from reelstream.plans.monitoring import dashboards, market, overview, store
 from reelstream.sources import tables
 from reelstream.streaming import collection, series
 from reelstream.streaming.stream import StreamOptions, Until
@@ -56,6 +56,11 @@ def assert_unsorted(write: Write) -> None:
     assert 1 < len(list(write.path.glob("*=*"))) < open_files
 
 
+def split_sizes(writes: list[Write]) -> list[str | None]:
+    """The most input that one task of each write was given, where a job limited it."""
+    return [write.settings.get("spark.sql.files.maxPartitionBytes") for write in writes]
+
+
 def test_centrality_counts_the_broadcasts_of_all_passes(spark, writes):
     casts = [{1, 2}, {2, 3}, {2, 4, 5}]
     rows = [(group, member) for group, cast in enumerate(casts) for member in cast]
@@ -161,6 +166,14 @@ def test_market_panels_are_written_without_a_sort(spark, tmp_path, writes):
     assert_unsorted(*writes)
 
 
+def test_dashboards_pack_their_samples_from_small_splits(spark, tmp_path, writes):
+    prices = [sample("external_coin_price_usd", 0, 2.0, symbol="a")]
+    folder = write_tables(tmp_path, metric_samples=prices)
+    dashboards.market_dashboard(spark, folder, f"{tmp_path}/whole", panels=["price"])
+    overview.draw_dashboards(spark, folder, f"{tmp_path}/recent", names=["market"])
+    assert split_sizes(writes) == ["8m", "8m"]
+
+
 def test_resampling_shuffles_packs_that_hold_whole_intervals(spark, tmp_path, writes):
     rows = [
         sample("m", 590, 9.0, a="1", b="2"),
