@@ -103,6 +103,14 @@ def test_polls_reach_their_dashboard_without_a_sort_for_writing(spark, tmp_path,
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_polls_and_their_scraped_samples_are_scanned_in_small_splits(spark, tmp_path, writes):
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    polls = {"market_polls": frame(spark, schemas.POLLS, POLLS)}
+    market.polls_to_market_dashboard(spark, polls, str(tmp_path))
+    assert split_sizes(writes) == ["8m", "8m"]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_more_partitions_than_open_files_are_all_written(spark, tmp_path):
     rows = spark.range(150, numPartitions=1).withColumn("part", F.col("id") % 50)
     stored = tables.replace_table(rows, str(tmp_path), "t", partition_by=["part"])
