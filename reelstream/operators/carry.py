@@ -33,6 +33,8 @@ def carry_forward(
 
     A window over a whole series would put a busy source in one task. Instead each block of time
     is filled on its own, from opening values that come from one summary row per series and block.
+    Those rows are so few that Spark may give them all to one task, so a block's ticks stay in one
+    array until they have reached the task that fills it.
     """
     key = [source, *series]
     block_no = F.floor(F.unix_millis(time) / millis(block))
@@ -43,14 +45,21 @@ def carry_forward(
     closings = updates.groupBy(*key, "block").agg(*[last_set(name, time) for name in values])
     final_blocks = ticks.groupBy(source).agg(F.max("block").alias("final_block"))
 
-    is_tick = F.col(time).isNotNull()
     openings_and_ticks = (
         _openings(closings, final_blocks, key, values)
         .join(ticks, [source, "block"])
-        .withColumn(time, F.explode(F.array_prepend("ticks", F.lit(None).cast("timestamp"))))
-        .where(is_tick | F.col("opening").isNotNull())
-        .withColumn("opening", F.when(~is_tick, F.col("opening")))
-        .select(*key, "block", time, "opening.*", is_tick.alias("is_tick"))
+        .select(*key, "block", "ticks", "opening.*", F.isnotnull("opening").alias("is_set"))
+    )
+    packed = updates.withColumns({"ticks": F.array(), "is_set": F.lit(True)}).unionByName(
+        openings_and_ticks.withColumn(time, F.lit(None))
+    )
+    is_tick = F.col("tick").isNotNull()
+    timeline = (
+        shuffled_for_heavy_work(packed, *key, "block")
+        .withColumn("tick", F.explode(F.array_prepend("ticks", F.lit(None).cast("timestamp"))))
+        .where(is_tick | F.col("is_set"))
+        .withColumns({name: F.when(~is_tick, F.col(name)) for name in values})
+        .withColumns({time: F.coalesce("tick", time), "is_tick": is_tick})
     )
     so_far = (
         Window.partitionBy(*key, "block")
@@ -58,10 +67,8 @@ def carry_forward(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     shown = {name: F.last(name, ignorenulls=True).over(so_far) for name in values}
-    timeline = updates.withColumn("is_tick", F.lit(False)).unionByName(openings_and_ticks)
     return (
-        shuffled_for_heavy_work(timeline, *key, "block")
-        .withColumns({**shown, "is_known": ~F.every("is_tick").over(so_far)})
+        timeline.withColumns({**shown, "is_known": ~F.every("is_tick").over(so_far)})
         .where(F.col("is_tick") & F.col("is_known"))
         .select(*key, time, *values)
     )

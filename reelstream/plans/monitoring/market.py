@@ -1,7 +1,9 @@
 """From landed market polls to quotes, gauges and price panels."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from reelstream.plans.monitoring import gauges
 from reelstream.plans.monitoring.dashboards import market_dashboard
 from reelstream.plans.monitoring.gauges import COIN, POLL
 from reelstream.plans.monitoring.panels import MARKET
+from reelstream.session import setting
 from reelstream.sources.files import output_folder
 from reelstream.sources.tables import Tables, read_table, replace_by_day
 
@@ -26,6 +29,12 @@ from reelstream.sources.tables import Tables, read_table, replace_by_day
 EXPORTER_JOB = "custom_exporter"
 REQUEST_DURATION_LABELS = '{"endpoint":"markets"}'
 
+# The gauges of this much response text take some 70 MB while a task sorts them.
+BODY_BYTES_PER_TASK = 32 * 2**20
+
+# About five coins. A failed poll has little or no text, but still shows its feed's gauges.
+_LEAST_BODY_BYTES = 2048
+
 
 def read_polls(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored polls."""
@@ -106,7 +115,8 @@ def replay_polls(spark: SparkSession, source: str, output: str | None = None) ->
     """
     polls = spark.read.schema(schemas.POLLS).json(source).dropna(subset=list(POLL))
     output = output_folder(spark, output, "market")
-    return replace_by_day(exporter_gauges(polls), output, "gauges", "polled_at")
+    with _shuffles_sized_for(polls):
+        return replace_by_day(exporter_gauges(polls), output, "gauges", "polled_at")
 
 
 def polled_samples(polls: DataFrame) -> DataFrame:
@@ -160,8 +170,9 @@ def polls_to_market_dashboard(
     """Go from raw polls to the whole market dashboard, writing the scraped samples on the way."""
     output = output_folder(spark, output, "market")
     metrics = sorted({reading.metric for reading in readings_of(list(MARKET.values()))})
-    scraped = scraped_samples(read_polls(spark, tables), metrics, scrape_interval)
-    with small_splits(spark):
+    polls = read_polls(spark, tables)
+    with small_splits(spark), _shuffles_sized_for(polls):
+        scraped = scraped_samples(polls, metrics, scrape_interval)
         stored = replace_by_day(scraped, output, "scraped_samples", "ts")
     return market_dashboard(spark, {"metric_samples": stored}, output, grid=grid)
 
@@ -187,3 +198,19 @@ def as_samples(shown: DataFrame) -> DataFrame:
         F.col("polled_at").alias("ts"),
         "value",
     )
+
+
+@contextmanager
+def _shuffles_sized_for(polls: DataFrame) -> Iterator[None]:
+    """Measure the polls, so that more of them make more tasks instead of larger ones.
+
+    Gauges are far smaller in a shuffle than in a sort, so Spark may merge only small partitions.
+    """
+    spark, partitions = polls.sparkSession, "spark.sql.shuffle.partitions"
+    size = F.greatest(F.octet_length("body"), F.lit(_LEAST_BODY_BYTES))
+    needed = ceil((polls.agg(F.sum(size)).first()[0] or 0) / BODY_BYTES_PER_TASK)
+    with (
+        setting(spark, partitions, str(max(needed, int(spark.conf.get(partitions))))),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"),
+    ):
+        yield

@@ -134,6 +134,31 @@ def test_replayed_gauges_are_written_without_a_sort(spark, tmp_path, writes):
     assert_unsorted(*writes)
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(0, 1), (16, 1), (64, 4)])
+def test_more_polls_are_replayed_by_more_tasks(
+    spark, tmp_path, configure, monkeypatch, writes, count, tasks
+):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(market, "BODY_BYTES_PER_TASK", 2**15, raising=False)
+    feeds = [f"feed-{number}" for number in range(count)]
+    timeouts = [poll(0, None, status=None, duration=None, feed=feed) for feed in feeds]
+    frame(spark, schemas.POLLS, timeouts).write.json(f"{tmp_path}/landed")
+    shown = market.replay_polls(spark, f"{tmp_path}/landed", f"{tmp_path}/output")
+    assert_rows(shown.select("feed", "value"), [(feed, 0.0) for feed in feeds] * 2)
+    (write,) = writes
+    assert len(list(write.path.glob("*/*.parquet"))) == min(count, tasks)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_longer_bodies_are_scraped_by_more_tasks(spark, tmp_path, configure, monkeypatch, writes):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(market, "BODY_BYTES_PER_TASK", 2**12, raising=False)
+    padded = poll(0, [{"id": "a", "symbol": "a", "current_price": 2, "name": "a" * 10_000}])
+    polls = {"market_polls": frame(spark, schemas.POLLS, [padded])}
+    market.polls_to_market_dashboard(spark, polls, str(tmp_path))
+    assert [write.settings["spark.sql.shuffle.partitions"] for write in writes] == ["3", "1"]
+
+
 def test_collected_samples_are_not_shuffled_to_meet_the_store(spark, tmp_path, writes):
     land(tmp_path / "in", schemas.SAMPLES, [sample("up", second, 1.0) for second in (-900, 0)])
     land(tmp_path / "polls", schemas.POLLS, POLLS)

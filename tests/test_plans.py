@@ -16,7 +16,7 @@ from reelstream.plans.monitoring import market, store
 from reelstream.plans.monitoring.panels import HOST
 from reelstream.sources import csv_files
 from reelstream.sources.tables import read_table
-from tests.building import ORIGIN, frame, sample
+from tests.building import ORIGIN, frame, poll, sample
 from tests.comparing import data_folder
 
 RUN_EAGERLY = {
@@ -83,6 +83,13 @@ def test_carrying_values_forward_reuses_the_parsed_bodies(spark, configure, plan
     assert plan_of(shown).count("from_json(ArrayType(ArrayType(") == 1
 
 
+def test_ticks_become_rows_only_in_the_task_that_fills_them(spark, plan_of):
+    polls = frame(spark, schemas.POLLS, [poll(0, [{"id": "a", "current_price": 2}])])
+    last_stage, earlier = plan_of(market.exporter_gauges(polls)).split("Exchange", 1)
+    assert "explode(array_insert(ticks" in last_stage
+    assert "explode(array_insert(ticks" not in earlier
+
+
 def test_a_time_range_prunes_the_store_from_both_ends(spark, plan_of, tmp_path):
     rows = [sample("node_load1", 86_400 * day, 1.0) for day in range(-2, 3)]
     store.insert_samples(str(tmp_path), frame(spark, schemas.SAMPLES, rows))
