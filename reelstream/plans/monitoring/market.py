@@ -115,7 +115,7 @@ def replay_polls(spark: SparkSession, source: str, output: str | None = None) ->
     """
     polls = spark.read.schema(schemas.POLLS).json(source).dropna(subset=list(POLL))
     output = output_folder(spark, output, "market")
-    with _shuffles_sized_for(polls):
+    with shuffles_sized_for(polls):
         return replace_by_day(exporter_gauges(polls), output, "gauges", "polled_at")
 
 
@@ -171,7 +171,7 @@ def polls_to_market_dashboard(
     output = output_folder(spark, output, "market")
     metrics = sorted({reading.metric for reading in readings_of(list(MARKET.values()))})
     polls = read_polls(spark, tables)
-    with small_splits(spark), _shuffles_sized_for(polls):
+    with small_splits(spark), shuffles_sized_for(polls):
         scraped = scraped_samples(polls, metrics, scrape_interval)
         stored = replace_by_day(scraped, output, "scraped_samples", "ts")
     return market_dashboard(spark, {"metric_samples": stored}, output, grid=grid)
@@ -201,10 +201,11 @@ def as_samples(shown: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_sized_for(polls: DataFrame) -> Iterator[None]:
+def shuffles_sized_for(polls: DataFrame) -> Iterator[None]:
     """Measure the polls, so that more of them make more tasks instead of larger ones.
 
     Gauges are far smaller in a shuffle than in a sort, so Spark may merge only small partitions.
+    They must be both planned and written inside the block.
     """
     spark, partitions = polls.sparkSession, "spark.sql.shuffle.partitions"
     size = F.greatest(F.octet_length("body"), F.lit(_LEAST_BODY_BYTES))

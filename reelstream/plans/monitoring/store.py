@@ -74,8 +74,9 @@ def append_rows(folder: str, rows: DataFrame) -> None:
 def sample_store_load(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Pool the scraped samples and the market exporters' gauges in the store, and return it."""
     output = files.output_folder(spark, output, "store")
-    exported = market.polled_samples(market.read_polls(spark, tables))
-    insert_samples(output, read_samples(spark, tables), exported)
+    polls = market.read_polls(spark, tables)
+    with market.shuffles_sized_for(polls):
+        insert_samples(output, read_samples(spark, tables), market.polled_samples(polls))
     return read_store(spark, output).select("metric", labels_text(), "ts", "value", "day")
 
 

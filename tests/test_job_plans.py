@@ -1,5 +1,6 @@
 """Jobs that write tables move no more data than large inputs allow."""
 
+import re
 from pathlib import Path
 from threading import Lock
 from typing import NamedTuple
@@ -159,6 +160,19 @@ def test_longer_bodies_are_scraped_by_more_tasks(spark, tmp_path, configure, mon
     assert [write.settings["spark.sql.shuffle.partitions"] for write in writes] == ["3", "1"]
 
 
+def test_more_polls_are_stored_by_more_tasks(spark, tmp_path, configure, monkeypatch, writes):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(market, "BODY_BYTES_PER_TASK", 2**12, raising=False)
+    feeds = [f"feed-{number}" for number in range(6)]
+    timeouts = [poll(0, None, status=None, duration=None, feed=feed) for feed in feeds]
+    folder = write_tables(tmp_path, market_polls=timeouts, metric_samples=[sample("m", 0, 1.0)])
+    stored = store.sample_store_load(spark, folder, f"{tmp_path}/store")
+    assert_rows(stored.select("value"), [(1.0,), *[(0.0,)] * 12])
+    (write,) = writes
+    assert re.search(r"symbol#\d+, block#\d+L, 3\), REPARTITION", write.plan)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_collected_samples_are_not_shuffled_to_meet_the_store(spark, tmp_path, writes):
     land(tmp_path / "in", schemas.SAMPLES, [sample("up", second, 1.0) for second in (-900, 0)])
     land(tmp_path / "polls", schemas.POLLS, POLLS)
